@@ -47,6 +47,9 @@ class IncrementalMetrics:
             self.load(load, f"arrived-{day}")
         if None in dates:
             self.load(readings.where(arrival.isNull()), "arrival-unknown")
+        if not dates:
+            # An empty load still creates the table.
+            self.load(readings, "nothing-arrived")
 
     def load(self, readings: DataFrame, name: str) -> None:
         """Apply a load, unless one of that name has been applied. Readings must have both keys."""

@@ -9,12 +9,15 @@ from pyspark.sql import functions as F
 
 from roomtide.functions.times import DAY, HOUR, Moment, period_number, start_of_period, time_literal
 from roomtide.models.linear import fit_correction, fit_probability
+from roomtide.operators.alerting import alert_bits
 from roomtide.operators.series import Reach
 from roomtide.rules import DEFAULT_RULES, Rules
+from roomtide.schemas import MEASURES
 from roomtide.workspace import materialize
 
-# A sensor this many jump limits from every alert limit, or without measures, counts as safe.
-AMPLE_HEADROOM = 10.0
+# A measure's mean hourly change, in jump limits: assumed without a past, and the least credited.
+ASSUMED_SWING = 0.3
+LEAST_SWING = 0.02
 
 
 def forecast_co2(readings: DataFrame, train_until: Moment) -> DataFrame:
@@ -60,38 +63,37 @@ def warn_of_alerts(
 
     Where the next hour has no readings yet, ``alerts_next_hour`` is null.
     """
-    # How far the hour's worst value stayed from each limit, in jump limits of its measure.
-    headrooms = {
-        f"headroom_{position}": F.min((rule.limit - F.col(rule.measure)) * rule.sign)
-        / rules.jump_limits[rule.measure]
-        for position, rule in enumerate(rules.alerts)
-    }
     known = _next_hour_ends_by(train_until)
-    ample = F.lit(AMPLE_HEADROOM)
-    tightest = F.least(*headrooms, ample)
-    alerting, alerts_next = tightest < 0, F.col("alerts_next_hour")
+    so_far = Reach.BEFORE.window(["sensor_id"], "hour")
+    # Whole thousandths sum the same in any order.
+    aggregates = {name: F.avg(F.rint(F.col(name) * 1000)) / 1000 for name in MEASURES}
+    changes = {f"change_{name}": _hours_on(F.col(name), 1) - F.col(name) for name in MEASURES}
+
+    # Per rule, the room that is expected to be left next hour, in the sensor's own hourly swings.
+    margins = []
+    for position, rule in enumerate(rules.alerts):
+        aggregates[f"headroom_{position}"] = F.min((rule.limit - F.col(rule.measure)) * rule.sign)
+        change, unit = F.col(f"change_{rule.measure}"), rules.jump_limits[rule.measure]
+        learned = F.when(known, change)
+        expected = (F.zeroifnull(_habit(learned)) + F.zeroifnull(_hours_on(change, -1))) / 2
+        swing = F.coalesce(F.avg(F.abs(learned)).over(so_far), F.lit(ASSUMED_SWING * unit))
+        left = F.col(f"headroom_{position}") - expected * rule.sign
+        margins.append(left / (swing + LEAST_SWING * unit))
+
+    alerting, alerts_next = F.col("alerting"), F.col("alerts_next_hour")
     outcome = F.when(known, alerts_next.cast("double"))
-    expected = F.least(
-        *(
-            F.col(name) + F.zeroifnull(_habit(F.when(known, F.col(f"next_{name}") - F.col(name))))
-            for name in headrooms
-        ),
-        ample,
-    )
     features = {
-        "headroom": F.log(F.greatest(tightest, F.lit(0.0)) + 0.05),
-        "expected_headroom": F.asinh(expected * 10),
+        "pressure": 1 / (1 + F.exp(F.array_min(F.array(*margins)))),
         "usually_alerts": _habit(outcome),
-        "often_starts": F.avg(F.when(~alerting, outcome)).over(
-            Reach.BEFORE.window(["sensor_id"], "hour")
-        ),
-        "just_alerted": _hours_on(alerting.cast("double"), -1),
+        "often_starts": F.avg(F.when(~alerting, outcome)).over(so_far),
+        # Each reading is one more chance for a spike.
         "chances": F.log("readings"),
     }
-    ahead = {f"next_{name}": _hours_on(F.col(name), 1) for name in headrooms}
+    hourly = _per_hour(
+        readings, readings=F.count("*"), alerting=F.max(alert_bits(rules)) != 0, **aggregates
+    )
     rows = materialize(
-        _per_hour(readings, readings=F.count("*"), **headrooms)
-        .withColumns({"alerts_next_hour": _hours_on(alerting, 1), **ahead})
+        hourly.withColumns({"alerts_next_hour": _hours_on(alerting, 1), **changes})
         .withColumns({name: F.zeroifnull(feature) for name, feature in features.items()})
         .where(~alerting)
         .select("sensor_id", "hour", alerts_next, *features)

@@ -43,7 +43,8 @@ def _fit(profiles: DataFrame, clusters: int) -> Centres:
     # The seed makes the start repeatable only if the rows lie the same way in every run.
     laid_out = profiles.repartition(2 + count // SENSORS_PER_TASK, "id").sortWithinPartitions("id")
     features = laid_out.select(array_to_vector("vector").alias("features"))
-    model = KMeans(k=clusters, seed=SEED, maxIter=100).fit(features)
+    # The default solver fails where there are fewer distinct profiles than clusters.
+    model = KMeans(k=clusters, seed=SEED, maxIter=100, solver="row").fit(features)
     return [centre.tolist() for centre in model.clusterCenters()]
 
 

@@ -4,6 +4,8 @@ from pathlib import Path
 import pytest
 
 from roomtide import build_session
+from roomtide.sources.versioned import VersionedTable
+from tests.samples import odd_tables, write_data_folder
 
 
 @pytest.fixture(scope="session")
@@ -27,3 +29,31 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def data_root():
     return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def odd_data(spark, tmp_path_factory):
+    return write_data_folder(tmp_path_factory.mktemp("odd"), odd_tables())
+
+
+@pytest.fixture(scope="session")
+def empty_data(spark, tmp_path_factory):
+    return write_data_folder(tmp_path_factory.mktemp("empty"), {})
+
+
+@pytest.fixture
+def crash_once(monkeypatch):
+    """Makes the next write to the versioned table whose path ends a certain way fail."""
+
+    def arm(path_ending):
+        replace = VersionedTable.replace
+
+        def failing(table, *args, **kwargs):
+            if str(table.path).endswith(path_ending):
+                monkeypatch.setattr(VersionedTable, "replace", replace)
+                raise RuntimeError("simulated crash")
+            replace(table, *args, **kwargs)
+
+        monkeypatch.setattr(VersionedTable, "replace", failing)
+
+    return arm
