@@ -1,6 +1,6 @@
 """Building structs and turning them into rows, all inside generated code."""
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
@@ -32,6 +32,11 @@ def as_double(name: str) -> Column:
     return F.col(name).cast("double")
 
 
+def looked_up(table: Mapping[Any, Any], key: Column) -> Column:
+    """The value that a small constant table has for ``key``, or null."""
+    return F.map_from_arrays(F.lit(list(table)), F.lit(list(table.values())))[key]
+
+
 def quoted(name: str) -> str:
     """A column's name in a form that is safe even if it has dots, as a logger's may."""
     return "`" + name.replace("`", "``") + "`"

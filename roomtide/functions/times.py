@@ -1,5 +1,6 @@
 """Arithmetic on zone-less UTC times. The session's zone must be UTC."""
 
+from collections.abc import Iterable
 from datetime import UTC, date, datetime, time
 
 from pyspark.sql import Column
@@ -41,6 +42,18 @@ def cut_to_millis(moment: Column | str) -> Column:
     return F.date_trunc("millisecond", moment).cast("timestamp_ntz")
 
 
+def day_of(moment: Column | str) -> Column:
+    """The date by which a time is filed. A broken clock's year 0 goes under Python's first date."""
+    day = F.to_date(moment)
+    first, last = (F.to_date(F.lit(end.isoformat())) for end in (date.min, date.max))
+    return F.when(day < first, first).when(day > last, last).otherwise(day)
+
+
+def days_literal(days: Iterable[date]) -> Column:
+    """A constant array of dates."""
+    return F.lit([day.isoformat() for day in days]).cast("array<date>")
+
+
 def seconds_between(earlier: Column | str, later: Column | str) -> Column:
     """Elapsed seconds with their fraction."""
     return (to_micros(later) - to_micros(earlier)) / MICROS_PER_SECOND

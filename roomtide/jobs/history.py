@@ -1,14 +1,17 @@
 """Keeping the stored history of readings right and small: corrections and retention."""
 
+import operator
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roomtide.functions.shapes import as_double
 from roomtide.functions.times import HOUR, Moment, in_utc, time_literal
 from roomtide.operators.arrivals import ARRIVAL, decode_arrivals, has_key, last_copies
-from roomtide.operators.curation import distinct_readings
+from roomtide.operators.curation import copy_preference, distinct_readings
 from roomtide.operators.summaries import add_summaries, summarise
-from roomtide.schemas import AVERAGE, CLEANED, MEASURES, READING_KEY
+from roomtide.schemas import AVERAGE, CLEANED, MEASURES, READING, READING_KEY
 from roomtide.sources.versioned import VersionedTable
 from roomtide.workspace import cached
 
@@ -19,29 +22,27 @@ def history_table(spark: SparkSession, path: str) -> VersionedTable:
 
 
 def apply_corrections(stored: DataFrame, winners: DataFrame) -> DataFrame:
-    """Stored readings overwritten or extended by one message per key, with the ``outcome``.
+    """Each stored reading's best copy, overwritten by or joined by one message per key.
 
-    Columns of the history that messages do not have keep their values.
+    ``outcome`` tells which happened. Columns that messages do not have keep their values.
     """
-    stored = stored.drop("outcome")
-    values = [name for name in stored.columns if name not in READING_KEY]
-    sent = [name for name in values if name in winners.columns]
-    both = stored.select(*READING_KEY, F.struct(*values).alias("old")).join(
-        winners.select(*READING_KEY, F.struct(*sent).alias("new")), list(READING_KEY), "full"
+    columns = [name for name in stored.columns if name != "outcome"]
+    others = [name for name in columns if name not in READING]
+    sent = [name for name in (*MEASURES, *others) if name in winners.columns]
+    sides = stored.select(*READING_KEY, copy_preference(*others).alias("old")).unionByName(
+        winners.select(*READING_KEY, F.struct(*sent).alias("new")), allowMissingColumns=True
     )
     old, new = F.col("old"), F.col("new")
-
-    def measures(side: str) -> list[str]:
-        return [f"{side}.{name}" for name in MEASURES]
-
-    outcome = (
-        F.when(old.isNull(), "inserted")
-        .when(new.isNull() | (F.struct(*measures("old")) == F.struct(*measures("new"))), "unchanged")
-        .otherwise("updated")
-    )
-    merged = {name: old[name] for name in values}
+    same = reduce(operator.and_, (old[name].eqNullSafe(new[name]) for name in MEASURES))
+    outcome = F.when(old.isNull(), "inserted").when(new.isNull() | same, "unchanged")
+    merged = {name: old[name] for name in others}
     merged |= {name: F.when(new.isNull(), old[name]).otherwise(new[name]) for name in sent}
-    return both.withColumns({**merged, "outcome": outcome}).select(*stored.columns, "outcome")
+    return (
+        sides.groupBy("timestamp", "sensor_id")
+        .agg(F.min(old).alias("old"), F.min(new).alias("new"))
+        .withColumns({**merged, "outcome": outcome.otherwise("updated")})
+        .select(*columns, "outcome")
+    )
 
 
 def upsert_messages(messages: DataFrame, history_path: str, quarantine_path: str) -> None:

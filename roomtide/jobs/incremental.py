@@ -7,11 +7,11 @@ the days whose opening values it changes, however far ahead; no other day is eve
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roomtide.functions.shapes import record
-from roomtide.functions.times import time_literal
+from roomtide.functions.times import day_of, days_literal, time_literal
 from roomtide.operators.curation import deduplicate, fill_and_flag, stamp_ingest_time
 from roomtide.operators.dashboard import last_values
 from roomtide.operators.series import Reach
@@ -19,7 +19,7 @@ from roomtide.rules import DEFAULT_RULES, Rules
 from roomtide.schemas import CURATED_COLUMNS, MEASURES, PREFIX, READING, READING_KEY
 from roomtide.sources.endpoints import Batch
 from roomtide.sources.versioned import Day, VersionedTable
-from roomtide.workspace import cached
+from roomtide.workspace import materialize, scratch_folder
 
 # Stored beside each measure, because a filled value must not compete with a late measured one.
 MEASURED = {measure: f"{PREFIX[measure]}_measured" for measure in MEASURES}
@@ -63,7 +63,8 @@ class IncrementalMetrics:
         new = readings.select(*READING, F.lit(1).cast("bigint").alias("copies"))
         loaded_days = self.metrics.days_of(new)
         merged = self._as_measured(loaded_days, like=new).unionByName(new)
-        with cached(deduplicate(merged, copies=F.sum("copies"))) as distinct:
+        with scratch_folder(readings.sparkSession) as folder:
+            distinct = materialize(deduplicate(merged, copies=F.sum("copies")), folder)
             self._boundaries.replace(self._new_boundaries(distinct, loaded_days), batch=step)
             later_days = self._days_with_new_openings(loaded_days)
             rows = distinct.unionByName(self._as_measured(later_days, like=new))
@@ -78,14 +79,15 @@ class IncrementalMetrics:
 
     def _new_boundaries(self, distinct: DataFrame, days: set[Day]) -> DataFrame:
         """Per sensor and day: its own last values, and those it opens with, now and before."""
-        closing = distinct.groupBy("sensor_id", F.to_date("timestamp").alias("day")).agg(
-            *last_values()
-        )
         unknown = F.when(F.lit(False), F.struct(*MEASURES))
-        closing = closing.withColumn("opening", unknown)
-        untouched = self._boundaries.read(like=closing).where(~F.col("day").isin(days))
+        closing = (
+            distinct.groupBy("sensor_id", day_of("timestamp").alias("day"))
+            .agg(*last_values())
+            .withColumn("opening", unknown)
+        )
+        untouched = self._boundaries.read(like=closing).where(~_among(days, F.col("day")))
         earlier = Reach.BEFORE.window(["sensor_id"], "day")
-        opening = record(**{name: F.last(name, ignorenulls=True).over(earlier) for name in MEASURES})
+        opening = record(**{name: F.last(name, True).over(earlier) for name in MEASURES})
         return (
             closing.unionByName(untouched.select(*closing.columns))
             .withColumnRenamed("opening", "former_opening")
@@ -104,9 +106,13 @@ class IncrementalMetrics:
         # without copies, hands over the opening values.
         stand_ins = (
             self._boundaries.read()
-            .where(F.col("day").isin(days) & ~F.to_date("opened_at").isin(days))
+            .where(_among(days, F.col("day")) & ~_among(days, day_of("opened_at")))
             .select("sensor_id", F.col("opened_at").alias("timestamp"), "opening.*")
         )
         rows = rows.withColumns({MEASURED[name]: F.isnotnull(name) for name in MEASURES})
         curated = fill_and_flag(rows.unionByName(stand_ins, allowMissingColumns=True), self._rules)
         return stamp_ingest_time(curated.where(F.isnotnull("copies")))
+
+
+def _among(days: set[Day], day: Column) -> Column:
+    return F.array_contains(days_literal(days), day)

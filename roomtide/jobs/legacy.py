@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from roomtide.functions.shapes import as_double
+from roomtide.functions.shapes import as_double, looked_up
 from roomtide.functions.times import HOUR, from_micros, to_micros
 from roomtide.operators.alerting import raise_alerts
 from roomtide.operators.curation import copy_preference, distinct_readings
@@ -39,13 +39,10 @@ def append_alerts(readings: DataFrame, log: Table, rules: Rules = DEFAULT_RULES)
 
     The log has no key, so every run adds them again.
     """
-    letters = F.map_from_arrays(
-        F.lit([rule.reason for rule in rules.alerts]),
-        F.lit([rule.measure[0] for rule in rules.alerts]),
-    )
     reason = F.col("alert_reason")
+    letter = looked_up({rule.reason: rule.measure[0] for rule in rules.alerts}, reason)
     entries = raise_alerts(readings, rules).select(
-        *READING_KEY, letters[reason].alias("error_type"), reason.alias("problem_message")
+        *READING_KEY, letter.alias("error_type"), reason.alias("problem_message")
     )
     append_conforming(log, entries)
 

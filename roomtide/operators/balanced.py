@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roomtide.functions.shapes import evaluate_once
+from roomtide.functions.shapes import evaluate_once, looked_up
 from roomtide.operators.series import Reach
 from roomtide.workspace import materialize
 
@@ -20,10 +20,10 @@ def salt(column: str) -> Column:
 def spread_join(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread: Column, how: str = "inner"
 ) -> DataFrame:
-    """Attach to many rows the one ``lookup`` row of their key, without gathering a key's rows.
+    """Attach to many rows the few ``lookup`` rows of their key, without gathering a key's rows.
 
-    ``spread``, such as a reading's hour, cuts each key into pieces. The lookup row is copied to
-    just those pieces that exist, so it is neither broadcast nor salted blindly.
+    ``spread``, such as a reading's hour, cuts each key into pieces. Lookup rows are copied to
+    just those pieces that exist, so they are neither broadcast nor salted blindly.
     """
     piece = [*keys, "_piece"]
     pieces = evaluate_once(rows.withColumn("_piece", spread).repartition(*piece), untouched=piece)
@@ -34,19 +34,20 @@ def spread_join(
 def number_rows(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
     """Number all rows from 1 in a total order, without a window over all of them.
 
-    A distributed sort numbers each of its partitions; only one count per partition then meets
-    in a single task to give the partitions their offsets.
+    A distributed sort numbers each of its partitions, and their sizes give their offsets.
     """
     placed = materialize(
         rows.orderBy(*order).withColumns(
             {"_part": F.spark_partition_id(), "_id": F.monotonically_increasing_id()}
         )
     )
-    parts = placed.groupBy("_part").agg(F.count("*").alias("size"), F.min("_id").alias("first"))
-    earlier = F.sum("size").over(Reach.BEFORE.window([F.col("size") > 0], "_part"))
-    offsets = parts.select("_part", (F.zeroifnull(earlier) + 1 - F.col("first")).alias("_offset"))
-    position = F.col("_id") + F.col("_offset")
-    return placed.join(offsets, "_part").select(*rows.columns, position.alias(name))
+    offsets, position = {}, 1
+    parts = placed.groupBy("_part").agg(F.min("_id"), F.count("*")).collect()
+    for part, first_id, size in sorted(parts):
+        offsets[part] = position - first_id
+        position += size
+    number = F.col("_id") + looked_up(offsets or {0: 0}, F.col("_part"))
+    return placed.select(*rows.columns, number.alias(name))
 
 
 def exact_median(counted: DataFrame, keys: Sequence[str], bin_width: float) -> DataFrame:

@@ -8,7 +8,7 @@ from roomtide.jobs.dead_letters import quarantine_rejects, recover_rejects
 from roomtide.jobs.rebuild import backfill_readings, clean_flat_rows
 from roomtide.operators import messages, validation
 from roomtide.schemas import MEASURES, READING, STORED
-from roomtide.sources.dataset import read_table
+from roomtide.sources.dataset import read_messages, read_table
 from roomtide.sources.folders import FolderTopic
 from roomtide.sources.versioned import VersionedTable
 from roomtide.workspace import work_folder
@@ -16,13 +16,13 @@ from roomtide.workspace import work_folder
 
 def decode_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each raw message's five fields as the text that was sent."""
-    raw = read_table(spark, data_dir, "sensor_raw")
+    raw = read_messages(spark, data_dir, "sensor_raw")
     return messages.decode_text(raw, messages.broker_time(), "message_id")
 
 
 def decode_typed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each cleaned message's fields as the alert and curation jobs see them."""
-    return messages.decode_typed(read_table(spark, data_dir, "sensor_cleaned"), "message_id")
+    return messages.decode_typed(read_messages(spark, data_dir, "sensor_cleaned"), "message_id")
 
 
 def encode_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,13 +70,13 @@ def clean_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_typed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw message as the typed cleaning job judges it, including those that it drops."""
-    return validation.validate_typed_messages(read_table(spark, data_dir, "sensor_raw"))
+    return validation.validate_typed_messages(read_messages(spark, data_dir, "sensor_raw"))
 
 
 def clean_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean the raw backlog in one run into a table laid out by date."""
     folder = work_folder(spark, "backfill")
-    raw = read_table(spark, data_dir, "sensor_raw")
+    raw = read_messages(spark, data_dir, "sensor_raw")
     backfill_readings(raw, f"{folder}/readings", f"{folder}/quarantine")
     return VersionedTable(spark, f"{folder}/readings").read()
 
@@ -92,14 +92,14 @@ def clean_logger_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def dead_letter_details(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine each rejected message with its payload and all the rules it breaks."""
     path = work_folder(spark, "quarantine")
-    quarantine_rejects(read_table(spark, data_dir, "sensor_raw"), path)
+    quarantine_rejects(read_messages(spark, data_dir, "sensor_raw"), path)
     return VersionedTable(spark, path).read()
 
 
 def dead_letter_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Retry the messages rejected for their time with more formats, and show each verdict."""
     folder = work_folder(spark, "recovery")
-    raw = read_table(spark, data_dir, "sensor_raw")
+    raw = read_messages(spark, data_dir, "sensor_raw")
     cleaned = FolderTopic(spark, f"{folder}/cleaned")
     recover_rejects(raw, cleaned, f"{folder}/journal", f"{folder}/quarantine")
     journal = VersionedTable(spark, f"{folder}/journal").read()

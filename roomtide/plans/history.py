@@ -12,7 +12,7 @@ from roomtide.jobs.rebuild import rebuild_alerts, rebuild_metrics, republish
 from roomtide.operators import curation
 from roomtide.operators.messages import decode_typed, payload
 from roomtide.schemas import FLAG, READING_KEY, STORED
-from roomtide.sources.dataset import read_distinct_readings, read_table
+from roomtide.sources.dataset import read_distinct_readings, read_messages, read_table
 from roomtide.sources.folders import FolderTopic
 from roomtide.sources.versioned import VersionedTable
 from roomtide.workspace import work_folder
@@ -75,7 +75,7 @@ def readings_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = work_folder(spark, "upsert")
     history = history_table(spark, f"{folder}/history")
     history.replace(read_distinct_readings(spark, data_dir).withColumn("outcome", F.lit("unchanged")))
-    cleaned = read_table(spark, data_dir, "sensor_cleaned")
+    cleaned = read_messages(spark, data_dir, "sensor_cleaned")
     upsert_messages(cleaned, f"{folder}/history", f"{folder}/quarantine")
     return history.read()
 

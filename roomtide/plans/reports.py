@@ -13,7 +13,7 @@ from roomtide.analytics import (
     statistics,
     timeseries,
 )
-from roomtide.sources.dataset import read_distinct_readings, read_table
+from roomtide.sources.dataset import read_distinct_readings, read_messages, read_table
 from roomtide.sources.folders import FolderTable
 from roomtide.workspace import work_folder
 
@@ -22,12 +22,12 @@ TOPICS = ("sensor_raw", "sensor_cleaned")
 
 def field_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day and field, how many raw values were missing, unreadable, implausible or good."""
-    return payloads.field_quality(read_table(spark, data_dir, "sensor_raw"))
+    return payloads.field_quality(read_messages(spark, data_dir, "sensor_raw"))
 
 
 def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The field names and JSON types that devices really send."""
-    return payloads.schema_drift(read_table(spark, data_dir, "sensor_raw"))
+    return payloads.schema_drift(read_messages(spark, data_dir, "sensor_raw"))
 
 
 def topic_throughput(spark: SparkSession, data_dir: str) -> DataFrame:

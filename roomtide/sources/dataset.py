@@ -20,3 +20,8 @@ def read_distinct_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 def archived_topic(spark: SparkSession, data_dir: str, name: str) -> FolderTopic:
     """A table of messages as a topic that streaming jobs can read where it lies."""
     return FolderTopic(prepare_session(spark), f"{data_dir}/{name}.parquet")
+
+
+def read_messages(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A table of messages, ready to be decoded."""
+    return archived_topic(spark, data_dir, name).read()

@@ -41,6 +41,10 @@ class HadoopPath:
         """Whether a single file is there."""
         return self.file_system.isFile(self.java_path)
 
+    def size(self) -> int:
+        """The bytes in this file, or in all files below this folder."""
+        return self.file_system.getContentSummary(self.java_path).getLength()
+
     def make_folder(self) -> None:
         """Make this folder and its parents, if they are missing."""
         self.file_system.mkdirs(self.java_path)

@@ -2,14 +2,19 @@
 
 Overwriting a folder loses the table if the job dies halfway, and breaks whoever is reading it.
 So each write goes to a new subfolder, and one small file then says which subfolders are current
-and which batches they include. Nothing is ever removed; ``unused_folders`` says what may be.
+and which batches they include.
+
+A long-running job removes the subfolders that it wrote itself, an hour after they were
+superseded. Those of earlier runs are left alone; ``unused_folders`` lists the ones that can go.
 """
 
 from __future__ import annotations
 
 import dataclasses
 import json
+import time
 import uuid
+from collections import Counter
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass, field
 from datetime import date
@@ -18,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from roomtide.functions.times import HOUR, period_number
+from roomtide.functions.times import HOUR, day_of, period_number
 from roomtide.sources.endpoints import Batch
 from roomtide.sources.paths import HadoopPath
 from roomtide.workspace import cached
@@ -28,6 +33,12 @@ Day = date | None
 VERSIONS = "_versions"
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+# How long a reader may go on using a version that is no longer current.
+GRACE_SECONDS = HOUR
+
+# A write to at most this many days is not shuffled for the sake of fewer files.
+FEW_DAYS = 8
+
 
 @dataclass(frozen=True)
 class _Contents:
@@ -56,6 +67,7 @@ class VersionedTable:
         self.path = HadoopPath(spark, path)
         self._version = 0
         self._contents = _Contents(by_day_of=by_day_of, day_column=day_column)
+        self._own_writes: dict[str, float | None] = {}
 
     def exists(self) -> bool:
         """Whether anything has been written, even if only an empty frame."""
@@ -85,7 +97,7 @@ class VersionedTable:
 
     def days_of(self, rows: DataFrame) -> set[Day]:
         """The days to which ``rows`` would belong."""
-        days = rows.select(F.to_date(self._time_column())).distinct()
+        days = rows.select(day_of(self._time_column())).distinct()
         return {day for (day,) in days.collect()}
 
     def read(self, days: Collection[Day] | None = None, like: DataFrame | None = None) -> DataFrame:
@@ -117,14 +129,18 @@ class VersionedTable:
             kept = [name for name in old.folders if not days or _day_of_folder(name) not in days]
             columns = StructType.fromJson(old.schema)
             rows = rows.select(*(F.col(column.name).cast(column.dataType) for column in columns))
+        name = f"write=v{self._version + 1}-{uuid.uuid4().hex[:12]}"
+        self._write(rows, name, gather=not days or len(days) > FEW_DAYS)
         self._commit(
             dataclasses.replace(
                 old,
                 schema=rows.schema.jsonValue(),
-                folders=kept + self._write(rows),
+                folders=kept + self._leaves(name),
                 last_batches=old.last_batches | ({batch.writer: batch.number} if batch else {}),
             )
         )
+        self._own_writes[name] = None
+        self._remove_own_superseded(old)
 
     def merge(
         self,
@@ -147,6 +163,13 @@ class VersionedTable:
 
         self.merge(changes, displace)
 
+    def compact(self, most_folders: int = 16) -> None:
+        """Rewrite the days that appends have scattered over more than ``most_folders``."""
+        self._time_column()
+        folders = Counter(map(_day_of_folder, self._contents.folders))
+        if scattered := {day for day, count in folders.items() if count > most_folders}:
+            self.replace(self.read(scattered), scattered)
+
     def undo(self, batch: Batch) -> None:
         """Take back ``batch``, which must be the latest change, if it has been applied."""
         if not self.has(batch):
@@ -162,22 +185,32 @@ class VersionedTable:
         written = [leaf for name in self.path.names("write=") for leaf in self._leaves(name)]
         return [f"{self.path}/{name}" for name in sorted(set(written) - set(contents.folders))]
 
-    def _write(self, rows: DataFrame) -> list[str]:
-        layout = self._contents
-        name = f"write=v{self._version + 1}-{uuid.uuid4().hex[:12]}"
-        writer = rows.write
-        if layout.by_day_of:
+    def _write(self, rows: DataFrame, name: str, gather: bool) -> None:
+        time_column, day_column = self._contents.by_day_of, self._contents.day_column
+        if not time_column:
+            rows.write.parquet(f"{self.path}/{name}")
+            return
+        if gather:
             # Gathering by hour keeps every task from opening a file for every day, and the
             # hint lets Spark split crowded hours and join sparse ones.
-            writer = (
-                rows.withColumn("_hour", period_number(layout.by_day_of, HOUR))
-                .hint("rebalance", "_hour")
-                .drop("_hour")
-                .withColumn(layout.day_column, F.to_date(layout.by_day_of))
-                .write.partitionBy(layout.day_column)
-            )
-        writer.parquet(f"{self.path}/{name}")
-        return self._leaves(name)
+            hourly = rows.withColumn("_hour", period_number(time_column, HOUR))
+            rows = hourly.hint("rebalance", "_hour").drop("_hour")
+        dated = rows.withColumn(day_column, day_of(time_column))
+        dated.write.partitionBy(day_column).parquet(f"{self.path}/{name}")
+
+    def _remove_own_superseded(self, previous: _Contents) -> None:
+        """Remove what this object wrote, once neither the table nor ``undo`` has needed it lately."""
+        needed = {leaf.partition("/")[0] for leaf in previous.folders + self._contents.folders}
+        now = time.monotonic()
+        for name, unused_since in list(self._own_writes.items()):
+            if name in needed:
+                self._own_writes[name] = None
+            elif unused_since is None:
+                self._own_writes[name] = now
+            elif now - unused_since >= GRACE_SECONDS:
+                folder = self.path / name
+                folder.file_system.delete(folder.java_path, True)
+                del self._own_writes[name]
 
     def _leaves(self, name: str) -> list[str]:
         if not self._contents.by_day_of:
@@ -186,10 +219,10 @@ class VersionedTable:
         return [f"{name}/{day}" for day in days]
 
     def _time_column(self) -> str:
-        time = self._current().by_day_of
-        if time is None:
+        time_column = self._current().by_day_of
+        if time_column is None:
             raise ValueError(f"the table at {self.path} is not laid out by day")
-        return time
+        return time_column
 
     def _current(self) -> _Contents:
         # Versions are numbered without gaps, so doubling steps find the last without a listing.

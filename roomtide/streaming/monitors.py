@@ -19,6 +19,8 @@ from roomtide.functions.times import (
     MINUTE,
     QUARTER_HOUR,
     cut_to_millis,
+    day_of,
+    days_literal,
     floor_time,
     from_micros,
     seconds_between,
@@ -93,12 +95,12 @@ def _days_within_reach(incidents: VersionedTable, bursts: DataFrame, quiet: time
     if not incidents.days():
         return set()
     first, last = F.col("first_alert_at"), F.col("last_alert_at")
-    around = F.sequence(F.to_date(first - quiet), F.to_date(last + quiet))
+    around = F.sequence(day_of(first - quiet), day_of(last + quiet))
     reached = [day for (day,) in bursts.select(F.explode(around)).distinct().collect()]
     if not reached:
         return set()
     ended_since = incidents.read({day for day in incidents.days() if day >= min(reached)})
-    overlaps = F.exists(F.lit(reached), lambda day: day.between(F.to_date(first), F.to_date(last)))
+    overlaps = F.exists(days_literal(reached), lambda day: day.between(day_of(first), day_of(last)))
     return incidents.days_of(ended_since.where(overlaps))
 
 

@@ -27,8 +27,8 @@ from roomtide.operators.messages import keep_microseconds
 from roomtide.rules import DEFAULT_RULES, Rules
 from roomtide.schemas import CURATED_COLUMNS, READING, READING_KEY
 from roomtide.sources.endpoints import Batch, Sink, StreamSource, Topic
-from roomtide.streaming.runner import Run, deliver
-from roomtide.workspace import cached, scratch_folder
+from roomtide.streaming.runner import Run
+from roomtide.workspace import cached, materialize, scratch_folder
 
 
 def start_deduplication(cleaned: StreamSource, run: Run, output: Topic) -> StreamingQuery:
@@ -49,6 +49,7 @@ def start_deduplication(cleaned: StreamSource, run: Run, output: Topic) -> Strea
                 exact = keep_microseconds(new, "timestamp")
                 output.append(exact.select("message_id", *READING), batch)
                 seen.append(new.select(*READING_KEY), batch)
+        seen.compact()
 
     return run.for_each_batch(arrivals, publish)
 
@@ -72,17 +73,19 @@ def start_continuous_curation(
     def publish(messages: DataFrame, batch: Batch) -> None:
         if last_values.has(batch):
             return
-        with cached(messages):
+        with scratch_folder(messages.sparkSession) as folder:
+            messages = materialize(messages, folder)
             # A sensor's last row joins in with a null arrival, which sorts first: it shuts out
             # older readings and gives newer ones their fill and their delta.
             carried = last_values.read(like=messages.select(*READING))
             accepted = in_order_only(messages.unionByName(carried, allowMissingColumns=True))
-            with cached(fill_and_flag(accepted, rules)) as curated:
-                new = curated.where(F.isnotnull("message_id"))
-                deliver(new.select(*CURATED_COLUMNS, "ingest_ts"), outputs, batch)
-                refused = messages.join(new.select(*ARRIVAL), list(ARRIVAL), "left_anti")
-                set_aside.append(refused.withColumn("reason", reason), batch)
-                last_values.replace(latest_reading(curated), batch=batch)
+            curated = materialize(fill_and_flag(accepted, rules), folder)
+            new = curated.where(F.isnotnull("message_id"))
+            for output in outputs:
+                output.append(new.select(*CURATED_COLUMNS, "ingest_ts"), batch)
+            refused = messages.join(new.select(*ARRIVAL), list(ARRIVAL), "left_anti")
+            set_aside.append(refused.withColumn("reason", reason), batch)
+            last_values.replace(latest_reading(curated), batch=batch)
 
     return run.for_each_batch(arrivals, publish)
 

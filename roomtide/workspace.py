@@ -43,7 +43,10 @@ def materialize(rows: DataFrame, folder: str | None = None) -> DataFrame:
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` for the actions of one block; lost partitions are computed again."""
+    """Keep ``rows`` for the actions of one block; lost partitions are computed again.
+
+    Spark does not share shuffles above a cache, so input for series is better materialized.
+    """
     rows.persist()
     try:
         yield rows
