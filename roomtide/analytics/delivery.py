@@ -6,10 +6,20 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roomtide.functions.times import HOUR, floor_time, period_number, seconds_between
+from roomtide.functions.times import (
+    DAY,
+    HOUR,
+    MICROS_PER_SECOND,
+    floor_div,
+    floor_time,
+    from_micros,
+    period_number,
+    seconds_between,
+    to_micros,
+)
 from roomtide.operators.arrivals import has_key
-from roomtide.operators.balanced import exact_median
-from roomtide.operators.curation import copy_preference, curate
+from roomtide.operators.balanced import exact_median, spread_join
+from roomtide.operators.curation import copy_preference, curate, deduplicate
 from roomtide.operators.series import along_series, greatest_before
 from roomtide.operators.validation import in_current_types
 from roomtide.rules import DEFAULT_RULES, Rules
@@ -49,10 +59,34 @@ def out_of_order_arrivals(readings: DataFrame) -> DataFrame:
     lags = stamped.withColumns(
         {"value": seconds_between("timestamp", "kafka_timestamp"), "weight": F.lit(1)}
     )
-    medians = exact_median(lags, ["sensor_id"], bin_width=0.1)
+    medians = exact_median(lags, ["sensor_id"])
     return late.join(medians.withColumnRenamed("median", "median_lag_seconds"), "sensor_id")
 
 
+def repair_clocks(
+    readings: DataFrame, max_lag_seconds: int = 7 * DAY, same_clock_seconds: int = HOUR
+) -> DataFrame:
+    """The readings whose clock was plainly wrong, as after a reset, with a ``repaired_time``.
+
+    A wrong clock still ticks, so its readings all lag the broker by the same error plus their
+    own time in transit. The least lag among those of like size estimates that error; adding it
+    keeps their spacing and order, which taking the broker's time would not.
+    """
+    lag = F.col("lag")
+    clock = ["sensor_id", "clock"]
+    wrong = (
+        readings.withColumn("lag", to_micros("kafka_timestamp") - to_micros("timestamp"))
+        .where(F.abs(lag) > max_lag_seconds * MICROS_PER_SECOND)
+        .withColumn("clock", floor_div(lag, same_clock_seconds * MICROS_PER_SECOND))
+    )
+    distinct = deduplicate(wrong.select(*READING, "clock", lag), clock, lag=F.min(lag))
+    errors = distinct.groupBy(*clock).agg(F.min(lag).alias("error"))
+    return spread_join(distinct, errors, clock, period_number("timestamp", HOUR)).select(
+        *READING,
+        from_micros(to_micros("timestamp") + F.col("error")).alias("repaired_time"),
+    )
+
+
 def batch_boundary_audit(
     readings: DataFrame, rules: Rules = DEFAULT_RULES, batch_seconds: int = HOUR
 ) -> DataFrame:

@@ -127,7 +127,7 @@ def sensor_drift(readings: DataFrame, measure: str = "temperature") -> DataFrame
         .groupBy("sensor_id", period_number("timestamp", HOUR).alias("hour"))
         .agg(F.avg(measure).alias("value"))
     )
-    fleet = exact_median(hourly.withColumn("weight", F.lit(1)), ["hour"], bin_width=0.01)
+    fleet = exact_median(hourly.withColumn("weight", F.lit(1)), ["hour"])
     offset = F.col("value") - F.col("median")
     day_before = (
         Window.partitionBy("sensor_id").orderBy("hour").rangeBetween(-HOURS_PER_DAY, -HOURS_PER_DAY)

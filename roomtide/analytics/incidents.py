@@ -1,6 +1,6 @@
 """Alerts as stretches of time: episodes, incidents and time beyond a limit."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roomtide.functions.shapes import as_double, record, rows_of
@@ -40,17 +40,16 @@ def alert_episodes(distinct: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFra
             F.max("severity").alias("severity"),
         )
     )
-    position = F.col("rule")
+    reason = F.lit([rule.reason for rule in rules.alerts])[F.col("rule")]
+    sign = F.lit([rule.sign for rule in rules.alerts])[F.col("rule")]
     return episodes.where(F.col("reading_count") > 0).select(
         "sensor_id",
-        F.lit([rule.reason for rule in rules.alerts])[position].alias("alert_reason"),
+        reason.alias("alert_reason"),
         "started_at",
         "last_alert_at",
         "cleared_at",
         "reading_count",
-        (F.lit([rule.sign for rule in rules.alerts])[position] * F.col("severity")).alias(
-            "worst_value"
-        ),
+        (sign * F.col("severity")).alias("worst_value"),
     )
 
 
@@ -106,12 +105,15 @@ def time_in_breach(
         )
         .withColumn("held", held)
     )
+
+    def seconds_held(condition: Column) -> Column:
+        return F.sum(F.when(condition, F.col("held"))) / MICROS_PER_SECOND
+
     totals = {
         f"rule_{position}": record(
             alert_reason=rule.reason,
-            breach_seconds=F.sum(F.when(rule.fires(), F.col("held"))) / MICROS_PER_SECOND,
-            observed_seconds=F.sum(F.when(F.isnotnull(rule.measure), F.col("held")))
-            / MICROS_PER_SECOND,
+            breach_seconds=seconds_held(rule.fires()),
+            observed_seconds=seconds_held(F.isnotnull(rule.measure)),
         )
         for position, rule in enumerate(rules.alerts)
     }
@@ -123,7 +125,9 @@ def time_in_breach(
     )
 
 
-def alert_bursts(readings: DataFrame, quiet_seconds: int, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def alert_bursts(
+    readings: DataFrame, quiet_seconds: int, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """A sensor's alerts per period of ``quiet_seconds``, which no quiet spell can have parted."""
     bits = F.col("reason_bits")
     return (

@@ -130,15 +130,13 @@ def merge_window_alerts(first: DataFrame, second: DataFrame) -> DataFrame:
 
 def alert_shares(per_sensor: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """From ``window_alerts``: per window and reason, the share of reporting sensors that alert."""
-    alerting = F.array(
-        *(
-            record(alert_reason=rule.reason, alerting_sensors=F.count_if(has_alert("reason_bits", i)))
-            for i, rule in enumerate(rules.alerts)
-        )
+    alerting = (
+        record(alert_reason=rule.reason, alerting_sensors=F.count_if(has_alert("reason_bits", i)))
+        for i, rule in enumerate(rules.alerts)
     )
     return (
         per_sensor.groupBy("window_start")
-        .agg(alerting.alias("alerting"), F.count("*").alias("reporting_sensors"))
+        .agg(F.array(*alerting).alias("alerting"), F.count("*").alias("reporting_sensors"))
         .select("window_start", F.inline("alerting"), "reporting_sensors")
         .where(F.col("alerting_sensors") > 0)
         .withColumn("alert_share", F.col("alerting_sensors") / F.col("reporting_sensors"))
@@ -146,4 +144,5 @@ def alert_shares(per_sensor: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFra
 
 
 def _per_window_and_sensor(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("window_start", "sensor_id").agg(F.bit_or("reason_bits").alias("reason_bits"))
+    reasons = F.bit_or("reason_bits").alias("reason_bits")
+    return rows.groupBy("window_start", "sensor_id").agg(reasons)

@@ -73,9 +73,10 @@ def _opening_levels(blocks: DataFrame, decay: float, block_size: int) -> DataFra
         return (this_era + F.zeroifnull(era_before) * decay**block_size) * F.pow(decay, into_era)
 
     in_order = Window.partitionBy("sensor_id").orderBy("start")
-    return (
-        blocks.withColumns({f"seen_{m}": F.sum(f"steps_{m}").over(in_series) for m in MEASURES})
-        .withColumns({f"era_{m}": floor_div(F.col(f"seen_{m}"), block_size) for m in MEASURES})
-        .withColumns({f"closing_{m}": closing(m) for m in MEASURES})
-        .select(*BLOCK, *(F.lag(f"closing_{m}").over(in_order).alias(f"opening_{m}") for m in MEASURES))
-    )
+    seen = {f"seen_{name}": F.sum(f"steps_{name}").over(in_series) for name in MEASURES}
+    eras = {f"era_{name}": floor_div(F.col(f"seen_{name}"), block_size) for name in MEASURES}
+    closings = {f"closing_{name}": closing(name) for name in MEASURES}
+    openings = {f"opening_{name}": F.lag(f"closing_{name}").over(in_order) for name in MEASURES}
+    for columns in (seen, eras, closings, openings):
+        blocks = blocks.withColumns(columns)
+    return blocks.select(*BLOCK, *openings)

@@ -73,13 +73,13 @@ def measure_quantiles(
     readings: DataFrame, percents: Sequence[int] = (5, 50, 95, 99), accuracy: int = 1000
 ) -> DataFrame:
     """Per sensor and measure, values whose rank is within ``1 / accuracy`` of each percentile."""
-    summaries = (
-        record(count=F.count(name), values=_quantiles(as_double(name), percents, accuracy)).alias(name)
-        for name in MEASURES
-    )
+
+    def summary(name: str) -> Column:
+        return record(count=F.count(name), values=_quantiles(as_double(name), percents, accuracy))
+
     return (
         readings.groupBy("sensor_id")
-        .agg(*summaries)
+        .agg(*(summary(name).alias(name) for name in MEASURES))
         .select("sensor_id", row_per_measure(summary=F.col))
         .select(
             "sensor_id",

@@ -12,7 +12,8 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(
         prog="roomtide",
         description="Clean, alert on, curate and analyse indoor climate readings with Spark.",
-        epilog="A topic is kafka://host:port/topic or a folder; a table is jdbc:...#table or a folder.",
+        epilog="A topic is kafka://host:port/topic or a folder;"
+        " a table is jdbc:...#table or a folder.",
     )
     subparsers = parser.add_subparsers(required=True, metavar="command")
     for command in (*streams.COMMANDS, *batch.COMMANDS, *queries.COMMANDS):

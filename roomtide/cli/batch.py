@@ -41,7 +41,8 @@ def clean_rows(context: Context, args: Namespace) -> None:
 @COMMANDS.declare(source=RAW, output=OUTPUT)
 def explain_rejects(context: Context, args: Namespace) -> None:
     """Store each rejected message with its payload and all the rules it breaks."""
-    dead_letters.quarantine_rejects(context.at.topic(args.source).read(), args.output, context.rules)
+    messages = context.at.topic(args.source).read()
+    dead_letters.quarantine_rejects(messages, args.output, context.rules)
 
 
 @COMMANDS.declare(
@@ -134,7 +135,8 @@ def legacy_append_alerts(context: Context, args: Namespace) -> None:
 def legacy_upsert_averages(context: Context, args: Namespace) -> None:
     """Upsert exact hourly averages into a table of window averages."""
     if args.start_from and not VersionedTable(context.spark, args.output).exists():
-        older = context.at.table(args.start_from, LEGACY_AVERAGE_NAMES | args.columns, "window_start")
+        names = LEGACY_AVERAGE_NAMES | args.columns
+        older = context.at.table(args.start_from, names, time="window_start")
         legacy.adopt_averages(older.read(), args.output)
     legacy.upsert_averages(context.at.table(args.source).read(), args.output)
 

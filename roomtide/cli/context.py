@@ -55,7 +55,7 @@ class Command:
         for name, option in self.options.items():
             arguments = {"help": option, "required": True} if isinstance(option, str) else option
             parser.add_argument(f"--{name.replace('_', '-')}", **arguments)
-        parser.add_argument("--config", type=Path, help="JSON file of limits and connection settings")
+        parser.add_argument("--config", type=Path, help="JSON file of limits and connections")
         parser.set_defaults(command=self)
 
 

@@ -134,9 +134,11 @@ def notify(context: Context, args: Namespace) -> None:
 def monitor(context: Context, args: Namespace) -> None:
     """Keep one live table current."""
     if args.kind in READING_MONITORS:
-        start, source = READING_MONITORS[args.kind], FolderTable(context.spark, args.source, ddl(STORED))
+        start = READING_MONITORS[args.kind]
+        source = FolderTable(context.spark, args.source, ddl(STORED))
     else:
-        start, source = MESSAGE_MONITORS[args.kind], context.at.topic(args.source)
+        start = MESSAGE_MONITORS[args.kind]
+        source = context.at.topic(args.source)
     limits = {} if args.kind in ("window-averages", "sensor-status") else {"rules": context.rules}
     start(source, _run(args), args.output, **limits).awaitTermination()
 

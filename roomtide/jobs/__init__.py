@@ -1 +1 @@
-"""Batch jobs that build and maintain stored tables. Unless it says otherwise, a job can be rerun."""
+"""Batch jobs that build and maintain stored tables. Each can be rerun unless it says not."""

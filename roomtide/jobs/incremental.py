@@ -38,7 +38,10 @@ class IncrementalMetrics:
         return self.metrics.read().select(*CURATED_COLUMNS, "copies")
 
     def load_by_arrival_date(self, readings: DataFrame) -> None:
-        """Apply one load per date of arrival, in order, and last the rows that have none."""
+        """Apply one load per date of arrival, in order, and last the rows that have none.
+
+        Each is applied only once, so pass only dates that are over.
+        """
         arrival = F.col("kafka_timestamp")
         dates = {day for (day,) in readings.select(F.to_date(arrival)).distinct().collect()}
         for day in sorted(dates - {None}):

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roomtide.functions.shapes import as_double, looked_up
-from roomtide.functions.times import HOUR, from_micros, to_micros
+from roomtide.functions.times import HOUR, floor_div, from_micros, to_micros
 from roomtide.operators.alerting import raise_alerts
 from roomtide.operators.curation import copy_preference, distinct_readings
 from roomtide.operators.summaries import WINDOW_KEY, summarise
@@ -15,6 +15,8 @@ from roomtide.sources.endpoints import Table
 from roomtide.sources.versioned import VersionedTable
 from roomtide.workspace import materialize
 
+ROWS_PER_PIECE = 2**16
+
 
 def append_conforming(table: Table, rows: DataFrame) -> None:
     """Append in the columns and types that the table has; columns the rows lack stay null.
@@ -59,7 +61,8 @@ def upsert_averages(readings: DataFrame, path: str) -> None:
     computed = summarise(distinct_readings(readings), HOUR).select(
         *WINDOW_KEY, *AVERAGE.values(), F.lit("computed").alias("origin")
     )
-    VersionedTable(readings.sparkSession, path, by_day_of="window_start").upsert(computed, WINDOW_KEY)
+    table = VersionedTable(readings.sparkSession, path, by_day_of="window_start")
+    table.upsert(computed, WINDOW_KEY)
 
 
 def migrate_readings(
@@ -75,9 +78,8 @@ def migrate_readings(
     """
     spark = legacy.sparkSession
     # Exact copies need an identity, which holds across retries only once it is written down.
-    identity = {"row_id": F.monotonically_increasing_id(), "piece": F.spark_partition_id()}
-    validated = with_reject_reason(in_current_types(legacy), rules).withColumns(identity)
-    rejected, valid = split(materialize(validated))
+    numbered = in_current_types(legacy).withColumn("row_id", F.monotonically_increasing_id())
+    rejected, valid = split(materialize(with_reject_reason(numbered, rules)))
     rejected = rejected.select(*READING, "dlq_reason")
 
     VersionedTable(spark, quarantine_path).replace(rejected)
@@ -89,6 +91,7 @@ def migrate_readings(
 def _outcomes(valid: DataFrame, history: DataFrame) -> DataFrame:
     """Judge valid old rows. A key's copies meet only within their piece of the input."""
     key, piece = list(READING_KEY), [*READING_KEY, "piece"]
+    valid = valid.withColumn("piece", floor_div(F.col("row_id"), ROWS_PER_PIECE))
     moment = to_micros("timestamp")
     span = (from_micros(F.lit(end)) for end in valid.agg(F.min(moment), F.max(moment)).first())
     present = history.where(F.col("timestamp").between(*span)).select(*key).distinct()

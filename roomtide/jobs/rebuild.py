@@ -1,8 +1,8 @@
 """Building the application's outputs afresh from stored data."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from roomtide.functions.times import day_of
 from roomtide.operators.alerting import raise_alerts
 from roomtide.operators.curation import curate, stamp_ingest_time
 from roomtide.operators.validation import split, validate, validate_messages
@@ -22,7 +22,7 @@ def backfill_readings(
     validated = validate_messages(messages, "message_id", rules=rules)
     with cached(validated.select("message_id", *DEAD_LETTER)) as validated:
         rejected, valid = split(validated)
-        readings.replace(valid.drop("dlq_reason").withColumn("reading_date", F.to_date("timestamp")))
+        readings.replace(valid.drop("dlq_reason").withColumn("reading_date", day_of("timestamp")))
         VersionedTable(spark, quarantine_path).replace(rejected)
 
 

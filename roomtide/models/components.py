@@ -24,7 +24,8 @@ def connected_components(edges: DataFrame, small_graph: int = SMALL_GRAPH) -> Da
     components = labelled.groupBy("label").agg(
         F.min("id").alias("lowest_id"), F.count("*").alias("size")
     )
-    return spread_join(labelled, components, ["label"], salt("id")).select("id", "lowest_id", "size")
+    members = spread_join(labelled, components, ["label"], salt("id"))
+    return members.select("id", "lowest_id", "size")
 
 
 def _label(edges: DataFrame, small_graph: int, seed: int) -> DataFrame:
@@ -44,9 +45,9 @@ def _label(edges: DataFrame, small_graph: int, seed: int) -> DataFrame:
     for _ in range(2):
         # Renames one end and swaps the ends, so that the second turn renames the other.
         joined = spread_join(contracted, merged, ["id"], salt("other"))
-        contracted = joined.select(F.col("other").alias("id"), F.col("into").alias("other")).distinct()
+        contracted = joined.select("other", "into").toDF("id", "other").distinct()
     labels = _label(contracted.where(F.col("id") != F.col("other")), small_graph, seed + 1)
-    resolved = spread_join(merged, labels.withColumnRenamed("id", "into"), ["into"], salt("id"), "left")
+    resolved = spread_join(merged, labels.toDF("into", "label"), ["into"], salt("id"), "left")
     return materialize(resolved.select("id", F.coalesce("label", "into").alias("label")))
 
 

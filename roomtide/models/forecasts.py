@@ -113,7 +113,8 @@ def _per_hour(rows: DataFrame, **aggregates: Column) -> DataFrame:
 
 def _hours_on(value: Column, hours: int) -> Column:
     """The sensor's value exactly that many hours later, or earlier if negative."""
-    return F.max(value).over(Window.partitionBy("sensor_id").orderBy("hour").rangeBetween(hours, hours))
+    that_hour = Window.partitionBy("sensor_id").orderBy("hour").rangeBetween(hours, hours)
+    return F.max(value).over(that_hour)
 
 
 def _habit(value: Column) -> Column:

@@ -58,7 +58,8 @@ def estimate_humidity(
     hours = F.coalesce(
         (F.col("hour_before") + F.col("hour_after")) / 2, "hour_before", "hour_after", before
     )
-    progress = seconds_between("carried_from", "timestamp") / seconds_between("carried_from", "next_at")
+    gap = seconds_between("carried_from", "next_at")
+    progress = seconds_between("carried_from", "timestamp") / gap
 
     def offset(neighbour: Column) -> Column:
         """A neighbour's difference from the level; one that is a jump away is ignored."""

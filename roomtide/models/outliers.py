@@ -60,8 +60,9 @@ def score_outliers(
     products = (
         t * h * (r_tc * r_hc - r_th) + t * c * (r_th * r_hc - r_tc) + h * c * (r_th * r_tc - r_hc)
     )
+    hour = period_number("timestamp", HOUR)
     return (
-        spread_join(complete.where(~trains), models, ["sensor_id"], period_number("timestamp", HOUR))
+        spread_join(complete.where(~trains), models, ["sensor_id"], hour)
         .select(*READING_KEY, ((squares + 2 * products) / determinant).alias("score"))
         .withColumn("outlier", F.col("score") > threshold)
     )
@@ -111,7 +112,8 @@ def _clip_within_rows(histogram: DataFrame, deviations: float, max_passes: int)
         return F.when(state["settled"], state).otherwise(_clip_state(left, F.size(bars)))
 
     bars = F.sort_array(F.collect_list(F.struct("value", "n")))
-    end = F.aggregate(F.array_repeat(F.lit(0), max_passes), _clip_state(F.col("bars"), F.lit(0)), clip)
+    passes = F.array_repeat(F.lit(0), max_passes)
+    end = F.aggregate(passes, _clip_state(F.col("bars"), F.lit(0)), clip)
     return (
         histogram.groupBy(*SERIES)
         .agg(bars.alias("bars"), F.sum("n").alias("total"))
@@ -152,7 +154,8 @@ def _clip_across_tasks(histogram: DataFrame, deviations: float, max_passes: int)
     low, high = F.col("normal_low"), F.col("normal_high")
     stays = value.between(low, high) & ((F.abs(value - centre) <= F.col("reach")) | (low == high))
     # Moments are taken about the last mean, where they lose no digits.
-    size, shift, squares = (F.sum(F.when(stays, n * (value - centre) ** power)) for power in range(3))
+    moments = (n * (value - centre) ** power for power in range(3))
+    size, shift, squares = (F.sum(F.when(stays, moment)) for moment in moments)
     variance = F.greatest(F.try_divide(squares - shift**2 / size, size - 1), F.lit(0.0))
     # The first turn has no reach yet and only measures.
     for turn in range(max_passes + 1):

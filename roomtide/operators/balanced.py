@@ -50,18 +50,19 @@ def number_rows(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
     return placed.select(*rows.columns, number.alias(name))
 
 
-def exact_median(counted: DataFrame, keys: Sequence[str], bin_width: float) -> DataFrame:
+def exact_median(counted: DataFrame, keys: Sequence[str], fineness: float = 1000) -> DataFrame:
     """The exact ``median`` per key of a ``value`` that occurs ``weight`` times.
 
-    Spark's own median holds a group's values in one task's memory. Here counts per bin of
-    ``bin_width`` tell which bins hold the middle values, and only those bins are sorted.
-    Neither keys nor values may be null.
+    Spark's own median holds a group's values in one task's memory. Here counts per bin tell
+    which bins hold the middle values, and only those are sorted. A bin is ``1 / fineness`` of
+    its values wide, so that even wild values make few bins. Nothing may be null.
     """
+    scale = F.signum("value") * F.log1p(F.abs("value"))
     bin_key = [*keys, "bin"]
     values = (
         counted.groupBy(*keys, "value")
         .agg(F.sum("weight").alias("weight"))
-        .withColumn("bin", F.floor(F.col("value") / bin_width))
+        .withColumn("bin", F.floor(scale * fineness))
     )
     values = evaluate_once(values)
 

@@ -8,6 +8,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from roomtide.functions.shapes import quoted
 from roomtide.functions.times import time_literal
 from roomtide.operators.series import along_series, previous
 from roomtide.rules import DEFAULT_RULES, Rules
@@ -40,12 +41,13 @@ def deduplicate(
     # The timestamp leads because the aggregate sorts, and nearly unique values sort fastest.
     identity = ["timestamp", *keys]
     columns = [name for name in readings.columns if name not in totals]
-    others = [name for name in columns if name not in (*identity, *MEASURES)]
+    others = [quoted(name) for name in columns if name not in (*identity, *MEASURES)]
     best = readings.groupBy(*identity).agg(
         F.min(copy_preference(*others)).alias("_best"),
         *(total.alias(name) for name, total in totals.items()),
     )
-    return best.select(*(name if name in identity else f"_best.{name}" for name in columns), *totals)
+    unpacked = (name if name in identity else f"_best.{quoted(name)}" for name in columns)
+    return best.select(*unpacked, *totals)
 
 
 def distinct_readings(readings: DataFrame, **totals: Column) -> DataFrame:
@@ -55,7 +57,7 @@ def distinct_readings(readings: DataFrame, **totals: Column) -> DataFrame:
 
 def forward_fill(distinct: DataFrame, keys: Sequence[str] = ("sensor_id",)) -> DataFrame:
     """Give each missing measure the series' last earlier value, however old."""
-    return _fill(distinct, keys).select(*distinct.columns)
+    return _fill(distinct, keys).select(*map(quoted, distinct.columns))
 
 
 def fill_with_deltas(distinct: DataFrame, keys: Sequence[str] = ("sensor_id",)) -> DataFrame:
@@ -73,7 +75,7 @@ def fill_with_deltas(distinct: DataFrame, keys: Sequence[str] = ("sensor_id",))
         else:
             delta = step_size(value, before)
         deltas.append(delta.alias(DELTA[measure]))
-    return _fill(distinct, keys).select(*distinct.columns, *deltas)
+    return _fill(distinct, keys).select(*map(quoted, distinct.columns), *deltas)
 
 
 def step_size(value: Column, other: Column) -> Column:

@@ -16,7 +16,7 @@ from enum import Enum, auto
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from roomtide.functions.shapes import evaluate_once
+from roomtide.functions.shapes import evaluate_once, quoted
 from roomtide.functions.times import HOUR, period_number, to_micros
 
 # The struct tells slices apart even if a key or the time is null. The hash comes first because
@@ -150,7 +150,7 @@ def across_slices(
         .select(*SLICE, *across)
     )
     joined = sliced.select("*", *inside).join(other_slices, list(SLICE), "left")
-    return joined.select(*sliced.columns, *combined)
+    return joined.select(*map(quoted, sliced.columns), *combined)
 
 
 def _last_known(value: Column) -> Column:

@@ -74,7 +74,8 @@ def readings_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the cleaned messages into a copy of the history, and show what each row underwent."""
     folder = work_folder(spark, "upsert")
     history = history_table(spark, f"{folder}/history")
-    history.replace(read_distinct_readings(spark, data_dir).withColumn("outcome", F.lit("unchanged")))
+    distinct = read_distinct_readings(spark, data_dir)
+    history.replace(distinct.withColumn("outcome", F.lit("unchanged")))
     cleaned = read_messages(spark, data_dir, "sensor_cleaned")
     upsert_messages(cleaned, f"{folder}/history", f"{folder}/quarantine")
     return history.read()

@@ -77,7 +77,7 @@ def stream_curate_resumed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_curate_live(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Let the curation job run freely while messages keep coming; ``ingest_ts`` shows its batches."""
+    """Let the curation job run freely as messages come in; ``ingest_ts`` shows its batches."""
     messages = read_table(spark, data_dir, "sensor_cleaned")
     table, topic = _new_outputs(spark, "metrics")
     job = partial(stages.start_curation, outputs=[table, topic])
@@ -97,8 +97,9 @@ def stream_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
         named = rows.select(F.lit(name).alias("output_name"), *READING, extra)
         return named.withColumnsRenamed({"dlq_reason": "reason", "alert_reason": "reason"})
 
+    rejected = decode_typed(dead_letters.read(), fields=DEAD_LETTER)
     outputs = [
-        labelled("dead_letter", decode_typed(dead_letters.read(), fields=DEAD_LETTER), "dlq_reason"),
+        labelled("dead_letter", rejected, "dlq_reason"),
         labelled("alert", alerts[0].read(), "alert_reason"),
         labelled("metric", metrics[0].read(), "anomaly"),
     ]
@@ -107,8 +108,7 @@ def stream_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_curate_continuous(spark: SparkSession, data_dir: str) -> DataFrame:
     """Curate with history carried across batches and restarts, and show the metrics table."""
-    folder = work_folder(spark, "continuous")
-    table, set_aside = FolderTable(spark, f"{folder}/metrics"), FolderTable(spark, f"{folder}/aside")
+    table, set_aside = _new_table(spark, "metrics"), _new_table(spark, "set-aside")
     job = partial(stateful.start_continuous_curation, outputs=[table], set_aside=set_aside)
     _replay(spark, data_dir, "sensor_cleaned", job)
     return table.read().drop("ingest_ts")
@@ -167,8 +167,12 @@ def _new_topic(spark: SparkSession, name: str) -> FolderTopic:
     return FolderTopic(spark, work_folder(spark, f"{name}-topic"))
 
 
+def _new_table(spark: SparkSession, name: str) -> FolderTable:
+    return FolderTable(spark, work_folder(spark, f"{name}-table"))
+
+
 def _new_outputs(spark: SparkSession, name: str) -> tuple[FolderTable, FolderTopic]:
-    return FolderTable(spark, work_folder(spark, f"{name}-table")), _new_topic(spark, name)
+    return _new_table(spark, name), _new_topic(spark, name)
 
 
 def _replay(spark: SparkSession, data_dir: str, table: str, job: StartJob) -> None:

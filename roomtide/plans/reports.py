@@ -12,6 +12,7 @@ from roomtide.analytics import (
     smoothing,
     statistics,
     timeseries,
+    ventilation,
 )
 from roomtide.sources.dataset import read_distinct_readings, read_messages, read_table
 from roomtide.sources.folders import FolderTable
@@ -45,6 +46,11 @@ def out_of_order_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     return delivery.out_of_order_arrivals(read_table(spark, data_dir, "readings"))
 
 
+def clock_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readings from reset clocks, with the time at which they were really taken."""
+    return delivery.repair_clocks(read_table(spark, data_dir, "readings"))
+
+
 def batch_boundary_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The anomalies that curating hour by hour would miss or invent."""
     return delivery.batch_boundary_audit(read_table(spark, data_dir, "readings"))
@@ -100,6 +106,11 @@ def alert_limit_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     return prevalence.limit_sweep(read_table(spark, data_dir, "readings"))
 
 
+def ventilation_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many times an hour each room's air is replaced."""
+    return ventilation.ventilation_rates(read_table(spark, data_dir, "readings"))
+
+
 def jump_classification(spark: SparkSession, data_dir: str) -> DataFrame:
     """Jumps sorted into spikes, returns and steps."""
     return jumps.classify_jumps(read_distinct_readings(spark, data_dir)).drop("previous_time")
@@ -121,7 +132,7 @@ def approx_ingest_lag(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_active_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store hourly sketches of the active sensors, and answer hours, days and all time from them."""
+    """Store hourly sketches of the active sensors, and answer longer periods from them."""
     sketches = FolderTable(spark, work_folder(spark, "sketches"))
     sketches.append(statistics.hourly_sensor_sketches(read_table(spark, data_dir, "readings")))
     return statistics.active_sensors(sketches.read())

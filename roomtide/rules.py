@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 
 from roomtide.schemas import MEASURES, READING
 
+# Sets of alerts are kept as the bits of one number.
+MOST_ALERT_RULES = 63
+
 
 @dataclass(frozen=True)
 class AlertRule:
@@ -51,8 +54,8 @@ class Rules:
             if set(getattr(self, name)) != set(MEASURES):
                 raise ValueError(f"{name} must have exactly the measures {MEASURES}")
         reasons = [rule.reason for rule in self.alerts]
-        if not reasons or len(set(reasons)) < len(reasons):
-            raise ValueError("alerts must hold at least one rule, each with its own reason")
+        if not 1 <= len(reasons) <= MOST_ALERT_RULES or len(set(reasons)) < len(reasons):
+            raise ValueError(f"alerts must be 1 to {MOST_ALERT_RULES} rules with distinct reasons")
 
     def overridden(self, settings: Mapping[str, Any]) -> Rules:
         """These rules with some replaced: ranges and jump limits by measure, alerts as a whole."""

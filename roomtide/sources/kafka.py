@@ -21,7 +21,11 @@ class KafkaTopic:
     """
 
     def __init__(
-        self, spark: SparkSession, servers: str, topic: str, options: Mapping[str, str] | None = None
+        self,
+        spark: SparkSession,
+        servers: str,
+        topic: str,
+        options: Mapping[str, str] | None = None,
     ) -> None:
         self._spark = spark
         self._topic = topic

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from roomtide.functions.times import HOUR, day_of, period_number
+from roomtide.functions.times import HOUR, day_of
 from roomtide.sources.endpoints import Batch
 from roomtide.sources.paths import HadoopPath
 from roomtide.workspace import cached
@@ -38,6 +38,7 @@ GRACE_SECONDS = HOUR
 
 # A write to at most this many days is not shuffled for the sake of fewer files.
 FEW_DAYS = 8
+PIECES_PER_DAY = 16
 
 
 @dataclass(frozen=True)
@@ -106,7 +107,9 @@ class VersionedTable:
         if contents.schema is None and like is None:
             raise FileNotFoundError(f"no table has been written at {self.path}")
         schema = like.schema if contents.schema is None else StructType.fromJson(contents.schema)
-        folders = [name for name in contents.folders if days is None or _day_of_folder(name) in days]
+        folders = contents.folders
+        if days is not None:
+            folders = [name for name in folders if _day_of_folder(name) in days]
         if not folders:
             nulls = (F.lit(None).cast(column.dataType).alias(column.name) for column in schema)
             return self._spark.range(1).select(*nulls).limit(0)
@@ -190,16 +193,16 @@ class VersionedTable:
         if not time_column:
             rows.write.parquet(f"{self.path}/{name}")
             return
+        rows = rows.withColumn(day_column, day_of(time_column))
         if gather:
-            # Gathering by hour keeps every task from opening a file for every day, and the
-            # hint lets Spark split crowded hours and join sparse ones.
-            hourly = rows.withColumn("_hour", period_number(time_column, HOUR))
-            rows = hourly.hint("rebalance", "_hour").drop("_hour")
-        dated = rows.withColumn(day_column, day_of(time_column))
-        dated.write.partitionBy(day_column).parquet(f"{self.path}/{name}")
+            # Gathering keeps every task from opening a file for every day. The hint lets Spark
+            # split a crowded day's pieces further and join those of sparse days.
+            pieces = rows.withColumn("_piece", F.spark_partition_id() % PIECES_PER_DAY)
+            rows = pieces.hint("rebalance", day_column, "_piece").drop("_piece")
+        rows.write.partitionBy(day_column).parquet(f"{self.path}/{name}")
 
     def _remove_own_superseded(self, previous: _Contents) -> None:
-        """Remove what this object wrote, once neither the table nor ``undo`` has needed it lately."""
+        """Remove what this object wrote, if neither readers nor ``undo`` can still need it."""
         needed = {leaf.partition("/")[0] for leaf in previous.folders + self._contents.folders}
         now = time.monotonic()
         for name, unused_since in list(self._own_writes.items()):

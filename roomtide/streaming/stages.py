@@ -80,7 +80,8 @@ def start_curation(
     tags = {"batch_start": floor_time("timestamp", block_seconds)} if block_seconds else {}
 
     def publish(readings: DataFrame, batch: Batch) -> None:
-        deliver(curate(readings, rules).select(*tags, *CURATED_COLUMNS, "ingest_ts"), outputs, batch)
+        metrics = curate(readings, rules).select(*tags, *CURATED_COLUMNS, "ingest_ts")
+        deliver(metrics, outputs, batch)
 
     readings = decode_typed(run.follow(cleaned).withColumns(tags), *tags, fields=READING)
     return run.for_each_batch(stamp_ingest_time(readings), publish)
@@ -99,21 +100,20 @@ class Wiring:
 
 def run_application(wiring: Wiring, run: Run, rules: Rules = DEFAULT_RULES) -> None:
     """Run all three stages, each with its own checkpoint, until drained or until one stops."""
+    cleaned, rejected = wiring.cleaned, wiring.dead_letters
     with ExitStack() as running:
 
         def keep(query: StreamingQuery) -> StreamingQuery:
             running.callback(query.stop)
             return query
 
-        cleaning = keep(
-            start_cleaning(wiring.raw, run.stage("clean"), wiring.cleaned, wiring.dead_letters, rules)
-        )
+        cleaning = keep(start_cleaning(wiring.raw, run.stage("clean"), cleaned, rejected, rules))
         if run.drain:
             # A draining stage takes only what is there when it starts.
             cleaning.awaitTermination()
         consumers = [
-            keep(start_alerting(wiring.cleaned, run.stage("alert"), wiring.alerts, rules)),
-            keep(start_curation(wiring.cleaned, run.stage("curate"), wiring.metrics, rules)),
+            keep(start_alerting(cleaned, run.stage("alert"), wiring.alerts, rules)),
+            keep(start_curation(cleaned, run.stage("curate"), wiring.metrics, rules)),
         ]
         if run.drain:
             for query in consumers:

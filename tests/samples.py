@@ -18,7 +18,10 @@ LEGACY_READING = {**READING, "sensor_id": "bigint"} | dict.fromkeys(
     ("temperature", "humidity"), "decimal(7,2)"
 )
 LEGACY_AVERAGE = dict(
-    zip(("sensor_id", "window_start", "avg_temp", "avg_humidity", "avg_co2"), LEGACY_READING.values())
+    zip(
+        ("sensor_id", "window_start", "avg_temp", "avg_humidity", "avg_co2"),
+        LEGACY_READING.values(),
+    )
 )
 LEGACY_ALERT = {
     "sensor_id": "bigint",
@@ -38,7 +41,16 @@ TABLE_FIELDS = {
     "legacy_alerts": LEGACY_ALERT,
 }
 
-BROKEN_PAYLOADS = [None, "", "null", "17", "ready", "{}", '[{"sensor_id": 1}]', '{"sensor_id": 1, "ti']
+BROKEN_PAYLOADS = [
+    None,
+    "",
+    "null",
+    "17",
+    "ready",
+    "{}",
+    '[{"sensor_id": 1}]',
+    '{"sensor_id": 1, "ti',
+]
 ODD_FIELDS = [
     {"sensor_id": "007"},
     {"sensor_id": " 3 "},
@@ -105,18 +117,25 @@ def odd_readings(seed=5):
         for _ in range(260):
             moment += timedelta(seconds=rng.choice([0.001, 899.999, 900, 900, 1800, 3600, 60, 60]))
             for position, levels in enumerate(
-                ([16.99, 17.0, 23.0, 26.0, 26.004, 29.5], [39.5, 40.0, 44.0, 60.01], [500, 600, 1501])
+                (
+                    [16.99, 17.0, 23.0, 26.0, 26.004, 29.5],
+                    [39.5, 40.0, 44.0, 60.01],
+                    [500, 600, 1501],
+                )
             ):
                 if rng.random() < 0.2:
                     values[position] = rng.choice(levels)
             for _ in range(rng.choice([1, 1, 1, 1, 2, 3])):
                 delay = timedelta(seconds=rng.choice([-90, 0.25, 0.25, 1, 1, 7200, 100_000]))
                 measures = [None if rng.random() < 0.15 else value for value in values]
-                rows.append((sensor, moment, *measures, None if rng.random() < 0.03 else moment + delay))
+                arrival = None if rng.random() < 0.03 else moment + delay
+                rows.append((sensor, moment, *measures, arrival))
     dense = (at(hours=30, seconds=second) for second in range(1300))
     rows += [(1, moment, 20 + rng.randrange(90) / 10, None, 700, moment) for moment in dense]
     rows += [(2, at(hours=5), 27.0, 50.0, 800, at(hours=5))] * 400
-    rows += [(3, at(hours=hour), 27.0, 50.0, None, at(hours=hour)) for hour in (0, 1, 2, 3, 4, 23.5, 25)]
+    rows += [
+        (3, at(hours=hour), 27.0, 50.0, None, at(hours=hour)) for hour in (0, 1, 2, 3, 4, 23.5, 25)
+    ]
     rows += [(4, at(minutes=minute), None, None, None, None) for minute in (0, 30, 90)]
     rows += [(9, datetime(2000, 1, 1, 0, 0, 7), 0.0, 0.0, 350, at(days=2))]
     rng.shuffle(rows)
@@ -147,7 +166,13 @@ def odd_tables():
         return None if value is None else round(Decimal(value), 2)
 
     legacy = [
-        (sensor, moment + timedelta(microseconds=rng.choice([0, 400, 5000])), decimal(t), decimal(h), c)
+        (
+            sensor,
+            moment + timedelta(microseconds=rng.choice([0, 400, 5000])),
+            decimal(t),
+            decimal(h),
+            c,
+        )
         for sensor, moment, t, h, c, _ in readings[:300]
     ]
     legacy += [(None, START), (7, None), (7, START, Decimal(-127))] + [(7, START, Decimal(20))] * 3
@@ -168,8 +193,15 @@ def odd_tables():
             (),
         ],
         "legacy_readings": legacy,
-        "legacy_averages": [(3, at(hours=1), Decimal(20))] * 2 + [(None, START), (3, None), (8, START)] * 2,
-        "legacy_alerts": log + log[:5] + [(1, None, "t"), (3, at(hours=5), "t"), (3, at(hours=2), "c")],
+        "legacy_averages": [(3, at(hours=1), Decimal(20))] * 2
+        + [(None, START), (3, None), (8, START)] * 2,
+        "legacy_alerts": [
+            *log,
+            *log[:5],
+            (1, None, "t"),
+            (3, at(hours=5), "t"),
+            (3, at(hours=2), "c"),
+        ],
     }
 
 

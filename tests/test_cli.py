@@ -12,7 +12,11 @@ from tests.samples import at, frame, messages, to_json
 @pytest.fixture
 def roomtide(spark, tmp_path):
     """Runs a command line in which @ stands for a folder that holds some made-up input."""
-    payloads = [to_json(co2=1200), to_json(timestamp=at(hours=2), co2=1600), to_json(timestamp=1789430400)]
+    payloads = [
+        to_json(co2=1200),
+        to_json(timestamp=at(hours=2), co2=1600),
+        to_json(timestamp=1789430400),
+    ]
     messages(spark, payloads).write.parquet(str(tmp_path / "messages"))
     readings = [(1, at(), 30.0, 50.0, 500, at()), (1, at(hours=2), 20.0, 50.0, 500, at(hours=2))]
     frame(spark, readings, STORED).write.parquet(str(tmp_path / "readings"))
@@ -24,7 +28,9 @@ def count(spark, tmp_path):
     return lambda name: Addresses(spark).table(str(tmp_path / name)).read().count()
 
 
-def test_the_application_fills_all_outputs_under_a_sites_own_rules(roomtide, count, tmp_path, capsys):
+def test_the_application_fills_all_outputs_under_a_sites_own_rules(
+    roomtide, count, tmp_path, capsys
+):
     stuffy = {"reason": "stuffy", "measure": "co2", "side": "above", "limit": 1000}
     (tmp_path / "site.json").write_text(json.dumps({"rules": {"alerts": [stuffy]}}))
     roomtide(
@@ -33,7 +39,8 @@ def test_the_application_fills_all_outputs_under_a_sites_own_rules(roomtide, cou
         " --metrics-topic @metrics-out --checkpoint @position --drain --config @site.json"
     )
     assert count("dead") == 1
-    assert {count(name) for name in ("cleaned", "alerts", "alerts-out", "metrics", "metrics-out")} == {2}
+    for name in ("cleaned", "alerts", "alerts-out", "metrics", "metrics-out"):
+        assert count(name) == 2
 
     roomtide("dashboard --panel alerts --table @alerts")
     assert capsys.readouterr().out.count("stuffy") == 2
@@ -65,16 +72,28 @@ def test_streaming_commands(roomtide, count, line, rows):
     [
         ("clean-rows --source @readings --output @out --quarantine @side", "out", 2),
         ("explain-rejects --source @messages --output @out", "out", 1),
-        ("recover-rejects --source @messages --cleaned @out --journal @log --quarantine @side", "out", 1),
+        (
+            "recover-rejects --source @messages --cleaned @out --journal @log --quarantine @side",
+            "out",
+            1,
+        ),
         ("rebuild-alerts --source @readings --output @out", "out", 1),
         ("rebuild-metrics --source @readings --output @out", "out", 2),
         ("load-metrics --source @readings --output @out", "out/metrics", 2),
         ("republish --source @readings --topic @out", "out", 2),
         ("adopt-history --source @readings --output @out", "out", 2),
-        ('legacy-append-readings --source @readings --target @out --columns \'{"co2": "ppm"}\'', "out", 2),
+        (
+            'legacy-append-readings --source @readings --target @out --columns \'{"co2": "ppm"}\'',
+            "out",
+            2,
+        ),
         ("legacy-append-alerts --source @readings --target @out", "out", 1),
         ("legacy-upsert-averages --source @readings --output @out", "out", 2),
-        ("legacy-migrate --source @readings --history @readings --report @out --quarantine @side", "out", 2),
+        (
+            "legacy-migrate --source @readings --history @readings --report @out --quarantine @bad",
+            "out",
+            2,
+        ),
     ],
 )
 def test_batch_commands(roomtide, count, line, output, rows):

@@ -39,13 +39,19 @@ def test_a_series_is_deduplicated_then_filled_then_judged(spark, unit):
     rows = [(sensor, at(**{unit: step}), *steps[step][0]) for sensor, step in keys] * 2
     random.Random(1).shuffle(rows)
     curated = curate(frame(spark, rows)).drop("temp_anomaly", "humid_anomaly", "co2_anomaly")
-    assert_same_rows(curated, [(sensor, at(**{unit: step}), *steps[step][1]) for sensor, step in keys])
+    assert_same_rows(
+        curated, [(sensor, at(**{unit: step}), *steps[step][1]) for sensor, step in keys]
+    )
 
 
 def test_null_ids_and_times_are_values_and_a_null_time_comes_first(spark):
     rows = [(None, None, 20.0), (None, START, None), (0, START, None), (None, None, None)]
-    curated = curate(frame(spark, rows)).select("sensor_id", "timestamp", "temperature", "temp_delta")
-    assert_same_rows(curated, [(None, None, 20.0, None), (None, START, 20.0, 0.0), (0, START, None, None)])
+    curated = curate(frame(spark, rows)).select(
+        "sensor_id", "timestamp", "temperature", "temp_delta"
+    )
+    assert_same_rows(
+        curated, [(None, None, 20.0, None), (None, START, 20.0, 0.0), (0, START, None, None)]
+    )
 
 
 def test_unchecked_co2_cannot_overflow_its_delta(spark):

@@ -14,7 +14,7 @@ from roomtide.sources.renamed import LEGACY_ALERT_NAMES, LEGACY_AVERAGE_NAMES, L
 from roomtide.streaming.stages import start_curation
 from tests.compare import assert_same_rows
 from tests.samples import LEGACY_ALERT, LEGACY_AVERAGE, LEGACY_READING, START, at, frame, to_json
-from tests.streams import Feed, FailingOnce
+from tests.streams import FailingOnce, Feed
 
 OLD_READING = (1, START, Decimal("20.00"), Decimal("40.00"), 500)
 
@@ -50,16 +50,20 @@ def test_appended_readings_and_alerts_take_the_older_form(spark, url):
     readings = frame(spark, [(2, START, -1.005, 50.125, None)])
     append_readings(readings, table)
     append_alerts(readings, log)
-    assert_same_rows(table.read(), [OLD_READING, (2, START, Decimal("-1.01"), Decimal("50.13"), None)])
+    assert_same_rows(
+        table.read(), [OLD_READING, (2, START, Decimal("-1.01"), Decimal("50.13"), None)]
+    )
     assert_same_rows(log.read(), [(2, START, "t", "temperature too low")])
 
 
 def test_a_scan_is_whole_and_balanced_despite_reset_clocks(spark, url):
-    rows = [(1, at(minutes=10 * step)) for step in range(288)] + [(2, datetime(2000, 1, 1)), (3, None)]
+    rows = [(1, at(minutes=10 * step)) for step in range(288)]
+    rows += [(2, datetime(2000, 1, 1)), (3, None)]
     table = JdbcTable(spark, url, "history", connections=4)
     table.append(frame(spark, rows))
     assert_same_rows(table.read(), frame(spark, rows))
-    sizes = table.read().selectExpr("spark_partition_id() AS part").groupBy("part").count().collect()
+    parts = table.read().selectExpr("spark_partition_id() AS part")
+    sizes = parts.groupBy("part").count().collect()
     assert len(sizes) == 4 and max(size for _, size in sizes) < 80
 
 

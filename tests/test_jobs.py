@@ -58,7 +58,9 @@ def test_recovery_publishes_each_message_once_over_crashes_and_reruns(spark, tmp
         recover(2)
     recover(3)
     recover(3)
-    assert_same_rows(decode_typed(cleaned.read()).select("sensor_id", "timestamp"), [(1, START), (3, START)])
+    assert_same_rows(
+        decode_typed(cleaned.read()).select("sensor_id", "timestamp"), [(1, START), (3, START)]
+    )
     assert_same_rows(
         stored(spark, tmp_path / "quarantine").select("sensor_id", "dlq_reason"),
         [(2, "timestamp_invalid")],
@@ -67,8 +69,12 @@ def test_recovery_publishes_each_message_once_over_crashes_and_reruns(spark, tmp
 
 def test_merging_the_same_messages_again_changes_nothing(spark, tmp_path):
     table = history.history_table(spark, tmp_path / "history")
-    table.replace(frame(spark, [(1, START, 20.0, 40.0, 500, None, "kept")], CLEANED | {"note": "string"}))
-    sent = messages(spark, [to_json(co2=600), to_json(co2=None), to_json(2, kafka_timestamp=START), "{}"])
+    table.replace(
+        frame(spark, [(1, START, 20.0, 40.0, 500, None, "kept")], CLEANED | {"note": "string"})
+    )
+    sent = messages(
+        spark, [to_json(co2=600), to_json(co2=None), to_json(2, kafka_timestamp=START), "{}"]
+    )
     for _ in range(2):
         history.upsert_messages(sent, tmp_path / "history", tmp_path / "quarantine")
         assert_same_rows(
@@ -81,7 +87,11 @@ def test_merging_the_same_messages_again_changes_nothing(spark, tmp_path):
 def test_retention_loses_and_doubles_nothing(spark, tmp_path, crash_once):
     paths = (tmp_path / "history", tmp_path / "hourly")
     table = history.history_table(spark, paths[0])
-    table.replace(frame(spark, [(1, at(minutes=m), t) for m, t in ((0, 20.0), (0, 20.0), (40, 22.0), (90, 9.0))]))
+    table.replace(
+        frame(
+            spark, [(1, at(minutes=m), t) for m, t in ((0, 20.0), (0, 20.0), (40, 22.0), (90, 9.0))]
+        ),
+    )
 
     crash_once("history")
     with pytest.raises(RuntimeError, match="simulated crash"):
@@ -93,7 +103,9 @@ def test_retention_loses_and_doubles_nothing(spark, tmp_path, crash_once):
 
     assert table.read().count() == 1
     assert_same_rows(
-        history.read_tiers(spark, *paths).select("timestamp", "tier", "reading_count", "temperature"),
+        history.read_tiers(spark, *paths).select(
+            "timestamp", "tier", "reading_count", "temperature"
+        ),
         [(START, "hourly", 3, 23.0), (at(minutes=90), "full", 1, 9.0)],
     )
 
@@ -102,7 +114,8 @@ def test_incremental_metrics_equal_a_full_curation_after_every_load(spark, tmp_p
     metrics = IncrementalMetrics(spark, tmp_path)
     series = [20.0, None, None, 21.0, 22.0, 22.5]
     loads = [
-        [(1, at(days=day), value, 50.0) for day, value in enumerate(series)] + [(2, at(days=2), 9.0)],
+        [(1, at(days=day), value, 50.0) for day, value in enumerate(series)]
+        + [(2, at(days=2), 9.0)],
         # Reaches through two days of fills to the delta of the third, and no further.
         [(1, at(hours=1), 30.0, 50.0), (3, datetime(2000, 1, 1), 5.0)],
         # Displaces a stored row whose filled value is lower, and so takes its humidity away.
@@ -141,7 +154,12 @@ def test_a_migration_takes_one_copy_and_a_rerun_adds_none(spark, tmp_path):
     rows = [(1, at(microseconds=5))] + [(2, START, Decimal(21))] * 5 + [(2, START, Decimal(-127))]
     old = frame(spark, rows, LEGACY_READING).repartition(3)
     for outcomes in (
-        [("already_present", 1), ("migrated", 1), ("duplicate", 4), ("temperature_out_of_range", 1)],
+        [
+            ("already_present", 1),
+            ("migrated", 1),
+            ("duplicate", 4),
+            ("temperature_out_of_range", 1),
+        ],
         [("already_present", 6), ("temperature_out_of_range", 1)],
     ):
         legacy.migrate_readings(old, current, tmp_path / "report", tmp_path / "quarantine")

@@ -9,7 +9,11 @@ from roomtide.sources.addresses import Addresses
 from roomtide.streaming.runner import Run
 from tests.samples import START, frame
 
-CONNECTION = {"format": "kafka", "kafka.bootstrap.servers": "one:9092,two:9092", "kafka.acks": "all"}
+CONNECTION = {
+    "format": "kafka",
+    "kafka.bootstrap.servers": "one:9092,two:9092",
+    "kafka.acks": "all",
+}
 
 
 @pytest.fixture

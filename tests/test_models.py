@@ -39,14 +39,17 @@ def error(rows, estimate, truth):
 def test_the_co2_forecast_beats_repeating_the_last_hour(spark, data_dir):
     rows = learning.co2_forecast(spark, data_dir).collect()
     expected = f"""
-        WITH hours AS (SELECT sensor_id, date_trunc('hour', timestamp) AS hour_start, avg(co2) AS mean
+        WITH hours AS (SELECT sensor_id, date_trunc('hour', timestamp) AS hour_start,
+                              avg(co2) AS mean
                        FROM readings WHERE co2 IS NOT NULL GROUP BY ALL)
         SELECT sensor_id, later.hour_start, earlier.mean, later.mean
         FROM hours earlier JOIN hours later USING (sensor_id)
-        WHERE later.hour_start = earlier.hour_start + INTERVAL 1 HOUR AND later.hour_start >= '{CUTOFF}'
+        WHERE later.hour_start = earlier.hour_start + INTERVAL 1 HOUR
+              AND later.hour_start >= '{CUTOFF}'
     """
     assert_same_rows([row[:4] for row in rows], sql(data_dir, expected))
-    assert error(rows, "predicted_co2", "actual_co2") <= 0.9 * error(rows, "previous_co2", "actual_co2")
+    naive = error(rows, "previous_co2", "actual_co2")
+    assert error(rows, "predicted_co2", "actual_co2") <= 0.9 * naive
 
     morning = read_table(spark, data_dir, "readings").where(f"timestamp < '{NOON}'")
     blind = forecast_co2(morning, CUTOFF).where(f"hour_start = '{NOON}'").collect()
@@ -73,7 +76,9 @@ def test_the_early_warning_ranks_coming_alerts_first(spark, data_root, scale, le
     assert ((0 <= risks) & (risks <= 1)).all()
     assert (risks[alerted][:, None] > risks[~alerted]).mean() >= least_area
 
-    past = read_table(spark, data_dir, "readings").where(f"date_trunc('hour', timestamp) <= '{NOON}'")
+    past = read_table(spark, data_dir, "readings").where(
+        f"date_trunc('hour', timestamp) <= '{NOON}'"
+    )
     blind = warn_of_alerts(past, CUTOFF).where(f"hour_start = '{NOON}'").collect()
     risk = {row.sensor_id: row.risk for row in blind}
     at_noon = [row for row in rows if row.hour_start == NOON]
@@ -84,14 +89,15 @@ def test_the_humidity_estimate_beats_carrying_forward(spark, data_dir):
     rows = learning.learned_humidity_fill(spark, data_dir).collect()
     expected = f"""
         SELECT sensor_id, timestamp, humidity,
-               lag(humidity IGNORE NULLS) OVER (PARTITION BY sensor_id ORDER BY timestamp) AS carried
+               lag(humidity IGNORE NULLS) OVER (PARTITION BY sensor_id ORDER BY timestamp) carried
         FROM ({plain_sql("best_copies", "readings")})
         QUALIFY carried IS NOT NULL AND timestamp >= '{CUTOFF}'
     """
     assert_same_rows([row[:4] for row in rows], sql(data_dir, expected))
     assert all(0 <= row.estimated_humidity <= 100 for row in rows)
     known = sorted(row for row in rows if row.humidity is not None)
-    assert error(known, "estimated_humidity", "humidity") <= 0.9 * error(known, "carried_humidity", "humidity")
+    naive = error(known, "carried_humidity", "humidity")
+    assert error(known, "estimated_humidity", "humidity") <= 0.9 * naive
 
     # The first held-out reading is the one that the last training examples could have seen.
     target = F.expr(f"sensor_id = {known[0].sensor_id} AND timestamp = '{known[0].timestamp}'")
@@ -99,14 +105,16 @@ def test_the_humidity_estimate_beats_carrying_forward(spark, data_dir):
         "humidity", F.col("humidity") + target.cast("int") * 3
     )
     again = estimate_humidity(altered, CUTOFF).where(target).first()
-    assert (again.humidity, again.estimated_humidity) == (known[0].humidity + 3, known[0].estimated_humidity)
+    assert again.humidity == known[0].humidity + 3
+    assert again.estimated_humidity == known[0].estimated_humidity
 
 
 def test_room_types_are_tight_settled_and_repeatable(spark, data_dir):
     rows = sorted(learning.cluster_daily_profiles(spark, data_dir).collect())
     expected = """
         SELECT sensor_id, list(mean ORDER BY slot)
-        FROM (SELECT sensor_id, hour(timestamp) // 3 AS slot, avg(co2) AS mean FROM readings GROUP BY ALL)
+        FROM (SELECT sensor_id, hour(timestamp) // 3 AS slot, avg(co2) AS mean
+              FROM readings GROUP BY ALL)
         GROUP BY sensor_id HAVING count(mean) = 8 ORDER BY sensor_id
     """
     sensors, profiles = map(np.array, zip(*sql(data_dir, expected)))
@@ -127,7 +135,9 @@ def test_room_types_are_tight_settled_and_repeatable(spark, data_dir):
 @pytest.mark.parametrize("levels", [[500, 500, 900], [500] * 300 + [501, 502, 503, 4000]])
 def test_every_distinct_profile_gets_a_cluster_if_there_are_few(spark, levels):
     rows = [
-        (sensor, at(hours=3 * slot), None, None, co2) for sensor, co2 in enumerate(levels) for slot in range(8)
+        (sensor, at(hours=3 * slot), None, None, co2)
+        for sensor, co2 in enumerate(levels)
+        for slot in range(8)
     ]
     ranks = {level: rank for rank, level in enumerate(sorted(set(levels)))}
     assert_same_rows(
@@ -148,13 +158,25 @@ def test_diagnosis_tells_a_failing_probe_from_a_room_that_warms_up(spark):
         knocked_off = 3.5 if sensor == 2 and hour >= 20 else 0.0
         return 20.0 + spike + knocked_off + (3.5 if hour >= 12 else 0.0)
 
-    rows = [(s, at(hours=hour), temperature(s, hour), 50.0, 600) for s in (1, 2, 3, 4) for hour in range(24)]
+    rows = [
+        (s, at(hours=hour), temperature(s, hour), 50.0, 600)
+        for s in (1, 2, 3, 4)
+        for hour in range(24)
+    ]
     # Made-up log entries.
-    log = [(2, at(hours=20.5), "T ", "Probe reads 3 degrees high"), (3, at(hours=12), "t", "heating stuck on")]
-    log += [(2, at(hours=20), "h", "damp wall"), (None, at(hours=5), "b"), (4, None, "n"), (4, at(hours=12))]
+    log = [
+        (2, at(hours=20.5), "T ", "Probe reads 3 degrees high"),
+        (3, at(hours=12), "t", "heating stuck on"),
+        (2, at(hours=20), "h", "damp wall"),
+        (None, at(hours=5), "b"),
+        (4, None, "n"),
+        (4, at(hours=12)),
+    ]
     verdicts = diagnose_jumps(frame(spark, rows, STORED), frame(spark, log, LEGACY_ALERT))
     assert_same_rows(
-        verdicts.select("sensor_id", F.hour("timestamp"), "probe_reports", "room_reports", "verdict"),
+        verdicts.select(
+            "sensor_id", F.hour("timestamp"), "probe_reports", "room_reports", "verdict"
+        ),
         [
             (1, 5, 0, 0, "probe_fault"),
             (1, 6, 0, 0, "probe_fault"),

@@ -28,7 +28,9 @@ def monitored(spark, tmp_path, crash_once):
 
 def test_a_late_row_joins_its_window_and_leaves_other_days_alone(monitored):
     first = [(1, at(minutes=1), 20.0), (1, at(days=30), 25.0)]
-    table = monitored(monitors.start_window_averages, first, [(1, at(minutes=14), 23.0)], fields=STORED)
+    table = monitored(
+        monitors.start_window_averages, first, [(1, at(minutes=14), 23.0)], fields=STORED
+    )
     assert_same_rows(
         table.read().select("window_start", "reading_count", "avg_temp", "avg_co2"),
         [(at(), 2, 21.5, None), (at(days=30), 1, 25.0, None)],
@@ -81,4 +83,6 @@ def test_the_latest_alerts_are_the_latest_of_all_batches(monitored):
         for start in (0, 1)
     )
     recent = monitored(monitors.start_recent_alerts, first, second).read()
-    assert_same_rows(recent.select("timestamp"), [(at(minutes=minute),) for minute in range(30, 80)])
+    assert_same_rows(
+        recent.select("timestamp"), [(at(minutes=minute),) for minute in range(30, 80)]
+    )

@@ -27,7 +27,9 @@ def awkward_vectors():
 
 
 def points(spark, vectors):
-    return frame(spark, list(enumerate(vectors.tolist())), {"id": "bigint", "vector": "array<double>"})
+    return frame(
+        spark, list(enumerate(vectors.tolist())), {"id": "bigint", "vector": "array<double>"}
+    )
 
 
 @pytest.mark.parametrize("size", [1, 4, None])
@@ -36,7 +38,9 @@ def test_nearest_neighbours_are_exact(spark, size):
     expected = []
     for own, vector in enumerate(vectors):
         distances = np.sqrt(np.square(vectors - vector).sum(axis=1)).tolist()
-        nearest = sorted((distance, other) for other, distance in enumerate(distances) if other != own)
+        nearest = sorted(
+            (distance, other) for other, distance in enumerate(distances) if other != own
+        )
         expected += [(own, rank, other, d) for rank, (d, other) in enumerate(nearest[:5], 1)]
     assert_same_rows(nearest_neighbours(points(spark, vectors), 5), expected)
 

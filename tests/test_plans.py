@@ -48,7 +48,8 @@ def test_the_zone_of_the_callers_session_does_not_matter(spark, odd_data, name):
 @pytest.mark.parametrize("name", ["recent_alerts", "sensor_average_series", "sensor_list"])
 def test_dashboard_panels_come_in_order(spark, odd_data, name):
     expected = connect(odd_data).execute(plain_sql(name)).fetchall()
-    assert [row[0] for row in PLANS[name](spark, odd_data).collect()] == [row[0] for row in expected]
+    rows = PLANS[name](spark, odd_data).collect()
+    assert [row[0] for row in rows] == [row[0] for row in expected]
 
 
 def test_live_curation_keeps_every_reading_once_per_micro_batch(spark, odd_data):

@@ -50,8 +50,8 @@ def test_sliced_functions_equal_one_window_per_sensor(spark):
     assert_same_rows(sliced, plain)
 
 
-@pytest.mark.parametrize("bin_width", [0.001, 1, 1e9])
-def test_binned_medians_are_exact(spark, bin_width):
+@pytest.mark.parametrize("fineness", [1e-9, 1, 1000])
+def test_binned_medians_are_exact(spark, fineness):
     rng = random.Random(3)
     rows = [
         (key, rng.choice([-1.5, 0.0, 2.0, 8e8, rng.uniform(-3, 3)]), rng.choice([1, 1, 2, 5]))
@@ -63,7 +63,7 @@ def test_binned_medians_are_exact(spark, bin_width):
         (key, statistics.median(v for k, v, weight in rows if k == key for _ in range(weight)))
         for key in range(40)
     ]
-    assert_same_rows(exact_median(counted, ["key"], bin_width), expected)
+    assert_same_rows(exact_median(counted, ["key"], fineness), expected)
 
 
 def test_rows_are_numbered_across_partitions(spark):
@@ -76,9 +76,13 @@ def test_rows_are_numbered_across_partitions(spark):
 
 @pytest.mark.parametrize("how", ["inner", "left"])
 def test_a_spread_join_equals_a_plain_one(spark, how):
-    rows = frame(spark, [([1, 1, 1, 2, 3, None][n % 6], n) for n in range(90)], {"key": "int", "n": "int"})
+    rows = frame(
+        spark, [([1, 1, 1, 2, 3, None][n % 6], n) for n in range(90)], {"key": "int", "n": "int"}
+    )
     lookup = frame(spark, [(1, "one"), (2, "two"), (4, "four")], {"key": "int", "name": "string"})
-    assert_same_rows(spread_join(rows, lookup, ["key"], salt("n"), how), rows.join(lookup, "key", how))
+    assert_same_rows(
+        spread_join(rows, lookup, ["key"], salt("n"), how), rows.join(lookup, "key", how)
+    )
 
 
 @pytest.mark.parametrize("weight", [0.001, 0.2, 0.999999])

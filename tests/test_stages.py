@@ -17,7 +17,9 @@ def feed(spark, tmp_path):
 
 
 def published(topic):
-    return [json.loads(row.value) for row in topic.read().orderBy("timestamp", "message_id").collect()]
+    return [
+        json.loads(row.value) for row in topic.read().orderBy("timestamp", "message_id").collect()
+    ]
 
 
 def test_cleaning_publishes_each_message_once_even_after_a_crash(feed):
@@ -56,7 +58,10 @@ def test_starting_at_the_latest_skips_the_backlog_only_the_first_time(feed):
 
 def test_alerts_reach_table_and_topic_and_a_restart_adds_only_new_ones(feed):
     table, topic = feed.table("alerts"), feed.topic("alerts")
-    for payloads in ([to_json(1, temperature=31.0, humidity=90.0, co2=3500)], [to_json(2, co2=1501)]):
+    for payloads in (
+        [to_json(1, temperature=31.0, humidity=90.0, co2=3500)],
+        [to_json(2, co2=1501)],
+    ):
         feed.send(payloads)
         feed.drain(stages.start_alerting, [table, topic])
     assert [(message["sensor_id"], message["alert_reason"]) for message in published(topic)] == [
@@ -79,7 +84,9 @@ def test_curated_outputs_agree_on_the_ingest_time_even_after_a_crash(feed):
     rows = table.read()
     assert_same_rows(decode_typed(topic.read(), fields=dict(rows.dtypes)), rows)
     assert_same_rows(
-        rows.where("ingest_ts IS NOT NULL").select("temp_delta", "humid_delta", "co2_delta", "anomaly"),
+        rows.where("ingest_ts IS NOT NULL").select(
+            "temp_delta", "humid_delta", "co2_delta", "anomaly"
+        ),
         [(None, None, None, None), (4.0, 30.0, 1000, True)],
     )
 

@@ -36,7 +36,9 @@ def test_repeats_are_recognised_across_restarts_and_late_readings_pass(feed, cra
     topic = feed.topic("first")
     feed.send([to_json(co2=501), to_json(co2=400), to_json(sensor_id=None)])
     feed.drain(stateful.start_deduplication, topic)
-    feed.send([to_json(co2=402), to_json(timestamp=at(days=-400)), to_json(timestamp=at(microseconds=1))])
+    feed.send(
+        [to_json(co2=402), to_json(timestamp=at(days=-400)), to_json(timestamp=at(microseconds=1))]
+    )
     crash_once("seen")
     drain_through_a_crash(feed, stateful.start_deduplication, topic)
 

@@ -63,6 +63,37 @@ def test_replacing_a_table_removes_nothing_from_its_folder(spark, tmp_path):
     assert table.read().isEmpty()
 
 
+def test_a_table_clears_up_only_what_it_wrote_itself(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("roomtide.sources.versioned.GRACE_SECONDS", 0)
+    VersionedTable(spark, tmp_path).replace(rows_of(spark, FIRST))
+    table = VersionedTable(spark, tmp_path)
+    for number in range(6):
+        table.replace(rows_of(spark, (1, START, number)), batch=Batch("job", number))
+    left = sorted(folder.name.partition("-")[0] for folder in tmp_path.glob("write=*"))
+    assert left == ["write=v1", "write=v5", "write=v6", "write=v7"]
+    table.undo(Batch("job", 5))
+    assert_same_rows(table.read(), [(1, START, 4)])
+
+
+def test_compaction_gathers_only_scattered_days(spark, tmp_path):
+    table = VersionedTable(spark, tmp_path, by_day_of="timestamp")
+    for rows in ([FIRST, SECOND], [FIRST], [FIRST]):
+        table.append(rows_of(spark, *rows))
+    table.compact(most_folders=2)
+    assert {Path(folder).name for folder in table.unused_folders()} == {"day=2026-09-15"}
+    assert_same_rows(table.read(), [FIRST] * 3 + [SECOND])
+
+
+def test_times_beyond_pythons_calendar_do_not_stop_an_upsert(spark, tmp_path):
+    times = "(timestamp_ntz'0000-12-31 23:00:00'), (timestamp_ntz'+10000-01-01 02:00:00')"
+    rows = spark.sql(f"SELECT * FROM VALUES {times} AS broken(timestamp)")
+    table = VersionedTable(spark, tmp_path, by_day_of="timestamp")
+    for _ in range(2):
+        table.upsert(rows, ["timestamp"])
+    assert table.days() == {date.min, date.max}
+    assert table.read().count() == table.read().intersect(rows).count() == 2
+
+
 def test_only_the_latest_batch_can_be_undone(spark, tmp_path):
     table = VersionedTable(spark, tmp_path)
     table.append(rows_of(spark, FIRST), Batch("job", 0))

@@ -112,7 +112,8 @@ def test_typed_validation_is_strict_about_types_and_formats(spark):
     ]
     rows = validate_typed_messages(messages(spark, payloads)).collect()
     assert rows[0] == (1, START, 21.0, None, 612.5, None)
-    assert [row.dlq_reason for row in rows[1:4]] == ["sensor_id_invalid"] + ["timestamp_invalid"] * 2
+    reasons = [row.dlq_reason for row in rows[1:4]]
+    assert reasons == ["sensor_id_invalid"] + ["timestamp_invalid"] * 2
     assert rows[4].timestamp == START.replace(microsecond=500_000)
 
 
