@@ -16,6 +16,8 @@ def build_session(
             "spark.ui.enabled": "false",
             # Recording a Python call site per column slows the planning of every micro-batch.
             "spark.python.sql.dataFrameDebugging.enabled": "false",
+            # With the default of 100, the larger jobs compile their code anew for each batch.
+            "spark.sql.codegen.cache.maxEntries": "1000",
             **(settings or {}),
         }
     )

@@ -43,8 +43,10 @@ def start_deduplication(cleaned: StreamSource, run: Run, output: Topic) -> Strea
         if seen.has(batch):
             return
         with cached(first_copies(messages)) as copies:
-            known = seen.read(seen.days_of(copies), like=copies.select(*READING_KEY))
-            with cached(copies.join(known, list(READING_KEY), "left_anti")) as new:
+            keys = copies.select(*READING_KEY)
+            # The semi join lets Spark stream the stored keys past a small batch, unshuffled.
+            known = seen.read(seen.days_of(keys), like=keys).join(keys, keys.columns, "left_semi")
+            with cached(copies.join(known, keys.columns, "left_anti")) as new:
                 # Cut to milliseconds, two different keys could come out as one.
                 exact = keep_microseconds(new, "timestamp")
                 output.append(exact.select("message_id", *READING), batch)
