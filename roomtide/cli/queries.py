@@ -7,7 +7,6 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from roomtide.cli.context import Commands, Context
-from roomtide.operators.curation import distinct_readings
 from roomtide.operators.dashboard import average_series, latest_reading, recent_alerts, sensor_list
 from roomtide.plans.catalog import PLANS
 
@@ -36,8 +35,7 @@ def dashboard(context: Context, args: Namespace) -> None:
     rows = context.at.table(args.table).read()
     match args.panel:
         case "latest":
-            # Curating batch by batch can leave a reading in the table more than once.
-            result = latest_reading(distinct_readings(rows), args.sensor)
+            result = latest_reading(rows, args.sensor)
         case "series":
             result = average_series(rows, args.sensor)
         case "sensors":

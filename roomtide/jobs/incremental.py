@@ -12,8 +12,7 @@ from pyspark.sql import functions as F
 
 from roomtide.functions.shapes import record
 from roomtide.functions.times import day_of, days_literal, time_literal
-from roomtide.operators.curation import deduplicate, fill_and_flag, stamp_ingest_time
-from roomtide.operators.dashboard import last_values
+from roomtide.operators.curation import deduplicate, fill_and_flag, last_values, stamp_ingest_time
 from roomtide.operators.series import Reach
 from roomtide.rules import DEFAULT_RULES, Rules
 from roomtide.schemas import CURATED_COLUMNS, MEASURES, PREFIX, READING, READING_KEY

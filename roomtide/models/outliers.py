@@ -79,6 +79,8 @@ def normal_ranges(
     The passes run on a histogram of the values. Probes have limited resolution, so that nearly
     always fits into one row and takes no further shuffle; larger ones stay distributed.
     """
+    # A value exactly at the limit stays, whichever way its last digit was computed.
+    deviations *= 1 + 1e-10
     histogram = materialize(
         readings.select("sensor_id", row_per_measure(value=as_double))
         .where(F.isnotnull("value"))

@@ -55,6 +55,15 @@ def distinct_readings(readings: DataFrame, **totals: Column) -> DataFrame:
     return deduplicate(readings.select(*READING), **totals)
 
 
+def last_values() -> list[Column]:
+    """Aggregates over distinct readings: the last timestamp and each measure's last value."""
+    time = F.col("timestamp")
+    return [
+        F.max(time).alias("timestamp"),
+        *(F.max_by(name, F.when(F.isnotnull(name), time)).alias(name) for name in MEASURES),
+    ]
+
+
 def forward_fill(distinct: DataFrame, keys: Sequence[str] = ("sensor_id",)) -> DataFrame:
     """Give each missing measure the series' last earlier value, however old."""
     return _fill(distinct, keys).select(*map(quoted, distinct.columns))

@@ -1,31 +1,44 @@
 """The queries behind the dashboard: gauges, alert table, chart and sensor picker."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roomtide.operators.balanced import number_rows
+from roomtide.operators.curation import distinct_readings, last_values
 from roomtide.schemas import MEASURES
+from roomtide.workspace import materialize
 
 RECENT_ALERTS = 50
 
+# Up to this many sensors, one time for each is small enough to broadcast: under 100 MB.
+SMALL_FLEET = 1_000_000
+
 
 def of_sensor(rows: DataFrame, sensor: int | str | None) -> DataFrame:
     """One sensor's rows, or all for ``None``. The picker's text is accepted as an id."""
     return rows if sensor is None else rows.where(F.col("sensor_id") == int(sensor))
 
 
-def last_values() -> list[Column]:
-    """Aggregates for a group's greatest timestamp and each measure's last known value."""
-    time = F.col("timestamp")
-    return [
-        F.max(time).alias("timestamp"),
-        *(F.max_by(name, F.when(F.isnotnull(name), time)).alias(name) for name in MEASURES),
-    ]
+def latest_reading(
+    readings: DataFrame, sensor: int | str | None = None, small_fleet: int = SMALL_FLEET
+) -> DataFrame:
+    """Each sensor's current measures: the last known values among its readings' best copies."""
+    readings = of_sensor(readings, sensor)
+    horizons = materialize(_horizons(readings))
+    if horizons.count() <= small_fleet:
+        # This spares nearly the whole history its shuffle, and changes no result.
+        outdated = (F.col("sensor_id") == F.col("id")) & (F.col("timestamp") < F.col("horizon"))
+        readings = readings.join(F.broadcast(horizons), outdated, "left_anti")
+    return distinct_readings(readings).groupBy("sensor_id").agg(*last_values())
 
 
-def latest_reading(distinct: DataFrame, sensor: int | str | None = None) -> DataFrame:
-    """Each sensor's current measures, from metrics or any readings that are free of repeats."""
-    return of_sensor(distinct, sensor).groupBy("sensor_id").agg(*last_values())
+def _horizons(readings: DataFrame) -> DataFrame:
+    """When each sensor last gave all the measures that it ever gives; nothing older matters."""
+    given = sum(F.isnotnull(name).cast("int") for name in MEASURES)
+    ever_given = sum((F.count(name) > 0).cast("int") for name in MEASURES)
+    last_giving = (F.max(F.when(given == n, F.col("timestamp"))) for n in range(len(MEASURES) + 1))
+    horizon = F.array(*last_giving)[ever_given].alias("horizon")
+    return readings.groupBy(F.col("sensor_id").alias("id")).agg(horizon)
 
 
 def recent_alerts(alerts: DataFrame, count: int = RECENT_ALERTS) -> DataFrame:

@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from roomtide.operators import dashboard
 from roomtide.operators.alerting import raise_alerts
-from roomtide.sources.dataset import read_distinct_readings, read_table
+from roomtide.sources.dataset import read_table
 
 
 def latest_reading(spark: SparkSession, data_dir: str, sensor: int | None = None) -> DataFrame:
     """The gauges: the current measures of one sensor, or of all."""
-    return dashboard.latest_reading(read_distinct_readings(spark, data_dir), sensor)
+    return dashboard.latest_reading(read_table(spark, data_dir, "readings"), sensor)
 
 
 def recent_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -56,5 +56,6 @@ class Addresses:
             table = JdbcTable(self.spark, url, name, time_column=names.get(time, time), **self.jdbc)
         else:
             versioned = VersionedTable(self.spark, address)
-            table = versioned if versioned.exists() else FolderTable(self.spark, address)
+            is_versioned = not versioned.path.is_file() and versioned.exists()
+            table = versioned if is_versioned else FolderTable(self.spark, address)
         return RenamedTable(table, names) if names else table

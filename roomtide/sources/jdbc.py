@@ -54,7 +54,10 @@ class JdbcTable:
         return self._can_query(self._table)
 
     def read(self) -> DataFrame:
-        """All rows, fetched in parallel as time ranges of about equal size."""
+        """All rows, fetched in parallel as time ranges of about equal size, if it has times."""
+        whole = self._load(self._table)
+        if not dict(whole.dtypes).get(self._time_column, "").startswith("timestamp"):
+            return whole
         column = f'"{self._time_column}"'
         day = f"CAST({column} AS DATE)"
         rows_per_day = self._load(
@@ -63,7 +66,7 @@ class JdbcTable:
         ).collect()
         cuts = [f"'{cut}'" for cut in balanced_cuts(rows_per_day, self._connections)]
         if not cuts:
-            return self._load(self._table)
+            return whole
         ranges = [
             f"{column} < {cuts[0]} OR {column} IS NULL",
             *(f"{column} >= {start} AND {column} < {end}" for start, end in pairwise(cuts)),

@@ -127,6 +127,8 @@ class VersionedTable:
         if self.has(batch):
             return
         old = self._current()
+        if not self._version:
+            self._refuse_plain_table()
         kept = []
         if days is not None and old.schema is not None:
             kept = [name for name in old.folders if not days or _day_of_folder(name) not in days]
@@ -188,6 +190,12 @@ class VersionedTable:
         written = [leaf for name in self.path.names("write=") for leaf in self._leaves(name)]
         return [f"{self.path}/{name}" for name in sorted(set(written) - set(contents.folders))]
 
+    def _refuse_plain_table(self) -> None:
+        """A first version beside plain Parquet data would hide that data from every reader."""
+        for name in self.path.names():
+            if name.endswith(".parquet") or ("=" in name and not name.startswith("write=")):
+                raise ValueError(f"{self.path} holds a plain table; copy it into a new folder")
+
     def _write(self, rows: DataFrame, name: str, gather: bool) -> None:
         time_column, day_column = self._contents.by_day_of, self._contents.day_column
         if not time_column:

@@ -21,8 +21,7 @@ from roomtide.operators.arrivals import (
     in_order_only,
 )
 from roomtide.operators.cooldown import no_waits, notify
-from roomtide.operators.curation import fill_and_flag, stamp_ingest_time
-from roomtide.operators.dashboard import latest_reading
+from roomtide.operators.curation import fill_and_flag, last_values, stamp_ingest_time
 from roomtide.operators.messages import keep_microseconds
 from roomtide.rules import DEFAULT_RULES, Rules
 from roomtide.schemas import CURATED_COLUMNS, READING, READING_KEY
@@ -69,17 +68,17 @@ def start_continuous_curation(
     goes to ``set_aside``, as does one without id or time.
     """
     arrivals = stamp_ingest_time(decode_arrivals(run.follow(cleaned)))
-    last_values = run.state_table(arrivals.sparkSession, "last_values")
+    memory = run.state_table(arrivals.sparkSession, "last_values")
     reason = F.when(has_key(), "late_or_repeated").otherwise("keyless")
 
     def publish(messages: DataFrame, batch: Batch) -> None:
-        if last_values.has(batch):
+        if memory.has(batch):
             return
         with scratch_folder(messages.sparkSession) as folder:
             messages = materialize(messages, folder)
             # A sensor's last row joins in with a null arrival, which sorts first: it shuts out
             # older readings and gives newer ones their fill and their delta.
-            carried = last_values.read(like=messages.select(*READING))
+            carried = memory.read(like=messages.select(*READING))
             accepted = in_order_only(messages.unionByName(carried, allowMissingColumns=True))
             curated = materialize(fill_and_flag(accepted, rules), folder)
             new = curated.where(F.isnotnull("message_id"))
@@ -87,7 +86,7 @@ def start_continuous_curation(
                 output.append(new.select(*CURATED_COLUMNS, "ingest_ts"), batch)
             refused = messages.join(new.select(*ARRIVAL), list(ARRIVAL), "left_anti")
             set_aside.append(refused.withColumn("reason", reason), batch)
-            last_values.replace(latest_reading(curated), batch=batch)
+            memory.replace(curated.groupBy("sensor_id").agg(*last_values()), batch=batch)
 
     return run.for_each_batch(arrivals, publish)
 

@@ -82,3 +82,17 @@ def test_the_dashboard_takes_the_sensor_as_its_picker_spells_it(spark):
     assert latest_reading(rows, "10").collect() == [(10, at(hours=9), 22.0, 40.0, None)]
     assert [row.temperature for row in average_series(rows, "10").collect()] == [20.0, 22.0]
     assert latest_reading(rows, 11).isEmpty()
+
+
+@pytest.mark.parametrize("small_fleet", [0, 1000])
+def test_the_gauges_show_the_last_curated_row_for_any_size_of_fleet(spark, small_fleet):
+    rng = random.Random(2)
+    choices = ([None, 20.0, 21.0], [None, None, 40.0, 45.0], [None, None, None, 500, 600])
+    rows = [
+        (sensor, at(hours=rng.randrange(4)), *map(rng.choice, choices))
+        for sensor in range(300)
+        for _ in range(1 + sensor % 9)
+    ]
+    curated = curate(frame(spark, rows)).select(*READING).orderBy("timestamp").collect()
+    last_rows = {row.sensor_id: row for row in curated}.values()
+    assert_same_rows(latest_reading(frame(spark, rows), small_fleet=small_fleet), last_rows)

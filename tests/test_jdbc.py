@@ -67,6 +67,12 @@ def test_a_scan_is_whole_and_balanced_despite_reset_clocks(spark, url):
     assert len(sizes) == 4 and max(size for _, size in sizes) < 80
 
 
+def test_a_table_of_unchecked_text_can_be_read(spark, url):
+    table = JdbcTable(spark, url, "logger")
+    table.append(frame(spark, [("7", "yesterday")], {"sensor_id": "string", "timestamp": "string"}))
+    assert_same_rows(table.read(), [("7", "yesterday")])
+
+
 def test_cuts_follow_the_rows_not_the_calendar():
     assert balanced_cuts([], 4) == []
     assert balanced_cuts([(date(2026, 9, 15), 80), (date(2000, 1, 1), 20)], 5) == [

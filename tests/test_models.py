@@ -152,6 +152,17 @@ def test_normal_ranges_are_the_same_for_histograms_too_large_for_a_row(spark, da
     assert_matches_plain_sql(ranges, "sensor_normal_ranges", data_dir)
 
 
+@pytest.mark.parametrize("small_histogram", [0, 10])
+def test_values_exactly_three_deviations_out_are_normal(spark, small_histogram):
+    rows = [
+        (spread, at(), value / 100)
+        for spread in range(40)
+        for value in [2137] * 17 + [2137 - spread, 2137 + spread]
+    ]
+    ranges = normal_ranges(frame(spark, rows), small_histogram=small_histogram)
+    assert_same_rows(ranges.select("kept", "removed"), [(19, 0)] * 40)
+
+
 def test_diagnosis_tells_a_failing_probe_from_a_room_that_warms_up(spark):
     def temperature(sensor, hour):
         spike = 9.0 if (sensor, hour) == (1, 5) else 0.0

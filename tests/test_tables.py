@@ -105,6 +105,12 @@ def test_only_the_latest_batch_can_be_undone(spark, tmp_path):
     assert table.next_batch("job") == Batch("job", 1)
 
 
+def test_a_plain_table_is_not_mistaken_for_an_empty_versioned_one(spark, tmp_path):
+    FolderTable(spark, tmp_path).append(rows_of(spark, FIRST))
+    with pytest.raises(ValueError, match="plain table"):
+        VersionedTable(spark, tmp_path).upsert(rows_of(spark, SECOND), ["sensor_id"])
+
+
 def test_a_missing_table_is_an_error_not_an_empty_result(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         VersionedTable(spark, tmp_path).read()
