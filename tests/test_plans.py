@@ -1,5 +1,8 @@
 """Every plan that plain SQL can state returns what that SQL returns, names and types included."""
 
+from concurrent.futures import ThreadPoolExecutor
+from itertools import product
+
 import pytest
 
 from roomtide.plans.catalog import PLANS
@@ -8,34 +11,40 @@ from tests.compare import assert_matches_plain_sql, assert_same_rows, connect
 
 STATED = [name for name in PLANS if has_plain_sql(name)]
 
+# These look at their data before they decide what to do, so they are also tried on none.
+INQUISITIVE = [
+    "stream_end_to_end",
+    "stream_alert_sessions",
+    "sensor_average_series",
+    "sensor_list",
+    "curate_incremental",
+    "retention_rollup",
+    "legacy_migration",
+    "alert_limit_sweep",
+    "similar_sensors",
+    "sensor_climate_groups",
+]
+CASES = [*product(STATED, ["given", "odd"]), *product(INQUISITIVE, ["empty"])]
+
+
+@pytest.fixture(scope="module")
+def comparisons(request, spark, data_root, odd_data, empty_data):
+    """The selected cases, run several at a time, since one this small keeps only one core busy."""
+    folders = {"given": str(data_root / "sf0.001"), "odd": odd_data, "empty": empty_data}
+
+    def compare(name, tables):
+        assert_matches_plain_sql(PLANS[name](spark, folders[tables]), name, folders[tables])
+
+    selected = (item for item in request.session.items if "comparisons" in item.fixturenames)
+    cases = [item.callspec.params["case"] for item in selected]
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        yield {case: pool.submit(compare, *case) for case in cases}
+        pool.shutdown(cancel_futures=True)
+
 
-@pytest.mark.parametrize("name", STATED)
-def test_on_the_given_tables(spark, data_root, name):
-    data_dir = str(data_root / "sf0.001")
-    assert_matches_plain_sql(PLANS[name](spark, data_dir), name, data_dir)
-
-
-@pytest.mark.parametrize("name", STATED)
-def test_on_odd_tables(spark, odd_data, name):
-    assert_matches_plain_sql(PLANS[name](spark, odd_data), name, odd_data)
-
-
-@pytest.mark.parametrize(
-    "name",
-    [
-        "stream_end_to_end",
-        "stream_alert_sessions",
-        "sensor_average_series",
-        "curate_incremental",
-        "retention_rollup",
-        "legacy_migration",
-        "alert_limit_sweep",
-        "similar_sensors",
-        "sensor_climate_groups",
-    ],
-)
-def test_plans_that_look_at_their_data_first_cope_with_none(spark, empty_data, name):
-    assert_matches_plain_sql(PLANS[name](spark, empty_data), name, empty_data)
+@pytest.mark.parametrize("case", CASES, ids="-".join)
+def test_a_plan_matches_its_sql(comparisons, case):
+    comparisons[case].result()
 
 
 @pytest.mark.parametrize("name", ["clean_valid", "republish_readings", "time_in_breach"])
