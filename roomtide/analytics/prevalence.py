@@ -1,6 +1,6 @@
 """How many alerts there are, who raises them, and how that would change with other limits."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Mapping
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, Window
@@ -13,14 +13,8 @@ from roomtide.operators.curation import distinct_readings, fill_and_flag
 from roomtide.rules import DEFAULT_RULES, Rules
 from roomtide.schemas import FLAG
 
-# The limits worth trying for each of the default alerts.
-CANDIDATE_LIMITS = {
-    "temperature too high": range(23, 30),
-    "temperature too low": range(14, 21),
-    "co2 level too high": range(750, 2251, 250),
-    "humidity too low": range(25, 56, 5),
-    "humidity too high": range(45, 76, 5),
-}
+# The spacing of the limits worth trying for each measure.
+SWEEP_STEPS = {"temperature": 1, "humidity": 5, "co2": 250}
 
 
 def top_alerting_sensors(
@@ -44,14 +38,16 @@ def top_alerting_sensors(
 def limit_sweep(
     readings: DataFrame,
     rules: Rules = DEFAULT_RULES,
-    limits: Mapping[str, Iterable[float]] = CANDIDATE_LIMITS,
+    steps: Mapping[str, float] = SWEEP_STEPS,
+    steps_each_way: int = 3,
 ) -> DataFrame:
-    """The alerts, sensors and sensor-hours that each candidate limit would give, in one scan."""
-    candidates = {
-        f"candidate_{position}_{step}": replace(rule, limit=limit)
-        for position, rule in enumerate(rules.alerts)
-        for step, limit in enumerate(limits.get(rule.reason, ()))
-    }
+    """The alerts, sensors and sensor-hours that limits around the present ones would give."""
+    shifted = [
+        replace(rule, limit=rule.limit + shift * steps[rule.measure])
+        for rule in rules.alerts
+        for shift in range(-steps_each_way, steps_each_way + 1)
+    ]
+    candidates = {f"candidate_{position}": rule for position, rule in enumerate(shifted)}
     key = ["alert_reason", "limit_value"]
     hourly = readings.groupBy("sensor_id", period_number("timestamp", HOUR)).agg(
         *(F.count_if(rule.fires()).alias(name) for name, rule in candidates.items())

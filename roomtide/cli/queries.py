@@ -55,8 +55,11 @@ def plan(context: Context, args: Namespace) -> None:
     """Run a ready-made report, model or job over a data folder."""
     run = PLANS[args.name]
     given = {name: vars(args)[name] for name in PLAN_PARAMETERS if vars(args)[name] is not None}
-    if unknown := set(given) - set(inspect.signature(run).parameters):
+    accepted = inspect.signature(run).parameters
+    if unknown := set(given) - set(accepted):
         raise SystemExit(f"{args.name} takes no {', '.join(sorted(unknown))}")
+    if "rules" in accepted:
+        given["rules"] = context.rules
     _present(context, args, run(context.spark, args.data, **given))
 
 

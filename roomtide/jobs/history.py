@@ -65,17 +65,19 @@ def roll_up_old_readings(
 
     The summaries are written first and the history is shortened second. Summaries left by a run
     that stopped between the two are taken back, since their readings are still in the history.
+    A reading that turns up after its hour was rolled up counts as new, even if it is a repeat.
     """
     history = history_table(spark, history_path)
     hourly = VersionedTable(spark, hourly_path, by_day_of="window_start")
     batch = history.next_batch(f"retention-{history.identity()}")
     hourly.undo(batch)
 
+    version = history.version()
     days = {day for day in history.days() if day is not None and in_utc(day) < in_utc(cutoff)}
     readings = history.read(days)
     is_old = F.col("timestamp") < time_literal(cutoff)
     hourly.merge(summarise(distinct_readings(readings.where(is_old)), HOUR), add_summaries, batch)
-    history.replace(readings.where(~is_old), days, batch)
+    history.replace(readings.where(~is_old), days, batch, based_on=version)
 
 
 def read_tiers(spark: SparkSession, history_path: str, hourly_path: str) -> DataFrame:

@@ -37,29 +37,35 @@ class IncrementalMetrics:
         return self.metrics.read().select(*CURATED_COLUMNS, "copies")
 
     def load_by_arrival_date(self, readings: DataFrame) -> None:
-        """Apply one load per date of arrival, in order, and last the rows that have none.
-
-        Each is applied only once, so pass only dates that are over.
-        """
+        """Apply one load per date of arrival, in order, and last the rows that have none."""
         arrival = F.col("kafka_timestamp")
-        dates = {day for (day,) in readings.select(F.to_date(arrival)).distinct().collect()}
-        for day in sorted(dates - {None}):
+        sizes = dict(readings.groupBy(F.to_date(arrival)).count().collect())
+        for day in sorted(sizes.keys() - {None}):
             end = day + timedelta(days=1)
             load = readings.where((arrival >= time_literal(day)) & (arrival < time_literal(end)))
-            self.load(load, f"arrived-{day}")
-        if None in dates:
-            self.load(readings.where(arrival.isNull()), "arrival-unknown")
-        if not dates:
+            self.load(load, f"arrived-{day}", sizes[day])
+        if None in sizes:
+            self.load(readings.where(arrival.isNull()), "arrival-unknown", sizes[None])
+        if not sizes:
             # An empty load still creates the table.
             self.load(readings, "nothing-arrived")
 
-    def load(self, readings: DataFrame, name: str) -> None:
-        """Apply a load, unless one of that name has been applied. Readings must have both keys."""
-        batch = Batch(name)
-        if self.metrics.has(batch):
-            return
+    def load(self, readings: DataFrame, name: str, size: int | None = None) -> None:
+        """Apply a load of ``size`` readings, all with id and time, unless it has been applied.
+
+        A load that has grown or shrunk since is refused, as skipping it would lose rows unseen.
+        """
+        batch = Batch(name, readings.count() if size is None else size)
+        applied = self.metrics.last_batch(name)
+        if applied is None:
+            self._apply(readings, batch)
+        elif applied != batch:
+            raise ValueError(f"load {name} had {applied.number} rows, but now has {batch.number}")
+
+    def _apply(self, readings: DataFrame, batch: Batch) -> None:
+        version = self.metrics.version()
         # The side table is written first, so a load that stopped halfway has left it one ahead.
-        step = Batch("metrics-version", self.metrics.version())
+        step = Batch("metrics-version", version)
         self._boundaries.undo(step)
 
         new = readings.select(*READING, F.lit(1).cast("bigint").alias("copies"))
@@ -71,7 +77,7 @@ class IncrementalMetrics:
             later_days = self._days_with_new_openings(loaded_days)
             rows = distinct.unionByName(self._as_measured(later_days, like=new))
             days = loaded_days | later_days
-            self.metrics.replace(self._curate_days(rows, days), days, batch)
+            self.metrics.replace(self._curate_days(rows, days), days, batch, based_on=version)
 
     def _as_measured(self, days: set[Day], like: DataFrame) -> DataFrame:
         if not self.metrics.exists():

@@ -7,10 +7,10 @@ from roomtide.functions.times import Moment, seconds_between, time_literal
 from roomtide.models.linear import fit_correction
 from roomtide.operators.series import (
     SLICE,
-    Reach,
     across_slices,
     following,
-    of_adjacent_slice,
+    of_following_slice,
+    of_previous_slice,
     previous,
     slice_series,
 )
@@ -47,9 +47,9 @@ def estimate_humidity(
             "carried_from": previous(measured_at),
             "next_humidity": following(humidity),
             "next_at": following(measured_at),
-            "hour_before": of_adjacent_slice(F.median(humidity), Reach.BEFORE),
-            "hour_after": of_adjacent_slice(F.median(humidity), Reach.AFTER),
-            "hour_after_ends": of_adjacent_slice(F.max(measured_at), Reach.AFTER),
+            "hour_before": of_previous_slice(_trimmed_mean(humidity)),
+            "hour_after": of_following_slice(_trimmed_mean(humidity)),
+            "hour_after_ends": of_following_slice(F.max(measured_at)),
         },
     )
 
@@ -88,5 +88,13 @@ def estimate_humidity(
     )
 
 
+def _trimmed_mean(value: Column) -> Column:
+    """The mean without the two extremes: nearly as robust as a median, and far cheaper."""
+    # Whole thousandths sum the same in any order.
+    exact, count = F.rint(value * 1000), F.count(value)
+    inner = (F.sum(exact) - F.min(exact) - F.max(exact)) / (count - 2)
+    return F.when(count > 2, inner).otherwise(F.avg(exact)) / 1000
+
+
 def _clamp(value: Column, low: Column, high: Column) -> Column:
     return F.greatest(low, F.least(high, value))

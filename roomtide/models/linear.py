@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.ml import Predictor
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,7 +20,8 @@ SIGNIFICANT_DIGITS = 5
 
 def fit_correction(training: DataFrame, features: Sequence[str], error: Column) -> Column:
     """A least-squares estimate of ``error`` from feature columns that are never null."""
-    return _fit(LinearRegression(regParam=RIDGE, solver="normal"), training, features, error)
+    # Unlike LinearRegression, this takes no second pass over the data for a summary.
+    return _fit(GeneralizedLinearRegression(regParam=RIDGE), training, features, error)
 
 
 def fit_probability(training: DataFrame, features: Sequence[str], outcome: Column) -> Column:

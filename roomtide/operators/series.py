@@ -27,16 +27,22 @@ BEFORE_ALL_TIMES = -(2**63)
 
 
 class Reach(Enum):
-    """Which rows of its series a function sees from the current row."""
+    """Which rows of its series a function sees from the current row.
+
+    ``NEXT`` has no frame and is for ``lead``; ``AFTER`` is for aggregates over all later rows.
+    """
 
     BEFORE = auto()
     UP_TO = auto()
+    NEXT = auto()
     AFTER = auto()
     ALL = auto()
 
     def window(self, partition: Sequence[Column | str], *order: str) -> WindowSpec:
         """A window with this reach."""
         window = Window.partitionBy(*partition)
+        if self is Reach.NEXT:
+            return window.orderBy(*order)
         if self is Reach.AFTER:
             # Spark extends a growing frame row by row but recomputes a shrinking one in full.
             backwards = window.orderBy(*(F.desc(name) for name in order))
@@ -50,13 +56,13 @@ class SeriesFunction:
     """An aggregate that can be computed in parts.
 
     ``fold`` runs over ``value`` inside a slice and over ``summary``, a whole slice's aggregate,
-    across slices. ``combine`` merges the two results, in that order.
+    across slices. ``combine`` merges the two results, in that order. Both take column names.
     """
 
     value: Column
     summary: Column
-    fold: Callable[[Column], Column]
-    combine: Callable[[Column, Column], Column]
+    fold: Callable[[str], Column]
+    combine: Callable[[str, str], Column]
     reach: Reach
 
 
@@ -69,7 +75,7 @@ def previous(value: Column) -> SeriesFunction:
 def following(value: Column) -> SeriesFunction:
     """The nearest later value that is not null."""
     summary = F.min_by(value, F.when(value.isNotNull(), F.col("_time")))
-    return SeriesFunction(value, summary, _last_known, F.coalesce, Reach.AFTER)
+    return SeriesFunction(value, summary, _next_known, F.coalesce, Reach.NEXT)
 
 
 def greatest_before(value: Column) -> SeriesFunction:
@@ -87,14 +93,19 @@ def sum_before(value: Column) -> SeriesFunction:
     return SeriesFunction(value, F.sum(value), F.sum, _add, Reach.BEFORE)
 
 
-def over_whole_series(fold: Callable[[Column], Column], value: Column) -> SeriesFunction:
+def over_whole_series(fold: Callable[[Column | str], Column], value: Column) -> SeriesFunction:
     """The ``sum``, ``min`` or ``max`` of the whole series."""
     return SeriesFunction(value, fold(value), fold, _across_only, Reach.ALL)
 
 
-def of_adjacent_slice(summary: Column, reach: Reach) -> SeriesFunction:
-    """An aggregate of the nearest slice before or after this one for which it is not null."""
-    return SeriesFunction(F.lit(None), summary, _last_known, _across_only, reach)
+def of_previous_slice(summary: Column) -> SeriesFunction:
+    """An aggregate of the nearest earlier slice for which it is not null."""
+    return SeriesFunction(F.lit(None), summary, _last_known, _across_only, Reach.BEFORE)
+
+
+def of_following_slice(summary: Column) -> SeriesFunction:
+    """An aggregate of the nearest later slice for which it is not null."""
+    return SeriesFunction(F.lit(None), summary, _next_known, _across_only, Reach.NEXT)
 
 
 def along_series(
@@ -135,13 +146,14 @@ def across_slices(
     in_slice = {reach: reach.window(SLICE, *order) for reach in reaches}
     in_series = {reach: reach.window(series, "_slice.period") for reach in reaches}
 
-    summaries, inside, across, combined = [], [], [], []
+    values, summaries, inside, across, combined = {}, [], {}, [], []
     for name, function in functions.items():
         near, far = f"_inside_{name}", f"_across_{name}"
+        values[near] = function.value
         summaries.append(function.summary.alias(far))
-        inside.append(function.fold(function.value).over(in_slice[function.reach]).alias(near))
-        across.append(function.fold(F.col(far)).over(in_series[function.reach]).alias(far))
-        combined.append(function.combine(F.col(near), F.col(far)).alias(name))
+        inside[near] = function.fold(near).over(in_slice[function.reach])
+        across.append(function.fold(far).over(in_series[function.reach]).alias(far))
+        combined.append(function.combine(near, far).alias(name))
 
     other_slices = (
         sliced.withColumn("_time", F.coalesce(to_micros(order[0]), F.lit(BEFORE_ALL_TIMES)))
@@ -149,17 +161,22 @@ def across_slices(
         .agg(*summaries)
         .select(*SLICE, *across)
     )
-    joined = sliced.select("*", *inside).join(other_slices, list(SLICE), "left")
+    joined = sliced.withColumns(values).withColumns(inside).join(other_slices, list(SLICE), "left")
     return joined.select(*map(quoted, sliced.columns), *combined)
 
 
-def _last_known(value: Column) -> Column:
-    return F.last(value, ignorenulls=True)
+def _last_known(name: str) -> Column:
+    return F.last(name, ignorenulls=True)
+
+
+def _next_known(name: str) -> Column:
+    # Only SQL offers this form of lead, which saves sorting the rows again backwards.
+    return F.expr(f"lead({quoted(name)}) IGNORE NULLS")
 
 
-def _add(inside: Column, across: Column) -> Column:
+def _add(inside: str, across: str) -> Column:
     return F.zeroifnull(inside) + F.zeroifnull(across)
 
 
-def _across_only(_inside: Column, across: Column) -> Column:
-    return across
+def _across_only(_inside: str, across: str) -> Column:
+    return F.col(across)

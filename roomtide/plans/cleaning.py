@@ -7,6 +7,7 @@ from roomtide.functions.parsing import parse_full_time, parse_time_formats
 from roomtide.jobs.dead_letters import quarantine_rejects, recover_rejects
 from roomtide.jobs.rebuild import backfill_readings, clean_flat_rows
 from roomtide.operators import messages, validation
+from roomtide.rules import DEFAULT_RULES, Rules
 from roomtide.schemas import MEASURES, READING, STORED
 from roomtide.sources.dataset import read_messages, read_table
 from roomtide.sources.folders import FolderTopic
@@ -53,55 +54,64 @@ def parse_timestamp_formats(spark: SparkSession, data_dir: str) -> DataFrame:
     return _times_as_sent(spark, data_dir).withColumn("timestamp", time)
 
 
-def reject_reason(spark: SparkSession, data_dir: str) -> DataFrame:
+def reject_reason(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Why each raw message is rejected, or null if it is valid."""
-    return _validated(spark, data_dir).select("message_id", "dlq_reason")
+    return _validated(spark, data_dir, rules).select("message_id", "dlq_reason")
 
 
-def clean_valid(spark: SparkSession, data_dir: str) -> DataFrame:
+def clean_valid(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The raw messages that pass validation, as readings."""
-    return validation.split(_validated(spark, data_dir)).valid
+    return validation.split(_validated(spark, data_dir, rules)).valid
 
 
-def clean_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
+def clean_dead_letters(
+    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """The raw messages that fail validation, with their parsed values and first reason."""
-    return validation.split(_validated(spark, data_dir)).rejected
+    return validation.split(_validated(spark, data_dir, rules)).rejected
 
 
-def clean_typed(spark: SparkSession, data_dir: str) -> DataFrame:
+def clean_typed(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Every raw message as the typed cleaning job judges it, including those that it drops."""
-    return validation.validate_typed_messages(read_messages(spark, data_dir, "sensor_raw"))
+    raw = read_messages(spark, data_dir, "sensor_raw")
+    return validation.validate_typed_messages(raw, rules)
 
 
-def clean_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+def clean_backfill(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Clean the raw backlog in one run into a table laid out by date."""
     folder = work_folder(spark, "backfill")
     raw = read_messages(spark, data_dir, "sensor_raw")
-    backfill_readings(raw, f"{folder}/readings", f"{folder}/quarantine")
+    backfill_readings(raw, f"{folder}/readings", f"{folder}/quarantine", rules)
     return VersionedTable(spark, f"{folder}/readings").read()
 
 
-def clean_logger_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def clean_logger_rows(
+    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """Validate logger rows into a table of valid and one of rejected rows, and show both."""
     folder = work_folder(spark, "logger")
     valid, rejected = f"{folder}/valid", f"{folder}/rejected"
-    clean_flat_rows(read_table(spark, data_dir, "logger_rows"), valid, rejected)
+    clean_flat_rows(read_table(spark, data_dir, "logger_rows"), valid, rejected, rules)
     return VersionedTable(spark, valid).read().unionByName(VersionedTable(spark, rejected).read())
 
 
-def dead_letter_details(spark: SparkSession, data_dir: str) -> DataFrame:
+def dead_letter_details(
+    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """Quarantine each rejected message with its payload and all the rules it breaks."""
     path = work_folder(spark, "quarantine")
-    quarantine_rejects(read_messages(spark, data_dir, "sensor_raw"), path)
+    quarantine_rejects(read_messages(spark, data_dir, "sensor_raw"), path, rules)
     return VersionedTable(spark, path).read()
 
 
-def dead_letter_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+def dead_letter_replay(
+    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """Retry the messages rejected for their time with more formats, and show each verdict."""
     folder = work_folder(spark, "recovery")
     raw = read_messages(spark, data_dir, "sensor_raw")
     cleaned = FolderTopic(spark, f"{folder}/cleaned")
-    recover_rejects(raw, cleaned, f"{folder}/journal", f"{folder}/quarantine")
+    recover_rejects(raw, cleaned, f"{folder}/journal", f"{folder}/quarantine", rules)
     journal = VersionedTable(spark, f"{folder}/journal").read()
     return journal.select("message_id", *READING, "dlq_reason")
 
@@ -110,5 +120,5 @@ def _times_as_sent(spark: SparkSession, data_dir: str) -> DataFrame:
     return decode_raw(spark, data_dir).select("message_id", F.col("timestamp").alias("sent"))
 
 
-def _validated(spark: SparkSession, data_dir: str) -> DataFrame:
-    return validation.validate(decode_raw(spark, data_dir))
+def _validated(spark: SparkSession, data_dir: str, rules: Rules) -> DataFrame:
+    return validation.validate(decode_raw(spark, data_dir), rules)

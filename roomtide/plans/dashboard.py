@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from roomtide.operators import dashboard
 from roomtide.operators.alerting import raise_alerts
+from roomtide.rules import DEFAULT_RULES, Rules
 from roomtide.sources.dataset import read_table
 
 
@@ -12,9 +13,9 @@ def latest_reading(spark: SparkSession, data_dir: str, sensor: int | None = None
     return dashboard.latest_reading(read_table(spark, data_dir, "readings"), sensor)
 
 
-def recent_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def recent_alerts(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The alert table: the latest alerts over all sensors."""
-    return dashboard.recent_alerts(raise_alerts(read_table(spark, data_dir, "readings")))
+    return dashboard.recent_alerts(raise_alerts(read_table(spark, data_dir, "readings"), rules))
 
 
 def sensor_average_series(

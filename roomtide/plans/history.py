@@ -11,6 +11,7 @@ from roomtide.jobs.incremental import IncrementalMetrics
 from roomtide.jobs.rebuild import rebuild_alerts, rebuild_metrics, republish
 from roomtide.operators import curation
 from roomtide.operators.messages import decode_typed, payload
+from roomtide.rules import DEFAULT_RULES, Rules
 from roomtide.schemas import FLAG, READING_KEY, STORED
 from roomtide.sources.dataset import read_distinct_readings, read_messages, read_table
 from roomtide.sources.folders import FolderTopic
@@ -35,29 +36,31 @@ def step_deltas(spark: SparkSession, data_dir: str) -> DataFrame:
     return curation.fill_with_deltas(read_distinct_readings(spark, data_dir))
 
 
-def anomaly_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+def anomaly_flags(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Which measures of each distinct reading jumped."""
-    flagged = curation.flag_jumps(step_deltas(spark, data_dir))
+    flagged = curation.flag_jumps(step_deltas(spark, data_dir), rules)
     return flagged.select(*READING_KEY, *FLAG.values(), "anomaly")
 
 
-def threshold_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def threshold_alerts(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Rebuild the alerts table from the whole history."""
     path = work_folder(spark, "alerts")
-    rebuild_alerts(read_table(spark, data_dir, "readings"), path)
+    rebuild_alerts(read_table(spark, data_dir, "readings"), path, rules)
     return VersionedTable(spark, path).read()
 
 
-def curate_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+def curate_readings(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Rebuild the metrics table from the whole history."""
     path = work_folder(spark, "metrics")
-    rebuild_metrics(read_table(spark, data_dir, "readings"), path)
+    rebuild_metrics(read_table(spark, data_dir, "readings"), path, rules)
     return VersionedTable(spark, path).read().drop("ingest_ts")
 
 
-def curate_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
+def curate_incremental(
+    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """Build the metrics table load by load, one per day of arrival, correcting earlier rows."""
-    metrics = IncrementalMetrics(spark, work_folder(spark, "incremental"))
+    metrics = IncrementalMetrics(spark, work_folder(spark, "incremental"), rules)
     metrics.load_by_arrival_date(read_table(spark, data_dir, "readings"))
     return metrics.read()
 

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from roomtide.analytics.delivery import reconcile
 from roomtide.analytics.timeseries import with_last_reading
 from roomtide.jobs import legacy
+from roomtide.rules import DEFAULT_RULES, Rules
 from roomtide.sources.dataset import read_distinct_readings, read_table
 from roomtide.sources.endpoints import Table
 from roomtide.sources.folders import FolderTable
@@ -32,10 +33,12 @@ def legacy_readings_append(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read()
 
 
-def legacy_alerts_append(spark: SparkSession, data_dir: str) -> DataFrame:
+def legacy_alerts_append(
+    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """Append the history's alerts to the older problem log."""
     log = _copy(spark, data_dir, "legacy_alerts", LEGACY_ALERT_NAMES)
-    legacy.append_alerts(read_table(spark, data_dir, "readings"), log)
+    legacy.append_alerts(read_table(spark, data_dir, "readings"), log, rules)
     return log.read()
 
 
@@ -47,12 +50,12 @@ def legacy_averages_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return VersionedTable(spark, path).read()
 
 
-def legacy_migration(spark: SparkSession, data_dir: str) -> DataFrame:
+def legacy_migration(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Move the old readings into the history, and show what became of every old row."""
     folder = work_folder(spark, "migration")
     history = _copy(spark, data_dir, "readings", {})
     old = read_table(spark, data_dir, "legacy_readings")
-    legacy.migrate_readings(old, history, f"{folder}/report", f"{folder}/quarantine")
+    legacy.migrate_readings(old, history, f"{folder}/report", f"{folder}/quarantine", rules)
     return VersionedTable(spark, f"{folder}/report").read()
 
 

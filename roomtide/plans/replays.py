@@ -15,6 +15,7 @@ from roomtide.functions.times import HOUR, period_number
 from roomtide.operators.dashboard import recent_alerts
 from roomtide.operators.messages import decode_typed
 from roomtide.operators.summaries import WINDOW_KEY
+from roomtide.rules import DEFAULT_RULES, Rules
 from roomtide.schemas import AVERAGE, DEAD_LETTER, NOTIFICATION, READING, TYPED_READING
 from roomtide.sources.dataset import archived_topic, read_table
 from roomtide.sources.folders import FolderTable, FolderTopic
@@ -35,63 +36,73 @@ ARRIVAL_TIME = {
 }
 
 
-def stream_clean(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_clean(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Run the cleaning job, and show the valid readings and dead letters that it published."""
     raw = archived_topic(spark, data_dir, "sensor_raw")
     cleaned, dead_letters = _new_topic(spark, "cleaned"), _new_topic(spark, "dead-letters")
-    stages.start_cleaning(raw, _drain(spark), cleaned, dead_letters).awaitTermination()
+    stages.start_cleaning(raw, _drain(spark), cleaned, dead_letters, rules).awaitTermination()
     return decode_typed(cleaned.read().unionByName(dead_letters.read()), fields=DEAD_LETTER)
 
 
-def stream_clean_typed(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_clean_typed(
+    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """Run the typed cleaning job, and show the readings that it published."""
     raw = archived_topic(spark, data_dir, "sensor_raw")
     cleaned = _new_topic(spark, "cleaned")
-    stages.start_typed_cleaning(raw, _drain(spark), cleaned).awaitTermination()
+    stages.start_typed_cleaning(raw, _drain(spark), cleaned, rules).awaitTermination()
     return decode_typed(cleaned.read(), fields=TYPED_READING)
 
 
-def stream_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_alerts(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Run the alert job into a table and a topic, and show the table."""
     cleaned = archived_topic(spark, data_dir, "sensor_cleaned")
     table, topic = _new_outputs(spark, "alerts")
-    stages.start_alerting(cleaned, _drain(spark), [table, topic]).awaitTermination()
+    stages.start_alerting(cleaned, _drain(spark), [table, topic], rules).awaitTermination()
     return table.read()
 
 
-def stream_curate(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_curate(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Run the curation job on the whole backlog as one micro-batch, and show its table."""
     cleaned = archived_topic(spark, data_dir, "sensor_cleaned")
     table, topic = _new_outputs(spark, "metrics")
-    stages.start_curation(cleaned, _drain(spark), [table, topic]).awaitTermination()
+    stages.start_curation(cleaned, _drain(spark), [table, topic], rules).awaitTermination()
     return table.read().drop("ingest_ts")
 
 
-def stream_curate_resumed(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_curate_resumed(
+    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """Run the curation job on one six-hour block after another, restarting it in between."""
     messages = read_table(spark, data_dir, "sensor_cleaned")
     table, topic = _new_outputs(spark, "metrics")
-    job = partial(stages.start_curation, outputs=[table, topic], block_seconds=BLOCK_SECONDS)
+    job = partial(
+        stages.start_curation, outputs=[table, topic], rules=rules, block_seconds=BLOCK_SECONDS
+    )
     replay_with_restarts(messages, period_number("timestamp", BLOCK_SECONDS), job)
     return table.read().drop("ingest_ts")
 
 
-def stream_curate_live(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_curate_live(
+    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """Let the curation job run freely as messages come in; ``ingest_ts`` shows its batches."""
     messages = read_table(spark, data_dir, "sensor_cleaned")
     table, topic = _new_outputs(spark, "metrics")
-    job = partial(stages.start_curation, outputs=[table, topic])
+    job = partial(stages.start_curation, outputs=[table, topic], rules=rules)
     replay_live(messages, period_number("timestamp", BLOCK_SECONDS), job)
     return table.read()
 
 
-def stream_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_end_to_end(
+    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """Run the whole application on the raw backlog, and show its three outputs in one frame."""
     dead_letters = _new_topic(spark, "dead-letters")
     alerts, metrics = _new_outputs(spark, "alerts"), _new_outputs(spark, "metrics")
     raw = archived_topic(spark, data_dir, "sensor_raw")
     wiring = stages.Wiring(raw, _new_topic(spark, "cleaned"), dead_letters, alerts, metrics)
-    stages.run_application(wiring, _drain(spark))
+    stages.run_application(wiring, _drain(spark), rules)
 
     def labelled(name: str, rows: DataFrame, extra: str) -> DataFrame:
         named = rows.select(F.lit(name).alias("output_name"), *READING, extra)
@@ -106,10 +117,14 @@ def stream_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), outputs)
 
 
-def stream_curate_continuous(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_curate_continuous(
+    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """Curate with history carried across batches and restarts, and show the metrics table."""
     table, set_aside = _new_table(spark, "metrics"), _new_table(spark, "set-aside")
-    job = partial(stateful.start_continuous_curation, outputs=[table], set_aside=set_aside)
+    job = partial(
+        stateful.start_continuous_curation, outputs=[table], set_aside=set_aside, rules=rules
+    )
     _replay(spark, data_dir, "sensor_cleaned", job)
     return table.read().drop("ingest_ts")
 
@@ -121,10 +136,13 @@ def stream_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return decode_typed(topic.read(), fields={"message_id": "bigint", **READING})
 
 
-def stream_alert_cooldown(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_alert_cooldown(
+    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """Thin alerts to one notification per sensor, reason and hour, and show those published."""
     topic = _new_topic(spark, "notifications")
-    _replay(spark, data_dir, "sensor_cleaned", partial(stateful.start_notifications, output=topic))
+    job = partial(stateful.start_notifications, output=topic, rules=rules)
+    _replay(spark, data_dir, "sensor_cleaned", job)
     return decode_typed(topic.read(), fields=NOTIFICATION)
 
 
@@ -134,14 +152,20 @@ def stream_window_averages(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.select(*WINDOW_KEY, "reading_count", *AVERAGE.values())
 
 
-def stream_fleet_alert_share(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_fleet_alert_share(
+    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """Maintain the share of reporting sensors that alert, over a sliding hour."""
-    return _monitored(spark, data_dir, "readings", monitors.start_fleet_alert_share)
+    monitor = partial(monitors.start_fleet_alert_share, rules=rules)
+    return _monitored(spark, data_dir, "readings", monitor)
 
 
-def stream_alert_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_alert_sessions(
+    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """Maintain each sensor's incidents, which end after half an hour of quiet."""
-    return _monitored(spark, data_dir, "readings", monitors.start_incidents).drop("reason_bits")
+    monitor = partial(monitors.start_incidents, rules=rules)
+    return _monitored(spark, data_dir, "readings", monitor).drop("reason_bits")
 
 
 def stream_sensor_status(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -149,14 +173,20 @@ def stream_sensor_status(spark: SparkSession, data_dir: str) -> DataFrame:
     return _monitored(spark, data_dir, "sensor_cleaned", monitors.start_sensor_status).drop("as_of")
 
 
-def stream_dead_letter_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_dead_letter_rate(
+    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """Maintain the hourly number and share of raw messages by outcome."""
-    return _monitored(spark, data_dir, "sensor_raw", monitors.start_dead_letter_rate)
+    monitor = partial(monitors.start_dead_letter_rate, rules=rules)
+    return _monitored(spark, data_dir, "sensor_raw", monitor)
 
 
-def stream_recent_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_recent_alerts(
+    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """Maintain the dashboard's latest alerts straight from raw messages."""
-    return recent_alerts(_monitored(spark, data_dir, "sensor_raw", monitors.start_recent_alerts))
+    monitor = partial(monitors.start_recent_alerts, rules=rules)
+    return recent_alerts(_monitored(spark, data_dir, "sensor_raw", monitor))
 
 
 def _drain(spark: SparkSession) -> Run:

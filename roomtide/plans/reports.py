@@ -14,6 +14,7 @@ from roomtide.analytics import (
     timeseries,
     ventilation,
 )
+from roomtide.rules import DEFAULT_RULES, Rules
 from roomtide.sources.dataset import read_distinct_readings, read_messages, read_table
 from roomtide.sources.folders import FolderTable
 from roomtide.workspace import work_folder
@@ -21,9 +22,12 @@ from roomtide.workspace import work_folder
 TOPICS = ("sensor_raw", "sensor_cleaned")
 
 
-def field_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def field_quality_profile(
+    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """Per day and field, how many raw values were missing, unreadable, implausible or good."""
-    return payloads.field_quality(read_messages(spark, data_dir, "sensor_raw"))
+    raw = read_messages(spark, data_dir, "sensor_raw")
+    return payloads.field_quality(raw, rules)
 
 
 def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,9 +55,12 @@ def clock_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     return delivery.repair_clocks(read_table(spark, data_dir, "readings"))
 
 
-def batch_boundary_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def batch_boundary_audit(
+    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """The anomalies that curating hour by hour would miss or invent."""
-    return delivery.batch_boundary_audit(read_table(spark, data_dir, "readings"))
+    readings = read_table(spark, data_dir, "readings")
+    return delivery.batch_boundary_audit(readings, rules)
 
 
 def reporting_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,9 +73,12 @@ def stuck_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     return health.stuck_measures(read_distinct_readings(spark, data_dir))
 
 
-def sensor_daily_health(spark: SparkSession, data_dir: str) -> DataFrame:
+def sensor_daily_health(
+    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """A daily scorecard per sensor."""
-    return health.daily_health(read_table(spark, data_dir, "readings"))
+    readings = read_table(spark, data_dir, "readings")
+    return health.daily_health(readings, rules)
 
 
 def sensor_drift(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,29 +91,40 @@ def level_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
     return health.level_shifts(read_distinct_readings(spark, data_dir))
 
 
-def alert_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+def alert_episodes(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Alerts condensed into episodes with start, worst value and recovery."""
-    return incidents.alert_episodes(read_distinct_readings(spark, data_dir))
+    distinct = read_distinct_readings(spark, data_dir)
+    return incidents.alert_episodes(distinct, rules)
 
 
-def time_in_breach(spark: SparkSession, data_dir: str) -> DataFrame:
+def time_in_breach(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """How long each sensor was beyond each limit per day."""
-    return incidents.time_in_breach(read_distinct_readings(spark, data_dir))
+    distinct = read_distinct_readings(spark, data_dir)
+    return incidents.time_in_breach(distinct, rules)
 
 
-def top_alerting_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_alerting_sensors(
+    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """Each day's ten most alerting sensors per reason."""
-    return prevalence.top_alerting_sensors(read_table(spark, data_dir, "readings"))
+    readings = read_table(spark, data_dir, "readings")
+    return prevalence.top_alerting_sensors(readings, rules)
 
 
-def alert_jump_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+def alert_jump_overlap(
+    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """Which alerts came with a sudden jump, and which built up."""
-    return prevalence.alert_jump_overlap(read_table(spark, data_dir, "readings"))
+    readings = read_table(spark, data_dir, "readings")
+    return prevalence.alert_jump_overlap(readings, rules)
 
 
-def alert_limit_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+def alert_limit_sweep(
+    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """The alert volume that other limits would have caused."""
-    return prevalence.limit_sweep(read_table(spark, data_dir, "readings"))
+    readings = read_table(spark, data_dir, "readings")
+    return prevalence.limit_sweep(readings, rules)
 
 
 def ventilation_rates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,9 +132,12 @@ def ventilation_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return ventilation.ventilation_rates(read_table(spark, data_dir, "readings"))
 
 
-def jump_classification(spark: SparkSession, data_dir: str) -> DataFrame:
+def jump_classification(
+    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """Jumps sorted into spikes, returns and steps."""
-    return jumps.classify_jumps(read_distinct_readings(spark, data_dir)).drop("previous_time")
+    distinct = read_distinct_readings(spark, data_dir)
+    return jumps.classify_jumps(distinct, rules).drop("previous_time")
 
 
 def measure_rollup(spark: SparkSession, data_dir: str) -> DataFrame:

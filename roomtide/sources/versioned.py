@@ -87,9 +87,15 @@ class VersionedTable:
         """Whether that batch has been applied."""
         return batch is not None and batch.number < self.next_batch(batch.writer).number
 
+    def last_batch(self, writer: str) -> Batch | None:
+        """The latest batch of a writer that has been applied, if any."""
+        number = self._current().last_batches.get(writer)
+        return None if number is None else Batch(writer, number)
+
     def next_batch(self, writer: str) -> Batch:
         """The first batch of a writer that has not been applied."""
-        return Batch(writer, self._current().last_batches.get(writer, -1) + 1)
+        last = self.last_batch(writer)
+        return Batch(writer, last.number + 1 if last else 0)
 
     def days(self) -> set[Day]:
         """The days that have rows; ``None`` stands for rows without a time."""
@@ -121,12 +127,22 @@ class VersionedTable:
         self.replace(rows, days=(), batch=batch)
 
     def replace(
-        self, rows: DataFrame, days: Collection[Day] | None = None, batch: Batch | None = None
+        self,
+        rows: DataFrame,
+        days: Collection[Day] | None = None,
+        batch: Batch | None = None,
+        based_on: int | None = None,
     ) -> None:
-        """Put ``rows`` in place of the whole table, or of all rows of some days."""
+        """Put ``rows`` in place of the whole table, or of all rows of some days.
+
+        Rows computed from the table name that version in ``based_on``, so that they cannot wipe
+        out what another job has written meanwhile.
+        """
         if self.has(batch):
             return
         old = self._current()
+        if based_on not in (None, self._version):
+            raise RuntimeError(f"another job changed {self.path} meanwhile; run this one again")
         if not self._version:
             self._refuse_plain_table()
         kept = []
@@ -158,7 +174,8 @@ class VersionedTable:
             return
         with cached(changes):
             days = self.days_of(changes) if self._current().by_day_of else None
-            self.replace(combine(self.read(days, like=changes), changes), days, batch)
+            version = self.version()
+            self.replace(combine(self.read(days, like=changes), changes), days, batch, version)
 
     def upsert(self, changes: DataFrame, keys: Sequence[str]) -> None:
         """Insert rows, dropping all stored rows with their keys. Keys must fix a row's day."""
@@ -171,9 +188,10 @@ class VersionedTable:
     def compact(self, most_folders: int = 16) -> None:
         """Rewrite the days that appends have scattered over more than ``most_folders``."""
         self._time_column()
+        version = self._version
         folders = Counter(map(_day_of_folder, self._contents.folders))
         if scattered := {day for day, count in folders.items() if count > most_folders}:
-            self.replace(self.read(scattered), scattered)
+            self.replace(self.read(scattered), scattered, based_on=version)
 
     def undo(self, batch: Batch) -> None:
         """Take back ``batch``, which must be the latest change, if it has been applied."""

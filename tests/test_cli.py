@@ -117,5 +117,13 @@ def test_a_plan_takes_only_its_own_parameters(roomtide, count, odd_data):
         roomtide(f"plan --name latest_reading --data {odd_data} --cutoff 2026-09-15")
 
 
+def test_a_plan_follows_a_sites_own_rules(spark, roomtide, odd_data, tmp_path):
+    warm = {"reason": "warm", "measure": "temperature", "side": "above", "limit": 24.5}
+    (tmp_path / "site.json").write_text(json.dumps({"rules": {"alerts": [warm]}}))
+    roomtide(f"plan --name alert_limit_sweep --data {odd_data} --config @site.json --output @out")
+    tried = spark.read.parquet(str(tmp_path / "out")).select("alert_reason", "limit_value")
+    assert sorted(tried.collect()) == [("warm", 21.5 + step) for step in range(7)]
+
+
 def test_the_help_lists_the_commands():
     assert "curate-continuous" in build_parser().format_help()

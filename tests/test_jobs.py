@@ -110,6 +110,30 @@ def test_retention_loses_and_doubles_nothing(spark, tmp_path, crash_once):
     )
 
 
+def test_retention_does_not_drop_a_reading_that_arrives_meanwhile(spark, tmp_path, monkeypatch):
+    paths = (tmp_path / "history", tmp_path / "hourly")
+    table = history.history_table(spark, paths[0])
+    table.replace(frame(spark, [(1, START, 20.0)]))
+
+    def summarise_while_another_job_appends(*args):
+        monkeypatch.undo()
+        table.append(frame(spark, [(1, at(minutes=5), 22.0)]))
+        return history.summarise(*args)
+
+    monkeypatch.setattr(history, "summarise", summarise_while_another_job_appends)
+    with pytest.raises(RuntimeError, match="another job"):
+        history.roll_up_old_readings(spark, *paths, at(days=1))
+    history.roll_up_old_readings(spark, *paths, at(days=1))
+    assert_same_rows(history.read_tiers(spark, *paths), [(1, START, "hourly", 2, 21.0, None, None)])
+
+
+def test_a_load_that_has_grown_since_it_was_applied_is_refused(spark, tmp_path):
+    metrics, row = IncrementalMetrics(spark, tmp_path), (1, START, 20.0, None, None, START)
+    metrics.load_by_arrival_date(frame(spark, [row], STORED))
+    with pytest.raises(ValueError, match="had 1 rows, but now has 2"):
+        metrics.load_by_arrival_date(frame(spark, [row, row], STORED))
+
+
 def test_incremental_metrics_equal_a_full_curation_after_every_load(spark, tmp_path, crash_once):
     metrics = IncrementalMetrics(spark, tmp_path)
     series = [20.0, None, None, 21.0, 22.0, 22.5]

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from roomtide.models.diagnosis import diagnose_jumps
 from roomtide.models.forecasts import forecast_co2, warn_of_alerts
 from roomtide.models.imputation import estimate_humidity
-from roomtide.models.outliers import normal_ranges
+from roomtide.models.ranges import normal_ranges
 from roomtide.models.room_types import cluster_co2_profiles
 from roomtide.plans import learning
 from roomtide.plans.statements import plain_sql
