@@ -24,6 +24,7 @@ from roomtide.operators.series import along_series, greatest_before
 from roomtide.operators.validation import in_current_types
 from roomtide.rules import DEFAULT_RULES, Rules
 from roomtide.schemas import MEASURES, PREFIX, READING, READING_KEY
+from roomtide.workspace import materialize
 
 
 def duplicate_conflicts(readings: DataFrame) -> DataFrame:
@@ -43,24 +44,43 @@ def out_of_order_arrivals(readings: DataFrame) -> DataFrame:
     A negative median lag means that the sensor's clock runs ahead.
     """
     stamped = readings.where(F.isnotnull("kafka_timestamp"))
-    # Rows that arrived together go oldest first, so none of them makes another late.
-    order = ("kafka_timestamp", "timestamp")
-    arrivals = stamped.groupBy("sensor_id", *order).agg(F.count("*").alias("copies"))
-    lateness = F.greatest(seconds_between("timestamp", "newest"), F.lit(0.0))
-    late = (
-        along_series(arrivals, {"newest": greatest_before(F.col("timestamp"))}, order=order)
+    lags = stamped.withColumns(
+        {"value": seconds_between("timestamp", "kafka_timestamp"), "weight": F.lit(1)}
+    )
+    return (
+        exact_median(lags, ["sensor_id"])
+        .join(_late_arrivals(stamped), "sensor_id", "left")
+        .select(
+            "sensor_id",
+            F.col("total").alias("arrivals"),
+            F.zeroifnull("late").alias("late_arrivals"),
+            F.zeroifnull("lateness").alias("max_lateness_seconds"),
+            F.col("median").alias("median_lag_seconds"),
+        )
+    )
+
+
+def _late_arrivals(stamped: DataFrame) -> DataFrame:
+    """Per sensor, the rows older than one that arrived strictly earlier, and by how much at most.
+
+    The series has one row per instant of arrival, so a bulk upload cannot swell a slice.
+    """
+    instant = ["kafka_timestamp", "sensor_id"]
+    instants = stamped.groupBy(*instant).agg(
+        F.min("timestamp").alias("oldest"), F.max("timestamp").alias("newest")
+    )
+    seen = along_series(instants, {"seen": greatest_before(F.col("newest"))}, order=instant[:1])
+    # Few instants bring late rows. Written down, their size is known when the join is planned.
+    tardy = materialize(seen.where(F.col("oldest") < F.col("seen")).select(*instant, "seen"))
+    return (
+        stamped.join(tardy, instant)
+        .where(F.col("timestamp") < F.col("seen"))
         .groupBy("sensor_id")
         .agg(
-            F.sum("copies").alias("arrivals"),
-            F.sum(F.when(lateness > 0, F.col("copies")).otherwise(0)).alias("late_arrivals"),
-            F.max(lateness).alias("max_lateness_seconds"),
+            F.count("*").alias("late"),
+            F.max(seconds_between("timestamp", "seen")).alias("lateness"),
         )
     )
-    lags = stamped.withColumns(
-        {"value": seconds_between("timestamp", "kafka_timestamp"), "weight": F.lit(1)}
-    )
-    medians = exact_median(lags, ["sensor_id"])
-    return late.join(medians.withColumnRenamed("median", "median_lag_seconds"), "sensor_id")
 
 
 def repair_clocks(

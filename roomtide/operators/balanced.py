@@ -51,7 +51,7 @@ def number_rows(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
 
 
 def exact_median(counted: DataFrame, keys: Sequence[str], fineness: float = 1000) -> DataFrame:
-    """The exact ``median`` per key of a ``value`` that occurs ``weight`` times.
+    """Per key, the exact ``median`` of a ``value`` that occurs ``weight`` times of ``total``.
 
     Spark's own median holds a group's values in one task's memory. Here counts per bin tell
     which bins hold the middle values, and only those are sorted. A bin is ``1 / fineness`` of
@@ -82,6 +82,6 @@ def exact_median(counted: DataFrame, keys: Sequence[str], fineness: float = 1000
         values.join(middle_bins, bin_key)
         .withColumn("below", F.col("below") + below_in_bin)
         .where(holds_middle)
-        .groupBy(*keys)
+        .groupBy(*keys, "total")
         .agg(F.avg("value").alias("median"))
     )

@@ -63,7 +63,7 @@ def test_binned_medians_are_exact(spark, fineness):
         (key, statistics.median(v for k, v, weight in rows if k == key for _ in range(weight)))
         for key in range(40)
     ]
-    assert_same_rows(exact_median(counted, ["key"], fineness), expected)
+    assert_same_rows(exact_median(counted, ["key"], fineness).select("key", "median"), expected)
 
 
 def test_rows_are_numbered_across_partitions(spark):
