@@ -11,6 +11,9 @@ FULL_ISO_TIME = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}(:?\d{
 # Spark's own cast also takes Java literals, and so would read the unit in "70F" as a type suffix.
 NUMBER = r"(?i)^\s*[+-]?((\d++\.?\d*+|\.\d++)(e[+-]?\d++)?|nan|inf|infinity)\s*$"
 
+# Datetime patterns also take years such as +999999, on which even try_to_timestamp overflows.
+SIGNED_YEAR = r"(?<!\d)[+-]\d{5}|^-"
+
 # How the JSON reader hands over a NaN or an infinity that was sent without quotes.
 BARE_NON_NUMBERS = ('"NaN"', '"Infinity"', '"-Infinity"')
 
@@ -35,6 +38,7 @@ def parse_iso_time(text: Column) -> Column:
 
 def parse_time_formats(text: Column, formats: Sequence[str]) -> Column:
     """The time under the first of several Spark datetime patterns that fits the whole text."""
+    text = F.when(~text.rlike(SIGNED_YEAR), text)
     attempts = [F.try_to_timestamp(text, F.lit(pattern)) for pattern in formats]
     return F.coalesce(*attempts).cast("timestamp_ntz")
 

@@ -19,6 +19,7 @@ from roomtide.operators.validation import split, validate_messages, validate_typ
 from roomtide.rules import DEFAULT_RULES, Rules
 from roomtide.schemas import CURATED_COLUMNS, READING
 from roomtide.sources.endpoints import Batch, Sink, StreamSource, Topic
+from roomtide.sources.folders import FolderTopic
 from roomtide.streaming.runner import Run, await_first_stop, deliver
 from roomtide.workspace import cached
 
@@ -101,6 +102,9 @@ class Wiring:
 def run_application(wiring: Wiring, run: Run, rules: Rules = DEFAULT_RULES) -> None:
     """Run all three stages, each with its own checkpoint, until drained or until one stops."""
     cleaned, rejected = wiring.cleaned, wiring.dead_letters
+    if isinstance(cleaned, FolderTopic):
+        # Its readers start before anything has been published.
+        cleaned.path.make_folder()
     with ExitStack() as running:
 
         def keep(query: StreamingQuery) -> StreamingQuery:

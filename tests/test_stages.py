@@ -48,6 +48,12 @@ def test_cleaning_publishes_each_message_once_even_after_a_crash(feed):
     ]
 
 
+def test_a_missing_source_is_an_error_not_an_empty_backlog(feed):
+    with pytest.raises(Exception, match="PATH_NOT_FOUND"):
+        feed.drain(stages.start_alerting, [feed.table("alerts")])
+    assert not feed.source.exists()
+
+
 def test_starting_at_the_latest_skips_the_backlog_only_the_first_time(feed):
     cleaned = feed.topic("cleaned")
     for sensor in (1, 2, 3):
