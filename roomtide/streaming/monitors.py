@@ -105,12 +105,17 @@ def _days_within_reach(incidents: VersionedTable, bursts: DataFrame, quiet: time
 
 
 def start_sensor_status(
-    cleaned: StreamSource, run: Run, path: str, silent_seconds: int = HOUR
+    cleaned: StreamSource,
+    run: Run,
+    path: str,
+    silent_seconds: int = HOUR,
+    state_partitions: int = 16,
 ) -> StreamingQuery:
     """Keep each sensor's newest reading, when it was last heard and whether it has gone silent.
 
     Silence is judged against ``as_of``, the stream's greatest broker time, so that a job which
-    is catching up does not take the whole fleet for silent.
+    is catching up does not take the whole fleet for silent. Allow one of the
+    ``state_partitions`` per million sensors; their number is fixed at the first start.
     """
     arrivals = decode_arrivals(run.follow(cleaned))
     table = VersionedTable(arrivals.sparkSession, path)
@@ -130,10 +135,10 @@ def start_sensor_status(
         rows = unchanged.unionByName(changed).where(F.isnotnull("sensor_id"))
         return rows.withColumns({"as_of": now, "silent": silent})
 
-    def update(changed: DataFrame, _batch: Batch) -> None:
+    def update(changed: DataFrame) -> None:
         table.merge(changed.withColumn("as_of", F.col("last_heard")), upsert)
 
-    return run.for_each_batch(status, update, mode="update")
+    return run.for_each_update(status, update, state_partitions)
 
 
 def start_dead_letter_rate(
@@ -153,10 +158,10 @@ def start_dead_letter_rate(
         for name in outcomes
     )
 
-    def update(changed: DataFrame, _batch: Batch) -> None:
+    def update(changed: DataFrame) -> None:
         table.upsert(changed.where(F.col("messages") > 0), ["hour_start"])
 
-    return run.for_each_batch(hours.select("hour_start", shares), update, mode="update")
+    return run.for_each_update(hours.select("hour_start", shares), update, most_partitions=4)
 
 
 def start_recent_alerts(

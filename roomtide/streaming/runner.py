@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
@@ -14,8 +15,11 @@ from roomtide.sources.versioned import VersionedTable
 from roomtide.workspace import cached
 
 QUERY_ID_PROPERTY = "sql.streaming.queryId"
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 POLL_SECONDS = 0.2
 
+_SESSION_SETTINGS = threading.Lock()
+
 
 @dataclass(frozen=True)
 class Run:
@@ -58,6 +62,24 @@ class Run:
 
         return self._launch(stream.writeStream.outputMode(mode).foreachBatch(handle_named))
 
+    def for_each_update(
+        self, totals: DataFrame, handle: Callable[[DataFrame], None], most_partitions: int
+    ) -> StreamingQuery:
+        """Start calling ``handle`` with the rows of an aggregate that each micro-batch changes.
+
+        Every partition of state writes files in every micro-batch, so a small state should not
+        take the session's number of partitions, which is sized for the whole history.
+        """
+        conf = totals.sparkSession.conf
+        with _SESSION_SETTINGS:
+            usual = conf.get(SHUFFLE_PARTITIONS)
+            conf.set(SHUFFLE_PARTITIONS, min(int(usual), most_partitions))
+            try:
+                # The query takes its own copy of the settings as it starts.
+                return self.for_each_batch(totals, lambda rows, _batch: handle(rows), "update")
+            finally:
+                conf.set(SHUFFLE_PARTITIONS, usual)
+
     def publish(self, stream: DataFrame, sinks: Sequence[Sink]) -> StreamingQuery:
         """Start delivering a stream's rows to all sinks."""
         if len(sinks) == 1 and isinstance(sinks[0], KafkaTopic):

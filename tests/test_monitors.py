@@ -77,6 +77,14 @@ def test_a_new_outcome_changes_the_shares_of_the_others(monitored):
     )
 
 
+def test_a_small_state_gets_few_partitions_and_the_session_keeps_its_own(spark, tmp_path):
+    feed = Feed(spark, tmp_path)
+    feed.send([to_json()])
+    feed.drain(monitors.start_dead_letter_rate, str(tmp_path / "live"))
+    assert len(list(tmp_path.glob("checkpoint/state/0/[0-9]*"))) == 4
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
+
+
 def test_the_latest_alerts_are_the_latest_of_all_batches(monitored):
     first, second = (
         envelopes([to_json(1, at(minutes=minute), co2=2000) for minute in range(start, 80, 2)])
