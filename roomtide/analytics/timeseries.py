@@ -16,8 +16,10 @@ from roomtide.functions.times import (
     to_micros,
 )
 from roomtide.operators.arrivals import has_key
+from roomtide.operators.balanced import salt, spread_join
 from roomtide.operators.series import SLICE, Reach, along_series, previous, slice_series
 from roomtide.schemas import AVERAGE, MEASURES, PREFIX, READING_KEY
+from roomtide.workspace import materialize
 
 
 def rolling_averages(distinct: DataFrame, seconds: int = HOUR) -> DataFrame:
@@ -149,6 +151,9 @@ def with_last_reading(
     The events' times are sorted in among the readings, so no event is ever paired with more
     than the one reading that it gets.
     """
+    columns = events.columns
+    # Only a row id can spread exact copies, and it holds across retries once written down.
+    events = materialize(events.withColumn("_row", F.monotonically_increasing_id()))
     moments = events.where(has_key()).select(*READING_KEY, F.lit(True).alias("is_event")).distinct()
     timeline = distinct.withColumn("is_event", F.lit(False)).unionByName(
         moments, allowMissingColumns=True
@@ -160,4 +165,5 @@ def with_last_reading(
         .where(is_event & (seconds_between("reading.reading_time", "timestamp") <= max_age_seconds))
         .select(*READING_KEY, "reading")
     )
-    return events.join(found, list(READING_KEY), "left").select(*events.columns, "reading.*")
+    joined = spread_join(events, found, READING_KEY, salt("_row"), "left")
+    return joined.select(*columns, "reading.*")
