@@ -1,74 +1,61 @@
-"""Connected components by randomised contraction.
+"""Connected components by contraction.
 
-Each pass merges every node into the member of its neighbourhood with the least hash, which
-shrinks any graph, long chains included, by a constant factor on average (Boegeholz et al.,
-"In-database connected component analysis", 2020).
+Each pass merges every node into the first member of its neighbourhood. The first pass orders
+nodes by id, which finishes cliques and stars around a lowest id at once. Later passes order them
+by a fresh hash, which shrinks any graph, long chains included, by a constant factor on average
+(Boegeholz et al., "In-database connected component analysis", 2020).
 """
 
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roomtide.operators.balanced import salt, spread_join
+from roomtide.operators.balanced import lookup_join, salt
 from roomtide.workspace import materialize
 
-# Once a graph is counted to have at most this many edges, about 2 MB, one task finishes it.
-SMALL_GRAPH = 100_000
-
 
-def connected_components(edges: DataFrame, small_graph: int = SMALL_GRAPH) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Each node of the edges (``id``, ``other``), with its component's lowest id and its size."""
-    labelled = materialize(_label(edges, small_graph, seed=0))
+    labelled = component_labels(edges)
     components = labelled.groupBy("label").agg(
         F.min("id").alias("lowest_id"), F.count("*").alias("size")
     )
-    members = spread_join(labelled, components, ["label"], salt("id"))
+    members = lookup_join(labelled, materialize(components), ["label"], salt("id"))
     return members.select("id", "lowest_id", "size")
 
 
-def _label(edges: DataFrame, small_graph: int, seed: int) -> DataFrame:
-    """Each node with some node of its component, the same for all, as ``label``."""
-    edges = materialize(edges)
-    if edges.count() <= small_graph:
-        return _label_in_one_task(edges)
+def component_labels(edges: DataFrame) -> DataFrame:
+    """Each node as ``id``, with some node of its component, the same for all, as ``label``."""
+    edges = materialize(edges.select("id", "other"))
+    passes = []
+    while not passes or not edges.isEmpty():
+        passes.append(materialize(_merges(edges, seed=len(passes))))
+        edges = materialize(relabel(edges, passes[-1]))
+    labels = passes.pop()
+    for merges in reversed(passes):
+        labels = materialize(with_label(merges, "label", labels, spread="id"))
+    return labels
 
-    ends = F.array("id", "other")
-    lesser_end = F.when(_priority("id", seed) < _priority("other", seed), F.col("id"))
-    merged = materialize(
-        edges.select(F.coalesce(lesser_end, "other").alias("into"), F.explode(ends).alias("id"))
-        .groupBy("id")
-        .agg(F.min_by("into", _priority("into", seed)).alias("into"))
-    )
-    contracted = edges
-    for _ in range(2):
-        # Renames one end and swaps the ends, so that the second turn renames the other.
-        joined = spread_join(contracted, merged, ["id"], salt("other"))
-        contracted = joined.select("other", "into").toDF("id", "other").distinct()
-    labels = _label(contracted.where(F.col("id") != F.col("other")), small_graph, seed + 1)
-    resolved = spread_join(merged, labels.toDF("into", "label"), ["into"], salt("id"), "left")
-    return materialize(resolved.select("id", F.coalesce("label", "into").alias("label")))
 
+def relabel(edges: DataFrame, labels: DataFrame) -> DataFrame:
+    """The edges that remain between different labels."""
+    renamed = with_label(with_label(edges, "id", labels, "other"), "other", labels, "id")
+    ends = renamed.select(F.greatest("id", "other"), F.least("id", "other")).toDF("id", "other")
+    return ends.where(F.col("id") != F.col("other")).distinct()
 
-def _priority(node: str, seed: int) -> Column:
-    return F.xxhash64(node, F.lit(seed))
 
+def with_label(rows: DataFrame, node: str, labels: DataFrame, spread: str) -> DataFrame:
+    """The rows with each value of the column ``node`` replaced by its label, if it has one."""
+    joined = lookup_join(rows, labels.toDF(node, "_label"), [node], salt(spread), "left")
+    return joined.withColumn(node, F.coalesce("_label", node)).select(*rows.columns)
 
-def _label_in_one_task(edges: DataFrame) -> DataFrame:
-    def union_find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        parent: dict[int, int] = {}
 
-        def root(node: int) -> int:
-            while parent.setdefault(node, node) != node:
-                parent[node] = parent[parent[node]]
-                node = parent[node]
-            return node
+def _merges(edges: DataFrame, seed: int) -> DataFrame:
+    def rank(node: str):
+        return F.xxhash64(node, F.lit(seed)) if seed else F.col(node)
 
-        for batch in batches:
-            for one, other in zip(batch["id"].tolist(), batch["other"].tolist()):
-                parent[root(one)] = root(other)
-        nodes = list(parent)
-        yield pd.DataFrame({"id": nodes, "label": [root(node) for node in nodes]}, dtype="int64")
-
-    return edges.coalesce(1).mapInPandas(union_find, "id bigint, label bigint")
+    first_end = F.when(rank("id") < rank("other"), F.col("id")).otherwise(F.col("other"))
+    return (
+        edges.select(first_end.alias("label"), F.explode(F.array("id", "other")).alias("id"))
+        .groupBy("id")
+        .agg(F.min_by("label", rank("label")).alias("label"))
+    )

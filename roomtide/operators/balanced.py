@@ -10,6 +10,9 @@ from roomtide.operators.series import Reach
 from roomtide.workspace import materialize
 
 SALTS = 1024
+LANES = 64
+# A lookup table of fixed-width or short rows is broadcast up to this count, about 10 MB.
+BROADCAST_ROWS = 100_000
 
 
 def salt(column: str) -> Column:
@@ -31,6 +34,35 @@ def spread_join(
     return pieces.join(copies, piece, how).drop("_piece")
 
 
+def lookup_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread: Column, how: str = "inner"
+) -> DataFrame:
+    """``spread_join`` for a stored lookup of narrow rows, which is broadcast if counted to be few."""
+    if lookup.count() <= BROADCAST_ROWS:
+        return rows.join(F.broadcast(lookup), list(keys), how)
+    return spread_join(rows, lookup, keys, spread, how)
+
+
+def with_totals(
+    rows: DataFrame, key: str, spread: str, having: Column | None = None, **totals: Column
+) -> DataFrame:
+    """Each row with the ``totals`` of its key, like a window that never gathers a key's rows.
+
+    The column ``spread`` deals a key's rows into lanes. The one aggregation also notes in a bit
+    mask which lanes a key uses, and its totals are copied to just those. Only keys whose totals
+    meet ``having`` are returned. ``rows`` is read twice.
+    """
+    dealt = rows.withColumn("_lane", F.pmod(F.xxhash64(spread), LANES).cast("int"))
+    lanes = F.expr("bit_or(shiftleft(1L, _lane))").alias("_lanes")
+    summed = dealt.groupBy(key).agg(lanes, *(total.alias(name) for name, total in totals.items()))
+    copies = (
+        (summed if having is None else summed.where(having))
+        .withColumn("_lane", F.explode(F.sequence(F.lit(0), F.lit(LANES - 1))))
+        .where(F.bit_get("_lanes", F.col("_lane")) == 1)
+    )
+    return dealt.join(copies, [key, "_lane"]).drop("_lane", "_lanes")
+
+
 def number_rows(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
     """Number all rows from 1 in a total order, without a window over all of them.
 

@@ -27,11 +27,15 @@ class HadoopPath:
         """The last part of the path."""
         return self.java_path.getName()
 
+    @property
+    def qualified(self) -> HadoopPath:
+        """The same path, absolute and with its file system named."""
+        return HadoopPath(self._spark, self.file_system.makeQualified(self.java_path).toString())
+
     @property
     def parent(self) -> HadoopPath:
         """The folder that holds this path."""
-        absolute = self.file_system.makeQualified(self.java_path)
-        return HadoopPath(self._spark, absolute.getParent().toString())
+        return HadoopPath(self._spark, self.qualified.java_path.getParent().toString())
 
     def exists(self) -> bool:
         """Whether anything is there."""
@@ -72,11 +76,15 @@ class HadoopPath:
             stream.close()
 
     def create_text(self, text: str) -> None:
+        """Create a small text file that appears whole or not at all, and only if it is new."""
+        self.create_bytes(text.encode())
+
+    def create_bytes(self, content: bytes) -> None:
         """Create a small file that appears whole or not at all, and only if it is new."""
         draft = self.parent / f".draft-{uuid.uuid4().hex}"
         stream = self.file_system.create(draft.java_path, False)
         try:
-            stream.write(bytearray(text.encode()))
+            stream.write(bytearray(content))
         finally:
             stream.close()
         draft.move_to(self)

@@ -60,12 +60,14 @@ def test_few_links_connect_what_all_agreeing_pairs_connect(spark):
     )
 
 
-def test_a_graph_too_large_for_one_task_is_contracted_first(spark):
+@pytest.mark.parametrize("broadcast_rows", [-1, 1000])
+def test_chains_and_stars_contract_to_their_components(spark, monkeypatch, broadcast_rows):
+    monkeypatch.setattr("roomtide.operators.balanced.BROADCAST_ROWS", broadcast_rows)
     chain = [(node, node + 1) for node in range(150)]
     star = [(2**60 + leaf, 1000) for leaf in range(100)]
     edges = frame(spark, [*chain, *star, (-5, -5), (500, 501), (501, 500)], EDGE)
     assert_same_rows(
-        connected_components(edges, small_graph=60),
+        connected_components(edges),
         [(node, 0, 151) for node in range(151)]
         + [(node, 1000, 101) for node in {end for edge in star for end in edge}]
         + [(-5, -5, 1), (500, 500, 2), (501, 500, 2)],
