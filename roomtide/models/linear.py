@@ -11,32 +11,38 @@ from pyspark.sql import functions as F
 
 RIDGE = 1e-3
 
-# With fewer examples per feature a fit is mostly noise, and the model stays at zero instead.
-MIN_ROWS_PER_FEATURE = 10
-
 # Tasks finish in varying order, which stirs a fit's last digits; without them reruns agree.
 SIGNIFICANT_DIGITS = 5
 
 
 def fit_correction(training: DataFrame, features: Sequence[str], error: Column) -> Column:
-    """A least-squares estimate of ``error`` from feature columns that are never null."""
+    """A ridge estimate of ``error`` from features that are never null; 0 without examples."""
     # Unlike LinearRegression, this takes no second pass over the data for a summary.
-    return _fit(GeneralizedLinearRegression(regParam=RIDGE), training, features, error)
+    learner = GeneralizedLinearRegression(regParam=RIDGE)
+    return _fit(learner, training, features, error, F.array(F.zeroifnull(F.avg("label"))))
 
 
 def fit_probability(training: DataFrame, features: Sequence[str], outcome: Column) -> Column:
-    """A logistic estimate of how likely ``outcome`` is, from features that are never null."""
-    log_odds = _fit(LogisticRegression(regParam=RIDGE), training, features, outcome)
-    return 1 / (1 + F.exp(-log_odds))
+    """A logistic estimate of how likely ``outcome`` is, from features that are never null.
+
+    An outcome that never occurred in n examples gets 1 / (n + 2), by the rule of succession.
+    """
+    learner = LogisticRegression(regParam=RIDGE)
+    return 1 / (1 + F.exp(-_fit(learner, training, features, outcome, F.lit([0.0, 1.0]))))
+
 
+def _fit(
+    learner: Predictor, training: DataFrame, features: Sequence[str], label: Column, prior: Column
+) -> Column:
+    """Fit to the examples and, for each of the ``prior`` labels, one with average features.
 
-def _fit(learner: Predictor, training: DataFrame, features: Sequence[str], label: Column) -> Column:
+    These make the fit well defined for any number of examples, even if all have one label.
+    """
     examples = training.select(*features, label.cast("double").alias("label"))
-    count, lowest, highest = examples.agg(F.count("*"), F.min("label"), F.max("label")).first()
-    if count < MIN_ROWS_PER_FEATURE * len(features) or lowest == highest:
-        return F.lit(0.0)
+    averages = (F.zeroifnull(F.avg(name)).alias(name) for name in features)
+    assumed = examples.agg(*averages, prior.alias("labels")).select(*features, F.explode("labels"))
     assembler = VectorAssembler(inputCols=list(features), outputCol="features")
-    model = learner.fit(assembler.transform(examples))
+    model = learner.fit(assembler.transform(examples.union(assumed)))
     terms = (F.col(name) * _steady(weight) for name, weight in zip(features, model.coefficients))
     return sum(terms, F.lit(_steady(model.intercept)))
 

@@ -3,29 +3,21 @@
 The work is done on histograms, whose bars say how often (``n``) each ``value`` occurs.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roomtide.functions.shapes import as_double, record, row_per_measure
-from roomtide.operators.balanced import salt, spread_join
+from roomtide.functions.shapes import as_double, row_per_measure
+from roomtide.operators.balanced import lookup_join, salt
 from roomtide.workspace import materialize
 
 SERIES = ["sensor_id", "measure"]
 
-# A series with at most this many different values, about 3 MB, is clipped within one row.
-SMALL_HISTOGRAM = 100_000
 
-
-def normal_ranges(
-    readings: DataFrame,
-    deviations: float = 3.0,
-    max_passes: int = 10,
-    small_histogram: int = SMALL_HISTOGRAM,
-) -> DataFrame:
+def normal_ranges(readings: DataFrame, deviations: float = 3.0, max_passes: int = 10) -> DataFrame:
     """Per sensor and measure, what is left after repeatedly removing values far from the mean.
 
-    The passes run on a histogram of the values. Probes have limited resolution, so that nearly
-    always fits into one row and takes no further shuffle; larger ones stay distributed.
+    The history is read once. The passes run on a histogram of its values, which is far smaller
+    because probes have limited resolution.
     """
     # A value exactly at the limit stays, whichever way its last digit was computed.
     deviations *= 1 + 1e-10
@@ -35,64 +27,6 @@ def normal_ranges(
         .groupBy(*SERIES, "value")
         .agg(F.count("*").alias("n"))
     )
-    large = histogram.groupBy(*SERIES).count().where(F.col("count") > small_histogram)
-    if large.isEmpty():
-        return _clip_within_rows(histogram, deviations, max_passes)
-    marked = materialize(spread_join(histogram, large, SERIES, salt("value"), "left"))
-    is_small = F.isnull("count")
-    return _clip_within_rows(marked.where(is_small), deviations, max_passes).unionByName(
-        _clip_across_tasks(marked.where(~is_small), deviations, max_passes)
-    )
-
-
-def _clip_within_rows(histogram: DataFrame, deviations: float, max_passes: int) -> DataFrame:
-    def clip(state: Column, _pass: Column) -> Column:
-        bars, size, mean = state["bars"], state["size"], state["mean"]
-
-        def distance(bar: Column) -> Column:
-            return F.abs(bar["value"] - mean)
-
-        def within(squares: Column) -> Column:
-            reach = deviations * F.sqrt(squares / (size - 1))
-            return F.filter(bars, lambda bar: distance(bar) <= reach)
-
-        left = F.aggregate(
-            bars, F.lit(0.0), lambda total, bar: total + bar["n"] * distance(bar) ** 2, within
-        )
-        return F.when(state["settled"], state).otherwise(_clip_state(left, F.size(bars)))
-
-    bars = F.sort_array(F.collect_list(F.struct("value", "n")))
-    passes = F.array_repeat(F.lit(0), max_passes)
-    end = F.aggregate(passes, _clip_state(F.col("bars"), F.lit(0)), clip)
-    return (
-        histogram.groupBy(*SERIES)
-        .agg(bars.alias("bars"), F.sum("n").alias("total"))
-        .select(*SERIES, "total", F.inline(F.array(end)))
-        .select(
-            *SERIES,
-            F.col("size").alias("kept"),
-            (F.col("total") - F.col("size")).alias("removed"),
-            F.array_min("bars.value").alias("normal_low"),
-            F.array_max("bars.value").alias("normal_high"),
-            F.col("mean").alias("normal_mean"),
-        )
-    )
-
-
-def _clip_state(bars: Column, bars_before: Column) -> Column:
-    """The bars that are left, their size and mean, and whether another pass would be idle."""
-
-    def describe(left: Column) -> Column:
-        size = F.aggregate(left, F.lit(0).cast("bigint"), lambda total, bar: total + bar["n"])
-        mass = F.aggregate(left, F.lit(0.0), lambda total, bar: total + bar["n"] * bar["value"])
-        settled = (F.size(left) <= 1) | (F.size(left) == bars_before)
-        return record(bars=left, size=size, mean=F.try_divide(mass, size), settled=settled)
-
-    # As a lambda's argument, the bars are computed once rather than at each mention.
-    return F.transform(F.array(bars), describe)[0]
-
-
-def _clip_across_tasks(histogram: DataFrame, deviations: float, max_passes: int) -> DataFrame:
     value, n, centre = F.col("value"), F.col("n"), F.col("normal_mean")
     ranges = histogram.groupBy(*SERIES).agg(
         F.sum(n).alias("kept"),
@@ -101,6 +35,7 @@ def _clip_across_tasks(histogram: DataFrame, deviations: float, max_passes: int)
         (F.sum(n * value) / F.sum(n)).alias("normal_mean"),
         F.lit(float("inf")).alias("reach"),
     )
+    ranges = materialize(ranges)
     low, high = F.col("normal_low"), F.col("normal_high")
     stays = value.between(low, high) & ((F.abs(value - centre) <= F.col("reach")) | (low == high))
     # Moments are taken about the last mean, where they lose no digits.
@@ -110,7 +45,7 @@ def _clip_across_tasks(histogram: DataFrame, deviations: float, max_passes: int)
     # The first turn has no reach yet and only measures.
     for turn in range(max_passes + 1):
         ranges = materialize(
-            spread_join(histogram, ranges, SERIES, salt("value"))
+            lookup_join(histogram, ranges, SERIES, salt("value"))
             .groupBy(*SERIES)
             .agg(
                 F.sum(F.when(stays, n)).alias("kept"),

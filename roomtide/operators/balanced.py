@@ -35,10 +35,15 @@ def spread_join(
 
 
 def lookup_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread: Column, how: str = "inner"
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    spread: Column,
+    how: str = "inner",
+    broadcast_rows: int | None = None,
 ) -> DataFrame:
-    """``spread_join`` for a stored lookup of narrow rows, which is broadcast if counted to be few."""
-    if lookup.count() <= BROADCAST_ROWS:
+    """``spread_join`` for a stored lookup of narrow rows, which is broadcast if they are few."""
+    if lookup.count() <= (BROADCAST_ROWS if broadcast_rows is None else broadcast_rows):
         return rows.join(F.broadcast(lookup), list(keys), how)
     return spread_join(rows, lookup, keys, spread, how)
 

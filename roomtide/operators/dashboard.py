@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roomtide.operators.balanced import number_rows
+from roomtide.functions.times import HOUR, period_number
+from roomtide.operators.balanced import lookup_join, number_rows
 from roomtide.operators.curation import distinct_readings, last_values
-from roomtide.schemas import MEASURES
+from roomtide.schemas import MEASURES, READING
 from roomtide.workspace import materialize
 
 RECENT_ALERTS = 50
@@ -23,13 +24,12 @@ def latest_reading(
     readings: DataFrame, sensor: int | str | None = None, small_fleet: int = SMALL_FLEET
 ) -> DataFrame:
     """Each sensor's current measures: the last known values among its readings' best copies."""
-    readings = of_sensor(readings, sensor)
+    readings = of_sensor(readings, sensor).select(*READING)
     horizons = materialize(_horizons(readings))
-    if horizons.count() <= small_fleet:
-        # This spares nearly the whole history its shuffle, and changes no result.
-        outdated = (F.col("sensor_id") == F.col("id")) & (F.col("timestamp") < F.col("horizon"))
-        readings = readings.join(F.broadcast(horizons), outdated, "left_anti")
-    return distinct_readings(readings).groupBy("sensor_id").agg(*last_values())
+    hour = period_number("timestamp", HOUR)
+    dated = lookup_join(readings, horizons, ["sensor_id"], hour, "left", small_fleet)
+    current = dated.where(F.coalesce(F.col("timestamp") >= F.col("horizon"), F.lit(True)))
+    return distinct_readings(current).groupBy("sensor_id").agg(*last_values())
 
 
 def _horizons(readings: DataFrame) -> DataFrame:
@@ -38,7 +38,7 @@ def _horizons(readings: DataFrame) -> DataFrame:
     ever_given = sum((F.count(name) > 0).cast("int") for name in MEASURES)
     last_giving = (F.max(F.when(given == n, F.col("timestamp"))) for n in range(len(MEASURES) + 1))
     horizon = F.array(*last_giving)[ever_given].alias("horizon")
-    return readings.groupBy(F.col("sensor_id").alias("id")).agg(horizon)
+    return readings.groupBy("sensor_id").agg(horizon)
 
 
 def recent_alerts(alerts: DataFrame, count: int = RECENT_ALERTS) -> DataFrame:

@@ -12,9 +12,6 @@ from roomtide.schemas import MESSAGE, ddl
 from roomtide.sources.endpoints import Batch, Start
 from roomtide.sources.paths import HadoopPath
 
-# Sizes in bytes of a file that takes seconds to decode and that Spark hardly splits.
-WORTH_SPREADING = range(2**20, 2**24)
-
 
 class FolderTable:
     """Parquet files in and below a folder, which any Parquet reader can use.
@@ -102,21 +99,6 @@ class FolderTopic(FolderTable):
         )
         super().append(messages, batch)
 
-    def read(self) -> DataFrame:
-        """All messages so far."""
-        return self._spread(super().read())
-
-    def read_stream(self, start: Start, checkpoint: str) -> DataFrame:
-        """Messages as they appear."""
-        return self._spread(super().read_stream(start, checkpoint))
-
-    def _spread(self, messages: DataFrame) -> DataFrame:
-        """Share out a topic that is one small file, whose payloads one core would else decode."""
-        if not self.path.is_file() or self.path.size() not in WORTH_SPREADING:
-            return messages
-        # Ranges keep the messages in their order.
-        return messages.repartitionByRange("timestamp", "message_id")
-
     def _stream_options(self) -> dict[str, int]:
         limit = self._max_files_per_batch
         return {"maxFilesPerTrigger": limit} if limit else {}

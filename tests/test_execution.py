@@ -26,8 +26,8 @@ def executed(spark, odd_data, capsys):
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.maxMetadataStringLength", "1000")
 
-    def run(name, **parameters):
-        result = PLANS[name](session, odd_data, **parameters)
+    def run(name, data_dir=odd_data, **parameters):
+        result = PLANS[name](session, str(data_dir), **parameters)
         result.collect()
         result.explain()
         return capsys.readouterr().out.partition("== Initial Plan ==")[0]
@@ -42,6 +42,10 @@ def test_validation_parses_each_payload_once_and_never_shuffles(executed, name):
     assert "Exchange" not in plan and "Python" not in plan
 
 
+def test_a_larger_topic_is_not_shuffled_either(executed, data_root):
+    assert "Exchange" not in executed("clean_valid", data_root / "sf0.1")
+
+
 @pytest.mark.parametrize("name", SLICED)
 def test_series_are_read_once_and_shuffled_into_slices_once(executed, name):
     plan = executed(name)

@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 from roomtide.models.diagnosis import diagnose_jumps
 from roomtide.models.forecasts import forecast_co2, warn_of_alerts
 from roomtide.models.imputation import estimate_humidity
+from roomtide.models.linear import fit_correction, fit_probability
 from roomtide.models.ranges import normal_ranges
 from roomtide.models.room_types import cluster_co2_profiles
 from roomtide.plans import learning
 from roomtide.plans.statements import plain_sql
 from roomtide.schemas import STORED
 from roomtide.sources.dataset import read_distinct_readings, read_table
-from tests.compare import assert_matches_plain_sql, assert_same_rows, connect
+from tests.compare import assert_same_rows, connect
 from tests.samples import LEGACY_ALERT, at, frame
 
 CUTOFF = learning.DEFAULT_TRAIN_UNTIL
@@ -146,20 +147,38 @@ def test_every_distinct_profile_gets_a_cluster_if_there_are_few(spark, levels):
     )
 
 
-def test_normal_ranges_are_the_same_for_histograms_too_large_for_a_row(spark, data_root):
-    data_dir = data_root / "sf0.001"
-    ranges = normal_ranges(read_table(spark, data_dir, "readings"), small_histogram=100)
-    assert_matches_plain_sql(ranges, "sensor_normal_ranges", data_dir)
+def test_even_nine_examples_are_learned_from(spark):
+    rows = spark.range(9).selectExpr("double(id) AS x")
+    risk = fit_probability(rows, ["x"], F.col("x") > 4)
+    line = fit_correction(rows, ["x"], 2 * F.col("x") + 1)
+    risks, values = zip(*rows.orderBy("x").select(risk, line).collect())
+    assert list(risks) == sorted(set(risks)) and risks[0] < 0.1 and risks[-1] > 0.9
+    assert values == pytest.approx(range(1, 18, 2), abs=0.05)
 
 
-@pytest.mark.parametrize("small_histogram", [0, 10])
-def test_values_exactly_three_deviations_out_are_normal(spark, small_histogram):
+@pytest.mark.parametrize("count, mean", [(0, 0.0), (1, 7.0), (1000, 7.0)])
+def test_a_single_label_gives_its_smoothed_rate_or_its_mean(spark, count, mean):
+    rows = spark.range(count).selectExpr("double(id) AS x")
+    estimates = fit_probability(rows, ["x"], F.lit(False)), fit_correction(rows, ["x"], F.lit(7))
+    at_three = spark.range(1).selectExpr("3.0D AS x").select(*estimates).first()
+    assert tuple(at_three) == pytest.approx((1 / (count + 2), mean), rel=0.01)
+
+
+def test_a_fleet_that_never_alerts_has_a_risk_near_zero(spark):
+    rows = [(sensor, at(hours=hour), 21.0, 50.0, 600) for sensor in range(5) for hour in range(60)]
+    risks = warn_of_alerts(frame(spark, rows, STORED), CUTOFF).collect()
+    assert risks and all(row.risk < 0.01 for row in risks)
+
+
+@pytest.mark.parametrize("broadcast_rows", [-1, 1000])
+def test_values_exactly_three_deviations_out_are_normal(spark, monkeypatch, broadcast_rows):
+    monkeypatch.setattr("roomtide.operators.balanced.BROADCAST_ROWS", broadcast_rows)
     rows = [
         (spread, at(), value / 100)
         for spread in range(40)
         for value in [2137] * 17 + [2137 - spread, 2137 + spread]
     ]
-    ranges = normal_ranges(frame(spark, rows), small_histogram=small_histogram)
+    ranges = normal_ranges(frame(spark, rows))
     assert_same_rows(ranges.select("kept", "removed"), [(19, 0)] * 40)
 
 
