@@ -1,5 +1,8 @@
 """Checking readings against the comfort limits."""
 
+import operator
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,8 +16,10 @@ def raise_alerts(readings: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame
     or deduplicated, and nothing is shuffled, so this works on streams too.
     """
     reasons = F.array(*(F.when(rule.fires(), rule.reason) for rule in rules.alerts))
-    return readings.withColumn("alert_reason", F.explode(reasons)).where(
-        F.isnotnull("alert_reason")
+    return (
+        readings.where(reduce(operator.or_, (rule.fires() for rule in rules.alerts)))
+        .withColumn("alert_reason", F.explode(reasons))
+        .where(F.isnotnull("alert_reason"))
     )
 
 

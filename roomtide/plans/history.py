@@ -26,19 +26,21 @@ def dedup_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return curation.deduplicate(read_table(spark, data_dir, "readings"))
 
 
-def forward_fill(spark: SparkSession, data_dir: str) -> DataFrame:
+def forward_fill(spark: SparkSession, data_dir: str, sensor: int | None = None) -> DataFrame:
     """The distinct readings with missing measures filled from earlier ones."""
-    return curation.forward_fill(read_distinct_readings(spark, data_dir))
+    return curation.forward_fill(read_distinct_readings(spark, data_dir, sensor))
 
 
-def step_deltas(spark: SparkSession, data_dir: str) -> DataFrame:
+def step_deltas(spark: SparkSession, data_dir: str, sensor: int | None = None) -> DataFrame:
     """The filled readings with each measure's change from the reading before."""
-    return curation.fill_with_deltas(read_distinct_readings(spark, data_dir))
+    return curation.fill_with_deltas(read_distinct_readings(spark, data_dir, sensor))
 
 
-def anomaly_flags(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def anomaly_flags(
+    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES, sensor: int | None = None
+) -> DataFrame:
     """Which measures of each distinct reading jumped."""
-    flagged = curation.flag_jumps(step_deltas(spark, data_dir), rules)
+    flagged = curation.flag_jumps(step_deltas(spark, data_dir, sensor), rules)
     return flagged.select(*READING_KEY, *FLAG.values(), "anomaly")
 
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from roomtide.operators.curation import distinct_readings
+from roomtide.operators.dashboard import of_sensor
 from roomtide.session import prepare_session
 from roomtide.sources.folders import FolderTopic
 
@@ -12,9 +13,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return prepare_session(spark).read.parquet(f"{data_dir}/{name}.parquet")
 
 
-def read_distinct_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The history with one row per sensor and timestamp."""
-    return distinct_readings(read_table(spark, data_dir, "readings"))
+def read_distinct_readings(
+    spark: SparkSession, data_dir: str, sensor: int | None = None
+) -> DataFrame:
+    """The history of one sensor or of all, with one row per sensor and timestamp."""
+    return distinct_readings(of_sensor(read_table(spark, data_dir, "readings"), sensor))
 
 
 def archived_topic(spark: SparkSession, data_dir: str, name: str) -> FolderTopic:

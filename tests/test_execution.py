@@ -55,12 +55,17 @@ def test_series_are_read_once_and_shuffled_into_slices_once(executed, name):
 
 
 def test_the_chosen_sensor_and_the_needed_columns_reach_the_scan(executed):
-    for name in ("latest_reading", "sensor_average_series"):
+    for name in ("latest_reading", "sensor_average_series", "anomaly_flags"):
         plan = executed(name, sensor=9)
         assert "EqualTo(sensor_id,9)" in plan and "kafka_timestamp" not in plan
     assert "struct<sensor_id:bigint,timestamp:timestamp_ntz>" in executed("reporting_gaps")
 
 
+def test_the_alert_limits_reach_the_scan(executed):
+    pushed = executed("recent_alerts").partition("PushedFilters")[2]
+    assert "GreaterThan(co2,1500)" in pushed and "LessThan(temperature,17.0)" in pushed
+
+
 def test_limits_are_applied_before_rows_are_gathered(executed):
     assert "TakeOrderedAndProject" in executed("recent_alerts")
     assert re.search(r"WindowGroupLimit .*Partial", executed("top_alerting_sensors"))
