@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 # A date and a time to the second, then perhaps a fraction, then perhaps Z or an offset.
 FULL_ISO_TIME = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}(:?\d{2})?)?\s*$"
 
+# A date, then perhaps a time of any precision, then perhaps Z or an offset.
+ISO_TIME = r"^\d{4}-\d\d-\d\d(T\d\d(:\d\d(:\d\d(\.\d+)?)?)?(Z|[+-]\d\d(:?\d\d)?)?)?\s*$"
+
 # Spark's own cast also takes Java literals, and so would read the unit in "70F" as a type suffix.
 NUMBER = r"(?i)^\s*[+-]?((\d++\.?\d*+|\.\d++)(e[+-]?\d++)?|nan|inf|infinity)\s*$"
 
@@ -33,7 +36,7 @@ def parse_full_time(text: Column) -> Column:
 
 def parse_iso_time(text: Column) -> Column:
     """An ISO 8601 date or time of any precision, in UTC."""
-    return _in_utc(F.when(text.like("____-__-__%"), text))
+    return _in_utc(F.when(text.rlike(ISO_TIME), text))
 
 
 def parse_time_formats(text: Column, formats: Sequence[str]) -> Column:

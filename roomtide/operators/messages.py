@@ -11,6 +11,9 @@ from roomtide.schemas import CLEANED, READING, ddl
 
 JSON_OPTIONS = {"allowSingleQuotes": "false"}
 
+# The strings that Spark's JSON reader takes for an infinite number.
+INFINITY = r'"[+-]?(?:INF|Infinity)"'
+
 # Times in published messages are UTC and, unless a job asks for more, cut to milliseconds.
 MILLISECONDS = "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'"
 MICROSECONDS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'"
@@ -28,7 +31,7 @@ def broker_time(name: str = "kafka_timestamp") -> Column:
 
 def json_fields(text: Column) -> Column:
     """The top-level fields of a JSON object, as a map of texts; null for anything else."""
-    return F.from_json(text, "map<string, string>", JSON_OPTIONS)
+    return F.from_json(_nothing_trailing(text), "map<string, string>", JSON_OPTIONS)
 
 
 def decode_text(messages: DataFrame, *keep: Column | str) -> DataFrame:
@@ -37,15 +40,23 @@ def decode_text(messages: DataFrame, *keep: Column | str) -> DataFrame:
     A payload that is no JSON object gives five nulls. ``keep`` are further columns to take
     from the envelope.
     """
-    return _decode(messages, dict.fromkeys(READING, "string"), keep)
+    return _decode(messages, payload(), dict.fromkeys(READING, "string"), keep)
 
 
 def decode_typed(
-    messages: DataFrame, *keep: Column | str, fields: Mapping[str, str] = CLEANED
+    messages: DataFrame,
+    *keep: Column | str,
+    fields: Mapping[str, str] = CLEANED,
+    quoted_infinity: bool = False,
 ) -> DataFrame:
-    """The declared ``fields`` of each payload; one that is absent or of another type is null."""
+    """The declared ``fields`` of each payload; one that is absent or of another type is null.
+
+    The only string that counts as a number is "NaN", and with ``quoted_infinity`` also
+    "Infinity", which is how ``encode`` writes such a value into a dead letter.
+    """
+    text = payload() if quoted_infinity else F.regexp_replace(payload(), INFINITY, '"infinite"')
     times = [name for name, dtype in fields.items() if dtype == "timestamp_ntz"]
-    decoded = _decode(messages, {**fields, **dict.fromkeys(times, "string")}, keep)
+    decoded = _decode(messages, text, {**fields, **dict.fromkeys(times, "string")}, keep)
     return evaluate_once(decoded.withColumns({name: parse_iso_time(F.col(name)) for name in times}))
 
 
@@ -66,7 +77,23 @@ def keep_microseconds(rows: DataFrame, time: str) -> DataFrame:
 
 
 def _decode(
-    messages: DataFrame, fields: Mapping[str, str], keep: tuple[Column | str, ...]
+    messages: DataFrame, text: Column, fields: Mapping[str, str], keep: tuple[Column | str, ...]
 ) -> DataFrame:
+    parsed = F.from_json(_nothing_trailing(text), ddl(fields), JSON_OPTIONS)
     # Unpacking with a generator keeps it at one parse per message, whatever is filtered later.
-    return messages.select(rows_of([F.from_json(payload(), ddl(fields), JSON_OPTIONS)]), *keep)
+    return messages.select(rows_of([parsed]), *keep)
+
+
+def _nothing_trailing(text: Column) -> Column:
+    """The text, or null if anything follows its first object, where ``from_json`` just stops.
+
+    Nothing can if the only closing brace comes last. Any other text must be exactly one element
+    of an array, and leave that array open for a second.
+    """
+    finite = F.regexp_replace(text, "[+-]?(?:NaN|INF|Infinity)", "0")
+
+    def elements(ending: str) -> Column:
+        return F.json_array_length(F.concat(F.lit("["), finite, F.lit(ending)))
+
+    is_flat = F.octet_length(F.substring_index(text, "}", 1)) == F.octet_length(text) - 1
+    return F.when(is_flat, text).when((elements("]") == 1) & (elements(",0]") == 2), text)

@@ -97,7 +97,8 @@ def validate_typed_messages(
     time_formats: tuple[str, ...] = TYPED_TIME_FORMATS,
 ) -> DataFrame:
     """Decode and check raw messages strictly: no quoted numbers, and only the listed formats."""
-    decoded = decode_typed(messages, fields={**TYPED_READING, "timestamp": "string"})
+    fields = {**TYPED_READING, "timestamp": "string"}
+    decoded = decode_typed(messages, fields=fields, quoted_infinity=True)
     time = parse_time_formats(F.col("timestamp"), time_formats)
     return with_reject_reason(decoded.withColumn("timestamp", time), rules)
 

@@ -41,7 +41,8 @@ def stream_clean(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULE
     raw = archived_topic(spark, data_dir, "sensor_raw")
     cleaned, dead_letters = _new_topic(spark, "cleaned"), _new_topic(spark, "dead-letters")
     stages.start_cleaning(raw, _drain(spark), cleaned, dead_letters, rules).awaitTermination()
-    return decode_typed(cleaned.read().unionByName(dead_letters.read()), fields=DEAD_LETTER)
+    published = cleaned.read().unionByName(dead_letters.read())
+    return decode_typed(published, fields=DEAD_LETTER, quoted_infinity=True)
 
 
 def stream_clean_typed(
@@ -108,7 +109,7 @@ def stream_end_to_end(
         named = rows.select(F.lit(name).alias("output_name"), *READING, extra)
         return named.withColumnsRenamed({"dlq_reason": "reason", "alert_reason": "reason"})
 
-    rejected = decode_typed(dead_letters.read(), fields=DEAD_LETTER)
+    rejected = decode_typed(dead_letters.read(), fields=DEAD_LETTER, quoted_infinity=True)
     outputs = [
         labelled("dead_letter", rejected, "dlq_reason"),
         labelled("alert", alerts[0].read(), "alert_reason"),

@@ -3,7 +3,9 @@ from datetime import datetime
 
 from roomtide import curate
 from roomtide.analytics.payloads import schema_drift
+from roomtide.jobs.dead_letters import explain_rejects
 from roomtide.operators.messages import decode_typed, encode, keep_microseconds
+from roomtide.operators.validation import validate_messages, validate_typed_messages
 from roomtide.schemas import READING
 from tests.compare import assert_same_rows
 from tests.samples import BROKEN_PAYLOADS, START, at, frame, messages, to_json
@@ -49,6 +51,37 @@ def test_broken_payloads_decode_to_one_row_of_nulls_each(spark):
     assert rows == [(None,) * 6] * len(BROKEN_PAYLOADS)
 
 
+def test_anything_after_the_object_makes_exactly_one_dead_letter(spark):
+    flat, nested = to_json(), to_json(note={"says": "}", "level": math.nan})
+    tails = [" junk", flat, "}", "]", ",0]", ' "}', ", 1"]
+    broken = messages(spark, [start + tail for start in (flat, nested, '{"a":1}') for tail in tails])
+    rejects = explain_rejects(broken).select("message_id", "dlq_reason", "malformed")
+    assert_same_rows(rejects, [(number, "sensor_id_invalid", True) for number in range(21)])
+    assert decode_typed(broken).collect() == [(None,) * 6] * 21
+    assert schema_drift(broken).isEmpty()
+
+    whole = messages(spark, [flat, nested, f" {flat}\r\n", f"{nested} "])
+    assert validate_messages(whole).select(*READING).collect() == [(1, START, 21.0, 50.0, 500)] * 4
+
+
+def test_typed_times_must_be_iso(spark):
+    times = {
+        "2026-09-15 01:02:03": None,
+        "2026-09-15T01:02:03 Europe/Paris": None,
+        "2026-09-15T01:02:03+01:00": at(minutes=2, seconds=3),
+        "2026-09-15T01:02": at(hours=1, minutes=2),
+        "2026-09-15": START,
+    }
+    decoded = decode_typed(messages(spark, [to_json(timestamp=text) for text in times]))
+    assert [row.timestamp for row in decoded.collect()] == list(times.values())
+
+
+def test_a_quoted_infinity_is_no_number_but_is_out_of_range_for_typed_cleaning(spark):
+    sent = messages(spark, [to_json(temperature="Infinity", humidity="-INF")])
+    assert decode_typed(sent, fields=READING).collect() == [(1, START, None, None, 500)]
+    assert validate_typed_messages(sent).first().dlq_reason == "temperature_out_of_range"
+
+
 def test_schema_drift_tells_types_by_how_they_are_written(spark):
     long_text = 'a \\"quoted\\" word ' * 3000
     payloads = [
