@@ -1,33 +1,64 @@
 """How well rooms are aired, which tells what to do about one that keeps alerting on CO2."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from roomtide.functions.times import HOUR, period_number
+from roomtide.functions.times import (
+    DAY,
+    HOUR,
+    MICROS_PER_SECOND,
+    MINUTE,
+    period_number,
+    to_micros,
+)
 
 OUTDOOR_CO2 = 420
 
 
 def ventilation_rates(
-    readings: DataFrame, outdoor_co2: float = OUTDOOR_CO2, min_excess: float = 150
+    readings: DataFrame,
+    outdoor_co2: float = OUTDOOR_CO2,
+    noise: float = 50,
+    grain_seconds: int = 5 * MINUTE,
 ) -> DataFrame:
-    """Per sensor, the air changes per hour that the decay of its CO2 implies.
+    """Per sensor with CO2, its number of ``decays`` and the air changes per hour that they imply.
 
-    In an empty room the excess over outdoor air shrinks by the factor e per air change. People
-    who stay only slow the decay, so the estimate is the upper quartile over all falling hours,
-    and rather too low than too high. Hours with less than ``min_excess`` are mostly noise.
+    In an empty room the excess over outdoor air shrinks by the factor e per air change. A decay
+    is a run of falling values, at most an hour apart and within a day, that sheds more than
+    ``noise`` ppm after its peak. The peak itself is left out, since it may be a spike or precede
+    the airing. People who stay only slow a decay, so the estimate is the upper quartile over all
+    decays. It is null for a sensor that shows none.
     """
-    excess = F.col("excess")
-    hour_before = Window.partitionBy("sensor_id").orderBy("hour").rangeBetween(-1, -1)
+    hours, excess = F.col("hours"), F.col("excess")
+    time_of_day = F.pmod(to_micros("timestamp"), DAY * MICROS_PER_SECOND)
+    day, grain = (period_number("timestamp", seconds) for seconds in (DAY, grain_seconds))
+    points = (
+        readings.where(F.isnotnull("co2"))
+        .groupBy("sensor_id", day.alias("day"), grain.alias("grain"))
+        .agg(
+            (F.avg(time_of_day) / (HOUR * MICROS_PER_SECOND)).alias("hours"),
+            (F.avg("co2") - outdoor_co2).alias("excess"),
+        )
+    )
+    in_order = Window.partitionBy("sensor_id", "day").orderBy("grain")
+    lower = (excess > 0) & (excess < F.lag(excess).over(in_order))
+    falling = F.coalesce(lower & (hours - F.lag(hours).over(in_order) < 1.001), F.lit(False))
+
+    # The logarithm of a small excess is mostly noise, so each point weighs as much as its excess.
+    def mean(value: Column) -> Column:
+        return F.sum(excess * value) / F.sum(excess)
+
+    covariance = mean(hours * F.log(excess)) - mean(hours) * mean(F.log(excess))
+    slope = F.try_divide(covariance, mean(hours * hours) - mean(hours) ** 2)
     return (
-        readings.groupBy("sensor_id", period_number("timestamp", HOUR).alias("hour"))
-        .agg((F.avg("co2") - outdoor_co2).alias("excess"))
-        .where(excess >= min_excess)
-        .withColumn("rate", F.log(F.max(excess).over(hour_before) / excess))
-        .where(F.col("rate") > 0)
+        points.withColumn("falling", falling)
+        .withColumn("run", F.count_if(~F.col("falling")).over(in_order))
+        .withColumn("excess", F.when(F.col("falling"), excess))
+        .groupBy("sensor_id", "day", "run")
+        .agg(F.when(F.max(excess) - F.min(excess) > noise, -slope).alias("rate"))
         .groupBy("sensor_id")
         .agg(
-            F.count("*").alias("falling_hours"),
+            F.count("rate").alias("decays"),
             F.percentile("rate", 0.75).alias("air_changes_per_hour"),
         )
     )

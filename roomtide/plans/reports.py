@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from roomtide.analytics import (
+    clocks,
     delivery,
     health,
     incidents,
@@ -52,7 +53,7 @@ def out_of_order_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clock_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readings from reset clocks, with the time at which they were really taken."""
-    return delivery.repair_clocks(read_table(spark, data_dir, "readings"))
+    return clocks.repair_clocks(read_table(spark, data_dir, "readings"))
 
 
 def batch_boundary_audit(

@@ -1,11 +1,12 @@
 """Reports that estimate something recover the truth from which their input was made."""
 
 import math
+import random
 from datetime import datetime, timedelta
 
 import pytest
 
-from roomtide.analytics.delivery import repair_clocks
+from roomtide.analytics.clocks import repair_clocks
 from roomtide.analytics.ventilation import OUTDOOR_CO2, ventilation_rates
 from roomtide.schemas import STORED
 from tests.compare import assert_same_rows
@@ -15,15 +16,29 @@ from tests.samples import at, frame
 def test_each_reset_of_a_clock_is_repaired_on_its_own(spark):
     rows = [(1, at(days=-2), 20.0, None, None, at()), (1, datetime(2000, 1, 1), 20.0)]
     truth = []
-    for reset in (at(minutes=10), at(hours=7, minutes=20)):
+    for reset, temperature in ((at(minutes=10), 20.0), (at(hours=7, minutes=20), 22.0)):
         for seconds, transit in ((0, 9), (5, 0), (5, 30), (10, 2)):
             taken = reset + timedelta(seconds=seconds)
             shown = datetime(2000, 1, 1, second=seconds)
-            rows.append((1, shown, 20.0, None, None, taken + timedelta(seconds=transit)))
+            rows.append((1, shown, temperature, None, None, taken + timedelta(seconds=transit)))
             truth.append((taken,))
     assert_same_rows(repair_clocks(frame(spark, rows, STORED)).select("repaired_time"), set(truth))
 
 
+def test_late_resent_and_unstamped_readings_keep_their_clock(spark):
+    def sent(minute, delay, sensor=1):
+        arrival = None if delay is None else at(minutes=minute, hours=delay)
+        return sensor, datetime(2000, 1, 1, 0, minute), 20.0 + minute, None, None, arrival
+
+    delays = [24, 0, 0, 47, None, 0, 3, 3, 0, None]
+    rows = [sent(minute, delay) for minute, delay in enumerate(delays)]
+    rows += [sent(1, 2), sent(2, 2), sent(5, None), sent(0, None, sensor=2)]
+    assert_same_rows(
+        repair_clocks(frame(spark, rows, STORED)).select("sensor_id", "repaired_time"),
+        [(2, None), *((1, at(minutes=minute)) for minute in range(10))],
+    )
+
+
 def test_the_air_change_rate_is_read_from_the_decay(spark):
     def decay(sensor, rate):
         return [
@@ -33,4 +48,22 @@ def test_the_air_change_rate_is_read_from_the_decay(spark):
 
     readings = frame(spark, [*decay(1, 0.3), *decay(2, 1.2), *decay(3, 0), (4, at(), 20.0)])
     rates = {row[0]: row.air_changes_per_hour for row in ventilation_rates(readings).collect()}
-    assert rates == pytest.approx({1: 0.3, 2: 1.2}, rel=0.01)
+    assert rates == pytest.approx({1: 0.3, 2: 1.2, 3: None}, rel=0.01)
+
+
+@pytest.mark.parametrize("every_seconds, noise", [(10, 15), (60, 0), (300, 5), (900, 0)])
+def test_fast_and_slow_airing_are_recovered_after_a_plateau(spark, every_seconds, noise):
+    rng, truth = random.Random(1), dict(enumerate([0.5, 2, 4, 8]))
+
+    def co2(rate, seconds):
+        excess = 1000 * math.exp(-rate * max(seconds - 7330, 0) / 3600)
+        spike = 2000 * (seconds == 3600)
+        return round(OUTDOOR_CO2 + excess + spike + rng.gauss(0, noise))
+
+    rows = [
+        (sensor, at(seconds=seconds), None, None, co2(rate, seconds))
+        for sensor, rate in truth.items()
+        for seconds in range(0, 8 * 3600, every_seconds)
+    ]
+    rates = ventilation_rates(frame(spark, rows)).drop("decays")
+    assert dict(rates.collect()) == pytest.approx(truth, rel=0.15)
