@@ -124,16 +124,35 @@ def merge_window_alerts(first: DataFrame, second: DataFrame) -> DataFrame:
     return _per_window_and_sensor(first.unionByName(second))
 
 
-def alert_shares(per_sensor: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """From ``window_alerts``: per window and reason, the share of reporting sensors that alert."""
-    alerting = (
-        record(alert_reason=rule.reason, alerting_sensors=F.count_if(has_alert("reason_bits", i)))
+def newly_counted(known: DataFrame, new: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Per window, the reporting and alerting sensors that new ``window_alerts`` add to known ones."""
+    before = known.withColumnRenamed("reason_bits", "before")
+    gained = F.col("reason_bits").bitwiseAND(F.bitwise_not(F.zeroifnull("before")))
+    positions = range(len(rules.alerts))
+    return (
+        new.join(before, ["window_start", "sensor_id"], "left")
+        .groupBy("window_start")
+        .agg(
+            F.count_if(F.isnull("before")).alias("reporting_sensors"),
+            *(F.count_if(has_alert(gained, i)).alias(f"alerting_{i}") for i in positions),
+        )
+    )
+
+
+def add_counts(first: DataFrame, second: DataFrame) -> DataFrame:
+    """The sum of two results of ``newly_counted``."""
+    sums = (F.sum(name).alias(name) for name in first.drop("window_start").columns)
+    return first.unionByName(second).groupBy("window_start").agg(*sums)
+
+
+def alert_shares(counts: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """From those sums: per window and reason, the share of reporting sensors that alert."""
+    alerting = rows_of(
+        record(alert_reason=rule.reason, alerting_sensors=F.col(f"alerting_{i}"))
         for i, rule in enumerate(rules.alerts)
     )
     return (
-        per_sensor.groupBy("window_start")
-        .agg(F.array(*alerting).alias("alerting"), F.count("*").alias("reporting_sensors"))
-        .select("window_start", F.inline("alerting"), "reporting_sensors")
+        counts.select("window_start", alerting, "reporting_sensors")
         .where(F.col("alerting_sensors") > 0)
         .withColumn("alert_share", F.col("alerting_sensors") / F.col("reporting_sensors"))
     )

@@ -57,26 +57,29 @@ def recover_rejects(context: Context, args: Namespace) -> None:
     dead_letters.recover_rejects(raw.read(), cleaned, args.journal, args.quarantine, context.rules)
 
 
-@COMMANDS.declare(source=READINGS, output=OUTPUT)
+@COMMANDS.declare(source=READINGS, output="the alerts table, in a database or a folder")
 def rebuild_alerts(context: Context, args: Namespace) -> None:
     """Rebuild the alerts table from a whole history."""
-    rebuild.rebuild_alerts(context.at.table(args.source).read(), args.output, context.rules)
+    source, output = map(context.at.table, (args.source, args.output))
+    rebuild.rebuild_alerts(source.read(), output, context.rules)
 
 
-@COMMANDS.declare(source=READINGS, output=OUTPUT)
+@COMMANDS.declare(source=READINGS, output="the metrics table, in a database or a folder")
 def rebuild_metrics(context: Context, args: Namespace) -> None:
     """Rebuild the metrics table from a whole history."""
-    rebuild.rebuild_metrics(context.at.table(args.source).read(), args.output, context.rules)
+    source, output = map(context.at.table, (args.source, args.output))
+    rebuild.rebuild_metrics(source.read(), output, context.rules)
 
 
 @COMMANDS.declare(
     source=READINGS,
     output="folder under which the table 'metrics' is kept",
     name={"help": "apply the source as one load of this name, instead of one per arrival date"},
+    buckets={"type": int, "default": 16, "help": "parts into which a new table cuts each day"},
 )
 def load_metrics(context: Context, args: Namespace) -> None:
     """Add loads to the metrics table, correcting the rows that late readings affect."""
-    metrics = IncrementalMetrics(context.spark, args.output, context.rules)
+    metrics = IncrementalMetrics(context.spark, args.output, context.rules, args.buckets)
     readings = context.at.table(args.source).read()
     if args.name:
         metrics.load(readings, args.name)
@@ -126,6 +129,13 @@ def legacy_append_alerts(context: Context, args: Namespace) -> None:
     legacy.append_alerts(context.at.table(args.source).read(), target, context.rules)
 
 
+@COMMANDS.declare(source=READINGS, target="the older table of averages", columns=COLUMNS)
+def legacy_append_averages(context: Context, args: Namespace) -> None:
+    """Append hourly averages to the older system's table."""
+    target = context.at.table(args.target, LEGACY_AVERAGE_NAMES | args.columns, time="window_start")
+    legacy.append_averages(context.at.table(args.source).read(), target)
+
+
 @COMMANDS.declare(
     source=READINGS,
     output=OUTPUT,
@@ -158,5 +168,5 @@ def legacy_migrate(context: Context, args: Namespace) -> None:
 @COMMANDS.declare(table="folder of a table that this library maintains")
 def unused_folders(context: Context, args: Namespace) -> None:
     """List the folders of superseded versions, for whoever clears up storage."""
-    for folder in VersionedTable(context.spark, args.table).unused_folders():
+    for folder in context.at.folder(args.table).unused_folders():
         print(folder)

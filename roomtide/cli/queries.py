@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from roomtide.cli.context import Commands, Context
-from roomtide.operators.dashboard import average_series, latest_reading, recent_alerts, sensor_list
+from roomtide.jobs import panels
 from roomtide.plans.catalog import PLANS
 
 COMMANDS = Commands()
@@ -32,19 +32,26 @@ PLAN_PARAMETERS = {
 )
 def dashboard(context: Context, args: Namespace) -> None:
     """Answer one of the dashboard's panels from a table that the jobs fill."""
-    rows = context.at.table(args.table).read()
+    table = context.at.table(args.table)
     match args.panel:
         case "latest":
-            result = latest_reading(rows, args.sensor)
+            result = panels.gauges(table, args.sensor)
         case "series":
-            result = average_series(rows, args.sensor)
+            result = panels.chart(table, args.sensor)
         case "sensors":
-            result = sensor_list(rows)
+            result = panels.sensors(table)
         case _:
-            result = recent_alerts(rows)
+            result = panels.latest_alerts(table)
     _present(context, args, result)
 
 
+@COMMANDS.declare(alerts="the alerts table", metrics="the metrics table", sensor=SENSOR, **RESULT)
+def refresh_dashboard(context: Context, args: Namespace) -> None:
+    """Answer all of the dashboard's panels from the two tables that the jobs fill."""
+    alerts, metrics = map(context.at.table, (args.alerts, args.metrics))
+    _present(context, args, panels.refresh(alerts, metrics, args.sensor))
+
+
 @COMMANDS.declare(
     name={"choices": PLANS, "required": True, "metavar": "NAME", "help": ", ".join(PLANS)},
     data="folder with one Parquet table per name",

@@ -20,6 +20,11 @@ RUN = {
         "default": "earliest",
         "help": "where to begin when there is no checkpoint yet",
     },
+    "sensor_buckets": {
+        "type": int,
+        "default": 1,
+        "help": "parts into which each hour of a job's state is cut; one per 100,000 sensors",
+    },
 }
 RAW = "topic of raw messages"
 CLEANED = "topic of cleaned messages"
@@ -126,7 +131,7 @@ def notify(context: Context, args: Namespace) -> None:
 
 @COMMANDS.declare(
     kind={"choices": (*READING_MONITORS, *MESSAGE_MONITORS), "required": True},
-    source="Parquet folder of readings for the first three kinds, the cleaned topic for"
+    source="plain Parquet folder of readings for the first three kinds, the cleaned topic for"
     " sensor-status, and the raw topic for the last two",
     output="folder of the table to keep current",
     **RUN,
@@ -144,7 +149,7 @@ def monitor(context: Context, args: Namespace) -> None:
 
 
 def _run(args: Namespace) -> Run:
-    return Run(args.checkpoint, args.drain, args.interval, args.start)
+    return Run(args.checkpoint, args.drain, args.interval, args.start, args.sensor_buckets)
 
 
 def _outputs(context: Context, table: str, topic: str) -> list[Sink]:

@@ -1,16 +1,25 @@
 """Keeping the stored history of readings right and small: corrections and retention."""
 
 import operator
+from datetime import timedelta
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roomtide.functions.shapes import as_double
-from roomtide.functions.times import HOUR, Moment, in_utc, time_literal
+from roomtide.functions.times import (
+    HOUR,
+    Moment,
+    day_of,
+    days_literal,
+    floor_time,
+    in_utc,
+    time_literal,
+)
 from roomtide.operators.arrivals import ARRIVAL, decode_arrivals, has_key, last_copies
 from roomtide.operators.curation import copy_preference, distinct_readings
-from roomtide.operators.summaries import add_summaries, summarise
+from roomtide.operators.summaries import WINDOW_KEY, add_summaries, summarise
 from roomtide.schemas import AVERAGE, CLEANED, MEASURES, READING, READING_KEY
 from roomtide.sources.versioned import VersionedTable
 from roomtide.workspace import cached
@@ -59,24 +68,48 @@ def upsert_messages(messages: DataFrame, history_path: str, quarantine_path: str
 
 
 def roll_up_old_readings(
-    spark: SparkSession, history_path: str, hourly_path: str, cutoff: Moment
+    spark: SparkSession,
+    history_path: str,
+    hourly_path: str,
+    cutoff: Moment,
+    lateness: timedelta = timedelta(days=7),
 ) -> None:
     """Move the readings before ``cutoff`` out of the history and into hourly summaries.
 
-    The summaries are written first and the history is shortened second. Summaries left by a run
-    that stopped between the two are taken back, since their readings are still in the history.
-    A reading that turns up after its hour was rolled up counts as new, even if it is a repeat.
+    No reading is counted twice. The keys of the last ``lateness`` before the cut-off are kept, so
+    that resends are recognised. A reading for a summary whose keys are gone cannot be judged,
+    and goes to the table ``_set_aside`` inside the summaries' folder.
+
+    The history is shortened last. What a run wrote that stopped before that is taken back, since
+    its readings are still in the history.
     """
     history = history_table(spark, history_path)
     hourly = VersionedTable(spark, hourly_path, by_day_of="window_start")
+    keys = VersionedTable(spark, f"{hourly_path}/_keys", by_day_of="timestamp")
+    set_aside = VersionedTable(spark, f"{hourly_path}/_set_aside")
     batch = history.next_batch(f"retention-{history.identity()}")
-    hourly.undo(batch)
+    for table in (hourly, keys, set_aside):
+        table.undo(batch)
 
-    version = history.version()
+    version, horizon = history.version(), (in_utc(cutoff) - lateness).date()
     days = {day for day in history.days() if day is not None and in_utc(day) < in_utc(cutoff)}
+    forgotten = days & (hourly.days() - keys.days())
+    remembered = days_literal(day for day in days - forgotten if day >= horizon)
     readings = history.read(days)
     is_old = F.col("timestamp") < time_literal(cutoff)
-    hourly.merge(summarise(distinct_readings(readings.where(is_old)), HOUR), add_summaries, batch)
+    old = distinct_readings(readings.where(is_old))
+    closed = hourly.read(forgotten, like=summarise(old, HOUR))
+    unseen = (
+        old.join(keys.read(days, like=old), list(READING_KEY), "left_anti")
+        .withColumn("window_start", floor_time("timestamp", HOUR))
+        .join(closed.select(*WINDOW_KEY, F.lit(True).alias("closed")), list(WINDOW_KEY), "left")
+    )
+    with cached(unseen):
+        new = unseen.where(F.isnull("closed")).select(*READING)
+        set_aside.append(unseen.where("closed").select(*READING), batch)
+        hourly.merge(summarise(new, HOUR), add_summaries, batch)
+        new_keys = new.where(F.array_contains(remembered, day_of("timestamp"))).select(*READING_KEY)
+        keys.replace(new_keys, {day for day in keys.days() if day < horizon}, batch)
     history.replace(readings.where(~is_old), days, batch, based_on=version)
 
 

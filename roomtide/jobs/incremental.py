@@ -1,35 +1,45 @@
 """A metrics table that stays equal to curating everything, as loads with late rows come in.
 
 All that one day of a sensor inherits from earlier days is its last value of each measure. A side
-table holds these opening values per sensor and day. A load rewrites the days it has rows for and
-the days whose opening values it changes, however far ahead; no other day is even read.
+table holds these closing values per sensor and day, and when they were measured. A load recurates
+the sensor-days that it has rows for, and the later ones whose inheritance it may change, however
+far ahead. Both tables lie in pieces by day and sensor bucket, and only those pieces are rewritten.
 """
 
+import operator
 from datetime import timedelta
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roomtide.functions.shapes import record
-from roomtide.functions.times import day_of, days_literal, time_literal
+from roomtide.functions.times import HOUR, day_of, period_number, time_literal
+from roomtide.operators.balanced import lookup_join
 from roomtide.operators.curation import deduplicate, fill_and_flag, last_values, stamp_ingest_time
 from roomtide.operators.series import Reach
 from roomtide.rules import DEFAULT_RULES, Rules
 from roomtide.schemas import CURATED_COLUMNS, MEASURES, PREFIX, READING, READING_KEY
 from roomtide.sources.endpoints import Batch
-from roomtide.sources.versioned import Day, VersionedTable
+from roomtide.sources.versioned import VersionedTable
 from roomtide.workspace import materialize, scratch_folder
 
 # Stored beside each measure, because a filled value must not compete with a late measured one.
 MEASURED = {measure: f"{PREFIX[measure]}_measured" for measure in MEASURES}
+MEASURED_AT = {measure: f"{PREFIX[measure]}_measured_at" for measure in MEASURES}
+SENSOR_DAY = ["sensor_id", "sensor_day"]
 
 
 class IncrementalMetrics:
-    """The metrics table and its side table of opening values, both under ``path``."""
+    """The metrics table and its side table of closing values, both under ``path``.
 
-    def __init__(self, spark: SparkSession, path: str, rules: Rules = DEFAULT_RULES) -> None:
-        self.metrics = VersionedTable(spark, f"{path}/metrics", by_day_of="timestamp")
-        self._boundaries = VersionedTable(spark, f"{path}/day_boundaries")
+    The number of ``buckets`` is fixed by the first load; aim at a few hundred MB per day in each.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, rules: Rules = DEFAULT_RULES, buckets: int = 16
+    ) -> None:
+        self.metrics = VersionedTable(spark, f"{path}/metrics", "timestamp", buckets=buckets)
+        self._closings = VersionedTable(spark, f"{path}/closings", "timestamp", buckets=buckets)
         self._rules = rules
 
     def read(self) -> DataFrame:
@@ -66,61 +76,82 @@ class IncrementalMetrics:
         version = self.metrics.version()
         # The side table is written first, so a load that stopped halfway has left it one ahead.
         step = Batch("metrics-version", version)
-        self._boundaries.undo(step)
+        self._closings.undo(step)
 
         new = readings.select(*READING, F.lit(1).cast("bigint").alias("copies"))
-        loaded_days = self.metrics.days_of(new)
-        merged = self._as_measured(loaded_days, like=new).unionByName(new)
         with scratch_folder(readings.sparkSession) as folder:
-            distinct = materialize(deduplicate(merged, copies=F.sum("copies")), folder)
-            self._boundaries.replace(self._new_boundaries(distinct, loaded_days), batch=step)
-            later_days = self._days_with_new_openings(loaded_days)
-            rows = distinct.unionByName(self._as_measured(later_days, like=new))
-            days = loaded_days | later_days
-            self.metrics.replace(self._curate_days(rows, days), days, batch, based_on=version)
-
-    def _as_measured(self, days: set[Day], like: DataFrame) -> DataFrame:
-        if not self.metrics.exists():
-            return like.limit(0)
-        unfilled = (F.when(F.col(MEASURED[name]), F.col(name)).alias(name) for name in MEASURES)
-        return self.metrics.read(days).select(*READING_KEY, *unfilled, "copies")
-
-    def _new_boundaries(self, distinct: DataFrame, days: set[Day]) -> DataFrame:
-        """Per sensor and day: its own last values, and those it opens with, now and before."""
-        unknown = F.when(F.lit(False), F.struct(*MEASURES))
-        closing = (
-            distinct.groupBy("sensor_id", day_of("timestamp").alias("day"))
-            .agg(*last_values())
-            .withColumn("opening", unknown)
+            affected = materialize(self._affected(new), folder)
+            pieces = self.metrics.pieces_of(affected)
+            rows = new
+            if self.metrics.exists():
+                rows = rows.unionByName(_as_measured(_split(self.metrics.read(pieces), affected)[0]))
+            curated = materialize(self._curate(rows, affected), folder)
+
+            def merged(table: VersionedTable, fresh: DataFrame) -> DataFrame:
+                return _split(table.read(pieces, like=fresh), affected)[1].unionByName(fresh)
+
+            self._closings.replace(merged(self._closings, _closings(curated)), pieces, step)
+            self.metrics.replace(merged(self.metrics, curated), pieces, batch, based_on=version)
+
+    def _affected(self, new: DataFrame) -> DataFrame:
+        """The sensor-days to recurate, each with the ``opening`` that a day left alone hands it."""
+        loaded = _closings(_with_measured(new))
+        stored = _with_day(self._closings.read(like=loaded))
+        days = stored.join(loaded, "sensor_id", "left_semi").join(
+            _with_day(loaded).select(*SENSOR_DAY, F.struct(*loaded.columns).alias("load")),
+            SENSOR_DAY,
+            "full",
         )
-        untouched = self._boundaries.read(like=closing).where(~_among(days, F.col("day")))
-        earlier = Reach.BEFORE.window(["sensor_id"], "day")
-        opening = record(**{name: F.last(name, True).over(earlier) for name in MEASURES})
+        earlier = Reach.BEFORE.window(["sensor_id"], "sensor_day")
+        reached = [F.isnotnull("load")]
+        for at in MEASURED_AT.values():
+            # A load can displace or follow a day's last measured value. A day that has none, and
+            # is given none, passes on what it inherits: that is the null here.
+            displaced = F.coalesce(F.col("load.timestamp") >= F.col(at), F.lit(False))
+            changes = F.when(F.isnotnull(at), displaced).when(F.isnotnull(f"load.{at}"), True)
+            reached.append(F.last(changes, ignorenulls=True).over(earlier))
+        affected = F.coalesce(reduce(operator.or_, reached), F.lit(False))
+        closing = F.when(~F.col("affected"), F.struct(*READING))
         return (
-            closing.unionByName(untouched.select(*closing.columns))
-            .withColumnRenamed("opening", "former_opening")
-            .withColumns({"opening": opening, "opened_at": F.max("timestamp").over(earlier)})
+            days.withColumn("affected", affected)
+            .withColumn("opening", F.last(closing).over(earlier))
+            .where("affected")
+            .select(*SENSOR_DAY, F.coalesce("timestamp", "load.timestamp").alias("timestamp"), "opening")
         )
 
-    def _days_with_new_openings(self, loaded_days: set[Day]) -> set[Day]:
-        other_days = self.metrics.days() - loaded_days
-        if not loaded_days or not any(day > min(loaded_days) for day in other_days):
-            return set()
-        changed = self._boundaries.read().where(F.col("opening") != F.col("former_opening"))
-        return self.metrics.days_of(changed)
-
-    def _curate_days(self, rows: DataFrame, days: set[Day]) -> DataFrame:
-        # Where a sensor's previous reading lies in a day that is left alone, a stand-in for it,
-        # without copies, hands over the opening values.
-        stand_ins = (
-            self._boundaries.read()
-            .where(_among(days, F.col("day")) & ~_among(days, day_of("opened_at")))
-            .select("sensor_id", F.col("opened_at").alias("timestamp"), "opening.*")
-        )
-        rows = rows.withColumns({MEASURED[name]: F.isnotnull(name) for name in MEASURES})
-        curated = fill_and_flag(rows.unionByName(stand_ins, allowMissingColumns=True), self._rules)
-        return stamp_ingest_time(curated.where(F.isnotnull("copies")))
+    def _curate(self, rows: DataFrame, affected: DataFrame) -> DataFrame:
+        """Openings take part as stand-ins for the readings before, and are told by having no copies."""
+        distinct = _with_measured(deduplicate(rows, copies=F.sum("copies")))
+        stand_ins = affected.where(F.isnotnull("opening")).select("opening.*")
+        series = distinct.unionByName(stand_ins, allowMissingColumns=True)
+        return stamp_ingest_time(fill_and_flag(series, self._rules).where(F.isnotnull("copies")))
+
+
+def _split(rows: DataFrame, affected: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows of the affected sensor-days, and all others."""
+    marks, hour = affected.select(*SENSOR_DAY, F.lit(1).alias("mark")), period_number("timestamp", HOUR)
+    marked = lookup_join(_with_day(rows), marks, SENSOR_DAY, hour, "left")
+    inside, outside = marked.where(F.isnotnull("mark")), marked.where(F.isnull("mark"))
+    return inside.select(*rows.columns), outside.select(*rows.columns)
+
+
+def _closings(rows: DataFrame) -> DataFrame:
+    """Per sensor and day, the last timestamp and values, and when each was last measured."""
+    times = (
+        F.max(F.when(F.col(MEASURED[name]), F.col("timestamp"))).alias(MEASURED_AT[name])
+        for name in MEASURES
+    )
+    return _with_day(rows).groupBy(*SENSOR_DAY).agg(*last_values(), *times).drop("sensor_day")
+
+
+def _with_day(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("sensor_day", day_of("timestamp"))
+
+
+def _with_measured(rows: DataFrame) -> DataFrame:
+    return rows.withColumns({MEASURED[name]: F.isnotnull(name) for name in MEASURES})
 
 
-def _among(days: set[Day], day: Column) -> Column:
-    return F.array_contains(days_literal(days), day)
+def _as_measured(metrics: DataFrame) -> DataFrame:
+    unfilled = (F.when(F.col(MEASURED[name]), F.col(name)).alias(name) for name in MEASURES)
+    return metrics.select(*READING_KEY, *unfilled, "copies")

@@ -1,39 +1,26 @@
 """Feeding the older system's tables, and moving its readings into the current history."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roomtide.functions.shapes import as_double, looked_up
-from roomtide.functions.times import HOUR, floor_div, from_micros, to_micros
+from roomtide.functions.times import HOUR, floor_div, floor_time, from_micros, to_micros
 from roomtide.operators.alerting import raise_alerts
 from roomtide.operators.curation import copy_preference, distinct_readings
 from roomtide.operators.summaries import WINDOW_KEY, summarise
 from roomtide.operators.validation import in_current_types, split, with_reject_reason
 from roomtide.rules import DEFAULT_RULES, Rules
 from roomtide.schemas import AVERAGE, READING, READING_KEY
-from roomtide.sources.endpoints import Table
+from roomtide.sources.endpoints import Table, conforming
 from roomtide.sources.versioned import VersionedTable
 from roomtide.workspace import materialize
 
 ROWS_PER_PIECE = 2**16
 
 
-def append_conforming(table: Table, rows: DataFrame) -> None:
-    """Append in the columns and types that the table has; columns the rows lack stay null.
-
-    A cast to a decimal column takes halves away from zero.
-    """
-    if table.exists():
-        schema = table.read().schema
-        absent = {name: F.lit(None) for name in schema.names if name not in rows.columns}
-        typed = (F.col(column.name).cast(column.dataType) for column in schema)
-        rows = rows.withColumns(absent).select(*typed)
-    table.append(rows)
-
-
 def append_readings(readings: DataFrame, table: Table) -> None:
     """Add readings to the older table. It has no key, so every run adds them again."""
-    append_conforming(table, readings.select(*READING))
+    table.append(conforming(table, readings.select(*READING)))
 
 
 def append_alerts(readings: DataFrame, log: Table, rules: Rules = DEFAULT_RULES) -> None:
@@ -46,7 +33,34 @@ def append_alerts(readings: DataFrame, log: Table, rules: Rules = DEFAULT_RULES)
     entries = raise_alerts(readings, rules).select(
         *READING_KEY, letter.alias("error_type"), reason.alias("problem_message")
     )
-    append_conforming(log, entries)
+    log.append(conforming(log, entries))
+
+
+def append_averages(readings: DataFrame, table: Table) -> None:
+    """Add each sensor's hourly averages to the older table of averages, at its precision.
+
+    The table has no key, so every run adds them again.
+    """
+    hour = floor_time("timestamp", HOUR).alias("window_start")
+    averages = (
+        distinct_readings(readings)
+        .groupBy("sensor_id", hour)
+        .agg(
+            _rounded_mean("temperature", 2).cast("decimal(7,2)").alias("avg_temp"),
+            _rounded_mean("humidity", 2).cast("decimal(7,2)").alias("avg_humidity"),
+            _rounded_mean("co2", 0).cast("int").alias("avg_co2"),
+        )
+    )
+    table.append(conforming(table, averages))
+
+
+def _rounded_mean(name: str, decimals: int) -> Column:
+    """The mean of the rounded values. Whole numbers round it once, where ``avg`` would twice."""
+    units = (F.col(name).cast(f"decimal(12,{decimals})") * 10**decimals).cast("bigint")
+    total, count = F.sum(units), F.nullif(F.count(units), F.lit(0))
+    half_away = F.when(total < 0, -count).otherwise(count)
+    rounded = F.call_function("div", 2 * total + half_away, 2 * count)
+    return rounded.cast("decimal(19,0)") / 10**decimals
 
 
 def adopt_averages(legacy_averages: DataFrame, path: str) -> None:
@@ -85,7 +99,8 @@ def migrate_readings(
     VersionedTable(spark, quarantine_path).replace(rejected)
     report = VersionedTable(spark, report_path)
     report.replace(_outcomes(valid, history.read()).union(rejected))
-    append_conforming(history, report.read().where(F.col("outcome") == "migrated").drop("outcome"))
+    migrated = report.read().where(F.col("outcome") == "migrated").drop("outcome")
+    history.append(conforming(history, migrated))
 
 
 def _outcomes(valid: DataFrame, history: DataFrame) -> DataFrame:

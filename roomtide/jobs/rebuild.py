@@ -8,7 +8,7 @@ from roomtide.operators.curation import curate, stamp_ingest_time
 from roomtide.operators.validation import split, validate, validate_messages
 from roomtide.rules import DEFAULT_RULES, Rules
 from roomtide.schemas import CLEANED, DEAD_LETTER, READING
-from roomtide.sources.endpoints import Topic
+from roomtide.sources.endpoints import Table, Topic, conforming
 from roomtide.sources.versioned import VersionedTable
 from roomtide.workspace import cached
 
@@ -36,15 +36,15 @@ def clean_flat_rows(
         VersionedTable(rows.sparkSession, quarantine_path).replace(rejected)
 
 
-def rebuild_alerts(readings: DataFrame, path: str, rules: Rules = DEFAULT_RULES) -> None:
+def rebuild_alerts(readings: DataFrame, table: Table, rules: Rules = DEFAULT_RULES) -> None:
     """Replace the alerts table by the alerts of a whole history."""
-    VersionedTable(readings.sparkSession, path).replace(raise_alerts(readings, rules))
+    table.replace(conforming(table, raise_alerts(readings, rules)))
 
 
-def rebuild_metrics(readings: DataFrame, path: str, rules: Rules = DEFAULT_RULES) -> None:
+def rebuild_metrics(readings: DataFrame, table: Table, rules: Rules = DEFAULT_RULES) -> None:
     """Replace the metrics table by a whole history curated without batch boundaries."""
     metrics = stamp_ingest_time(curate(readings.select(*READING), rules))
-    VersionedTable(readings.sparkSession, path).replace(metrics)
+    table.replace(conforming(table, metrics))
 
 
 def republish(readings: DataFrame, topic: Topic) -> None:

@@ -14,8 +14,7 @@ from roomtide.operators.messages import decode_typed, payload
 from roomtide.rules import DEFAULT_RULES, Rules
 from roomtide.schemas import FLAG, READING_KEY, STORED
 from roomtide.sources.dataset import read_distinct_readings, read_messages, read_table
-from roomtide.sources.folders import FolderTopic
-from roomtide.sources.versioned import VersionedTable
+from roomtide.sources.folders import FolderTable, FolderTopic
 from roomtide.workspace import work_folder
 
 DEFAULT_RETENTION_CUTOFF = datetime(2026, 9, 17)
@@ -46,16 +45,16 @@ def anomaly_flags(
 
 def threshold_alerts(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Rebuild the alerts table from the whole history."""
-    path = work_folder(spark, "alerts")
-    rebuild_alerts(read_table(spark, data_dir, "readings"), path, rules)
-    return VersionedTable(spark, path).read()
+    table = FolderTable(spark, work_folder(spark, "alerts"))
+    rebuild_alerts(read_table(spark, data_dir, "readings"), table, rules)
+    return table.read()
 
 
 def curate_readings(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Rebuild the metrics table from the whole history."""
-    path = work_folder(spark, "metrics")
-    rebuild_metrics(read_table(spark, data_dir, "readings"), path, rules)
-    return VersionedTable(spark, path).read().drop("ingest_ts")
+    table = FolderTable(spark, work_folder(spark, "metrics"))
+    rebuild_metrics(read_table(spark, data_dir, "readings"), table, rules)
+    return table.read().drop("ingest_ts")
 
 
 def curate_incremental(

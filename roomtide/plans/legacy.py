@@ -42,6 +42,13 @@ def legacy_alerts_append(
     return log.read()
 
 
+def legacy_averages_append(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append the history's hourly averages to the older table of averages, in its types."""
+    table = _copy(spark, data_dir, "legacy_averages", LEGACY_AVERAGE_NAMES)
+    legacy.append_averages(read_table(spark, data_dir, "readings"), table)
+    return table.read()
+
+
 def legacy_averages_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert exact hourly averages of the history into the older table of averages."""
     path = work_folder(spark, "averages")

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from roomtide.functions.times import HOUR, period_number
+from roomtide.jobs import panels
 from roomtide.operators.dashboard import recent_alerts
 from roomtide.operators.messages import decode_typed
 from roomtide.operators.summaries import WINDOW_KEY
@@ -75,15 +76,22 @@ def stream_curate_resumed(
     spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """Run the curation job on one six-hour block after another, restarting it in between."""
-    messages = read_table(spark, data_dir, "sensor_cleaned")
     table, topic = _new_outputs(spark, "metrics")
-    job = partial(
-        stages.start_curation, outputs=[table, topic], rules=rules, block_seconds=BLOCK_SECONDS
-    )
-    replay_with_restarts(messages, period_number("timestamp", BLOCK_SECONDS), job)
+    _curate_in_blocks(spark, data_dir, [table, topic], rules)
     return table.read().drop("ingest_ts")
 
 
+def dashboard_refresh(
+    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES, sensor: int | None = None
+) -> DataFrame:
+    """Let the alert and curation jobs fill their tables, and answer all panels from those."""
+    alerts, metrics = _new_table(spark, "alerts"), _new_table(spark, "metrics")
+    cleaned = archived_topic(spark, data_dir, "sensor_cleaned")
+    stages.start_alerting(cleaned, _drain(spark), [alerts], rules).awaitTermination()
+    _curate_in_blocks(spark, data_dir, [metrics], rules)
+    return panels.refresh(alerts, metrics, sensor)
+
+
 def stream_curate_live(
     spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
@@ -206,6 +214,14 @@ def _new_outputs(spark: SparkSession, name: str) -> tuple[FolderTable, FolderTop
     return _new_table(spark, name), _new_topic(spark, name)
 
 
+def _curate_in_blocks(
+    spark: SparkSession, data_dir: str, outputs: list[FolderTable], rules: Rules
+) -> None:
+    job = partial(stages.start_curation, outputs=outputs, rules=rules, block_seconds=BLOCK_SECONDS)
+    messages = read_table(spark, data_dir, "sensor_cleaned")
+    replay_with_restarts(messages, period_number("timestamp", BLOCK_SECONDS), job)
+
+
 def _replay(spark: SparkSession, data_dir: str, table: str, job: StartJob) -> None:
     rows = read_table(spark, data_dir, table)
     replay_with_restarts(rows, equal_spans(rows, ARRIVAL_TIME[table], DELIVERIES), job)

@@ -29,8 +29,12 @@ def build_session(
 def prepare_session(spark: SparkSession) -> SparkSession:
     """Pin the session to UTC, which all time arithmetic assumes, and fill in unset tuning."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
-    # Lets a small cached batch shrink to a few partitions, and so to a few output files.
-    defaults = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
+    defaults = {
+        # Lets a small cached batch shrink to a few partitions, and so to a few output files.
+        "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+        # A few days of hourly folders are listed faster directly than by a job.
+        "spark.sql.sources.parallelPartitionDiscovery.threshold": "256",
+    }
     if spark.sparkContext.master.partition("[")[0] == "local":
         defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     for name, value in defaults.items():

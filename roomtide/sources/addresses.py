@@ -55,7 +55,11 @@ class Addresses:
                 raise ValueError("a database address must end in #table")
             table = JdbcTable(self.spark, url, name, time_column=names.get(time, time), **self.jdbc)
         else:
-            versioned = VersionedTable(self.spark, address)
-            is_versioned = not versioned.path.is_file() and versioned.exists()
-            table = versioned if is_versioned else FolderTable(self.spark, address)
+            table = self.folder(address)
         return RenamedTable(table, names) if names else table
+
+    def folder(self, address: str) -> FolderTable | VersionedTable:
+        """A versioned table if the folder holds one, or else a plain one."""
+        versioned = VersionedTable(self.spark, address)
+        is_versioned = not versioned.path.is_file() and versioned.exists()
+        return versioned if is_versioned else FolderTable(self.spark, address)

@@ -4,6 +4,7 @@ from dataclasses import dataclass
 from typing import Literal, Protocol
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 Start = Literal["earliest", "latest"]
 
@@ -45,9 +46,25 @@ class Table(Sink, Protocol):
     def read(self) -> DataFrame:
         """All rows."""
 
+    def replace(self, rows: DataFrame) -> None:
+        """Put rows in place of all that the table has."""
+
 
 class Topic(StreamSource, Sink, Protocol):
     """Takes rows and delivers them as message envelopes with JSON payloads."""
 
     def read(self) -> DataFrame:
         """All messages so far."""
+
+
+def conforming(table: Table, rows: DataFrame) -> DataFrame:
+    """The rows in the columns and types that the table has, if any; columns they lack are null.
+
+    A cast to a decimal column takes halves away from zero.
+    """
+    if not table.exists():
+        return rows
+    schema = table.read().schema
+    absent = {name: F.lit(None) for name in schema.names if name not in rows.columns}
+    typed = (F.col(column.name).cast(column.dataType) for column in schema)
+    return rows.withColumns(absent).select(*typed)

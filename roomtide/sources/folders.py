@@ -1,6 +1,7 @@
 """Plain Parquet folders as append-only tables and as message topics."""
 
 import uuid
+from contextlib import suppress
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +12,12 @@ from roomtide.operators.messages import encode
 from roomtide.schemas import MESSAGE, ddl
 from roomtide.sources.endpoints import Batch, Start
 from roomtide.sources.paths import HadoopPath
+from roomtide.sources.versioned import NOTICE
+
+SUPERSEDED = "_superseded"
+
+# Message ids leave room for this many writing tasks.
+MOST_PARTITIONS = 2**20
 
 
 class FolderTable:
@@ -29,29 +36,47 @@ class FolderTable:
         self.path = HadoopPath(spark, path)
 
     def exists(self) -> bool:
-        """Whether the folder is there."""
-        return self.path.exists()
+        """Whether anything has been written, even if only an empty frame."""
+        return any(not name.startswith(("_", ".")) for name in self.path.names())
 
     def has(self, batch: Batch) -> bool:
         """Whether that batch has been appended."""
-        return self._folder_of(batch).exists()
+        folder = self._folder_of(batch)
+        return folder.exists() or (self.path / SUPERSEDED / folder.name).exists()
 
     def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
         """Add rows, unless they are a batch that the table already has."""
-        if batch is None:
-            rows.write.mode("append").parquet(str(self.path))
-        elif not self.has(batch):
-            draft = self.path / f"_draft-{uuid.uuid4().hex}"
-            rows.write.parquet(str(draft))
-            draft.move_to(self._folder_of(batch))
+        batch = batch or Batch(uuid.uuid4().hex)
+        if not self.has(batch):
+            self._draft(rows).move_to(self._folder_of(batch))
+
+    def replace(self, rows: DataFrame) -> None:
+        """Put rows in place of all that the table has, which are kept aside in a hidden folder.
+
+        Readers see only part of the table during the renames at the end, or until the next run
+        if this one stops among them. They never see old and new rows together.
+        """
+        old = [name for name in self.path.names() if name.endswith(".parquet") or "=" in name]
+        draft, aside = self._draft(rows), self.path / SUPERSEDED
+        aside.make_folder()
+        for name in old:
+            (self.path / name).move_to(aside / name)
+        draft.move_to(self._folder_of(Batch(uuid.uuid4().hex)))
+
+    def unused_folders(self) -> list[str]:
+        """What ``replace`` has put aside, for whoever clears up storage."""
+        aside = self.path / SUPERSEDED
+        return [f"{aside}/{name}" for name in aside.names()]
 
     def read(self) -> DataFrame:
         """All rows."""
+        self._refuse_versioned_table()
         reader = self._spark.read.option("recursiveFileLookup", True)
         return (reader.schema(self._schema) if self._schema else reader).parquet(str(self.path))
 
     def read_stream(self, start: Start, checkpoint: str) -> DataFrame:
         """Each file's rows as it appears; ``latest`` skips files older than the first start."""
+        self._refuse_versioned_table()
         location = str(self.path)
         if self.path.is_file():
             # A file stream wants a folder or a pattern, so name the file by a pattern.
@@ -69,6 +94,16 @@ class FolderTable:
         since = datetime.fromisoformat(first_start.read_text())
         return stream.where(F.col("_metadata.file_modification_time") >= since)
 
+    def _draft(self, rows: DataFrame) -> HadoopPath:
+        self._refuse_versioned_table()
+        draft = self.path / f"_draft-{uuid.uuid4().hex}"
+        rows.write.parquet(str(draft))
+        return draft
+
+    def _refuse_versioned_table(self) -> None:
+        if not self.path.is_file() and (self.path / NOTICE).exists():
+            raise ValueError(f"{self.path} is a versioned table, whose files are not just its rows")
+
     def _stream_options(self) -> dict[str, int]:
         return {}
 
@@ -79,8 +114,8 @@ class FolderTable:
 class FolderTopic(FolderTable):
     """A folder of message envelopes: an archived topic, or a topic that needs no broker.
 
-    Published messages get the time of publishing as their broker time, and ids that tell apart
-    the messages of that time. ``max_files_per_batch`` works a backlog off in steps.
+    Published messages get the time of publishing as their broker time, and unique ids above
+    all earlier ones, with gaps. ``max_files_per_batch`` works a backlog off in steps.
     """
 
     def __init__(
@@ -89,15 +124,32 @@ class FolderTopic(FolderTable):
         super().__init__(spark, path, ddl(MESSAGE))
         self._max_files_per_batch = max_files_per_batch
 
-    def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
-        """Publish each row as a JSON message."""
-        messages = encode(rows).select(
-            F.monotonically_increasing_id().alias("message_id"),
-            F.spark_partition_id().alias("kafka_partition"),
-            F.col("value").cast("binary"),
-            F.localtimestamp().alias("timestamp"),
-        )
-        super().append(messages, batch)
+    def _draft(self, rows: DataFrame) -> HadoopPath:
+        """Write each row as a JSON message, and claim the ids that they took.
+
+        Claims are numbered files. A writer that another one beats to a number starts over.
+        """
+        claims = self.path / "_ids"
+        # The low 33 bits of this id count a task's rows.
+        row, task = F.monotonically_increasing_id() % 2**33, F.spark_partition_id()
+        while True:
+            made = claims.names("claim-")
+            first = int((claims / made[-1]).read_text()) if made else self._id_after(self.path, 0)
+            messages = encode(rows).select(
+                (first + row * MOST_PARTITIONS + task).alias("message_id"),
+                task.alias("kafka_partition"),
+                F.col("value").cast("binary"),
+                F.localtimestamp().alias("timestamp"),
+            )
+            draft = super()._draft(messages)
+            with suppress(FileExistsError):
+                (claims / f"claim-{len(made):010d}").create_text(str(self._id_after(draft, first)))
+                return draft
+
+    def _id_after(self, folder: HadoopPath, otherwise: int) -> int:
+        ids = FolderTable(self._spark, str(folder), "message_id bigint")
+        last = ids.read().orderBy(F.desc("message_id")).first() if ids.exists() else None
+        return last.message_id + 1 if last else otherwise
 
     def _stream_options(self) -> dict[str, int]:
         limit = self._max_files_per_batch

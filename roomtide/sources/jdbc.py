@@ -80,26 +80,42 @@ class JdbcTable:
             self._insert(rows, self._table)
             return
         self._insert(rows.limit(0), self._table)
-        if self._has(batch):
-            return
-        if not any(self._append_through_staging(rows, batch) for _ in range(STAGING_ATTEMPTS)):
-            raise RuntimeError(f"batch {batch} for {self._table} kept arriving with repeated rows")
+        if not self._has(batch):
+            self._deliver(rows, f"INSERT INTO {self._ledger} VALUES ({self._entry(batch)})")
+
+    def replace(self, rows: DataFrame) -> None:
+        """Put rows in place of all that the table has, in one transaction."""
+        self._insert(rows.limit(0), self._table)
+        self._deliver(rows, f"DELETE FROM {self._table}")
+
+    def query(self, statement: str) -> DataFrame:
+        """What the database itself answers to a SELECT in which ``$table`` is this table."""
+        return self._load(f"({statement.replace('$table', self._table)}) answer")
+
+    def _deliver(self, rows: DataFrame, preparation: str) -> None:
+        if not any(self._through_staging(rows, preparation) for _ in range(STAGING_ATTEMPTS)):
+            raise RuntimeError(f"a write to {self._table} kept arriving with repeated rows")
 
-    def _append_through_staging(self, rows: DataFrame, batch: Batch) -> bool:
+    def _through_staging(self, rows: DataFrame, preparation: str) -> bool:
+        """Stage the rows, then run ``preparation`` and move them over in one transaction."""
         staging = f"roomtide_staging_{uuid.uuid4().hex}"
         columns = ", ".join(f'"{name}"' for name in rows.columns)
-        expected = rows.count()
-        self._insert(rows, staging)
-        # A task whose executor was lost just after its commit runs again and inserts twice.
-        staged = self._load(f"(SELECT COUNT(*) AS row_total FROM {staging}) counted").first()[0]
-        with self._transaction() as statement:
-            if staged == expected:
-                statement.execute(f"INSERT INTO {self._ledger} VALUES ({self._entry(batch)})")
+        try:
+            self._insert(rows, staging)
+            # A task whose executor was lost just after its commit runs again and inserts twice.
+            staged = self._load(f"(SELECT COUNT(*) AS row_total FROM {staging}) counted").first()
+            if staged[0] != rows.count():
+                return False
+            with self._transaction() as statement:
+                statement.execute(preparation)
                 statement.execute(
                     f"INSERT INTO {self._table} ({columns}) SELECT {columns} FROM {staging}"
                 )
-            statement.execute(f"DROP TABLE {staging}")
-        return staged == expected
+            return True
+        finally:
+            if self._can_query(staging):
+                with self._transaction() as statement:
+                    statement.execute(f"DROP TABLE {staging}")
 
     def _has(self, batch: Batch) -> bool:
         if not self._can_query(self._ledger):

@@ -48,3 +48,7 @@ class RenamedTable:
     def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
         """Add rows, under the stored names."""
         self._table.append(rows.withColumnsRenamed(self._names), batch)
+
+    def replace(self, rows: DataFrame) -> None:
+        """Put rows in place of all that the table has, under the stored names."""
+        self._table.replace(rows.withColumnsRenamed(self._names))

@@ -2,7 +2,8 @@
 
 Overwriting a folder loses the table if the job dies halfway, and breaks whoever is reading it.
 So each write goes to a new subfolder, and one small file then says which subfolders are current
-and which batches they include.
+and which batches they include. The subfolders are hidden and a notice lies in their place, so
+that a plain Parquet reader fails instead of counting superseded rows.
 
 A long-running job removes the subfolders that it wrote itself, an hour after they were
 superseded. Those of earlier runs are left alone; ``unused_folders`` lists the ones that can go.
@@ -19,26 +20,31 @@ from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass, field
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from roomtide.functions.times import HOUR, day_of
+from roomtide.functions.times import HOUR, day_of, floor_div
+from roomtide.operators.balanced import spread_join
 from roomtide.sources.endpoints import Batch
 from roomtide.sources.paths import HadoopPath
-from roomtide.workspace import cached
+from roomtide.workspace import cached, materialize, scratch_folder
 
 Day = date | None
+# A day and the number of a part of it. Wherever pieces are chosen, a day stands for all of its own.
+Piece = tuple[Day, int]
+Choice = Collection[Day | Piece]
 
 VERSIONS = "_versions"
+DATA = "_data"
+NOTICE = "VERSIONED-TABLE.txt"
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 # How long a reader may go on using a version that is no longer current.
 GRACE_SECONDS = HOUR
 
-# A write to at most this many days is not shuffled for the sake of fewer files.
-FEW_DAYS = 8
-PIECES_PER_DAY = 16
+WRITERS_PER_DAY = 16
+ROWS_PER_RUN = 2**16
 
 
 @dataclass(frozen=True)
@@ -48,6 +54,8 @@ class _Contents:
     schema: dict | None = None
     by_day_of: str | None = None
     day_column: str = "day"
+    hourly: bool = False
+    buckets: int = 1
     folders: list[str] = field(default_factory=list)
     last_batches: dict[str, int] = field(default_factory=dict)
     identity: str = field(default_factory=lambda: uuid.uuid4().hex)
@@ -58,16 +66,24 @@ class VersionedTable:
 
     With ``by_day_of``, rows are laid out by the date of that time column, and an update rewrites
     only the days it touches. The date names the subfolders as ``day_column`` and is read back
-    only if the written rows had such a column. An existing table keeps the layout it has.
+    only if the written rows had such a column. Days can be cut into smaller pieces, ``hourly``
+    and into ``buckets`` of sensors. An existing table keeps the layout it has.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, by_day_of: str | None = None, day_column: str = "day"
+        self,
+        spark: SparkSession,
+        path: str,
+        by_day_of: str | None = None,
+        day_column: str = "day",
+        hourly: bool = False,
+        buckets: int = 1,
     ) -> None:
         self._spark = spark
         self.path = HadoopPath(spark, path)
+        self._data = self.path / DATA
         self._version = 0
-        self._contents = _Contents(by_day_of=by_day_of, day_column=day_column)
+        self._contents = _Contents(None, by_day_of, day_column, hourly, buckets)
         self._own_writes: dict[str, float | None] = {}
 
     def exists(self) -> bool:
@@ -99,41 +115,45 @@ class VersionedTable:
 
     def days(self) -> set[Day]:
         """The days that have rows; ``None`` stands for rows without a time."""
+        return {day for day, _ in self.pieces()}
+
+    def pieces(self) -> set[Piece]:
+        """The pieces that have rows."""
         self._time_column()
-        return {_day_of_folder(folder) for folder in self._current().folders}
+        return set(map(_piece_of_folder, self._contents.folders))
 
-    def days_of(self, rows: DataFrame) -> set[Day]:
-        """The days to which ``rows`` would belong."""
-        days = rows.select(day_of(self._time_column())).distinct()
-        return {day for (day,) in days.collect()}
+    def pieces_of(self, rows: DataFrame) -> set[Piece]:
+        """The pieces to which ``rows`` would belong."""
+        pieces = rows.select(day_of(self._time_column()), self._part()).distinct()
+        return set(map(tuple, pieces.collect()))
 
-    def read(self, days: Collection[Day] | None = None, like: DataFrame | None = None) -> DataFrame:
-        """All rows or those of some days. A table not yet written is an empty ``like``."""
+    def read(self, pieces: Choice | None = None, like: DataFrame | None = None) -> DataFrame:
+        """All rows or those of some pieces. A table not yet written is an empty ``like``."""
         contents = self._current()
         if contents.schema is None and like is None:
             raise FileNotFoundError(f"no table has been written at {self.path}")
         schema = like.schema if contents.schema is None else StructType.fromJson(contents.schema)
         folders = contents.folders
-        if days is not None:
-            folders = [name for name in folders if _day_of_folder(name) in days]
+        if pieces is not None:
+            folders = [name for name in folders if _is_among(name, pieces)]
         if not folders:
             nulls = (F.lit(None).cast(column.dataType).alias(column.name) for column in schema)
             return self._spark.range(1).select(*nulls).limit(0)
-        reader = self._spark.read.schema(schema).option("basePath", str(self.path))
-        return reader.parquet(*(f"{self.path}/{name}" for name in folders)).select(*schema.names)
+        reader = self._spark.read.schema(schema).option("basePath", str(self._data))
+        return reader.parquet(*(f"{self._data}/{name}" for name in folders)).select(*schema.names)
 
     def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
         """Add rows, in the types that the table has."""
-        self.replace(rows, days=(), batch=batch)
+        self.replace(rows, pieces=(), batch=batch)
 
     def replace(
         self,
         rows: DataFrame,
-        days: Collection[Day] | None = None,
+        pieces: Choice | None = None,
         batch: Batch | None = None,
         based_on: int | None = None,
     ) -> None:
-        """Put ``rows`` in place of the whole table, or of all rows of some days.
+        """Put ``rows`` in place of the whole table, or of all rows of some pieces.
 
         Rows computed from the table name that version in ``based_on``, so that they cannot wipe
         out what another job has written meanwhile.
@@ -144,14 +164,14 @@ class VersionedTable:
         if based_on not in (None, self._version):
             raise RuntimeError(f"another job changed {self.path} meanwhile; run this one again")
         if not self._version:
-            self._refuse_plain_table()
+            self._claim_folder()
         kept = []
-        if days is not None and old.schema is not None:
-            kept = [name for name in old.folders if not days or _day_of_folder(name) not in days]
+        if pieces is not None and old.schema is not None:
+            kept = [name for name in old.folders if not (pieces and _is_among(name, pieces))]
             columns = StructType.fromJson(old.schema)
             rows = rows.select(*(F.col(column.name).cast(column.dataType) for column in columns))
         name = f"write=v{self._version + 1}-{uuid.uuid4().hex[:12]}"
-        self._write(rows, name, gather=not days or len(days) > FEW_DAYS)
+        self._write(rows, name)
         self._commit(
             dataclasses.replace(
                 old,
@@ -169,28 +189,34 @@ class VersionedTable:
         combine: Callable[[DataFrame, DataFrame], DataFrame],
         batch: Batch | None = None,
     ) -> None:
-        """Replace the days that ``changes`` touch by ``combine(their stored rows, changes)``."""
+        """Replace the pieces that ``changes`` touch by ``combine(their rows, changes)``."""
         if self.has(batch):
             return
         with cached(changes):
-            days = self.days_of(changes) if self._current().by_day_of else None
+            pieces = self.pieces_of(changes) if self._current().by_day_of else None
             version = self.version()
-            self.replace(combine(self.read(days, like=changes), changes), days, batch, version)
+            self.replace(combine(self.read(pieces, like=changes), changes), pieces, batch, version)
 
     def upsert(self, changes: DataFrame, keys: Sequence[str]) -> None:
-        """Insert rows, dropping all stored rows with their keys. Keys must fix a row's day."""
+        """Insert rows, dropping all stored rows with their keys. Keys must fix a row's piece."""
 
         def displace(stored: DataFrame, new: DataFrame) -> DataFrame:
-            return stored.join(new, list(keys), "left_anti").unionByName(new).select(*new.columns)
+            # Exact copies differ only in their position, which holds once it is written down.
+            run = floor_div(F.monotonically_increasing_id(), ROWS_PER_RUN)
+            numbered = materialize(stored.withColumn("_run", run), folder)
+            taken = new.select(*keys, F.lit(True).alias("_taken")).distinct()
+            marked = spread_join(numbered, taken, keys, F.col("_run"), "left")
+            return marked.where(F.isnull("_taken")).select(*new.columns).unionByName(new)
 
-        self.merge(changes, displace)
+        with scratch_folder(self._spark) as folder:
+            self.merge(changes, displace)
 
     def compact(self, most_folders: int = 16) -> None:
-        """Rewrite the days that appends have scattered over more than ``most_folders``."""
+        """Rewrite the pieces that appends have scattered over more than ``most_folders``."""
         self._time_column()
         version = self._version
-        folders = Counter(map(_day_of_folder, self._contents.folders))
-        if scattered := {day for day, count in folders.items() if count > most_folders}:
+        folders = Counter(map(_piece_of_folder, self._contents.folders))
+        if scattered := {piece for piece, count in folders.items() if count > most_folders}:
             self.replace(self.read(scattered), scattered, based_on=version)
 
     def undo(self, batch: Batch) -> None:
@@ -205,27 +231,39 @@ class VersionedTable:
     def unused_folders(self) -> list[str]:
         """Superseded or abandoned folders, which can go once no job uses an older version."""
         contents = self._current()
-        written = [leaf for name in self.path.names("write=") for leaf in self._leaves(name)]
-        return [f"{self.path}/{name}" for name in sorted(set(written) - set(contents.folders))]
-
-    def _refuse_plain_table(self) -> None:
-        """A first version beside plain Parquet data would hide that data from every reader."""
-        for name in self.path.names():
-            if name.endswith(".parquet") or ("=" in name and not name.startswith("write=")):
-                raise ValueError(f"{self.path} holds a plain table; copy it into a new folder")
-
-    def _write(self, rows: DataFrame, name: str, gather: bool) -> None:
-        time_column, day_column = self._contents.by_day_of, self._contents.day_column
-        if not time_column:
-            rows.write.parquet(f"{self.path}/{name}")
+        written = [leaf for name in self._data.names("write=") for leaf in self._leaves(name)]
+        return [f"{self._data}/{name}" for name in sorted(set(written) - set(contents.folders))]
+
+    def _claim_folder(self) -> None:
+        """Leave the notice, unless a first version would hide plain Parquet data from readers."""
+        names = self.path.names()
+        if any(name.endswith(".parquet") or "=" in name for name in names):
+            raise ValueError(f"{self.path} holds a plain table; copy it into a new folder")
+        if NOTICE not in names:
+            (self.path / NOTICE).create_text("Read this folder with roomtide's VersionedTable.\n")
+
+    def _write(self, rows: DataFrame, name: str) -> None:
+        layout, target = self._contents, f"{self._data}/{name}"
+        if not layout.by_day_of:
+            rows.write.parquet(target)
             return
-        rows = rows.withColumn(day_column, day_of(time_column))
-        if gather:
-            # Gathering keeps every task from opening a file for every day. The hint lets Spark
-            # split a crowded day's pieces further and join those of sparse days.
-            pieces = rows.withColumn("_piece", F.spark_partition_id() % PIECES_PER_DAY)
-            rows = pieces.hint("rebalance", day_column, "_piece").drop("_piece")
-        rows.write.partitionBy(day_column).parquet(f"{self.path}/{name}")
+        parts = layout.buckets * (24 if layout.hourly else 1)
+        levels = {layout.day_column: day_of(layout.by_day_of)}
+        levels |= {"part": self._part()} if parts > 1 else {}
+        # Gathering keeps every task from opening a file for every piece. The hint lets Spark
+        # split crowded pieces further and join sparse ones.
+        writer = F.spark_partition_id() % max(WRITERS_PER_DAY // parts, 1)
+        placed = rows.withColumns({**levels, "_writer": writer})
+        gathered = placed.hint("rebalance", *levels, "_writer").drop("_writer")
+        gathered.write.partitionBy(*levels).parquet(target)
+
+    def _part(self) -> Column:
+        layout = self._contents
+        hour = F.zeroifnull(F.hour(layout.by_day_of)) if layout.hourly else F.lit(0)
+        if layout.buckets == 1:
+            return hour
+        bucket = F.pmod(F.xxhash64(F.col("sensor_id").cast("bigint")), layout.buckets)
+        return hour * layout.buckets + bucket
 
     def _remove_own_superseded(self, previous: _Contents) -> None:
         """Remove what this object wrote, if neither readers nor ``undo`` can still need it."""
@@ -237,15 +275,18 @@ class VersionedTable:
             elif unused_since is None:
                 self._own_writes[name] = now
             elif now - unused_since >= GRACE_SECONDS:
-                folder = self.path / name
+                folder = self._data / name
                 folder.file_system.delete(folder.java_path, True)
                 del self._own_writes[name]
 
     def _leaves(self, name: str) -> list[str]:
         if not self._contents.by_day_of:
             return [name]
-        days = (self.path / name).names(f"{self._contents.day_column}=")
-        return [f"{name}/{day}" for day in days]
+        days = (self._data / name).names(f"{self._contents.day_column}=")
+        leaves = [f"{name}/{day}" for day in days]
+        if self._contents.hourly or self._contents.buckets > 1:
+            return [f"{day}/{part}" for day in leaves for part in (self._data / day).names("part=")]
+        return leaves
 
     def _time_column(self) -> str:
         time_column = self._current().by_day_of
@@ -278,6 +319,11 @@ class VersionedTable:
         return self.path / f"{VERSIONS}/{version:010d}.json"
 
 
-def _day_of_folder(folder: str) -> Day:
-    text = folder.rpartition("=")[2]
-    return None if text == NULL_PARTITION else date.fromisoformat(text)
+def _piece_of_folder(folder: str) -> Piece:
+    _, day, *part = (level.partition("=")[2] for level in folder.split("/"))
+    return None if day == NULL_PARTITION else date.fromisoformat(day), int(part[0]) if part else 0
+
+
+def _is_among(folder: str, chosen: Choice) -> bool:
+    piece = _piece_of_folder(folder)
+    return piece in chosen or piece[0] in chosen

@@ -2,7 +2,7 @@
 
 Without a watermark, Spark's state store can forget nothing. It is used where the state stays
 small: one row per sensor, or per hour. State that grows with sensors times time lives in tables
-instead, of which a micro-batch rewrites only the days it touches.
+instead, of which a micro-batch reads and rewrites only the hours and sensor buckets it touches.
 """
 
 from datetime import timedelta
@@ -12,7 +12,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from roomtide.analytics.incidents import alert_bursts, join_incidents
-from roomtide.analytics.prevalence import alert_shares, merge_window_alerts, window_alerts
+from roomtide.analytics.prevalence import (
+    add_counts,
+    alert_shares,
+    merge_window_alerts,
+    newly_counted,
+    window_alerts,
+)
 from roomtide.functions.shapes import record, rows_of
 from roomtide.functions.times import (
     HOUR,
@@ -20,7 +26,6 @@ from roomtide.functions.times import (
     QUARTER_HOUR,
     cut_to_millis,
     day_of,
-    days_literal,
     floor_time,
     from_micros,
     seconds_between,
@@ -34,17 +39,19 @@ from roomtide.operators.validation import REJECT_REASONS, split, validate_messag
 from roomtide.rules import DEFAULT_RULES, Rules
 from roomtide.schemas import MEASURES
 from roomtide.sources.endpoints import Batch, StreamSource
-from roomtide.sources.versioned import Day, VersionedTable
+from roomtide.sources.versioned import Piece, VersionedTable
 from roomtide.streaming.runner import Run
 from roomtide.workspace import cached
 
+INCIDENT_BUCKETS = 16
+
 
 def start_window_averages(
     readings: StreamSource, run: Run, path: str, window_seconds: int = QUARTER_HOUR
 ) -> StreamingQuery:
     """Keep each sensor's averages per window."""
     stream = run.follow(readings)
-    table = VersionedTable(stream.sparkSession, path, by_day_of="window_start")
+    table = VersionedTable(stream.sparkSession, path, **run.by_hour_of("window_start"))
 
     def update(rows: DataFrame, batch: Batch) -> None:
         table.merge(summarise(rows, window_seconds), add_summaries, batch)
@@ -57,15 +64,21 @@ def start_fleet_alert_share(
 ) -> StreamingQuery:
     """Keep, per sliding hour and reason, the exact share of reporting sensors that alert."""
     stream = run.follow(readings)
-    per_sensor = run.state_table(stream.sparkSession, "window_alerts", by_day_of="window_start")
-    table = VersionedTable(stream.sparkSession, path, by_day_of="window_start")
+    spark, layout = stream.sparkSession, run.by_hour_of("window_start")
+    per_sensor = run.state_table(spark, "window_alerts", **layout)
+    # These two have a few rows per window, however large the fleet.
+    counts = run.state_table(spark, "window_counts", by_day_of="window_start")
+    table = VersionedTable(spark, path, by_day_of="window_start")
 
     def update(rows: DataFrame, batch: Batch) -> None:
+        # The sensors' table is written last, so that a retry still finds the batch's news new.
         with cached(window_alerts(rows, rules)) as new:
-            days = per_sensor.days_of(new)
-            merged = merge_window_alerts(per_sensor.read(days, like=new), new)
-            per_sensor.replace(merged, days, batch)
-        table.replace(alert_shares(per_sensor.read(days), rules), days, batch)
+            pieces = per_sensor.pieces_of(new)
+            known, days = per_sensor.read(pieces, like=new), {day for day, _ in pieces}
+            added = newly_counted(known, new, rules)
+            counts.replace(add_counts(counts.read(days, like=added), added), days, batch)
+            table.replace(alert_shares(counts.read(days), rules), days, batch)
+            per_sensor.replace(merge_window_alerts(known, new), pieces, batch)
 
     return run.for_each_batch(stream, update)
 
@@ -79,29 +92,40 @@ def start_incidents(
 ) -> StreamingQuery:
     """Keep each sensor's incidents: its alerts, grouped until a quiet spell parts them."""
     stream = run.follow(readings)
-    table = VersionedTable(stream.sparkSession, path, by_day_of="last_alert_at")
+    # An incident can reach over many hours, so days are cut by sensor alone.
+    buckets = INCIDENT_BUCKETS * run.sensor_buckets
+    table = VersionedTable(stream.sparkSession, path, by_day_of="last_alert_at", buckets=buckets)
 
     def update(rows: DataFrame, batch: Batch) -> None:
         with cached(alert_bursts(rows, quiet_seconds, rules)) as bursts:
-            days = _days_within_reach(table, bursts, timedelta(seconds=quiet_seconds))
-            parts = table.read(days, like=bursts).select(*bursts.columns).unionByName(bursts)
-            table.replace(join_incidents(parts, quiet_seconds), days, batch)
+            pieces = _pieces_within_reach(table, bursts, timedelta(seconds=quiet_seconds))
+            parts = table.read(pieces, like=bursts).select(*bursts.columns).unionByName(bursts)
+            table.replace(join_incidents(parts, quiet_seconds), pieces, batch)
 
     return run.for_each_batch(stream, update)
 
 
-def _days_within_reach(incidents: VersionedTable, bursts: DataFrame, quiet: timedelta) -> set[Day]:
-    """The stored days with an incident that new alerts may join; one may have lasted for weeks."""
-    if not incidents.days():
-        return set()
+def _pieces_within_reach(table: VersionedTable, bursts: DataFrame, quiet: timedelta) -> set[Piece]:
+    """The bursts' own pieces, and those with an incident that they may join, even weeks later."""
     first, last = F.col("first_alert_at"), F.col("last_alert_at")
-    around = F.sequence(day_of(first - quiet), day_of(last + quiet))
-    reached = [day for (day,) in bursts.select(F.explode(around)).distinct().collect()]
-    if not reached:
-        return set()
-    ended_since = incidents.read({day for day in incidents.days() if day >= min(reached)})
-    overlaps = F.exists(days_literal(reached), lambda day: day.between(day_of(first), day_of(last)))
-    return incidents.days_of(ended_since.where(overlaps))
+    own, since = table.pieces_of(bursts), {}
+    for day, bucket in sorted(own, reverse=True):
+        # A burst spans less than the quiet time, and reaches back by as much again.
+        since[bucket] = day.toordinal() - (2 * quiet).days - 1
+    others = {
+        (day, bucket)
+        for day, bucket in table.pieces() - own
+        if bucket in since and day.toordinal() >= since[bucket]
+    }
+    if not others:
+        return own
+
+    def by_day(rows: DataFrame, margin: timedelta) -> DataFrame:
+        days = F.sequence(day_of(first - margin), day_of(last + margin))
+        return rows.withColumn("reached", F.explode(days))
+
+    incidents, key = by_day(table.read(others), timedelta()), ["sensor_id", "reached"]
+    return own | table.pieces_of(incidents.join(by_day(bursts, quiet), key, "left_semi"))
 
 
 def start_sensor_status(
@@ -119,6 +143,7 @@ def start_sensor_status(
     """
     arrivals = decode_arrivals(run.follow(cleaned))
     table = VersionedTable(arrivals.sparkSession, path)
+    clock = run.state_table(arrivals.sparkSession, "clock")
     # Keyless messages share the null group, which only moves the stream's clock.
     heard = arrivals.groupBy(F.when(has_key(), F.col("sensor_id")).alias("sensor_id")).agg(
         F.max(F.struct("timestamp", "message_id", *MEASURES)).alias("newest"),
@@ -129,14 +154,15 @@ def start_sensor_status(
 
     def upsert(stored: DataFrame, changed: DataFrame) -> DataFrame:
         unchanged = stored.join(changed, "sensor_id", "left_anti").select(*changed.columns)
-        clocks = stored.select("as_of").union(changed.select("as_of"))
-        now = from_micros(F.lit(clocks.agg(F.max(to_micros("as_of"))).first()[0]))
+        times = changed.select(to_micros("last_heard").alias("micros"))
+        clock.replace(clock.read(like=times).union(times).agg(F.max("micros").alias("micros")))
+        now = from_micros(F.lit(clock.read().first().micros))
         silent = seconds_between("last_heard", now) > silent_seconds
         rows = unchanged.unionByName(changed).where(F.isnotnull("sensor_id"))
         return rows.withColumns({"as_of": now, "silent": silent})
 
     def update(changed: DataFrame) -> None:
-        table.merge(changed.withColumn("as_of", F.col("last_heard")), upsert)
+        table.merge(changed, upsert)
 
     return run.for_each_update(status, update, state_partitions)
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import threading
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -28,12 +29,16 @@ class Run:
     Started again with the same ``checkpoint``, a job resumes where it stopped; ``start`` matters
     only the first time. With ``drain`` it works off what has arrived and ends. Otherwise it goes
     on, with a micro-batch every ``interval`` or as soon as the one before is done.
+
+    State that is kept by hour is cut further into ``sensor_buckets``, so that a late row touches
+    only part of its hour. Allow one per 100,000 sensors; the number is fixed at the first start.
     """
 
     checkpoint: str
     drain: bool = False
     interval: str | None = None
     start: Start = "earliest"
+    sensor_buckets: int = 1
 
     def stage(self, name: str) -> Run:
         """The same settings with a checkpoint of its own, for one of several jobs."""
@@ -43,11 +48,13 @@ class Run:
         """The source as a stream."""
         return source.read_stream(self.start, self.checkpoint)
 
-    def state_table(
-        self, spark: SparkSession, name: str, by_day_of: str | None = None
-    ) -> VersionedTable:
+    def by_hour_of(self, time: str) -> dict[str, Any]:
+        """The layout of a ``VersionedTable`` whose rows grow with sensors times time."""
+        return {"by_day_of": time, "hourly": True, "buckets": self.sensor_buckets}
+
+    def state_table(self, spark: SparkSession, name: str, **layout: Any) -> VersionedTable:
         """A table that belongs to the job and lives and moves with its checkpoint."""
-        return VersionedTable(spark, f"{self.checkpoint}/tables/{name}", by_day_of)
+        return VersionedTable(spark, f"{self.checkpoint}/tables/{name}", **layout)
 
     def for_each_batch(
         self, stream: DataFrame, handle: Callable[[DataFrame, Batch], None], mode: str = "append"

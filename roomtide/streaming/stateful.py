@@ -33,10 +33,10 @@ from roomtide.workspace import cached, materialize, scratch_folder
 def start_deduplication(cleaned: StreamSource, run: Run, output: Topic) -> StreamingQuery:
     """Publish the first copy of each reading, however late it or its repeats come.
 
-    The keys seen so far are kept by day, and a micro-batch looks only at the days it mentions.
+    The keys seen so far are kept by hour, and a micro-batch looks only at the hours it mentions.
     """
     arrivals = decode_arrivals(run.follow(cleaned))
-    seen = run.state_table(arrivals.sparkSession, "seen", by_day_of="timestamp")
+    seen = run.state_table(arrivals.sparkSession, "seen", **run.by_hour_of("timestamp"))
 
     def publish(messages: DataFrame, batch: Batch) -> None:
         if seen.has(batch):
@@ -44,7 +44,7 @@ def start_deduplication(cleaned: StreamSource, run: Run, output: Topic) -> Strea
         with cached(first_copies(messages)) as copies:
             keys = copies.select(*READING_KEY)
             # The semi join lets Spark stream the stored keys past a small batch, unshuffled.
-            known = seen.read(seen.days_of(keys), like=keys).join(keys, keys.columns, "left_semi")
+            known = seen.read(seen.pieces_of(keys), like=keys).join(keys, keys.columns, "left_semi")
             with cached(copies.join(known, keys.columns, "left_anti")) as new:
                 # Cut to milliseconds, two different keys could come out as one.
                 exact = keep_microseconds(new, "timestamp")

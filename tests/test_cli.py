@@ -6,6 +6,7 @@ import pytest
 from roomtide.cli import build_parser, main
 from roomtide.schemas import STORED
 from roomtide.sources.addresses import Addresses
+from tests.compare import assert_same_rows
 from tests.samples import at, frame, messages, to_json
 
 
@@ -88,6 +89,7 @@ def test_streaming_commands(roomtide, count, line, rows):
             2,
         ),
         ("legacy-append-alerts --source @readings --target @out", "out", 1),
+        ("legacy-append-averages --source @readings --target @out", "out", 2),
         ("legacy-upsert-averages --source @readings --output @out", "out", 2),
         (
             "legacy-migrate --source @readings --history @readings --report @out --quarantine @bad",
@@ -110,6 +112,35 @@ def test_a_backfilled_history_can_be_corrected_and_shortened(roomtide, count, ca
     assert len(capsys.readouterr().out.splitlines()) == 2
 
 
+def test_one_table_is_streamed_into_rebuilt_and_served(spark, roomtide, count, tmp_path):
+    def stream():
+        for job in ("alert", "curate"):
+            outputs = f"--table @{job} --topic @{job}-out --checkpoint @{job}-position"
+            roomtide(f"{job} --source @messages {outputs} --drain")
+
+    stream()
+    for _ in range(2):
+        roomtide("rebuild-alerts --source @readings --output @alert")
+        roomtide("rebuild-metrics --source @readings --output @curate")
+    later = messages(spark, [to_json(timestamp=at(hours=5), humidity=70.0)], first_id=9)
+    later.write.mode("append").parquet(str(tmp_path / "messages"))
+    stream()
+
+    assert spark.read.parquet(str(tmp_path / "curate")).count() == count("curate") == 3
+    roomtide("refresh-dashboard --alerts @alert --metrics @curate --output @out")
+    shown = spark.read.parquet(str(tmp_path / "out")).where("panel IN ('alerts', 'gauges')")
+    assert_same_rows(
+        shown.select("timestamp", "alert_reason"),
+        [(at(), "temperature too high"), (at(hours=5), "humidity too high"), (at(hours=5), None)],
+    )
+
+
+def test_a_monitor_refuses_to_follow_a_table_that_is_rewritten(roomtide):
+    roomtide("adopt-history --source @readings --output @history")
+    with pytest.raises(ValueError, match="versioned"):
+        roomtide("monitor --kind incidents --source @history --output @out --checkpoint @at --drain")
+
+
 def test_a_plan_takes_only_its_own_parameters(roomtide, count, odd_data):
     roomtide(f"plan --name latest_reading --data {odd_data} --sensor 9 --output @out")
     assert count("out") == 1

@@ -6,9 +6,12 @@ from decimal import Decimal
 
 import pytest
 
-from roomtide.jobs.legacy import append_alerts, append_readings
+from roomtide.jobs import panels
+from roomtide.jobs.legacy import append_alerts, append_averages, append_readings
+from roomtide.jobs.rebuild import rebuild_alerts
 from roomtide.sources.addresses import Addresses
 from roomtide.sources.endpoints import Batch
+from roomtide.sources.folders import FolderTable
 from roomtide.sources.jdbc import JdbcTable, balanced_cuts
 from roomtide.sources.renamed import LEGACY_ALERT_NAMES, LEGACY_AVERAGE_NAMES, LEGACY_READING_NAMES
 from roomtide.streaming.stages import start_curation
@@ -56,6 +59,57 @@ def test_appended_readings_and_alerts_take_the_older_form(spark, url):
     assert_same_rows(log.read(), [(2, START, "t", "temperature too low")])
 
 
+def test_hourly_averages_reach_the_older_table_rounded_once(spark, url):
+    table = Addresses(spark).table(f"{url}#old_means", LEGACY_AVERAGE_NAMES, time="window_start")
+    table.append(frame(spark, [OLD_READING], LEGACY_AVERAGE))
+    rows = [(1, at(), 21.37, None, 500), (1, at(), 30.0), (1, at(minutes=59), 21.38, None, 501)]
+    rows += [(1, at(hours=1), -1.004, 40.005), (1, at(hours=1.5), -1.01)]
+    append_averages(frame(spark, rows), table)
+    assert_same_rows(
+        table.read(),
+        [
+            OLD_READING,
+            (1, START, Decimal("21.38"), None, 501),
+            (1, at(hours=1), Decimal("-1.01"), Decimal("40.01"), None),
+        ],
+    )
+
+
+def test_a_database_hands_over_only_the_rows_of_the_panels(spark, url, tmp_path, monkeypatch):
+    rows = [(sensor, at(minutes=m), 30.0, 70.0, 500) for sensor in (10, 11) for m in range(100)]
+    rows += [(9, at(), 21.0, None, 500), (9, at(), 21.0, 55.0, 501), (9, at(days=-1), 18.0)]
+    readings = frame(spark, [*rows, (None, at(days=9), 30.0), (1, None, 30.0)])
+    in_database = JdbcTable(spark, url, "shown_alerts"), JdbcTable(spark, url, "shown_metrics")
+    in_folders = FolderTable(spark, tmp_path / "alerts"), FolderTable(spark, tmp_path / "metrics")
+    for alerts, metrics in (in_database, in_folders, in_database):
+        rebuild_alerts(readings, alerts)
+        metrics.replace(readings)
+
+    fetched, load = [], JdbcTable._load
+    monkeypatch.setattr(JdbcTable, "_load", lambda *at: fetched.append(load(*at)) or fetched[-1])
+    shown = panels.refresh(*in_database).collect()
+    assert [rows.count() for rows in fetched] == [1, 3, 1, 2, 50]
+    assert shown == panels.refresh(*in_folders).collect()
+    assert [row[:2] for row in shown[:3]] == [("sensors", 9), ("sensors", 10), ("sensors", 11)]
+    assert shown[3:7] == [
+        ("gauges", 9, at(), 21.0, 55.0, 501.0, None),
+        ("chart", 9, at(days=-1), 18.0, None, None, None),
+        ("chart", 9, at(), 21.0, 55.0, 500.5, None),
+        ("alerts", 10, at(minutes=99), None, None, None, "humidity too high"),
+    ]
+
+
+def test_a_refused_insert_leaves_no_staging_table_and_no_trace_of_the_batch(spark, url):
+    table = JdbcTable(spark, url, "strict")
+    table.append(spark.range(1))
+    with pytest.raises(Exception, match="NULL"):
+        table.append(frame(spark, [(None,)], {"id": "bigint"}), Batch("job"))
+    listed = "(SELECT tablename FROM sys.systables WHERE tablename LIKE '%STAGING%') listed"
+    assert spark.read.jdbc(url, listed).isEmpty()
+    table.append(spark.range(1, 2), Batch("job"))
+    assert_same_rows(table.read(), [(0,), (1,)])
+
+
 def test_a_scan_is_whole_and_balanced_despite_reset_clocks(spark, url):
     rows = [(1, at(minutes=10 * step)) for step in range(288)]
     rows += [(2, datetime(2000, 1, 1)), (3, None)]

@@ -40,9 +40,10 @@ def test_a_backfill_accounts_for_every_message_and_can_be_rerun(spark, tmp_path)
 
 @pytest.mark.parametrize("job", [rebuild.rebuild_alerts, rebuild.rebuild_metrics])
 def test_a_rebuild_can_be_rerun(spark, tmp_path, job):
-    for _ in range(2):
-        job(frame(spark, [(1, START, 30.0)]), tmp_path)
-    assert stored(spark, tmp_path).count() == 1
+    for table in [VersionedTable(spark, tmp_path / "a"), FolderTable(spark, tmp_path / "b")] * 2:
+        job(frame(spark, [(1, START, 30.0)]), table)
+    assert stored(spark, tmp_path / "a").count() == 1
+    assert spark.read.parquet(str(tmp_path / "b")).count() == 1
 
 
 def test_recovery_publishes_each_message_once_over_crashes_and_reruns(spark, tmp_path, crash_once):
@@ -127,6 +128,31 @@ def test_retention_does_not_drop_a_reading_that_arrives_meanwhile(spark, tmp_pat
     assert_same_rows(history.read_tiers(spark, *paths), [(1, START, "hourly", 2, 21.0, None, None)])
 
 
+def test_retention_counts_no_resend_twice(spark, tmp_path):
+    paths = (tmp_path / "history", tmp_path / "hourly")
+    table = history.history_table(spark, paths[0])
+    recent, ancient = (1, START, 20.0), (1, at(days=-30), 10.0)
+    for rows in ([recent, ancient], [recent, ancient, (1, at(minutes=5), 22.0), (2, *ancient[1:])]):
+        table.append(frame(spark, rows))
+        history.roll_up_old_readings(spark, *paths, at(days=1))
+    assert_same_rows(
+        history.read_tiers(spark, *paths).select("sensor_id", "reading_count", "temperature"),
+        [(1, 2, 21.0), (1, 1, 10.0), (2, 1, 10.0)],
+    )
+    assert_same_rows(stored(spark, paths[1] / "_set_aside"), frame(spark, [ancient]))
+
+
+def test_a_late_row_recurates_only_its_own_sensor_and_day(spark, tmp_path):
+    metrics = IncrementalMetrics(spark, tmp_path)
+    rows = [(sensor, at(hours=hour), 20.0) for sensor in range(40) for hour in range(0, 72, 6)]
+    metrics.load(frame(spark, rows), "on-time")
+    before = metrics.metrics.read()
+    metrics.load(frame(spark, [(7, at(hours=25), 30.0)]), "late")
+    recurated = metrics.metrics.read().subtract(before).select("sensor_id", "timestamp")
+    assert_same_rows(recurated, [(7, at(hours=hour)) for hour in (24, 25, 30, 36, 42)])
+    assert len(metrics.metrics.unused_folders()) == 1
+
+
 def test_a_load_that_has_grown_since_it_was_applied_is_refused(spark, tmp_path):
     metrics, row = IncrementalMetrics(spark, tmp_path), (1, START, 20.0, None, None, START)
     metrics.load_by_arrival_date(frame(spark, [row], STORED))
@@ -145,7 +171,7 @@ def test_incremental_metrics_equal_a_full_curation_after_every_load(spark, tmp_p
         # Displaces a stored row whose filled value is lower, and so takes its humidity away.
         [(1, at(days=1), 35.0, None), (2, at(days=1), None, None, 700)],
     ]
-    rewritten_days = [0, 4, 3]
+    rewritten_pieces = [0, 4, 4]
     loaded = []
     for number, rows in enumerate(loads):
         unused = len(metrics.metrics.unused_folders())
@@ -158,7 +184,7 @@ def test_incremental_metrics_equal_a_full_curation_after_every_load(spark, tmp_p
         loaded += rows
         assert_same_rows(metrics.read().drop("copies"), curate(frame(spark, loaded)))
         assert sum(row.copies for row in metrics.read().collect()) == len(loaded)
-        assert len(metrics.metrics.unused_folders()) - unused == rewritten_days[number]
+        assert len(metrics.metrics.unused_folders()) - unused == rewritten_pieces[number]
 
 
 def test_upserting_averages_can_be_rerun(spark, tmp_path):

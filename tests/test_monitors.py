@@ -1,10 +1,15 @@
 """Live tables under late rows, with a crash and a restart in the second micro-batch."""
 
+from pathlib import Path
+from urllib.parse import urlparse
+
+import pyarrow.parquet as pq
 import pytest
 
-from roomtide.schemas import STORED
+from roomtide.schemas import MESSAGE, STORED
 from roomtide.sources.versioned import VersionedTable
 from roomtide.streaming import monitors
+from roomtide.streaming.stateful import start_deduplication
 from tests.compare import assert_same_rows
 from tests.samples import at, envelopes, to_json
 from tests.streams import Feed
@@ -69,6 +74,48 @@ def test_even_unreadable_messages_move_the_clock_that_tells_silence(monitored):
     )
 
 
+def test_the_clock_is_kept_while_there_is_no_sensor_yet(monitored):
+    first, second = envelopes(["ping"], 0, [at(hours=5)]), envelopes([to_json()], 1, [at(hours=1)])
+    status = monitored(monitors.start_sensor_status, first, second).read()
+    assert_same_rows(status.select("sensor_id", "silent"), [(1, True)])
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        monitors.start_window_averages,
+        monitors.start_fleet_alert_share,
+        monitors.start_incidents,
+        start_deduplication,
+    ],
+)
+def test_one_late_row_touches_a_sliver_of_its_day(spark, tmp_path, monkeypatch, job):
+    feed = Feed(spark, tmp_path, MESSAGE if job is start_deduplication else STORED)
+
+    def deliver(rows):
+        if job is start_deduplication:
+            feed.send([to_json(*row) for row in rows])
+            feed.drain(job, feed.topic("first"))
+        else:
+            feed.add(rows)
+            feed.drain(job, str(tmp_path / "live"))
+
+    def rows_in(files):
+        return sum(pq.read_metadata(file).num_rows for file in files)
+
+    def noting(table, *args, **kwargs):
+        rows = read(table, *args, **kwargs)
+        opened.update(Path(urlparse(name).path) for name in rows.inputFiles())
+        return rows
+
+    deliver([(sensor, at(hours=hour), 30.0) for sensor in range(200) for hour in range(1, 24)])
+    day, opened, read = set(tmp_path.glob("**/_data/**/*.parquet")), set(), VersionedTable.read
+    monkeypatch.setattr(VersionedTable, "read", noting)
+    deliver([(7, at(hours=3, minutes=50), 31.0)])
+    written = set(tmp_path.glob("**/_data/**/*.parquet")) - day
+    assert 0 < rows_in(opened) < rows_in(day) / 8 and 0 < rows_in(written) < rows_in(day) / 8
+
+
 def test_a_new_outcome_changes_the_shares_of_the_others(monitored):
     first, second = envelopes([to_json()] * 3), envelopes([None], 3)
     assert_same_rows(

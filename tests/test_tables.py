@@ -3,6 +3,7 @@ from pathlib import Path
 
 import pytest
 
+from roomtide.operators.messages import decode_typed
 from roomtide.sources.addresses import Addresses
 from roomtide.sources.endpoints import Batch
 from roomtide.sources.folders import FolderTable, FolderTopic
@@ -11,7 +12,7 @@ from roomtide.sources.kafka import KafkaTopic
 from roomtide.sources.versioned import VersionedTable
 from roomtide.workspace import SHARED_FOLDER_SETTING, materialize, scratch_folder
 from tests.compare import assert_same_rows
-from tests.samples import START, at, frame
+from tests.samples import START, at, frame, messages
 
 FIELDS = {"sensor_id": "int", "timestamp": "timestamp_ntz", "co2": "int"}
 FIRST, SECOND, TIMELESS = (1, START, 500), (1, at(days=1), 600), (2, None, 700)
@@ -69,7 +70,7 @@ def test_a_table_clears_up_only_what_it_wrote_itself(spark, tmp_path, monkeypatc
     table = VersionedTable(spark, tmp_path)
     for number in range(6):
         table.replace(rows_of(spark, (1, START, number)), batch=Batch("job", number))
-    left = sorted(folder.name.partition("-")[0] for folder in tmp_path.glob("write=*"))
+    left = sorted(folder.name.partition("-")[0] for folder in tmp_path.glob("_data/write=*"))
     assert left == ["write=v1", "write=v5", "write=v6", "write=v7"]
     table.undo(Batch("job", 5))
     assert_same_rows(table.read(), [(1, START, 4)])
@@ -111,6 +112,35 @@ def test_a_plain_table_is_not_mistaken_for_an_empty_versioned_one(spark, tmp_pat
         VersionedTable(spark, tmp_path).upsert(rows_of(spark, SECOND), ["sensor_id"])
 
 
+def test_a_plain_read_of_a_versioned_table_fails_rather_than_doubling(spark, tmp_path):
+    for _ in range(2):
+        VersionedTable(spark, tmp_path).replace(rows_of(spark, FIRST))
+    for reader in (spark.read, spark.read.schema("co2 int").option("recursiveFileLookup", True)):
+        with pytest.raises(Exception, match="VERSIONED-TABLE"):
+            reader.parquet(str(tmp_path)).collect()
+    with pytest.raises(ValueError, match="versioned"):
+        FolderTable(spark, tmp_path, "co2 int").read_stream("earliest", str(tmp_path))
+
+
+def test_a_replaced_plain_table_keeps_its_old_files_and_knows_its_old_batches(spark, tmp_path):
+    table = FolderTable(spark, tmp_path)
+    table.append(rows_of(spark, FIRST), Batch("job"))
+    table.replace(rows_of(spark, SECOND))
+    table.append(rows_of(spark, FIRST), Batch("job"))
+    assert_same_rows(table.read(), [SECOND])
+    assert_same_rows(spark.read.parquet(*table.unused_folders()), [FIRST])
+
+
+def test_message_ids_are_unique_and_rise_from_batch_to_batch(spark, tmp_path):
+    messages(spark, ['{"co2": 0}'], first_id=10**12).write.parquet(str(tmp_path / "topic"))
+    for co2, count in ((1, 5), (2, 0), (3, 5)):
+        rows = rows_of(spark, *[(1, START, co2)] * count).repartition(3)
+        FolderTopic(spark, tmp_path / "topic").append(rows)
+    published = decode_typed(FolderTopic(spark, tmp_path / "topic").read(), "message_id")
+    by_id = dict(sorted(published.select("message_id", "co2").collect()))
+    assert list(by_id.values()) == [0] + [1] * 5 + [3] * 5
+
+
 def test_a_missing_table_is_an_error_not_an_empty_result(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         VersionedTable(spark, tmp_path).read()
