@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from roomtide.analytics import (
+    buildings,
     clocks,
     delivery,
     health,
@@ -21,6 +22,7 @@ from roomtide.sources.folders import FolderTable
 from roomtide.workspace import work_folder
 
 TOPICS = ("sensor_raw", "sensor_cleaned")
+PLACED_READINGS = ("readings", "sensor_register")
 
 
 def field_quality_profile(
@@ -133,6 +135,20 @@ def ventilation_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return ventilation.ventilation_rates(read_table(spark, data_dir, "readings"))
 
 
+def building_comfort(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Store each room's hourly conditions, and report each building's daily comfort from them."""
+    readings, register = (read_table(spark, data_dir, name) for name in PLACED_READINGS)
+    conditions = FolderTable(spark, work_folder(spark, "room-conditions"))
+    conditions.replace(buildings.room_conditions(readings, register))
+    return buildings.building_comfort(conditions.read(), rules)
+
+
+def register_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unknown devices, silent entries, and sensors that seem to be listed in the wrong room."""
+    readings, register = (read_table(spark, data_dir, name) for name in PLACED_READINGS)
+    return buildings.audit_register(readings, register)
+
+
 def jump_classification(
     spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:

@@ -14,6 +14,7 @@ TABLES = (
     "legacy_readings",
     "legacy_averages",
     "legacy_alerts",
+    "sensor_register",
 )
 
 SPARK_TYPES = {

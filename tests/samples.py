@@ -39,6 +39,7 @@ TABLE_FIELDS = {
     "legacy_readings": LEGACY_READING,
     "legacy_averages": LEGACY_AVERAGE,
     "legacy_alerts": LEGACY_ALERT,
+    "sensor_register": dict.fromkeys(("sensor_id", "room_id", "building_id"), "bigint"),
 }
 
 BROKEN_PAYLOADS = [
@@ -192,6 +193,7 @@ def odd_tables():
             (),
             (),
         ],
+        "sensor_register": [(1, 5, 1), (2, 5, 1), (9, 5, 2), (3, 6, None), (4, None, 1), (8, 6, 1)],
         "legacy_readings": legacy,
         "legacy_averages": [(3, at(hours=1), Decimal(20))] * 2
         + [(None, START), (3, None), (8, START)] * 2,
