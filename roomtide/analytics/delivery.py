@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from roomtide.functions.times import HOUR, floor_time, period_number, seconds_between
 from roomtide.operators.arrivals import has_key
-from roomtide.operators.balanced import exact_median, spread_join
+from roomtide.operators.balanced import exact_median, lookup_join
 from roomtide.operators.curation import copy_preference, curate, deduplicate
 from roomtide.operators.series import along_series, greatest_before
 from roomtide.operators.validation import in_current_types
@@ -33,10 +33,12 @@ def out_of_order_arrivals(readings: DataFrame) -> DataFrame:
 
     A negative median lag means that the sensor's clock runs ahead.
     """
-    stamped = readings.where(F.isnotnull("kafka_timestamp"))
-    lags = stamped.withColumns(
-        {"value": seconds_between("timestamp", "kafka_timestamp"), "weight": F.lit(1)}
+    stamped = materialize(
+        readings.where(F.isnotnull("kafka_timestamp"))
+        .groupBy(*READING_KEY, "kafka_timestamp")
+        .agg(F.count("*").alias("weight"))
     )
+    lags = stamped.withColumn("value", seconds_between("timestamp", "kafka_timestamp"))
     return (
         exact_median(lags, ["sensor_id"])
         .join(_late_arrivals(stamped), "sensor_id", "left")
@@ -60,14 +62,13 @@ def _late_arrivals(stamped: DataFrame) -> DataFrame:
         F.min("timestamp").alias("oldest"), F.max("timestamp").alias("newest")
     )
     seen = along_series(instants, {"seen": greatest_before(F.col("newest"))}, order=instant[:1])
-    # Few instants bring late rows. Written down, their size is known when the join is planned.
     tardy = materialize(seen.where(F.col("oldest") < F.col("seen")).select(*instant, "seen"))
     return (
-        stamped.join(tardy, instant)
+        lookup_join(stamped, tardy, instant, period_number("timestamp", HOUR))
         .where(F.col("timestamp") < F.col("seen"))
         .groupBy("sensor_id")
         .agg(
-            F.count("*").alias("late"),
+            F.sum("weight").alias("late"),
             F.max(seconds_between("timestamp", "seen")).alias("lateness"),
         )
     )

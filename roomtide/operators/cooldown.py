@@ -5,7 +5,8 @@ may raise a third of all alerts. The alerts are therefore grouped into slots as
 cooldown, each of which can hold at most one notification, and the sequential walk sees only
 each slot's count and its first few alerts. If a wait ends among a slot's unseen alerts, the
 walk halts there, and a further pass carries on with slots that start at the end of that wait.
-The result is exact for any ``lookahead``; a larger one merely saves passes.
+It also halts once it has seen ``span`` alerts, so that a long backlog never lies in one row.
+The result is exact for any ``lookahead`` and ``span``; larger ones merely save passes.
 """
 
 from functools import reduce
@@ -15,7 +16,8 @@ from pyspark.sql import functions as F
 
 from roomtide.functions.shapes import record
 from roomtide.functions.times import HOUR, MICROS_PER_SECOND, floor_div, from_micros, to_micros
-from roomtide.operators.balanced import spread_join
+from roomtide.operators.balanced import lookup_join
+from roomtide.operators.series import Reach
 from roomtide.workspace import materialize
 
 KEY = ["sensor_id", "alert_reason"]
@@ -23,6 +25,9 @@ SLOT = [*KEY, "slot"]
 
 # Up to this many rows per group, Spark picks a group's first rows before the shuffle.
 LOOKAHEAD = 1000
+SPAN = 16_000
+# Each slot counts for at least this many alerts, which bounds the notifications of a walk too.
+SLOT_WEIGHT = 50
 NO_WAIT = -(2**62)
 NOTIFICATIONS = "array<struct<message_id: bigint, at: bigint, suppressed_before: bigint>>"
 
@@ -39,6 +44,7 @@ def notify(
     folder: str,
     cooldown_seconds: int = HOUR,
     lookahead: int = LOOKAHEAD,
+    span: int = SPAN,
 ) -> tuple[DataFrame, DataFrame]:
     """The notifications among ``alerts`` given the running ``waits``, and the waits afterwards.
 
@@ -50,17 +56,15 @@ def notify(
     clock_slot = floor_div(F.col("at"), cooldown)
     pending, passes = alerts.withColumn("slot", clock_slot), []
     while True:
-        walked = materialize(_walk(_slots(pending, lookahead), waits, cooldown), folder)
+        walked = materialize(_walk(_slots(pending, lookahead, span), waits, cooldown), folder)
         passes.append(walked.select(*KEY, F.inline("sent")))
         waits = walked.select(*KEY, "wait_until", "suppressed")
         halted = walked.where(F.isnotnull("halted_at")).select(*KEY, "halted_at", "wait_until")
         if halted.isEmpty():
             break
-        pending = (
-            spread_join(alerts, halted, KEY, clock_slot)
-            .where(F.col("at") >= F.col("halted_at"))
-            .withColumn("slot", floor_div(F.col("at") - F.col("wait_until"), cooldown))
-        )
+        left = lookup_join(pending, halted, KEY, clock_slot).where(F.col("at") >= F.col("halted_at"))
+        slot = floor_div(F.col("at") - F.col("wait_until"), cooldown).alias("slot")
+        pending = materialize(left.select(*alerts.columns, slot), folder)
     notifications = reduce(DataFrame.unionByName, passes).select(
         "message_id",
         "alert_reason",
@@ -71,7 +75,8 @@ def notify(
     return notifications, waits
 
 
-def _slots(alerts: DataFrame, lookahead: int) -> DataFrame:
+def _slots(alerts: DataFrame, lookahead: int, span: int) -> DataFrame:
+    """Per key, its first slots up to ``span``, and the next one marked as ``beyond``."""
     position = F.row_number().over(Window.partitionBy(*SLOT).orderBy("at", "message_id"))
     heads = (
         alerts.withColumn("position", position)
@@ -80,9 +85,16 @@ def _slots(alerts: DataFrame, lookahead: int) -> DataFrame:
         .agg(F.sort_array(F.collect_list(F.struct("at", "message_id"))).alias("head"))
     )
     totals = alerts.groupBy(*SLOT).agg(F.count("*").alias("total"), F.max("at").alias("last_at"))
-    slot = F.struct("slot", "total", "last_at", "head")
-    return heads.join(totals, SLOT).groupBy(*KEY).agg(
-        F.sort_array(F.collect_list(slot)).alias("slots")
+    earlier = Reach.BEFORE.window(KEY, "slot")
+    weight_before = F.sum(F.greatest(F.size("head"), F.lit(SLOT_WEIGHT))).over(earlier)
+    slot = F.struct("slot", "total", "last_at", "head", "beyond")
+    return (
+        heads.join(totals, SLOT)
+        .withColumn("beyond", F.zeroifnull(weight_before) >= span)
+        .withColumn("further", F.count_if("beyond").over(earlier))
+        .where(F.col("further") == 0)
+        .groupBy(*KEY)
+        .agg(F.sort_array(F.collect_list(slot)).alias("slots"))
     )
 
 
@@ -104,8 +116,8 @@ def _walk(slots: DataFrame, waits: DataFrame, cooldown: int) -> DataFrame:
         all_suppressed = state.withField("suppressed", state["suppressed"] + slot["total"])
         return (
             F.when(state["halted_at"].isNotNull(), state)
-            .when(slot["last_at"] < state["wait_until"], all_suppressed)
-            .when(chosen.isNotNull(), notified)
+            .when(~slot["beyond"] & (slot["last_at"] < state["wait_until"]), all_suppressed)
+            .when(~slot["beyond"] & chosen.isNotNull(), notified)
             .otherwise(state.withField("halted_at", slot["head"][0]["at"]))
         )
 

@@ -1,16 +1,24 @@
 """The searches that avoid comparing all pairs find what comparing all pairs finds."""
 
 import numpy as np
+import pandas as pd
 import pytest
 
+from roomtide.models import neighbours
 from roomtide.models.components import connected_components
 from roomtide.models.neighbours import nearest_neighbours, spanning_links
+from roomtide.workspace import materialize
 from tests.compare import assert_same_rows
 from tests.samples import frame
 
 EDGE = {"id": "bigint", "other": "bigint"}
 
 
+@pytest.fixture(autouse=True)
+def small_pieces(monkeypatch):
+    monkeypatch.setattr(neighbours, "PIECE_ROWS", 30)
+
+
 def awkward_vectors():
     """A thin cloud, a dense crowd, many copies, a lattice full of ties, and a far loner."""
     rng = np.random.default_rng(9)
@@ -45,6 +53,20 @@ def test_nearest_neighbours_are_exact(spark, size):
     assert_same_rows(nearest_neighbours(points(spark, vectors), 5), expected)
 
 
+def test_a_crowded_cell_is_compared_whole_but_in_bounded_pieces(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "PIECE_ROWS", 50)
+    placed = spark.range(900).selectExpr(
+        "id", "array(double(id)) AS vector", "if(id < 300, 0, id DIV 10) AS cell"
+    )
+
+    def sizes(guests, hosts):
+        yield pd.DataFrame({"guests": [len(guests)], "hosts": [len(hosts)]})
+
+    met = neighbours._meet(placed, materialize(placed), sizes, "guests int, hosts int").collect()
+    assert max(map(max, met)) < 75
+    assert sum(guests * hosts for guests, hosts in met) == 300**2 + 60 * 10**2
+
+
 def test_few_links_connect_what_all_agreeing_pairs_connect(spark):
     vectors, tolerances = awkward_vectors(), [1.0, 0.5, 1.5]
     agreeing = (np.abs(vectors[:, None] - vectors) < tolerances).all(axis=2)

@@ -5,6 +5,7 @@ from datetime import timedelta
 
 import pytest
 
+from roomtide.operators import cooldown
 from roomtide.operators.cooldown import no_waits, notify
 from roomtide.operators.messages import decode_typed
 from roomtide.schemas import NOTIFICATION
@@ -86,8 +87,21 @@ def test_waits_and_suppressed_counts_outlive_a_crash(feed, crash_once):
     assert_same_rows(sent.select("message_id", "suppressed_before"), [(0, 0), (3, 2)])
 
 
-@pytest.mark.parametrize("lookahead", [3, 1000])
-def test_notifications_equal_a_walk_through_all_alerts(spark, tmp_path, lookahead):
+def test_a_long_backlog_of_one_sensor_never_lies_in_one_row(spark):
+    every_five_seconds = spark.range(3 * 69_120).selectExpr(
+        "if(id % 3 = 0, -1, id % 1000) AS sensor_id",
+        "'stuffy' AS alert_reason",
+        "id DIV 3 * 5000000 AS at",
+        "id AS message_id",
+        "id DIV 2160 AS slot",
+    )
+    rows = cooldown._slots(every_five_seconds, cooldown.LOOKAHEAD, cooldown.SPAN)
+    longest = rows.selectExpr("max(size(flatten(slots.head)))").first()[0]
+    assert longest <= cooldown.SPAN + 2 * cooldown.LOOKAHEAD
+
+
+@pytest.mark.parametrize("bounds", [{"lookahead": 3}, {"span": 100}, {}], ids=str)
+def test_notifications_equal_a_walk_through_all_alerts(spark, tmp_path, bounds):
     rng = random.Random(7)
     alerts = sorted(
         (at(minutes=rng.randrange(20, 330)), message_id, rng.choice([1] * 20 + [2]), "stuffy")
@@ -102,6 +116,6 @@ def test_notifications_equal_a_walk_through_all_alerts(spark, tmp_path, lookahea
             suppressed[sensor] += 1
 
     early, late = frame(spark, alerts[:250], ALERT), frame(spark, alerts[250:], ALERT)
-    first, waits = notify(early, no_waits(early), str(tmp_path), lookahead=lookahead)
-    second, _ = notify(late, waits, str(tmp_path), lookahead=lookahead)
+    first, waits = notify(early, no_waits(early), str(tmp_path), **bounds)
+    second, _ = notify(late, waits, str(tmp_path), **bounds)
     assert_same_rows(first.union(second), expected)
