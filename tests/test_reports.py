@@ -48,7 +48,8 @@ def test_the_air_change_rate_is_read_from_the_decay(spark):
 
     readings = frame(spark, [*decay(1, 0.3), *decay(2, 1.2), *decay(3, 0), (4, at(), 20.0)])
     rates = {row[0]: row.air_changes_per_hour for row in ventilation_rates(readings).collect()}
-    assert rates == pytest.approx({1: 0.3, 2: 1.2, 3: None}, rel=0.01)
+    assert rates.pop(3) is None
+    assert rates == pytest.approx({1: 0.3, 2: 1.2}, rel=0.01)
 
 
 @pytest.mark.parametrize("every_seconds, noise", [(10, 15), (60, 0), (300, 5), (900, 0)])

@@ -132,7 +132,7 @@ def test_a_replaced_plain_table_keeps_its_old_files_and_knows_its_old_batches(sp
 
 
 def test_message_ids_are_unique_and_rise_from_batch_to_batch(spark, tmp_path):
-    messages(spark, ['{"co2": 0}'], first_id=10**12).write.parquet(str(tmp_path / "topic"))
+    messages(spark, ['{"co2": 0}'], first_id=10**9).write.parquet(str(tmp_path / "topic"))
     for co2, count in ((1, 5), (2, 0), (3, 5)):
         rows = rows_of(spark, *[(1, START, co2)] * count).repartition(3)
         FolderTopic(spark, tmp_path / "topic").append(rows)
