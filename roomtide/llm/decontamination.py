@@ -14,7 +14,15 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roomtide.llm.corpus import digest, document_id, row_key, store, whole_text, without, word_shingles
+from roomtide.llm.corpus import (
+    digest,
+    document_id,
+    row_key,
+    store,
+    whole_text,
+    without,
+    word_shingles,
+)
 from roomtide.operators.balanced import lookup_join, salt, spread_join
 
 SHINGLE_WORDS = 5

@@ -41,19 +41,21 @@ def encode_texts(docs: DataFrame, tokenizer: str, lexicon_words: int = LEXICON_W
     added; one that is spelled out in a text becomes its id.
 
     Null and empty texts have no ids, and texts and words of any length are encoded whole. Repeated
-    rows each return, and ids may be null. Other columns are ignored, and an empty table gives no rows.
+    rows each return, and ids may be null. Other columns are ignored, and an empty table gives no
+    rows.
     """
     spark, definition = docs.sparkSession, Path(tokenizer).read_bytes()
     vocabulary, vocabulary_name = Vocabulary(definition), ship_file(spark, definition)
     texts = docs.select(document_id(), whole_text().alias("text"))
     words = _frequent_words(texts, vocabulary_name, lexicon_words)
     lexicon = compile_lexicon({word: vocabulary.encode(word) for word in words})
-    encode = partial(_encode, vocabulary_name=vocabulary_name, lexicon_name=ship_file(spark, lexicon))
+    lexicon_name = ship_file(spark, lexicon)
+    encode = partial(_encode, vocabulary_name=vocabulary_name, lexicon_name=lexicon_name)
     return map_batches(texts, encode, "doc_id long, n_tokens long, ids binary")
 
 
 def decode_ids(encoded: DataFrame, tokenizer: str) -> DataFrame:
-    """Per row its ``doc_id``, its packed ``ids`` and their ``decoded`` text, special tokens included.
+    """Per row its ``doc_id``, its packed ``ids`` and their ``decoded`` text, with special tokens.
 
     A vocabulary with a byte-level decoder gives back the original text. One without a decoder
     gives its tokens with spaces between them, as the tokenizers library does. Null or empty ids

@@ -37,7 +37,8 @@ def learn_languages(
     """
     spare = F.greatest(F.length("text") - _PASSAGE_CHARS + 1, F.lit(1))
     # The passage starts at a letter: the first from the picked place on, or else the first of all.
-    rotated = F.concat(F.substr("text", (F.pmod(F.xxhash64("text"), spare) + 1).cast("int")), F.lit(" "), "text")
+    place = (F.pmod(F.xxhash64("text"), spare) + 1).cast("int")
+    rotated = F.concat(F.substr("text", place), F.lit(" "), "text")
     passage = F.regexp_extract(rotated, rf"(?s)\p{{L}}.{{0,{_PASSAGE_CHARS - 1}}}", 0)
     by_chance = Window.partitionBy("lang").orderBy(F.xxhash64("passage"), "passage")
     samples = (

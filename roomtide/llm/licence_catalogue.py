@@ -49,7 +49,8 @@ def known_licences() -> Iterator[tuple[str, str]]:
     for file in sorted(files(__package__).joinpath("licence_texts").iterdir(), key=str):
         licence, terms = file.name.removesuffix(".txt"), file.read_text(encoding="utf-8")
         for title in ["", *names[licence], *(f"The {name}" for name in names[licence])]:
-            yield from ((licence, f"{title}\n{claim}\n{terms}") for claim in ("", "All rights reserved."))
+            yield licence, f"{title}\n{terms}"
+            yield licence, f"{title}\nAll rights reserved.\n{terms}"
 
 
 def _names() -> Iterator[tuple[str, list[str]]]:
@@ -58,8 +59,8 @@ def _names() -> Iterator[tuple[str, list[str]]]:
     for stem, name, versions in _FAMILIES:
         for version in versions:
             numbers = sorted({version, version.removesuffix(".0")})
-            forms = [f"{stem} {{}}", f"{stem} v{{}}", f"{name} {{}}", f"{name} v{{}}", f"{name}, version {{}}"]
-            yield f"{stem}-{version}", [form.format(number) for form in forms for number in numbers]
+            starts = [f"{stem} ", f"{stem} v", f"{name} ", f"{name} v", f"{name}, version "]
+            yield f"{stem}-{version}", [start + number for start in starts for number in numbers]
     for terms in ("BY", "BY-SA", "BY-ND", "BY-NC", "BY-NC-SA", "BY-NC-ND"):
         spelled = "-".join(_CREATIVE_COMMONS_TERMS[term] for term in terms.split("-"))
         for version, reach in (("3.0", "Unported"), ("4.0", "International")):

@@ -54,12 +54,12 @@ def scan_licences(docs: DataFrame, catalogue: DataFrame | None = None) -> DataFr
     """
     catalogue = default_catalogue(docs.sparkSession) if catalogue is None else catalogue
     known = catalogue.select("licence", _canonical(_plain(whole_text())).alias("form"))
-    known = known.where(F.col("form") != "").select("licence", digest(F.col("form")).alias("digest"))
+    known = known.where("form != ''").select("licence", digest(F.col("form")).alias("digest"))
 
     units = docs.select(document_id(), row_key(), "text").select(
         "doc_id", "row_key", F.posexplode(let(_plain(whole_text()), _units)).alias("at", "unit")
     )
-    digests = units.select("doc_id", "row_key", "at", digest(_canonical(F.col("unit"))).alias("digest"))
+    digests = units.withColumn("digest", digest(_canonical(F.col("unit")))).drop("unit")
     matched = lookup_join(digests, store(known.distinct()), ["digest"], salt("row_key"), "left")
     entire, found = F.col("at") == 0, F.isnotnull("licence")
     return (
@@ -82,7 +82,7 @@ def default_catalogue(spark: SparkSession) -> DataFrame:
 
 
 def _plain(text: Column) -> Column:
-    """Lower case without copyright lines, list marks, punctuation and spaces, but still in lines."""
+    """Lower-case lines without copyright claims, list marks, punctuation and spaces."""
     unsigned = F.regexp_replace(F.lower(text), f"{_LINE_START}(?:{_COPYRIGHT}|{_LIST_MARK})", "")
     return F.replace(F.regexp_replace(unsigned, _IGNORED, ""), F.lit(" "))
 

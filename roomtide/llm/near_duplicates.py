@@ -5,7 +5,7 @@ Texts with the same words are one *node*, and nodes that agree on a band of regi
 pairs are estimated from their registers, confirmed on their full sets, and reported only if they
 connect something new.
 
-1. Every node meets the pivots of its buckets, which connects a family of near copies in linear time.
+1. Every node meets the pivots of its buckets, which connects a family of copies in linear time.
 2. In a bucket that still holds several components, those outside the largest meet all the others.
    So every pair that shares a band is either compared or already connected.
 3. Before that, a crowded bucket loses the nodes that provably have too many shingles of their own
@@ -84,7 +84,8 @@ def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     texts = docs.select(document_id(), row_key(), whole_text().cast("binary").alias("text"))
     schema = "doc_id long, row_key binary, n_shingles long, wording binary, registers binary"
     with scratch_folder(docs.sparkSession) as folder:
-        sketches = store(map_batches(texts, partial(_sketch, similarity=similarity), schema), folder)
+        sketch = partial(_sketch, similarity=similarity)
+        sketches = store(map_batches(texts, sketch, schema), folder)
         nodes = (
             sketches.where("n_shingles > 0")
             .groupBy("wording", "n_shingles", "registers")
@@ -99,7 +100,8 @@ def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
         named = store(named.select("wording", "component_id"), folder)
 
         component = F.coalesce("component_id", "doc_id")
-        result = lookup_join(sketches.drop("registers"), named, ["wording"], salt("row_key"), "left")
+        rows = sketches.drop("registers")
+        result = lookup_join(rows, named, ["wording"], salt("row_key"), "left")
         kept = F.col("doc_id").eqNullSafe(component).alias("kept")
         return store(
             result.select("doc_id", "n_shingles", component.alias("component_id"), kept, "row_key")
@@ -123,7 +125,8 @@ def _connect(
         for at in range(0, 2 * REGISTERS, width)
     ]
     banded = nodes.select("node", "n_shingles", F.explode(F.array(bands)).alias("bucket"))
-    members = with_totals(banded, "bucket", "node", F.col("n") > 1, n=F.count("*"), pivot=F.min("node"))
+    several = F.col("n") > 1
+    members = with_totals(banded, "bucket", "node", several, n=F.count("*"), pivot=F.min("node"))
     members = store(members, folder)
     details = nodes.join(members.select("node").distinct(), "node").join(texts, "row_key")
     details = store(details.dropDuplicates(["row_key"]).select("node", "registers", "text"), folder)
@@ -155,7 +158,8 @@ def _without_loners(
         return members
     crowd = members.where(crowded).select(*_SEAT).distinct().join(details, "node")
     listed = partial(_list_shingles, similarity=similarity)
-    shingles = map_batches(crowd, listed, "node long, component long, n_shingles long, shingle long")
+    schema = "node long, component long, n_shingles long, shingle long"
+    shingles = map_batches(crowd, listed, schema)
     foreign = F.min("component") != F.max("component")
     sociable = (
         with_totals(store(shingles, folder), "shingle", "node", F.col("foreign"), foreign=foreign)
@@ -189,7 +193,7 @@ def _seats_by_bucket(members: DataFrame, folder: str) -> DataFrame:
 
 
 def _meet(seats: DataFrame, details: DataFrame, similarity: Similarity) -> DataFrame:
-    """Links between each group's hosts and guests; every block of one meets every block of the other."""
+    """Links within each group, whose hosts and guests meet block by block."""
     host = F.col("host")
 
     def blocks(side: Column) -> Column:
@@ -218,7 +222,8 @@ def _new_links(meeting: pa.Table, similarity: Similarity) -> Iterator[tuple[int,
     """Band, estimate and confirm within one meeting, likeliest pairs first."""
     node, size, is_host = (meeting[name].to_numpy() for name in ("node", "n_shingles", "host"))
     component = meeting["component"].to_numpy().copy()
-    registers = np.frombuffer(b"".join(meeting["registers"].to_pylist()), "<u2").reshape(len(node), -1)
+    packed = b"".join(meeting["registers"].to_pylist())
+    registers = np.frombuffer(packed, "<u2").reshape(-1, REGISTERS)
     bands = registers.view(f"S{2 * similarity.band_width}")
 
     @cache
@@ -227,14 +232,15 @@ def _new_links(meeting: pa.Table, similarity: Similarity) -> Iterator[tuple[int,
         return set(zip(*(words[at:] for at in range(min(similarity.shingle_words, len(words))))))
 
     for host in np.flatnonzero(is_host):
-        fits = 100 * np.minimum(size, size[host]) >= similarity.percent * np.maximum(size, size[host])
+        smaller, larger = np.minimum(size, size[host]), np.maximum(size, size[host])
+        fits = 100 * smaller >= similarity.percent * larger
         guests = np.flatnonzero(~is_host & fits & (component != component[host]))
         guests = guests[(bands[guests] == bands[host]).any(axis=1)]
         if not len(guests):
             continue
         estimates = estimate_jaccard(registers[host], size[host], registers[guests], size[guests])
-        plausible = np.argsort(-estimates)[: np.count_nonzero(estimates >= similarity.least_estimate)]
-        for guest in guests[plausible]:
+        plausible = np.count_nonzero(estimates >= similarity.least_estimate)
+        for guest in guests[np.argsort(-estimates)[:plausible]]:
             if component[guest] == component[host]:
                 continue
             common = len(shingles(host) & shingles(guest))

@@ -65,7 +65,7 @@ def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 def shard_assignments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's place in shards of equal bytes, with a checksum to audit the shards by.
 
-    Shards that are balanced by bytes are cut anew when their number grows, so ``grown_shard`` is null.
+    Shards balanced by bytes are cut anew when their number grows, so ``grown_shard`` is null.
     """
     docs = _documents(spark, data_dir)
     audited = docs.select("doc_id", "text", F.crc32(whole_text()).alias("text_crc32"))
@@ -98,7 +98,7 @@ def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def plain_sql(plan: str) -> str | None:
-    """What the plan of that name returns, as plain DuckDB SQL with no regard for scale, if stated."""
+    """What the plan of that name returns as plain DuckDB SQL, where SQL can state it."""
     file = files(__package__).joinpath("sql", f"{plan}.sql")
     return file.read_text(encoding="utf-8") if file.is_file() else None
 

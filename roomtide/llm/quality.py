@@ -47,7 +47,8 @@ def judge_quality(
     )
     name = F.substring(F.regexp_extract(F.lower(host), _HOST, 1), 1, _LONGEST_HOST)
     measures = F.inline(F.array(text_measures(whole_text())))
-    measured = docs.select(document_id(), row_key(), F.nullif(name, F.lit("")).alias("host"), measures)
+    name = F.nullif(name, F.lit("")).alias("host")
+    measured = docs.select(document_id(), row_key(), name, measures)
     measured = store(measured.withColumn("base_failed", failed))
 
     rates = store(host_failure_rates(measured, rules).select("host", "host_failure_rate"))
@@ -109,7 +110,8 @@ def _beta_prior(hosts: DataFrame, least: float, most: float) -> tuple[float, flo
     much hosts really differ.
     """
     rate = F.col("n_failed") / F.col("n_docs")
-    mean, variance, noise = hosts.agg(F.avg(rate), F.var_pop(rate), F.avg(1 / F.col("n_docs"))).first()
+    moments = hosts.agg(F.avg(rate), F.var_pop(rate), F.avg(1 / F.col("n_docs")))
+    mean, variance, noise = moments.first()
     if not variance or noise == 1:
         return mean or 0.0, most
     correlation = (variance / (mean * (1 - mean)) - noise) / (1 - noise)

@@ -48,7 +48,8 @@ def link_quotations(
             numbered.drop("sentences")
             .join(parents.select("message", "parent_sent"), "message", "left")
             .join(_roots(parents, folder), "message", "left")
-            .withColumns({"conversation": F.coalesce("root", "message"), "depth": F.zeroifnull("depth")})
+            .withColumn("conversation", F.coalesce("root", "message"))
+            .fillna(0, "depth")
         )
         ranked = number_rows(store(placed, folder), ["conversation", "depth", "message"], "rank")
     position = (F.col("rank") - F.col("first")).alias("position")
@@ -63,12 +64,13 @@ def format_conversations(
     """The result of ``link_quotations`` as transcripts, one row per ``conversation`` and ``part``.
 
     A long conversation continues in further parts, so that no row grows without bound. Each row
-    has its ``thread``, ``n_turns``, the turns' ``sent`` and ``parent_sent`` values in order, and the
+    has its ``thread``, ``n_turns``, the turns' ``sent`` and ``parent_sent`` in order, and the
     ``transcript``: the template filled with each turn's role, ``unknown`` if null, and text.
     """
-    turn = F.format_string(template, F.coalesce(F.col("role").cast("string"), F.lit("unknown")), "text")
+    role = F.coalesce(F.col("role").cast("string"), F.lit("unknown"))
+    turn = F.format_string(template, role, "text").alias("turn")
     part = F.floor(F.col("position") / turns_per_part).alias("part")
-    turns = F.sort_array(F.collect_list(F.struct("position", "sent", "parent_sent", turn.alias("turn"))))
+    turns = F.sort_array(F.collect_list(F.struct("position", "sent", "parent_sent", turn)))
     return (
         linked.groupBy("thread", "conversation", part)
         .agg(turns.alias("turns"))
@@ -89,11 +91,13 @@ def _parse(text: Column) -> Column:
 
     def split_marks(line: Column) -> Column:
         level = F.regexp_count(F.regexp_extract(line, _QUOTE_MARKS, 0), F.lit(">"))
-        return F.struct(level.alias("level"), F.regexp_replace(line, _QUOTE_MARKS, "").alias("body"))
+        body = F.regexp_replace(line, _QUOTE_MARKS, "")
+        return F.struct(level.alias("level"), body.alias("body"))
 
     def parts(lines: Column) -> Column:
         own = F.concat_ws("\n", F.filter(lines, lambda line: line.level == 0).body)
-        sentences = F.transform(F.array_distinct(lines.level), lambda level: _sentences(lines, level))
+        levels = F.array_distinct(lines.level)
+        sentences = F.transform(levels, lambda level: _sentences(lines, level))
         return F.struct(
             F.btrim(own, F.lit(" \t\r\n")).alias("text"), F.flatten(sentences).alias("sentences")
         )
@@ -102,7 +106,7 @@ def _parse(text: Column) -> Column:
 
 
 def _without_attributions(lines: Column) -> Column:
-    """Drop lines like "Kim wrote:" that introduce a deeper quote, directly or after a blank line."""
+    """Drop lines like "Kim wrote:" that lead to a deeper quote, at once or after a blank line."""
 
     def stays(line: Column, at: Column) -> Column:
         following = F.get(lines, at + 1)
@@ -116,7 +120,7 @@ def _sentences(lines: Column, level: Column) -> Column:
     # Lines of other levels become blank, and so end a sentence as a paragraph break does.
     bodies = F.transform(lines, lambda line: F.when(line.level == level, line.body).otherwise(""))
     sentences = F.split(F.lower(F.concat_ws("\n", bodies)), _SENTENCE_END)
-    plain = F.transform(sentences, lambda sentence: F.regexp_replace(sentence, r"[^\p{L}\p{N}]+", ""))
+    plain = F.transform(sentences, lambda own: F.regexp_replace(own, r"[^\p{L}\p{N}]+", ""))
     return F.transform(
         F.array_distinct(F.array_remove(plain, "")),
         lambda form: F.struct(
@@ -140,18 +144,18 @@ def _parents(numbered: DataFrame) -> DataFrame:
         "level",
         "size",
     )
-    earlier = Window.rowsBetween(Window.unboundedPreceding, -1)
+    writer, earlier = F.max("parent"), Window.rowsBetween(Window.unboundedPreceding, -1)
     carried = (
         uses.groupBy("sentence", "slice")
         .agg(F.max("parent").alias("parent"))
-        .withColumn("parent", F.max("parent").over(earlier.partitionBy("sentence").orderBy("slice")))
+        .withColumn("parent", writer.over(earlier.partitionBy("sentence").orderBy("slice")))
         .where(F.isnotnull("parent"))
     )
     # A carried writer has no message and so sorts first; a message's quotes precede its own words.
     in_slice = earlier.partitionBy("sentence", "slice").orderBy("message", F.desc("level"))
     parents = (
         uses.unionByName(carried, allowMissingColumns=True)
-        .withColumn("parent", F.max("parent").over(in_slice))
+        .withColumn("parent", writer.over(in_slice))
         .where(~written & F.isnotnull("parent"))
         .groupBy("message", "level", "parent")
         .agg(F.sum("size").alias("size"))
@@ -164,7 +168,8 @@ def _parents(numbered: DataFrame) -> DataFrame:
 
 def _roots(parents: DataFrame, folder: str) -> DataFrame:
     """Each reply's ``root`` and ``depth``. Every pass doubles how far up the chains are known."""
-    chains = parents.select("message", F.col("parent").alias("root"), F.lit(1).cast("long").alias("depth"))
+    one = F.lit(1).cast("long")
+    chains = parents.select("message", F.col("parent").alias("root"), one.alias("depth"))
     while True:
         above = chains.toDF("root", "next_root", "next_depth")
         jumped = store(spread_join(chains, above, ["root"], salt("message"), "left"), folder)

@@ -100,9 +100,10 @@ def _repeats(
 
     several = F.col("n") > 1
     anchored = scanned.where(F.isnotnull("anchor"))
-    shared = with_totals(anchored, "anchor", "row_key", several, n=F.count("*")).drop("n").distinct()
+    shared = with_totals(anchored, "anchor", "row_key", several, n=F.count("*"))
     cut_out = F.substring("data", F.col("start") + 1, F.col("length")).alias("data")
-    pieces = store(texts.join(shared, "row_key").select("row_key", "start", "anchor", cut_out), folder)
+    pieces = texts.join(shared.drop("n").distinct(), "row_key")
+    pieces = store(pieces.select("row_key", "start", "anchor", cut_out), folder)
 
     piece = digest(F.col("data")).alias("piece")
     counted = pieces.groupBy("anchor", "data").agg(F.count("*").alias("copies"))
@@ -122,7 +123,8 @@ def _repeats(
         in_pieces = in_pieces.union(_repeats(crowd, width, longer, shard_bytes, folder))
 
     origins = pieces.select("row_key", "start", piece)
-    placed = spread_join(origins, in_pieces.toDF("piece", "at", "length"), ["piece"], salt("row_key"))
+    hits = in_pieces.toDF("piece", "at", "length")
+    placed = spread_join(origins, hits, ["piece"], salt("row_key"))
     return within_shards.union(placed.select("row_key", F.col("start") + F.col("at"), "length"))
 
 
@@ -144,7 +146,8 @@ def _scan_shards(
         text, start, length = shard.spans(firsts, counts)
         missing = pa.nulls(len(firsts) - len(anchors), pa.int64())
         start += np.array(offsets)[text]
-        yield pa.array(keys).take(text), start, length, pa.concat_arrays([pa.array(anchors), missing])
+        anchors = pa.concat_arrays([pa.array(anchors), missing])
+        yield pa.array(keys).take(text), start, length, anchors
 
 
 def _merge_pieces(batches: Batches, width: int, shard_bytes: int) -> Iterator[Columns]:

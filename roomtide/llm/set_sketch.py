@@ -59,7 +59,8 @@ def estimate_jaccard(
         return -np.log1p((own - (1 - own) * similarity) * (1 / BASE - 1)) / np.log(BASE)
 
     greater, smaller = chance_to_exceed(share), chance_to_exceed(1 - share)
-    outcomes = ((one > others, greater), (one < others, smaller), (one == others, 1 - greater - smaller))
+    equal = 1 - greater - smaller
+    outcomes = ((one > others, greater), (one < others, smaller), (one == others, equal))
     likelihood = sum(
         seen.sum(axis=1, keepdims=True) * np.log(np.maximum(chance, 1e-12))
         for seen, chance in outcomes

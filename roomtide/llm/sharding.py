@@ -61,7 +61,8 @@ def assign_shards(
     passed = [name for name in docs.columns if name.lower() not in _ADDED]
     # Under numbered names the other columns cannot clash, and unused ones are still pruned.
     numbered = [f"_{number}" for number in range(len(passed))]
-    rows = docs.select(key, size, "doc_id", *map(quoted, passed)).toDF("key", "size", "id", *numbered)
+    rows = docs.select(key, size, "doc_id", *map(quoted, passed))
+    rows = rows.toDF("key", "size", "id", *numbered)
     with scratch_folder(spark) as folder:
         keys = store(rows.select("key", "size"), folder)
         cells, refined = _histogram(keys, shards, tolerance, heavy_share)

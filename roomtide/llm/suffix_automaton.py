@@ -44,7 +44,8 @@ class SuffixAutomaton:
         symbol_of = np.full(256, foreign, np.min_scalar_type(symbols))
         symbol_of[letters], symbol_of[PADDING] = np.arange(2, symbols), padding
         root = symbols
-        table = np.empty((root + self._n_states, symbols), np.min_scalar_type(root + self._n_states))
+        rows = root + self._n_states
+        table = np.empty((rows, symbols), np.min_scalar_type(rows))
         table[:] = np.arange(symbols)
         table[:, padding] = root
         table[root + self._sources, symbol_of[self._labels]] = root + self._targets

@@ -149,7 +149,7 @@ def _word_pattern(spec: dict) -> str:
     """The pattern of a word, provided that the definition is of a supported kind."""
     model, splitting = spec["model"], spec["pre_tokenizer"] or {}
     *splits, mapping = splitting.get("pretokenizers", [splitting])
-    options = [model.get(name) for name in ("dropout", "continuing_subword_prefix", "ignore_merges")]
+    options = list(map(model.get, ("dropout", "continuing_subword_prefix", "ignore_merges")))
     for token in spec["added_tokens"]:
         options += [token[name] for name in ("single_word", "lstrip", "rstrip", "normalized")]
     options.append(mapping.get("add_prefix_space"))

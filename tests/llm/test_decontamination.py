@@ -35,11 +35,13 @@ def test_findings_equal_brute_force_for_items_of_all_sizes(spark, no_broadcasts)
         at_limit = 4 + (len(words) - 3) // 2
         for variant, size in enumerate([at_limit - 1, at_limit, len(words)]):
             part = ",\n".join(words[:size]).upper()
-            rows.append((3 * n + variant, f"{prose(n, rng.randint(0, 300))} {part}. {prose(-n, 9)}"))
+            before = prose(n, rng.randint(0, 300))
+            rows.append((3 * n + variant, f"{before} {part}. {prose(-n, 9)}"))
     rows.append((800, f"{prose('haystack', 30_000)} {items[3][1]}"))
     items += [(70, None), (71, ""), (72, "only four words here"), items[9], (73, items[9][1])]
     items += [(None, prose("twice", 20)), (74, prose("no id", 20))]
-    result = find_contamination(corpus(spark, rows), benchmark(spark, items)).drop("row_key").collect()
+    found = find_contamination(corpus(spark, rows), benchmark(spark, items))
+    result = found.drop("row_key").collect()
     assert_same_rows(result, brute_force(rows, items))
     assert {row.doc_id for row in result if row.item_id == 3} == {10, 11, 800}
 

@@ -31,7 +31,8 @@ def test_phrases_are_the_longest_matches(sample, text):
 
 def test_whole_texts_decide_and_those_without_letters_are_undetermined(spark, languages):
     mixed = f"{ENGLISH} " * 500 + f"{GERMAN} " * 2000
-    rows = [(1, "They think the NORTH is worth it!"), (2, "Ist das schön?"), (3, mixed), (4, "1 + 2")]
+    texts = ["They think the NORTH is worth it!", "Ist das schön?", mixed, "1 + 2"]
+    rows = list(enumerate(texts, 1))
     result = identify_languages(corpus(spark, rows + odd_rows()), languages).collect()
     assert list(languages) == ["de", "en"] and len(result) == len(rows + odd_rows())
     predicted = {row.doc_id: row.lang_pred for row in result}

@@ -24,8 +24,8 @@ def test_layout_does_not_matter_but_every_word_does(spark):
         (terms("MIT") + "Not for commercial use.", [], False),
         (f"{prose(1, 30_000)}\nLicensed under CC BY-NC 4.0.", ["CC-BY-NC-4.0"], False),
         ("Intro\n\nLicenced under the Apache\nLicence, Version 2.0\n\nEnd", ["Apache-2.0"], False),
-        ("This work is licensed under the GNU General Public License, version 3.", ["GPL-3.0"], True),
-        ("// SPDX-License-Identifier: MPL-2.0\nReleased under the MIT License.", ["MIT", "MPL-2.0"], False),
+        ("This work is licensed under the GNU General Public License v3.", ["GPL-3.0"], True),
+        ("// SPDX-License-Identifier: MPL-2.0\nReleased under MIT.", ["MIT", "MPL-2.0"], False),
         ("This is not released under the MIT License.", [], False),
     ]
     rows = [(n, text) for n, (text, _, _) in enumerate(cases)]
@@ -35,7 +35,8 @@ def test_layout_does_not_matter_but_every_word_does(spark):
 
 
 def test_an_own_catalogue_with_ties_and_blanks(spark, no_broadcasts):
-    entries = [("b", "Ours alone."), ("a", "OURS, alone"), ("a", "ours alone"), ("blank", "--"), ("null", None)]
+    entries = [("b", "Ours alone."), ("a", "OURS, alone"), ("a", "ours alone")]
+    entries += [("blank", "--"), ("null", None)]
     catalogue = spark.createDataFrame(entries, "licence string, text string")
     result = scan_licences(corpus(spark, [(1, "ours\nalone"), (2, "")]), catalogue)
     assert_same_rows(result, [(1, ["a", "b"], True), (2, [], False)])

@@ -87,7 +87,8 @@ def test_crowds_lose_no_link_when_meetings_are_small(spark, monkeypatch, no_broa
 
 def test_one_row_of_each_group_stays_with_its_columns(spark):
     text = prose(3, 200)
-    docs = corpus(spark, [(2, text), (1, edited(text, 1, 0)), (3, "a"), (3, "a"), (4, None), (5, "")])
+    rows = [(2, text), (1, edited(text, 1, 0)), (3, "a"), (3, "a"), (4, None), (5, "")]
+    docs = corpus(spark, rows)
     result = drop_near_duplicates(docs)
     assert result.columns == docs.columns
     assert sorted(row.doc_id for row in result.collect()) == [1, 3, 4, 5]

@@ -36,7 +36,9 @@ def sha256(content):
     return hashlib.sha256(content).hexdigest()
 
 
-@pytest.mark.parametrize("name", ["quality_verdicts", "benchmark_leaks", "near_duplicate_components"])
+@pytest.mark.parametrize(
+    "name", ["quality_verdicts", "benchmark_leaks", "near_duplicate_components"]
+)
 def test_plans_match_their_sql(spark, folder, name):
     with duckdb.connect() as connection:
         for table in ("documents", "benchmark"):
@@ -68,7 +70,8 @@ def test_encoding_digests_match_the_library(spark, folder, texts, library):
 def test_every_licence_line_of_the_corpus_is_found(spark, folder, texts):
     stating = [(doc_id,) for doc_id, text in texts if re.search("Licen|rights reserved", text)]
     assert stating
-    assert_same_rows(plans.licence_scan(spark, folder).where("size(licences) > 0")[["doc_id"]], stating)
+    found = plans.licence_scan(spark, folder).where("size(licences) > 0")
+    assert_same_rows(found.select("doc_id"), stating)
 
 
 def test_languages_of_held_out_documents(spark, data_root):

@@ -17,12 +17,14 @@ def brute_force(doc_id, text):
     repeats = len({at + n for at, own in enumerate(windows) if seen[own] > 1 for n in range(3)})
     symbols = sum(map(text.count, "#*$%&|<>"))
     failed = len(words) < 50 or 2 * repeats > len(words)
-    return doc_id, len(words), len("".join(words)), symbols, len(lines) - len(set(lines)), repeats, failed
+    dup_lines = len(lines) - len(set(lines))
+    return doc_id, len(words), len("".join(words)), symbols, dup_lines, repeats, failed
 
 
 def test_measures_equal_brute_force_at_the_limits_and_on_odd_rows(spark):
     twice = f"{prose(1, 25)}\n{prose(1, 25)}\n"
-    texts = [prose(2, 49), prose(2, 50), twice + prose(3, 50), twice + prose(3, 49), "a a a a", "a a a"]
+    texts = [prose(2, 49), prose(2, 50), twice + prose(3, 50), twice + prose(3, 49)]
+    texts += ["a a a a", "a a a"]
     rows = [*enumerate([*texts, "x\r\nx\nx\n \n \n#*$%&|<>! 😀\x0by\x0c"]), *odd_rows()]
     result = judge_quality(corpus(spark, rows, source=[None] * len(rows))).collect()
     assert_same_rows([row[:7] for row in result], [brute_force(*row) for row in rows])

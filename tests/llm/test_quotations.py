@@ -14,10 +14,11 @@ def messages(spark, rows):
 
 
 def test_nested_trimmed_and_rewrapped_quotes_find_their_originals(spark):
+    nested = "> Ann wrote:\n>> Is the room too warm?"
     rows = [
         (1, 0, "ann", "Is the room too warm? I measured it twice."),
         (1, 1, "bo", "Ann wrote:\r\n\r\n> is the ROOM\r\n> too warm?\r\nOpen a window."),
-        (1, 2, "ann", "It is stuck.\nBo wrote:\n> Ann wrote:\n>> Is the room too warm?\n> Open a window."),
+        (1, 2, "ann", f"It is stuck.\nBo wrote:\n{nested}\n> Open a window."),
         (1, 3, "cy", "> Is the room too warm?\nNo.\n > I measured it twice.\nWith what?"),
         (1, 4, "di", "> A lost message.\n> > Open a window.\nAgreed."),
         (1, 5, "ed", "> Nobody said this.\nAs the poet wrote:\nNew topic."),
@@ -37,7 +38,8 @@ def test_nested_trimmed_and_rewrapped_quotes_find_their_originals(spark):
         ],
     )
     parts = format_conversations(linked, "%s: %s|", turns_per_part=3).where("part = 1")
-    assert_same_rows(parts.drop("conversation"), [(1, 1, 2, [2, 4], [1, 1], "ann: It is stuck.|di: Agreed.|")])
+    expected = (1, 1, 2, [2, 4], [1, 1], "ann: It is stuck.|di: Agreed.|")
+    assert_same_rows(parts.drop("conversation"), [expected])
 
 
 def test_a_sentence_that_everyone_writes_leads_to_its_latest_writer(spark, monkeypatch):
@@ -59,8 +61,9 @@ def test_nulls_ties_repeats_and_long_texts(spark):
         (7, 0, "a", None),
         (7, 1, "a", ""),
     ]
+    transcripts = format_conversations(link_quotations(messages(spark, rows)), "%s:%s|")
     assert_same_rows(
-        format_conversations(link_quotations(messages(spark, rows)), "%s:%s|").select("thread", "transcript"),
+        transcripts.select("thread", "transcript"),
         [(None, f"unknown:{long}|b:Short.|c:Tied.|"), (7, "a:|"), (7, "a:|")],
     )
 

@@ -77,7 +77,7 @@ def test_boilerplate_in_many_contexts_is_split_by_longer_anchors(spark, monkeypa
 def test_rewritten_texts_stay_valid_and_keep_their_columns(spark):
     passage = prose(4, 60)
     # Each pair of characters around the passage has a byte in common, so the cut runs through it.
-    rows = [(1, f"aé{passage}éb"), (2, f"c©{passage}èd"), (3, passage), (4, None), (5, ""), (6, "ok")]
+    rows = list(enumerate([f"aé{passage}éb", f"c©{passage}èd", passage, None, "", "ok"], 1))
     docs = corpus(spark, rows)
     result = remove_repeats(docs)
     assert result.columns == docs.columns

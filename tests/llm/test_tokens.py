@@ -78,7 +78,8 @@ def test_encoding_and_decoding_equal_the_library(spark, path, library, lexicon_w
     for doc_id, text in ROWS:
         ids = library_ids(library, text)
         expected.append((doc_id, packed(ids), library.decode(ids, skip_special_tokens=False)))
-    assert_same_rows(decode_ids(encode_texts(corpus(spark, ROWS), path, lexicon_words), path), expected)
+    encoded = encode_texts(corpus(spark, ROWS), path, lexicon_words)
+    assert_same_rows(decode_ids(encoded, path), expected)
 
 
 def test_null_and_unknown_ids_decode_to_nothing(spark, path, library):
@@ -100,7 +101,8 @@ def test_the_lexicon_shares_suffixes_and_knows_only_its_words(tmp_path):
     (tmp_path / "lexicon").write_bytes(compile_lexicon(words))
     lexicon = Lexicon(tmp_path / "lexicon")
     unknown = ["wal", "walki", "walkings", "é"]
-    assert lexicon.look_up(pa.array([*words, *unknown])).to_pylist() == [*words.values(), *[None] * 4]
+    found = lexicon.look_up(pa.array([*words, *unknown]))
+    assert found.to_pylist() == [*words.values(), *[None] * 4]
     # The letters of the stems, those of the endings once for all stems, and two word ends.
     assert lexicon.n_arcs == 13 + 5 + 2
 
