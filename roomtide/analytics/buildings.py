@@ -44,7 +44,10 @@ def building_comfort(conditions: DataFrame, rules: Rules = DEFAULT_RULES) -> Dat
     worst = F.min(F.when(breaches > 0, F.struct(-breaches, "room_id")))["room_id"]
     return (
         conditions.groupBy(*ROOM, F.to_date("hour_start").alias("reading_date"))
-        .agg(F.count("*").alias("hours"), F.count_if(reduce(operator.or_, beyond)).alias("breaches"))
+        .agg(
+            F.count("*").alias("hours"),
+            F.count_if(reduce(operator.or_, beyond)).alias("breaches"),
+        )
         .groupBy("building_id", "reading_date")
         .agg(
             F.count("*").alias("rooms"),

@@ -125,7 +125,7 @@ def merge_window_alerts(first: DataFrame, second: DataFrame) -> DataFrame:
 
 
 def newly_counted(known: DataFrame, new: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Per window, the reporting and alerting sensors that new ``window_alerts`` add to known ones."""
+    """Per window, the reporting and alerting sensors that new ``window_alerts`` add."""
     before = known.withColumnRenamed("reason_bits", "before")
     gained = F.col("reason_bits").bitwiseAND(F.bitwise_not(F.zeroifnull("before")))
     positions = range(len(rules.alerts))

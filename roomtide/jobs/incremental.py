@@ -84,7 +84,8 @@ class IncrementalMetrics:
             pieces = self.metrics.pieces_of(affected)
             rows = new
             if self.metrics.exists():
-                rows = rows.unionByName(_as_measured(_split(self.metrics.read(pieces), affected)[0]))
+                stored, _ = _split(self.metrics.read(pieces), affected)
+                rows = rows.unionByName(_as_measured(stored))
             curated = materialize(self._curate(rows, affected), folder)
 
             def merged(table: VersionedTable, fresh: DataFrame) -> DataFrame:
@@ -116,11 +117,12 @@ class IncrementalMetrics:
             days.withColumn("affected", affected)
             .withColumn("opening", F.last(closing).over(earlier))
             .where("affected")
-            .select(*SENSOR_DAY, F.coalesce("timestamp", "load.timestamp").alias("timestamp"), "opening")
+            .withColumn("timestamp", F.coalesce("timestamp", "load.timestamp"))
+            .select(*SENSOR_DAY, "timestamp", "opening")
         )
 
     def _curate(self, rows: DataFrame, affected: DataFrame) -> DataFrame:
-        """Openings take part as stand-ins for the readings before, and are told by having no copies."""
+        """Openings stand in for the readings before, and are told apart by having no copies."""
         distinct = _with_measured(deduplicate(rows, copies=F.sum("copies")))
         stand_ins = affected.where(F.isnotnull("opening")).select("opening.*")
         series = distinct.unionByName(stand_ins, allowMissingColumns=True)
@@ -129,7 +131,8 @@ class IncrementalMetrics:
 
 def _split(rows: DataFrame, affected: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The rows of the affected sensor-days, and all others."""
-    marks, hour = affected.select(*SENSOR_DAY, F.lit(1).alias("mark")), period_number("timestamp", HOUR)
+    marks = affected.select(*SENSOR_DAY, F.lit(1).alias("mark"))
+    hour = period_number("timestamp", HOUR)
     marked = lookup_join(_with_day(rows), marks, SENSOR_DAY, hour, "left")
     inside, outside = marked.where(F.isnotnull("mark")), marked.where(F.isnull("mark"))
     return inside.select(*rows.columns), outside.select(*rows.columns)

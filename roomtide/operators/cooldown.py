@@ -62,7 +62,8 @@ def notify(
         halted = walked.where(F.isnotnull("halted_at")).select(*KEY, "halted_at", "wait_until")
         if halted.isEmpty():
             break
-        left = lookup_join(pending, halted, KEY, clock_slot).where(F.col("at") >= F.col("halted_at"))
+        unvisited = F.col("at") >= F.col("halted_at")
+        left = lookup_join(pending, halted, KEY, clock_slot).where(unvisited)
         slot = floor_div(F.col("at") - F.col("wait_until"), cooldown).alias("slot")
         pending = materialize(left.select(*alerts.columns, slot), folder)
     notifications = reduce(DataFrame.unionByName, passes).select(

@@ -138,7 +138,7 @@ def test_one_table_is_streamed_into_rebuilt_and_served(spark, roomtide, count, t
 def test_a_monitor_refuses_to_follow_a_table_that_is_rewritten(roomtide):
     roomtide("adopt-history --source @readings --output @history")
     with pytest.raises(ValueError, match="versioned"):
-        roomtide("monitor --kind incidents --source @history --output @out --checkpoint @at --drain")
+        roomtide("monitor --kind incidents --source @history --output @a --checkpoint @b --drain")
 
 
 def test_a_plan_takes_only_its_own_parameters(roomtide, count, odd_data):

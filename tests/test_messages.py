@@ -54,7 +54,8 @@ def test_broken_payloads_decode_to_one_row_of_nulls_each(spark):
 def test_anything_after_the_object_makes_exactly_one_dead_letter(spark):
     flat, nested = to_json(), to_json(note={"says": "}", "level": math.nan})
     tails = [" junk", flat, "}", "]", ",0]", ' "}', ", 1"]
-    broken = messages(spark, [start + tail for start in (flat, nested, '{"a":1}') for tail in tails])
+    objects = [flat, nested, '{"a":1}']
+    broken = messages(spark, [start + tail for start in objects for tail in tails])
     rejects = explain_rejects(broken).select("message_id", "dlq_reason", "malformed")
     assert_same_rows(rejects, [(number, "sensor_id_invalid", True) for number in range(21)])
     assert decode_typed(broken).collect() == [(None,) * 6] * 21

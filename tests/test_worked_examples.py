@@ -167,7 +167,7 @@ def test_a_room_is_as_comfortable_as_its_median_sensor(report):
 
 
 def test_every_status_of_the_register_audit(report):
-    courses = {1: (50.0, 12), 2: (51.0, 12), 3: (52.01, 12), 4: (50.0, 11), 5: (50.0, 12), 7: (9, 1)}
+    courses = {1: (50, 12), 2: (51, 12), 3: (52.01, 12), 4: (50, 11), 5: (50, 12), 7: (9, 1)}
     courses |= {100 + n: (50.0, 12) for n in range(40)}
     readings = [
         (sensor, at(hours=hour), None, humidity)
