@@ -18,10 +18,10 @@ from pyspark import SparkFiles
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roomtide.llm.blocks import Batches, Columns, map_batches, offsets_of, text_blocks
+from roomtide.llm.blocks import Batches, Columns, map_batches, offsets_of, rows_of, text_blocks
 from roomtide.llm.corpus import document_id, store, whole_text
-from roomtide.llm.lexicon import LONGEST_WORD, Lexicon, compile_lexicon
-from roomtide.llm.vocabulary import Vocabulary, WordMemo, byte_letters, shipped_vocabulary
+from roomtide.llm.lexicon import LONGEST_WORD, NO_WORDS, Lexicon, compile_lexicon
+from roomtide.llm.vocabulary import WordMemo, byte_letters, ship_vocabulary, shipped_vocabulary
 from roomtide.shipping import ship_file
 from roomtide.workspace import scratch_folder
 
@@ -44,11 +44,13 @@ def encode_texts(docs: DataFrame, tokenizer: str, lexicon_words: int = LEXICON_W
     rows each return, and ids may be null. Other columns are ignored, and an empty table gives no
     rows.
     """
-    spark, definition = docs.sparkSession, Path(tokenizer).read_bytes()
-    vocabulary, vocabulary_name = Vocabulary(definition), ship_file(spark, definition)
+    spark = docs.sparkSession
+    vocabulary_name = ship_vocabulary(spark, tokenizer)
     texts = docs.select(document_id(), whole_text().alias("text"))
-    words = _frequent_words(texts, vocabulary_name, lexicon_words)
-    lexicon = compile_lexicon({word: vocabulary.encode(word) for word in words})
+    with scratch_folder(spark) as folder:
+        words = _frequent_words(texts, vocabulary_name, lexicon_words, folder)
+        build = partial(_compile, vocabulary_name=vocabulary_name)
+        (lexicon,) = map_batches(words.repartition(1), build, "file binary").first() or [NO_WORDS]
     lexicon_name = ship_file(spark, lexicon)
     encode = partial(_encode, vocabulary_name=vocabulary_name, lexicon_name=lexicon_name)
     return map_batches(texts, encode, "doc_id long, n_tokens long, ids binary")
@@ -61,16 +63,15 @@ def decode_ids(encoded: DataFrame, tokenizer: str) -> DataFrame:
     gives its tokens with spaces between them, as the tokenizers library does. Null or empty ids
     give an empty text, and unknown ids are skipped. Other columns are ignored.
     """
-    definition = Path(tokenizer).read_bytes()
-    decoder = json.loads(definition)["decoder"]
+    decoder = json.loads(Path(tokenizer).read_bytes())["decoder"]
     if decoder and decoder["type"] != "ByteLevel":
         raise ValueError(f"the decoder {decoder['type']} is not supported")
-    decode = partial(_decode, vocabulary_name=ship_file(encoded.sparkSession, definition))
+    decode = partial(_decode, vocabulary_name=ship_vocabulary(encoded.sparkSession, tokenizer))
     packed = encoded.select(document_id(), F.coalesce("ids", F.lit(b"")).alias("text"))
     return map_batches(packed, decode, "doc_id long, ids binary, decoded string")
 
 
-def _frequent_words(texts: DataFrame, vocabulary_name: str, most: int) -> list[str]:
+def _frequent_words(texts: DataFrame, vocabulary_name: str, most: int, folder: str) -> DataFrame:
     """All words above the least count that leaves at most ``most`` of them."""
     count = partial(_count_words, vocabulary_name=vocabulary_name)
     totals = (
@@ -79,15 +80,19 @@ def _frequent_words(texts: DataFrame, vocabulary_name: str, most: int) -> list[s
         .groupBy("word")
         .agg(F.floor(16 * F.log2(F.sum("n"))).alias("level"))
     )
-    with scratch_folder(texts.sparkSession) as folder:
-        # Counts on a logarithmic scale have at most a thousand levels, however large the corpus.
-        totals = store(totals.where("level > 0"), folder)
-        levels, taken = [], 0
-        for level, words in sorted(totals.groupBy("level").count().collect(), reverse=True):
-            taken += words
-            if taken <= most:
-                levels.append(level)
-        return [word for word, _ in totals.where(F.col("level").isin(levels)).collect()]
+    # Counts on a logarithmic scale have at most a thousand levels, however large the corpus.
+    totals = store(totals.where("level > 0"), folder)
+    levels, taken = [], 0
+    for level, words in sorted(totals.groupBy("level").count().collect(), reverse=True):
+        taken += words
+        if taken <= most:
+            levels.append(level)
+    return totals.where(F.col("level").isin(levels)).select("word")
+
+
+def _compile(batches: Batches, vocabulary_name: str) -> Iterator[Columns]:
+    encode = shipped_vocabulary(vocabulary_name).encode
+    yield [[compile_lexicon({word: encode(word) for (word,) in rows_of(batches)})]]
 
 
 def _count_words(batches: Batches, vocabulary_name: str) -> Iterator[Columns]:

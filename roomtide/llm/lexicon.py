@@ -46,6 +46,9 @@ def compile_lexicon(words: Mapping[str, Sequence[int]]) -> bytes:
     return np.fromiter(numbers, "<i8").tobytes()
 
 
+NO_WORDS = compile_lexicon({})
+
+
 class Lexicon:
     """A compiled lexicon. The workers of a machine share its pages, and none copies it."""
 

@@ -2,15 +2,13 @@
 
 from collections.abc import Iterator
 from functools import lru_cache, partial
-from pathlib import Path
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roomtide.llm.blocks import Batches, Columns, map_batches, text_blocks
 from roomtide.llm.corpus import document_id, whole_text
-from roomtide.llm.vocabulary import Vocabulary, WordMemo, shipped_vocabulary
-from roomtide.shipping import ship_file
+from roomtide.llm.vocabulary import WordMemo, ship_vocabulary, shipped_vocabulary
 
 _BLOCK_BYTES = 1 << 21
 _REMEMBERED_WORDS = 650_000
@@ -26,9 +24,7 @@ def count_tokens(docs: DataFrame, tokenizer: str, limit: int = 2048) -> DataFram
     count equal to the limit is not over it. Repeated rows each return, and ids may be null. Other
     columns are ignored, and an empty table gives no rows.
     """
-    definition = Path(tokenizer).read_bytes()
-    Vocabulary(definition)  # Refuses an unsupported file before any task starts.
-    count = partial(_count, vocabulary_name=ship_file(docs.sparkSession, definition))
+    count = partial(_count, vocabulary_name=ship_vocabulary(docs.sparkSession, tokenizer))
     size = F.octet_length(whole_text()).cast("long").alias("n_bytes")
     texts = docs.select(document_id(), size, whole_text().alias("text"))
     counted = map_batches(texts, count, "doc_id long, n_bytes long, n_tokens long")

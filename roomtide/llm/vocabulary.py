@@ -10,8 +10,11 @@ from typing import Any
 
 import regex
 from pyspark import SparkFiles
+from pyspark.sql import SparkSession
 from tokenizers import Regex, normalizers, pre_tokenizers
 
+from roomtide.shipping import ship_file
+
 # The word pattern that the format implies for a plain byte-level pre-tokenizer.
 _BYTE_LEVEL_WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 _FOLDING = [
@@ -20,7 +23,7 @@ _FOLDING = [
     {"type": "Lowercase"},
 ]
 # Anything but Latin script and common punctuation, on which all Unicode versions agree.
-_BEYOND_LATIN = regex.compile(r"[^\x00-ɏ‐-‧]")
+_BEYOND_LATIN = regex.compile(r"[^\x00-\u024f\u2010-\u2027]")
 _GONE = -1
 
 
@@ -132,6 +135,13 @@ class WordMemo(dict):
         return result
 
 
+def ship_vocabulary(spark: SparkSession, path: str) -> str:
+    """Distribute a vocabulary file, unless it is of an unsupported kind, and return its name."""
+    definition = Path(path).read_bytes()
+    _word_pattern(json.loads(definition))
+    return ship_file(spark, definition)
+
+
 @lru_cache(maxsize=1)
 def shipped_vocabulary(name: str) -> Vocabulary:
     """In a task, the vocabulary that was shipped under this name; loaded once per worker."""
