@@ -46,9 +46,16 @@ class FolderTable:
 
     def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
         """Add rows, unless they are a batch that the table already has."""
-        batch = batch or Batch(uuid.uuid4().hex)
-        if not self.has(batch):
-            self._draft(rows).move_to(self._folder_of(batch))
+        if batch is not None and self.has(batch):
+            return
+        draft = self._draft(rows)
+        if batch is None and any(name.endswith(".parquet") for name in self.path.names()):
+            # Plain readers would overlook these loose files once a subfolder lay beside them.
+            for name in draft.names("part-"):
+                (draft / name).move_to(self.path / name)
+            draft.file_system.delete(draft.java_path, True)
+        else:
+            draft.move_to(self._folder_of(batch or Batch(uuid.uuid4().hex)))
 
     def replace(self, rows: DataFrame) -> None:
         """Put rows in place of all that the table has, which are kept aside in a hidden folder.
@@ -77,6 +84,8 @@ class FolderTable:
     def read_stream(self, start: Start, checkpoint: str) -> DataFrame:
         """Each file's rows as it appears; ``latest`` skips files older than the first start."""
         self._refuse_versioned_table()
+        if self.unused_folders():
+            raise ValueError(f"{self.path} gets rebuilt, so following it would count rows twice")
         location = str(self.path)
         if self.path.is_file():
             # A file stream wants a folder or a pattern, so name the file by a pattern.

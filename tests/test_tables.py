@@ -129,6 +129,14 @@ def test_a_replaced_plain_table_keeps_its_old_files_and_knows_its_old_batches(sp
     table.append(rows_of(spark, FIRST), Batch("job"))
     assert_same_rows(table.read(), [SECOND])
     assert_same_rows(spark.read.parquet(*table.unused_folders()), [FIRST])
+    with pytest.raises(ValueError, match="rebuilt"):
+        table.read_stream("earliest", str(tmp_path))
+
+
+def test_a_table_of_loose_files_stays_readable_for_others(spark, tmp_path):
+    rows_of(spark, FIRST).write.parquet(str(tmp_path / "table"))
+    FolderTable(spark, tmp_path / "table").append(rows_of(spark, SECOND))
+    assert_same_rows(spark.read.parquet(str(tmp_path / "table")), [FIRST, SECOND])
 
 
 def test_message_ids_are_unique_and_rise_from_batch_to_batch(spark, tmp_path):
