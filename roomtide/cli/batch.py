@@ -75,7 +75,7 @@ def rebuild_metrics(context: Context, args: Namespace) -> None:
     source=READINGS,
     output="folder under which the table 'metrics' is kept",
     name={"help": "apply the source as one load of this name, instead of one per arrival date"},
-    buckets={"type": int, "default": 16, "help": "parts into which a new table cuts each day"},
+    buckets={"type": int, "default": 8, "help": "parts into which a new table cuts each day"},
 )
 def load_metrics(context: Context, args: Namespace) -> None:
     """Add loads to the metrics table, correcting the rows that late readings affect."""

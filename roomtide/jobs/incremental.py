@@ -3,7 +3,7 @@
 All that one day of a sensor inherits from earlier days is its last value of each measure. A side
 table holds these closing values per sensor and day, and when they were measured. A load recurates
 the sensor-days that it has rows for, and the later ones whose inheritance it may change, however
-far ahead. Both tables lie in pieces by day and sensor bucket, and only those pieces are rewritten.
+far ahead. The metrics lie in pieces by day and sensor bucket, and only theirs are rewritten.
 """
 
 import operator
@@ -36,10 +36,10 @@ class IncrementalMetrics:
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, rules: Rules = DEFAULT_RULES, buckets: int = 16
+        self, spark: SparkSession, path: str, rules: Rules = DEFAULT_RULES, buckets: int = 8
     ) -> None:
         self.metrics = VersionedTable(spark, f"{path}/metrics", "timestamp", buckets=buckets)
-        self._closings = VersionedTable(spark, f"{path}/closings", "timestamp", buckets=buckets)
+        self._closings = VersionedTable(spark, f"{path}/closings", "timestamp")
         self._rules = rules
 
     def read(self) -> DataFrame:
@@ -66,33 +66,34 @@ class IncrementalMetrics:
         A load that has grown or shrunk since is refused, as skipping it would lose rows unseen.
         """
         batch = Batch(name, readings.count() if size is None else size)
-        applied = self.metrics.last_batch(name)
+        applied = self._closings.last_batch(name)
         if applied is None:
             self._apply(readings, batch)
         elif applied != batch:
             raise ValueError(f"load {name} had {applied.number} rows, but now has {batch.number}")
 
     def _apply(self, readings: DataFrame, batch: Batch) -> None:
+        # The side table is written last, so a load that stopped halfway left the metrics ahead.
+        step = Batch("closings-version", self._closings.version())
+        self.metrics.undo(step)
         version = self.metrics.version()
-        # The side table is written first, so a load that stopped halfway has left it one ahead.
-        step = Batch("metrics-version", version)
-        self._closings.undo(step)
 
         new = readings.select(*READING, F.lit(1).cast("bigint").alias("copies"))
         with scratch_folder(readings.sparkSession) as folder:
             affected = materialize(self._affected(new), folder)
             pieces = self.metrics.pieces_of(affected)
-            rows = new
             if self.metrics.exists():
-                stored, _ = _split(self.metrics.read(pieces), affected)
-                rows = rows.unionByName(_as_measured(stored))
-            curated = materialize(self._curate(rows, affected), folder)
-
-            def merged(table: VersionedTable, fresh: DataFrame) -> DataFrame:
-                return _split(table.read(pieces, like=fresh), affected)[1].unionByName(fresh)
-
-            self._closings.replace(merged(self._closings, _closings(curated)), pieces, step)
-            self.metrics.replace(merged(self.metrics, curated), pieces, batch, based_on=version)
+                stale, untouched = _split(self.metrics.read(pieces), affected)
+                curated = self._curate(new.unionByName(_as_measured(stale)), affected)
+                rows = untouched.unionByName(curated)
+            else:
+                rows = self._curate(new, affected)
+            self.metrics.replace(rows, pieces, step, based_on=version)
+
+        fresh, days = _closings(self.metrics.read(pieces)), {day for day, _ in pieces}
+        stored = _with_day(self._closings.read(days, like=fresh))
+        others = stored.join(_with_day(fresh), SENSOR_DAY, "left_anti").select(*fresh.columns)
+        self._closings.replace(others.unionByName(fresh), days, batch, based_on=step.number)
 
     def _affected(self, new: DataFrame) -> DataFrame:
         """The sensor-days to recurate, each with the ``opening`` that a day left alone hands it."""

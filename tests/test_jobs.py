@@ -160,6 +160,16 @@ def test_a_load_that_has_grown_since_it_was_applied_is_refused(spark, tmp_path):
         metrics.load_by_arrival_date(frame(spark, [row, row], STORED))
 
 
+def test_a_load_that_stopped_between_its_two_writes_is_applied_once(spark, tmp_path, crash_once):
+    metrics = IncrementalMetrics(spark, tmp_path)
+    for name, row in (("first", (1, at(days=1))), ("late", (1, START, 20.0))):
+        crash_once("closings")
+        with pytest.raises(RuntimeError, match="simulated crash"):
+            metrics.load(frame(spark, [row]), name)
+        metrics.load(frame(spark, [row]), name)
+    assert_same_rows(metrics.read().select("temperature", "copies"), [(20.0, 1)] * 2)
+
+
 def test_incremental_metrics_equal_a_full_curation_after_every_load(spark, tmp_path, crash_once):
     metrics = IncrementalMetrics(spark, tmp_path)
     series = [20.0, None, None, 21.0, 22.0, 22.5]
