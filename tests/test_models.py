@@ -219,6 +219,19 @@ def test_diagnosis_tells_a_failing_probe_from_a_room_that_warms_up(spark):
     )
 
 
+def test_diagnosis_mostly_agrees_with_the_technicians(spark, data_dir):
+    judged = (
+        learning.fault_diagnosis(spark, data_dir)
+        .join(read_table(spark, data_dir, "labelled_faults"), ["sensor_id", "measure"])
+        .withColumn("cause", F.lower(F.trim("cause")))
+        .where("date_trunc('second', timestamp) BETWEEN started_at AND ended_at")
+        .where("cause <> 'unclear'")
+        .collect()
+    )
+    in_probe = dict.fromkeys(["spike", "frozen", "offset"], "probe_fault")
+    assert np.mean([row.verdict == in_probe.get(row.cause, "room_change") for row in judged]) > 0.8
+
+
 def test_diagnosis_covers_every_flag_exactly_once(spark, odd_data):
     verdicts = learning.fault_diagnosis(spark, odd_data)
     flags = f"""
