@@ -83,8 +83,7 @@ def _with_spans(docs: DataFrame, width: int, shard_bytes: int) -> DataFrame:
     texts = docs.select(row_key(), whole_text().cast("binary").alias("data"))
     anchor_lengths = sorted({max(8, width // 3), max(8, width * 11 // 12), width})
     with scratch_folder(docs.sparkSession) as folder:
-        found = _repeats(texts, width, anchor_lengths, shard_bytes, folder)
-        spans = store(_maximal_spans(found))
+        spans = store(_repeats(texts, width, anchor_lengths, shard_bytes, folder))
     joined = keyed(docs).join(spans, "row_key", "left")
     return joined.withColumn("spans", F.coalesce("spans", F.array()))
 
@@ -92,7 +91,7 @@ def _with_spans(docs: DataFrame, width: int, shard_bytes: int) -> DataFrame:
 def _repeats(
     texts: DataFrame, width: int, anchor_lengths: Sequence[int], shard_bytes: int, folder: str
 ) -> DataFrame:
-    """Spans, which may overlap, that together cover just the repeated windows of the texts."""
+    """For each ``row_key`` with repeated windows, the maximal ``spans`` that they cover."""
     length, *longer = anchor_lengths
     scan = partial(_scan_shards, width=width, anchor_length=length, shard_bytes=shard_bytes)
     scanned = store(map_batches(texts, scan, f"{_SPANS}, anchor long"), folder)
@@ -108,7 +107,7 @@ def _repeats(
     piece = digest(F.col("data")).alias("piece")
     counted = pieces.groupBy("anchor", "data").agg(F.count("*").alias("copies"))
     variants = store(counted.select("*", piece), folder)
-    in_pieces = variants.where("copies > 1").select("piece", F.lit(0), F.length("data"))
+    copied = variants.where("copies > 1").select("piece", F.lit(0), F.length("data"))
     rivals = with_totals(
         variants, "anchor", "piece", several, n=F.count("*"), size=F.sum(F.length("data"))
     )
@@ -117,15 +116,16 @@ def _repeats(
 
     gathered = rivals.where("not crowded").repartition("anchor").sortWithinPartitions("anchor")
     merge = partial(_merge_pieces, width=width, shard_bytes=shard_bytes)
-    in_pieces = in_pieces.union(map_batches(gathered.drop("crowded"), merge, _SPANS))
+    in_pieces = map_batches(gathered.drop("crowded"), merge, _SPANS).union(copied)
     crowd = rivals.where("crowded").select(F.col("piece").alias("row_key"), "data")
     if not crowd.isEmpty():
-        in_pieces = in_pieces.union(_repeats(crowd, width, longer, shard_bytes, folder))
+        deeper = _repeats(crowd, width, longer, shard_bytes, folder)
+        in_pieces = in_pieces.union(_listed(deeper, F.lit(0)))
 
-    origins = pieces.select("row_key", "start", piece)
-    hits = in_pieces.toDF("piece", "at", "length")
+    origins = pieces.select("row_key", F.col("start").alias("offset"), piece)
+    hits = _maximal_spans(in_pieces).withColumnRenamed("row_key", "piece")
     placed = spread_join(origins, hits, ["piece"], salt("row_key"))
-    return within_shards.union(placed.select("row_key", F.col("start") + F.col("at"), "length"))
+    return _maximal_spans(within_shards.union(_listed(placed, F.col("offset"))))
 
 
 def _scan_shards(
@@ -196,6 +196,12 @@ def _maximal_spans(found: DataFrame) -> DataFrame:
     )
 
 
+def _listed(rows: DataFrame, offset: Column) -> DataFrame:
+    """One row for each of the ``spans``, moved by ``offset``."""
+    spans = rows.select("row_key", offset.alias("offset"), F.inline("spans"))
+    return spans.selectExpr("row_key", "offset + start AS start", "end - start AS length")
+
+
 def _remainders(data: Column) -> Column:
     """The bytes before, between and after the ``spans``, as strings of one character per byte."""
 
