@@ -2,6 +2,7 @@
 
 import json
 import os
+import re
 from collections.abc import Callable
 from functools import lru_cache
 from heapq import heapify, heappop, heappush
@@ -22,8 +23,10 @@ _FOLDING = [
     {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
     {"type": "Lowercase"},
 ]
-# Anything but Latin script and common punctuation, on which all Unicode versions agree.
-_BEYOND_LATIN = regex.compile(r"[^\x00-\u024f\u2010-\u2027]")
+# Latin script and common punctuation, on which all Unicode versions agree.
+_LATIN = "".join(map(chr, [*range(0x250), *range(0x2010, 0x2028)]))
+_BEYOND_LATIN = re.compile(f"[^{re.escape(_LATIN)}]")
+_CHARACTER_CLASS = re.compile(r"\[(?:[^\]\\]|\\.)+\]|\\[pP]\{\w+\}|\\[sSdDwW]")
 _GONE = -1
 
 
@@ -44,7 +47,7 @@ class Vocabulary:
         model, ids = spec["model"], spec["model"]["vocab"]
         pattern = _word_pattern(spec)
         self._folds = spec["normalizer"] is not None
-        self._find_words = regex.compile(pattern).findall
+        self._find_words = _for_latin(pattern).findall
         self._splitter = pre_tokenizers.Split(Regex(pattern), "removed", invert=True)
         self._folder = normalizers.Sequence([normalizers.NFC(), normalizers.Lowercase()])
 
@@ -155,6 +158,17 @@ def byte_letters() -> list[str]:
     return [chr(byte if byte in printable else next(spare)) for byte in range(256)]
 
 
+def _for_latin(pattern: str) -> re.Pattern:
+    """The pattern with its Unicode classes spelled out for Latin text, which halves its cost."""
+
+    def members(character_class: re.Match) -> str:
+        # A few lower-case forms lie outside the range of their capitals.
+        found = regex.findall(character_class[0], _LATIN + _LATIN.lower())
+        return f"[{re.escape(''.join(found))}]"
+
+    return re.compile(_CHARACTER_CLASS.sub(members, pattern))
+
+
 def _word_pattern(spec: dict) -> str:
     """The pattern of a word, provided that the definition is of a supported kind."""
     model, splitting = spec["model"], spec["pre_tokenizer"] or {}
