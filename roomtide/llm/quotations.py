@@ -167,16 +167,18 @@ def _parents(numbered: DataFrame) -> DataFrame:
 
 
 def _roots(parents: DataFrame, folder: str) -> DataFrame:
-    """Each reply's ``root`` and ``depth``. Every pass doubles how far up the chains are known."""
-    one = F.lit(1).cast("long")
-    chains = parents.select("message", F.col("parent").alias("root"), one.alias("depth"))
-    while True:
-        above = chains.toDF("root", "next_root", "next_depth")
-        jumped = store(spread_join(chains, above, ["root"], salt("message"), "left"), folder)
-        if jumped.where(F.isnotnull("next_root")).isEmpty():
-            return chains
-        chains = jumped.select(
-            "message",
-            F.coalesce("next_root", "root").alias("root"),
-            (F.col("depth") + F.zeroifnull("next_depth")).alias("depth"),
+    """Each reply's ``root`` and ``depth``.
+
+    Every pass doubles how far up the chains are known, and a reply that has reached its root takes
+    no part in later ones.
+    """
+    climbing = parents.selectExpr("message", "parent AS root", "1L AS depth")
+    settled = climbing.limit(0)
+    while not climbing.isEmpty():
+        above = settled.union(climbing).toDF("root", "next_root", "next_depth")
+        jumped = store(spread_join(climbing, above, ["root"], salt("message"), "left"), folder)
+        settled = settled.union(jumped.where(F.isnull("next_root")).select(*climbing.columns))
+        climbing = jumped.where(F.isnotnull("next_root")).selectExpr(
+            "message", "next_root AS root", "depth + next_depth AS depth"
         )
+    return settled
