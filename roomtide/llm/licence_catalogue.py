@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator
 from importlib.resources import files
+from itertools import product
 
 RESERVED = "LicenseRef-All-Rights-Reserved"
 
@@ -34,12 +35,31 @@ _CREATIVE_COMMONS_TERMS = {
 }
 _SUBJECTS = ["", *(f"This {it} is" for it in ("work", "project", "software", "file", "content"))]
 _VERBS = ["licensed", "released", "distributed", "available"]
+# The opening paragraphs of the headers that these licences ask authors to put into each file.
+_HEADERS = {
+    "Apache-2.0": (
+        'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file '
+        "except in compliance with the License. You may obtain a copy of the License at"
+    ),
+    "MPL-2.0": (
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a "
+        "copy of the MPL was not distributed with this file, You can obtain one at "
+        "https://mozilla.org/MPL/2.0/."
+    ),
+    "Unlicense": "This is free and unencumbered software released into the public domain.",
+}
+_GNU_HEADER = (
+    "This {work} is free software: you can redistribute it and/or modify it under the terms of the "
+    "{name} as published by the Free Software Foundation, either version {number} of the License, "
+    "or (at your option) any later version."
+)
 
 
 def known_licences() -> Iterator[tuple[str, str]]:
-    """Pairs of an identifier and a text that states it: a whole licence or a one-line notice."""
+    """Pairs of an identifier and a text that states it: a licence, a file header or a notice."""
     names = dict(_names())
     yield RESERVED, "All rights reserved."
+    yield from _headers()
     for licence, own_names in names.items():
         for name in own_names:
             for opening in (f"{subject} {verb} under" for subject in _SUBJECTS for verb in _VERBS):
@@ -53,6 +73,15 @@ def known_licences() -> Iterator[tuple[str, str]]:
             yield licence, f"{title}\nAll rights reserved.\n{terms}"
 
 
+def _headers() -> Iterator[tuple[str, str]]:
+    yield from _HEADERS.items()
+    for stem, name, versions in _FAMILIES:
+        if stem.endswith("GPL"):
+            for version, work in product(versions, ("program", "library", "file")):
+                number = version.removesuffix(".0")
+                yield f"{stem}-{version}", _GNU_HEADER.format(work=work, name=name, number=number)
+
+
 def _names() -> Iterator[tuple[str, list[str]]]:
     for licence, names in _NAMES.items():
         yield licence, [licence, *names]

@@ -74,13 +74,24 @@ def scan_licences(docs: DataFrame, catalogue: DataFrame | None = None) -> DataFr
 
 
 def default_catalogue(spark: SparkSession) -> DataFrame:
-    """The short permissive licences in full, and the usual notices of some thirty licences."""
+    """The short permissive licences in full, and the usual headers and notices of some thirty."""
     file = HadoopPath(spark, work_folder(spark, "licences")) / "catalogue.json"
     entries = ({"licence": licence, "text": text} for licence, text in known_licences())
     file.create_text("\n".join(map(json.dumps, entries)))
     return spark.read.json(str(file), "licence string, text string")
 
 
+def read_catalogue(spark: SparkSession, folder: str) -> DataFrame:
+    """A catalogue from a folder of ``<identifier>.txt`` files, as the SPDX licence list has them.
+
+    Other files are ignored. Unite it with ``default_catalogue`` to know headers and notices too.
+    """
+    texts = spark.read.text(folder, wholetext=True, pathGlobFilter="*.txt")
+    # File names come percent-encoded, but a plus in them is a plus.
+    name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
+    return texts.select(F.regexp_replace(name, r"\.txt$", ""), "value").toDF("licence", "text")
+
+
 def _plain(text: Column) -> Column:
     """Lower-case lines without copyright claims, list marks, punctuation and spaces."""
     unsigned = F.regexp_replace(F.lower(text), f"{_LINE_START}(?:{_COPYRIGHT}|{_LIST_MARK})", "")

@@ -2,7 +2,7 @@ import textwrap
 from importlib.resources import files
 
 from roomtide.llm.licence_catalogue import RESERVED
-from roomtide.llm.licences import scan_licences
+from roomtide.llm.licences import read_catalogue, scan_licences
 from tests.compare import assert_same_rows
 from tests.llm.corpora import corpus, odd_rows, prose
 
@@ -44,3 +44,41 @@ def test_an_own_catalogue_with_ties_and_blanks(spark, no_broadcasts):
 
 def test_an_empty_table(spark):
     assert scan_licences(corpus(spark, [])).count() == 0
+
+
+def test_standard_headers_are_found_inside_comments(spark):
+    # The files and their copyright holders are made up for the test.
+    apache = """/*
+     * Copyright 2031 Example Ltd
+     *
+     * Licensed under the Apache License, Version 2.0 (the "License");
+     * you may not use this file except in compliance with the License.
+     * You may obtain a copy of the License at
+     *
+     *     http://www.apache.org/licenses/LICENSE-2.0
+     */
+    class Room {}"""
+    lesser = """# Copyright (C) 2031 Example Ltd
+    #
+    # This library is free software; you can redistribute it and/or
+    # modify it under the terms of the GNU Lesser General Public
+    # Licence as published by the Free Software Foundation; either
+    # version 2.1 of the Licence, or (at your option) any later version.
+
+    import sys"""
+    rows = [(1, apache), (2, lesser), (3, lesser.replace("you can", "you cannot"))]
+    assert_same_rows(
+        scan_licences(corpus(spark, rows)),
+        [(1, ["Apache-2.0"], False), (2, ["LGPL-2.1"], False), (3, [], False)],
+    )
+
+
+def test_a_catalogue_is_read_from_a_folder_of_texts(spark, tmp_path):
+    # These terms are made up for the test.
+    (tmp_path / "Kind 1.0+.txt").write_text("1. Be kind.\n\n2. Keep this licence.\n")
+    (tmp_path / "index.json").write_text("Not a licence")
+    rows = [(1, "(c) 2031 Example Ltd\nBE KIND; keep this license"), (2, "Not a licence")]
+    assert_same_rows(
+        scan_licences(corpus(spark, rows), read_catalogue(spark, str(tmp_path))),
+        [(1, ["Kind 1.0+"], True), (2, [], False)],
+    )
