@@ -26,8 +26,9 @@ def ventilation_rates(
     In an empty room the excess over outdoor air shrinks by the factor e per air change. A decay
     is a run of falling values, at most an hour apart and within a day, that sheds more than
     ``noise`` ppm after its peak. The peak itself is left out, since it may be a spike or precede
-    the airing. People who stay only slow a decay, so the estimate is the upper quartile over all
-    decays. It is null for a sensor that shows none.
+    the airing. A probe that shifts falls all at once, so from its peak on a decay must also shed
+    over half of ``noise`` outside its largest step. People who stay only slow a decay, so the
+    estimate is the upper quartile over all decays. It is null for a sensor that shows none.
     """
     hours, excess = F.col("hours"), F.col("excess")
     time_of_day = F.pmod(to_micros("timestamp"), DAY * MICROS_PER_SECOND)
@@ -41,7 +42,8 @@ def ventilation_rates(
         )
     )
     in_order = Window.partitionBy("sensor_id", "day").orderBy("grain")
-    lower = (excess > 0) & (excess < F.lag(excess).over(in_order))
+    fall = F.lag(excess).over(in_order) - excess
+    lower = (excess > 0) & (fall > 0)
     falling = F.coalesce(lower & (hours - F.lag(hours).over(in_order) < 1.001), F.lit(False))
 
     # The logarithm of a small excess is mostly noise, so each point weighs as much as its excess.
@@ -50,12 +52,14 @@ def ventilation_rates(
 
     covariance = mean(hours * F.log(excess)) - mean(hours) * mean(F.log(excess))
     slope = F.try_divide(covariance, mean(hours * hours) - mean(hours) ** 2)
+    deep = F.max(excess) - F.min(excess) > noise
+    gradual = F.sum("fall") - F.max("fall") > noise / 2
     return (
-        points.withColumn("falling", falling)
+        points.withColumns({"falling": falling, "fall": F.when(falling, fall)})
         .withColumn("run", F.count_if(~F.col("falling")).over(in_order))
         .withColumn("excess", F.when(F.col("falling"), excess))
         .groupBy("sensor_id", "day", "run")
-        .agg(F.when(F.max(excess) - F.min(excess) > noise, -slope).alias("rate"))
+        .agg(F.when(deep & gradual, -slope).alias("rate"))
         .groupBy("sensor_id")
         .agg(
             F.count("rate").alias("decays"),

@@ -68,3 +68,14 @@ def test_fast_and_slow_airing_are_recovered_after_a_plateau(spark, every_seconds
     ]
     rates = ventilation_rates(frame(spark, rows)).drop("decays")
     assert dict(rates.collect()) == pytest.approx(truth, rel=0.15)
+
+
+def test_a_probe_that_shifts_is_no_airing(spark):
+    shifted, aired = [912, 907, 483, 481, 486], [1220, 820, 620, 520, 470]
+    rows = [
+        (sensor, at(minutes=5 * step), None, None, co2)
+        for sensor, values in enumerate([shifted, aired])
+        for step, co2 in enumerate(values)
+    ]
+    rates = dict(ventilation_rates(frame(spark, rows)).drop("decays").collect())
+    assert rates == {0: None, 1: pytest.approx(12 * math.log(2))}
