@@ -13,9 +13,11 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from roomtide.functions.shapes import looked_up
 from roomtide.llm.blocks import Batches, Columns, map_batches, offsets_of, text_blocks
-from roomtide.llm.corpus import document_id, whole_text
+from roomtide.llm.corpus import document_id, store, whole_text
 from roomtide.llm.suffix_automaton import PADDING, SuffixAutomaton
+from roomtide.workspace import scratch_folder
 
 UNDETERMINED = "und"
 SAMPLE_ROWS = 256
@@ -40,20 +42,46 @@ def learn_languages(
     place = (F.pmod(F.xxhash64("text"), spare) + 1).cast("int")
     rotated = F.concat(F.substr("text", place), F.lit(" "), "text")
     passage = F.regexp_extract(rotated, rf"(?s)\p{{L}}.{{0,{_PASSAGE_CHARS - 1}}}", 0)
-    by_chance = Window.partitionBy("lang").orderBy(F.xxhash64("passage"), "passage")
-    samples = (
-        labelled.where(F.isnotnull("lang") & _has_letter())
-        .select(F.col("lang").cast("string"), _letters(passage).alias("passage"))
-        .distinct()
-        .withColumn("place", F.row_number().over(by_chance))
-        .where(F.col("place") <= sample_rows)
+    passages = labelled.where(F.isnotnull("lang") & _has_letter()).select(
+        F.col("lang").cast("string"), _letters(passage).alias("passage")
+    )
+    with scratch_folder(labelled.sparkSession) as folder:
+        drawn = draw_passages(store(passages.distinct(), folder), sample_rows)
+        joined = F.concat_ws(" ", F.sort_array(F.collect_list("passage")))
+        samples = drawn.groupBy("lang").agg(joined).collect()
+    return {lang: SuffixAutomaton(sample.encode()) for lang, sample in sorted(samples)}
+
+
+def draw_passages(passages: DataFrame, most: int) -> DataFrame:
+    """Per ``lang``, the ``most`` rows whose ``passage`` has the least hash. Rows must be distinct.
+
+    Counts by the hashes' bit length show which lengths can be among the least. So only about twice
+    ``most`` rows of a language meet in the task that ranks them, however many it has.
+    """
+    chance = F.xxhash64("passage")
+    # Flipping the sign bit keeps the order of the hashes when they are read without a sign.
+    bits = F.length(F.bin(chance.bitwiseXOR(-(2**63))))
+    shorter = F.sum("count").over(Window.partitionBy("lang").orderBy("bits")) - F.col("count")
+    longest = (
+        passages.groupBy("lang", bits.alias("bits"))
+        .count()
+        .withColumn("shorter", shorter)
+        .where(F.col("shorter") < most)
         .groupBy("lang")
-        .agg(F.concat_ws(" ", F.sort_array(F.collect_list("passage"))))
+        .agg(F.max("bits"))
         .take(MOST_LANGUAGES + 1)
     )
-    if len(samples) > MOST_LANGUAGES:
+    if len(longest) > MOST_LANGUAGES:
         raise ValueError(f"the labels name more than {MOST_LANGUAGES} languages")
-    return {lang: SuffixAutomaton(sample.encode()) for lang, sample in sorted(samples)}
+    if not longest:
+        return passages.limit(0)
+    by_chance = Window.partitionBy("lang").orderBy(chance, "passage")
+    return (
+        passages.where(bits <= looked_up(dict(longest), F.col("lang")))
+        .withColumn("place", F.row_number().over(by_chance))
+        .where(F.col("place") <= most)
+        .drop("place")
+    )
 
 
 def identify_languages(docs: DataFrame, languages: Mapping[str, SuffixAutomaton]) -> DataFrame:

@@ -3,8 +3,9 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from roomtide.llm.language import identify_languages, learn_languages
+from roomtide.llm.language import draw_passages, identify_languages, learn_languages
 from roomtide.llm.suffix_automaton import SuffixAutomaton
+from tests.compare import assert_same_rows
 from tests.llm.corpora import corpus, odd_rows
 
 # Sentences made up for the test.
@@ -51,3 +52,15 @@ def test_ties_and_too_few_languages(spark, labels, expected):
 
 def test_an_empty_table(spark, languages):
     assert identify_languages(corpus(spark, []), languages).count() == 0
+
+
+def test_the_least_hashes_are_drawn_from_large_and_small_languages(spark):
+    lang = "CASE WHEN id < 3 THEN 'rare' WHEN id < 23 THEN 'just enough' ELSE 'hot' END AS lang"
+    passages = spark.range(30_000).selectExpr(lang, "string(id) AS passage")
+    ranked = passages.selectExpr("*", "xxhash64(passage) AS chance").orderBy("chance").collect()
+    expected = [
+        row[:2]
+        for name in ("rare", "just enough", "hot")
+        for row in [row for row in ranked if row.lang == name][:20]
+    ]
+    assert_same_rows(draw_passages(passages, 20), expected)
