@@ -6,6 +6,29 @@ from itertools import product
 
 RESERVED = "LicenseRef-All-Rights-Reserved"
 
+# Canonical digests of the published texts of long licences, as ``read_catalogue`` gives them. A
+# second one is that of the text up to "END OF TERMS AND CONDITIONS", without advice on its use.
+LONG_LICENCE_DIGESTS = [
+    ("Apache-2.0", "f60f8d2e92e99fe178d9276783a2fd85"),
+    ("Apache-2.0", "e5973be2bfbeb124ea99d765ba259a42"),
+    ("CC0-1.0", "2fcc0a733ca86eb3d1d620d7edf798a1"),
+    ("GFDL-1.2", "a52ade75e42029c853f718f5ffdc321c"),
+    ("GFDL-1.3", "45858bdb704677188cab58efff17aad9"),
+    ("GPL-1.0", "841e66f7614bf678ee540fc193654edc"),
+    ("GPL-1.0", "b22d0014afa3d8206ec00cbd7a0f9e8e"),
+    ("GPL-2.0", "5fc8d1eb79e6808272a01e6e9ae6b8d7"),
+    ("GPL-2.0", "3f4f55ef8c3c9732171ec35fe19de593"),
+    ("GPL-3.0", "b689a527ff3330ae8fefb6c4db95a9e7"),
+    ("GPL-3.0", "7fcd902aa0da0d6989674f01ac9882fb"),
+    ("LGPL-2.0", "9c605ac1baafe7fecfa5992647a43050"),
+    ("LGPL-2.0", "8e47f47c0d29da672548a42b493f9daa"),
+    ("LGPL-2.1", "c3eb20dce867ac44c490f1c9e22a60be"),
+    ("LGPL-2.1", "0ee3efb78dfadae0e3b326d8c0d94336"),
+    ("LGPL-3.0", "a998df015deafedebb3ccb9677c0a765"),
+    ("MPL-1.1", "53c8158fd9e5836e06dd3720254f8992"),
+    ("MPL-2.0", "8634c42508452655a2ebcde0805ce2f9"),
+]
+
 # The usual names of licences, by SPDX identifier.
 _NAMES = {
     "0BSD": ["Zero-Clause BSD License", "BSD Zero Clause License"],

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roomtide.llm.corpus import digest, document_id, let, row_key, store, whole_text
-from roomtide.llm.licence_catalogue import known_licences
+from roomtide.llm.licence_catalogue import LONG_LICENCE_DIGESTS, known_licences
 from roomtide.operators.balanced import lookup_join, salt
 from roomtide.sources.paths import HadoopPath
 from roomtide.workspace import work_folder
@@ -36,7 +36,9 @@ EQUIVALENT_SPELLINGS = {
 }
 
 _LINE_START = r"(?md)^[^\p{L}\p{N}\n©(]*+"
-_COPYRIGHT = r"(?:copyright[ \t:]*(?:\(c\)|©|[<\[\d])|©|\(c\)[ \t]*\d).*?(?=all rights reserved|$)"
+_COPYRIGHT = (
+    r"(?:copyright[ \t:]*(?:\(c\)|©|[<\[{\d])|©|\(c\)[ \t]*\d).*?(?=all rights reserved|$)"
+)
 _LIST_MARK = r"\(?(?:\d{1,2}|[a-z])[.)][ \t]"
 _IGNORED = r"[^a-z\p{L}\p{N}\n& ]+"
 
@@ -45,16 +47,17 @@ def scan_licences(docs: DataFrame, catalogue: DataFrame | None = None) -> DataFr
     """Per document its ``doc_id``, the sorted ``licences`` that it states, and ``is_licence``.
 
     The last says that the document is nothing but a licence. ``catalogue`` has a ``licence`` and a
-    ``text`` per row, and defaults to ``default_catalogue``. A text that is listed under several
-    licences gives them all.
+    ``text`` per row, or in its place a ``digest`` from ``canonical_digest`` in hex, and defaults
+    to ``default_catalogue``. A text that is listed under several licences gives them all.
 
     Null and empty texts state none, and texts of any length are scanned whole. Rows that repeat
     both id and text are reported once, and ids may be null. Other columns are ignored, and an
     empty table gives no rows.
     """
     catalogue = default_catalogue(docs.sparkSession) if catalogue is None else catalogue
-    known = catalogue.select("licence", _canonical(_plain(whole_text())).alias("form"))
-    known = known.where("form != ''").select("licence", digest(F.col("form")).alias("digest"))
+    given = F.unhex("digest") if "digest" in catalogue.columns else F.lit(None)
+    entry = F.coalesce(given, canonical_digest(whole_text())).alias("digest")
+    known = catalogue.select("licence", entry).where(F.col("digest") != digest(F.lit("")))
 
     units = docs.select(document_id(), row_key(), "text").select(
         "doc_id", "row_key", F.posexplode(let(_plain(whole_text()), _units)).alias("at", "unit")
@@ -73,12 +76,18 @@ def scan_licences(docs: DataFrame, catalogue: DataFrame | None = None) -> DataFr
     )
 
 
+def canonical_digest(text: Column) -> Column:
+    """The sixteen bytes by which an entire text is looked up."""
+    return digest(_canonical(_plain(text)))
+
+
 def default_catalogue(spark: SparkSession) -> DataFrame:
-    """The short permissive licences in full, and the usual headers and notices of some thirty."""
+    """Seventeen common licences in full, and the usual headers and notices of some thirty."""
     file = HadoopPath(spark, work_folder(spark, "licences")) / "catalogue.json"
-    entries = ({"licence": licence, "text": text} for licence, text in known_licences())
+    entries = [{"licence": licence, "text": text} for licence, text in known_licences()]
+    entries += [{"licence": licence, "digest": known} for licence, known in LONG_LICENCE_DIGESTS]
     file.create_text("\n".join(map(json.dumps, entries)))
-    return spark.read.json(str(file), "licence string, text string")
+    return spark.read.json(str(file), "licence string, text string, digest string")
 
 
 def read_catalogue(spark: SparkSession, folder: str) -> DataFrame:
@@ -89,7 +98,8 @@ def read_catalogue(spark: SparkSession, folder: str) -> DataFrame:
     texts = spark.read.text(folder, wholetext=True, pathGlobFilter="*.txt")
     # File names come percent-encoded, but a plus in them is a plus.
     name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
-    return texts.select(F.regexp_replace(name, r"\.txt$", ""), "value").toDF("licence", "text")
+    entries = texts.select(F.regexp_replace(name, r"\.txt$", ""), "value").toDF("licence", "text")
+    return entries.withColumn("digest", F.lower(F.hex(canonical_digest(F.col("text")))))
 
 
 def _plain(text: Column) -> Column:

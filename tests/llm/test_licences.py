@@ -1,4 +1,5 @@
 import textwrap
+from importlib import metadata
 from importlib.resources import files
 
 from roomtide.llm.licence_catalogue import RESERVED
@@ -82,3 +83,20 @@ def test_a_catalogue_is_read_from_a_folder_of_texts(spark, tmp_path):
         scan_licences(corpus(spark, rows), read_catalogue(spark, str(tmp_path))),
         [(1, ["Kind 1.0+"], True), (2, [], False)],
     )
+
+
+def test_a_long_licence_is_known_by_its_digest(spark):
+    # Arrow's licence file begins with the Apache License. The altered one is made up for the test.
+    shipped = next(file for file in metadata.files("pyarrow") if file.name == "LICENSE.txt")
+    apache = "".join(shipped.read_text().partition("END OF TERMS AND CONDITIONS")[:2])
+    rows = [(1, apache), (2, apache.replace("no-charge", "paid"))]
+    assert_same_rows(
+        scan_licences(corpus(spark, rows)), [(1, ["Apache-2.0"], True), (2, [], False)]
+    )
+
+
+def test_the_canonical_form_is_still_that_of_the_listed_digests(spark):
+    catalogue = read_catalogue(spark, str(files("roomtide.llm") / "licence_texts"))
+    digests = dict(catalogue.select("licence", "digest").collect())
+    assert digests["BSD-3-Clause"] == "d956531a171802808e2edd490063130b"
+    assert digests["MIT"] == "81a61d35f6891e560d80c95e831624d3"
