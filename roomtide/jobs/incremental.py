@@ -13,6 +13,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roomtide.functions.shapes import evaluate_once
 from roomtide.functions.times import HOUR, day_of, period_number, time_literal
 from roomtide.operators.balanced import lookup_join
 from roomtide.operators.curation import deduplicate, fill_and_flag, last_values, stamp_ingest_time
@@ -140,12 +141,16 @@ def _split(rows: DataFrame, affected: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def _closings(rows: DataFrame) -> DataFrame:
-    """Per sensor and day, the last timestamp and values, and when each was last measured."""
+    """Per sensor and day, the last timestamp and values, and when each was last measured.
+
+    A plan that uses the result twice still scans ``rows`` once.
+    """
     times = (
         F.max(F.when(F.col(MEASURED[name]), F.col("timestamp"))).alias(MEASURED_AT[name])
         for name in MEASURES
     )
-    return _with_day(rows).groupBy(*SENSOR_DAY).agg(*last_values(), *times).drop("sensor_day")
+    closings = _with_day(rows).groupBy(*SENSOR_DAY).agg(*last_values(), *times)
+    return evaluate_once(closings.drop("sensor_day"))
 
 
 def _with_day(rows: DataFrame) -> DataFrame:
