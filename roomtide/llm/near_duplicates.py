@@ -109,7 +109,10 @@ def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """One document of each component, with all its columns; of repeated rows, any one."""
+    """The least id of each component, with all its columns; of repeated rows, any one.
+
+    If that id has several different texts in the component, each of them stays.
+    """
     kept = find_near_duplicates(docs, similarity).where("kept").select("row_key")
     chosen = keyed(docs).join(kept, "row_key", "left_semi")
     return chosen.dropDuplicates(["row_key"]).select("row.*")

@@ -88,10 +88,10 @@ def test_crowds_lose_no_link_when_meetings_are_small(spark, monkeypatch, no_broa
 def test_one_row_of_each_group_stays_with_its_columns(spark):
     text = prose(3, 200)
     rows = [(2, text), (1, edited(text, 1, 0)), (3, "a"), (3, "a"), (4, None), (5, "")]
-    docs = corpus(spark, rows)
+    docs = corpus(spark, [*rows, (6, "tied id"), (6, "TIED ID"), (7, "tied id")])
     result = drop_near_duplicates(docs)
     assert result.columns == docs.columns
-    assert sorted(row.doc_id for row in result.collect()) == [1, 3, 4, 5]
+    assert sorted(row.doc_id for row in result.collect()) == [1, 3, 4, 5, 6, 6]
 
 
 def test_an_empty_table(spark):
