@@ -6,12 +6,13 @@ in a document with a probability equal to the containment, whatever the document
 
 Items are partitioned by size, and each partition gets the shortest bottom-k sketch that its upper
 size allows (after Zhu et al., "LSH Ensemble", 2016). Documents that hold a sketch value are then
-checked on the full shingle sets.
+checked on the full shingle sets. A Bloom filter of fixed size keeps nearly all other hashes from
+being shuffled, however large the corpus.
 """
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roomtide.llm.corpus import (
@@ -23,14 +24,19 @@ from roomtide.llm.corpus import (
     without,
     word_shingles,
 )
-from roomtide.operators.balanced import lookup_join, salt, spread_join
+from roomtide.operators.balanced import lookup_join, salt, spread_join, with_totals
+from roomtide.workspace import scratch_folder
 
 SHINGLE_WORDS = 5
 MIN_CONTAINMENT = 0.5
+# A shingle that more items than this have is taken for part of a template.
+TEMPLATE_ITEMS = 8
 
 _WORD = r"[\p{L}\p{M}\p{N}]+"
 _PARTITION_RATIO = 1.25
 _MISS_RATE = 1e-9
+# The Bloom filter has at most this many 64-bit words, so its broadcast is 16 MB of rows at most.
+_FILTER_WORDS = 1 << 20
 
 
 def find_contamination(
@@ -55,31 +61,24 @@ def find_contamination(
         raise ValueError("min_containment must be above 0 and at most 1")
     shingles = F.array_distinct(_shingles(shingle_words))
     items = benchmark.select("item_id", F.sort_array(shingles).alias("shingles")).distinct()
-    items = store(items.withColumn("item", digest(F.concat_ws("\n", "shingles"))))
-    wordings = items.where(F.size("shingles") > 0).select("item", "shingles").distinct()
-
-    sketches = store(sketch_items(wordings, min_containment))
-    # No hash above the greatest sketch value can match, so that bounds the documents' sketches.
-    ceiling = sketches.agg(F.max("hash")).first()[0]
     texts = docs.select(document_id(), row_key(), "text")
-    offered = texts.select("row_key", F.explode(_shingles(shingle_words)).alias("shingle"))
-    offered = offered.select("row_key", F.xxhash64("shingle").alias("hash"))
-    hits = lookup_join(offered.where(F.col("hash") <= ceiling), sketches, ["hash"], salt("row_key"))
-    candidates = store(hits.select("row_key", "item").distinct())
-
-    wanted = spread_join(candidates, wordings, ["item"], salt("row_key"))
-    shared = F.array_intersect(_shingles(shingle_words), "shingles")
-    checked = texts.join(wanted, "row_key").select(
-        "doc_id",
-        "row_key",
-        "item",
-        F.size("shingles").cast("long").alias("n_shingles"),
-        F.size(shared).cast("long").alias("n_shared"),
-    )
-    scored = store(checked).withColumn("containment", F.col("n_shared") / F.col("n_shingles"))
-    confirmed = scored.where(F.col("containment") >= min_containment)
-    named = spread_join(confirmed, items.select("item", "item_id"), ["item"], salt("row_key"))
-    return named.select("doc_id", "item_id", "n_shingles", "n_shared", "containment", "row_key")
+    with scratch_folder(docs.sparkSession) as folder:
+        items = store(items.withColumn("item", digest(F.concat_ws("\n", "shingles"))), folder)
+        wordings = items.where(F.size("shingles") > 0).select("item", "shingles").distinct()
+        sketches = store(sketch_items(wordings, min_containment), folder)
+
+        offered = _screen(_hashed_shingles(texts, shingle_words), sketches).drop("shingle")
+        hits = lookup_join(offered, sketches, ["hash"], salt("row_key"))
+        candidates = store(hits.select("row_key", "item").distinct(), folder)
+        suspects = store(texts.join(candidates, "row_key", "left_semi"), folder)
+
+        scored = _containments(candidates, suspects, wordings, shingle_words)
+        confirmed = scored.where(F.col("containment") >= min_containment)
+        named = spread_join(confirmed, items.select("item", "item_id"), ["item"], salt("row_key"))
+        found = suspects.join(named, "row_key")
+        return store(
+            found.select("doc_id", "item_id", "n_shingles", "n_shared", "containment", "row_key")
+        )
 
 
 def drop_contaminated(
@@ -97,14 +96,72 @@ def sketch_items(items: DataFrame, min_containment: float) -> DataFrame:
 
     A document that holds enough of an item lacks only so many of its shingles, and one more value
     than that must hit. For long items far fewer values make a miss unlikely enough.
+
+    Shingles of a template come last, and are used only if a document could match by them alone.
+    Otherwise every page with a common instruction would be checked against every item with it.
     """
-    partition = F.ceil(F.log(_PARTITION_RATIO, F.size("shingles")))
+    counted = with_totals(_item_hashes(items), "hash", "item", sharers=F.count("*"))
+    crowd = F.when(F.col("sharers") > TEMPLATE_ITEMS, F.col("sharers")).otherwise(0)
+    in_item = Window.partitionBy("item")
+    ranked = counted.withColumns(
+        {
+            "rank": F.row_number().over(in_item.orderBy(crowd, "hash")),
+            "size": F.count("*").over(in_item),
+            "own": F.count_if(crowd == 0).over(in_item),
+        }
+    )
+    size, own = F.col("size"), F.col("own")
+    partition = F.ceil(F.log(_PARTITION_RATIO, size))
     upper_size = F.ceil(F.pow(F.lit(_PARTITION_RATIO), partition))
     certain = upper_size - F.floor(upper_size * min_containment) + 1
-    likely = math.ceil(math.log(_MISS_RATE) / math.log(max(1 - min_containment, _MISS_RATE)))
-    hashes = F.sort_array(F.transform("shingles", lambda shingle: F.xxhash64(shingle)))
-    sketch = F.slice(hashes, 1, F.least(certain, F.lit(likely)).cast("int"))
-    return items.select("item", partition.alias("partition"), F.explode(sketch).alias("hash"))
+    # The margin keeps a product that was rounded up from asking for one shingle too many.
+    lacking = size - F.greatest(F.ceil(size * min_containment - 1e-6), F.lit(1))
+    miss_per_value = F.greatest(F.try_divide(lacking, own), F.lit(_MISS_RATE))
+    likely = F.when(lacking < own, F.ceil(math.log(_MISS_RATE) / F.log(miss_per_value)))
+    length = F.least(certain, likely, F.greatest(own, lacking + 1))
+    return ranked.where(F.col("rank") <= length).select("item", "hash")
+
+
+def _containments(
+    candidates: DataFrame, texts: DataFrame, items: DataFrame, width: int
+) -> DataFrame:
+    """The exact ``containment`` of each candidate pair that has a shingle in common.
+
+    Shingles are joined as rows, so a page that lists a whole benchmark is read once, not once for
+    every item, and its checks are spread over all tasks.
+    """
+    wanted = spread_join(candidates, items, ["item"], salt("row_key")).select(
+        "row_key",
+        "item",
+        F.size("shingles").cast("long").alias("n_shingles"),
+        F.explode("shingles").alias("shingle"),
+    )
+    held = _screen(_hashed_shingles(texts, width), _item_hashes(items))
+    return (
+        wanted.join(held.drop("hash").distinct(), ["row_key", "shingle"], "left_semi")
+        .groupBy("row_key", "item", "n_shingles")
+        .agg(F.count("*").alias("n_shared"))
+        .withColumn("containment", F.col("n_shared") / F.col("n_shingles"))
+    )
+
+
+def _screen(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """All rows whose ``hash`` is wanted and a few others, by three bits in one word of a filter."""
+    word = F.pmod("hash", F.lit(_FILTER_WORDS))
+    mask = F.expr(" | ".join(f"shiftleft(1L, int((hash >> {at}) & 63))" for at in (40, 46, 52)))
+    words = wanted.groupBy(word.alias("word")).agg(F.bit_or(mask).alias("bits"))
+    passes = (word == F.col("word")) & (F.col("bits").bitwiseAND(mask) == mask)
+    return rows.join(F.broadcast(words), passes, "left_semi")
+
+
+def _item_hashes(items: DataFrame) -> DataFrame:
+    hashes = F.transform("shingles", lambda shingle: F.xxhash64(shingle))
+    return items.select("item", F.explode(hashes).alias("hash"))
+
+
+def _hashed_shingles(texts: DataFrame, width: int) -> DataFrame:
+    listed = texts.select("row_key", F.explode(_shingles(width)).alias("shingle"))
+    return listed.withColumn("hash", F.xxhash64("shingle"))
 
 
 def _shingles(width: int) -> Column:

@@ -3,7 +3,8 @@ import re
 
 import pytest
 
-from roomtide.llm.decontamination import drop_contaminated, find_contamination
+from roomtide.llm import decontamination
+from roomtide.llm.decontamination import drop_contaminated, find_contamination, sketch_items
 from tests.compare import assert_same_rows
 from tests.llm.corpora import corpus, odd_rows, prose
 
@@ -46,6 +47,25 @@ def test_findings_equal_brute_force_for_items_of_all_sizes(spark, no_broadcasts)
     assert {row.doc_id for row in result if row.item_id == 3} == {10, 11, 800}
 
 
+def test_a_template_enters_sketches_only_where_it_alone_would_match(spark):
+    template = [f"template {n}" for n in range(20)]
+    rows = [(own, [*template, *(f"{own} {n}" for n in range(own))]) for own in range(19, 90)]
+    sketches = sketch_items(spark.createDataFrame(rows, "item long, shingles array<string>"), 0.5)
+    shared = sketches.groupBy("hash").count().where("count > 1")
+    assert_same_rows(sketches.join(shared, "hash").select("item"), [(19,), (20,)])
+
+
+def test_templates_and_a_page_with_all_items_pass_a_full_filter(spark, monkeypatch):
+    monkeypatch.setattr(decontamination, "_FILTER_WORDS", 4)
+    template = prose("template", 44)
+    items = [(n, f"{template} {prose(n, n)}") for n in range(200)]
+    rows = [(n, f"{prose(-n, 30)} {template}") for n in range(1, 20)]
+    rows += [(100 + n, " ".join(text.split()[: 4 + (41 + n) // 2])) for n, text in items[::7]]
+    rows.append((0, "\n".join(text for _, text in items)))
+    found = find_contamination(corpus(spark, rows), benchmark(spark, items))
+    assert_same_rows(found.drop("row_key"), brute_force(rows, items))
+
+
 def test_clean_documents_stay_with_their_columns(spark):
     item = prose(1, 20)
     docs = corpus(spark, [(1, f"before {item} after"), *odd_rows()])
