@@ -10,12 +10,14 @@ connect something new.
    So every pair that shares a band is either compared or already connected.
 3. Before that, a crowded bucket loses the nodes that provably have too many shingles of their own
    to be linked, as pages with a common header have.
+4. A meeting with more pairs than nodes counts all their shared hashes at once. Edited copies of one
+   text are too close to the limit for an estimate to rule out, and too many to confirm one by one.
 """
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import cache, partial
+from functools import lru_cache, partial
 from itertools import chain
 
 import numpy as np
@@ -24,7 +26,15 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roomtide.llm.blocks import Batches, Columns, map_batches, offsets_of, scramble, text_blocks
+from roomtide.llm.blocks import (
+    Batches,
+    Columns,
+    map_batches,
+    offsets_of,
+    ranges,
+    scramble,
+    text_blocks,
+)
 from roomtide.llm.corpus import document_id, keyed, row_key, store, whole_text
 from roomtide.llm.set_sketch import REGISTERS, estimate_jaccard, sketch_sets
 from roomtide.models.components import component_labels, relabel, with_label
@@ -33,10 +43,13 @@ from roomtide.workspace import scratch_folder
 
 # Each side of a meeting holds about this many shingles, a node counting for some more than its own.
 MEETING_SHINGLES = 1 << 16
+# Sides grow up to this many times to hold all hosts, as guests travel once per block of hosts.
+MEETING_GROWTH = 16
 CROWDED_BUCKET = 256
 
 _SEAT = ("node", "component", "n_shingles")
 _SEAT_SHINGLES = 400
+_GUESTS_PER_TURN = 32
 _BLOCK_BYTES = 1 << 17
 _MISS_RATE = 1e-5
 
@@ -68,6 +81,10 @@ class Similarity:
         limit = self.percent / 100
         return limit - 6 * math.sqrt(limit * (1 - limit) / REGISTERS)
 
+    def links(self, common: int | np.ndarray, total: int | np.ndarray) -> bool | np.ndarray:
+        """Whether two sets whose sizes add up to ``total`` have enough shingles in ``common``."""
+        return 100 * common >= self.percent * (total - common)
+
 
 def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Per row its ``doc_id``, ``n_shingles``, ``component_id``, ``kept`` and ``row_key``.
@@ -200,8 +217,10 @@ def _meet(seats: DataFrame, details: DataFrame, similarity: Similarity) -> DataF
     host = F.col("host")
 
     def blocks(side: Column) -> Column:
-        weight = F.least(F.col("n_shingles") + _SEAT_SHINGLES, F.lit(MEETING_SHINGLES))
-        return F.ceil(F.sum(F.when(side, weight)) / MEETING_SHINGLES)
+        most = F.lit(MEETING_GROWTH * MEETING_SHINGLES)
+        weight = F.least(F.col("n_shingles") + _SEAT_SHINGLES, most)
+        room = F.least(F.greatest(F.sum(F.when(host, weight)), F.lit(MEETING_SHINGLES)), most)
+        return F.ceil(F.sum(F.when(side, weight)) / room)
 
     def by_side(as_host: str, as_guest: str) -> Column:
         return F.when(host, F.col(as_host)).otherwise(F.col(as_guest))
@@ -222,34 +241,78 @@ def _meet(seats: DataFrame, details: DataFrame, similarity: Similarity) -> DataF
 
 
 def _new_links(meeting: pa.Table, similarity: Similarity) -> Iterator[tuple[int, int]]:
-    """Band, estimate and confirm within one meeting, likeliest pairs first."""
-    node, size, is_host = (meeting[name].to_numpy() for name in ("node", "n_shingles", "host"))
+    """Band, estimate and confirm within one meeting, in turns that skip what is connected."""
+    node, size = (meeting[name].to_numpy() for name in ("node", "n_shingles"))
     component = meeting["component"].to_numpy().copy()
     packed = b"".join(meeting["registers"].to_pylist())
     registers = np.frombuffer(packed, "<u2").reshape(-1, REGISTERS)
     bands = registers.view(f"S{2 * similarity.band_width}")
 
-    @cache
+    @lru_cache(maxsize=8)
     def shingles(seat: int) -> set[tuple[bytes, ...]]:
         words = _words(meeting["text"][seat].as_py())
         return set(zip(*(words[at:] for at in range(min(similarity.shingle_words, len(words))))))
 
-    for host in np.flatnonzero(is_host):
-        smaller, larger = np.minimum(size, size[host]), np.maximum(size, size[host])
-        fits = 100 * smaller >= similarity.percent * larger
-        guests = np.flatnonzero(~is_host & fits & (component != component[host]))
+    def plausible(host: int, guests: np.ndarray) -> np.ndarray:
         guests = guests[(bands[guests] == bands[host]).any(axis=1)]
         if not len(guests):
-            continue
+            return guests
         estimates = estimate_jaccard(registers[host], size[host], registers[guests], size[guests])
-        plausible = np.count_nonzero(estimates >= similarity.least_estimate)
-        for guest in guests[np.argsort(-estimates)[:plausible]]:
-            if component[guest] == component[host]:
-                continue
-            common = len(shingles(host) & shingles(guest))
-            if 100 * common >= similarity.percent * (size[host] + size[guest] - common):
-                component[component == component[guest]] = component[host]
-                yield node[host], node[guest]
+        enough = np.count_nonzero(estimates >= similarity.least_estimate)
+        return guests[np.argsort(-estimates)[:enough]]
+
+    for host, waiting in _possible_partners(meeting, similarity):
+        while len(waiting := waiting[component[waiting] != component[host]]):
+            guests, waiting = waiting[:_GUESTS_PER_TURN], waiting[_GUESTS_PER_TURN:]
+            for guest in plausible(host, guests):
+                if component[guest] == component[host]:
+                    continue
+                common = len(shingles(host) & shingles(guest))
+                if similarity.links(common, size[host] + size[guest]):
+                    component[component == component[guest]] = component[host]
+                    yield node[host], node[guest]
+
+
+def _possible_partners(
+    meeting: pa.Table, similarity: Similarity
+) -> Iterator[tuple[int, np.ndarray]]:
+    """Each host's seat, with those of the guests that an upper bound on their overlap leaves."""
+    size, is_host = (meeting[name].to_numpy() for name in ("n_shingles", "host"))
+    hosts, guests = np.flatnonzero(is_host), np.flatnonzero(~is_host)
+    if len(hosts) * len(guests) > len(size):
+        blocks = text_blocks(meeting.select(["text"]).to_batches(), _BLOCK_BYTES)
+        texts = (block["text"].to_pylist() for block in blocks)
+        sets = [own for some in texts for own in _hashed_sets(some, similarity.shingle_words)]
+        overlaps = _overlap_counter([sets[guest] for guest in guests])
+        bounds = (overlaps(sets[host]) for host in hosts)
+    else:
+        bounds = (np.minimum(size[host], size[guests]) for host in hosts)
+    for host, common in zip(hosts, bounds):
+        yield host, guests[similarity.links(common, size[host] + size[guests])]
+
+
+def _overlap_counter(sets: Sequence[np.ndarray]) -> Callable[[np.ndarray], np.ndarray]:
+    """A function that tells how many hashes a set shares with each of ``sets``.
+
+    Only their departures from what most of them hold are indexed. Two sets differ exactly where
+    their departures do, so the text that all have in common costs nothing per pair.
+    """
+    values, holders = np.unique(np.concatenate(sets), return_counts=True)
+    departures = partial(np.setxor1d, values[2 * holders > len(sets)], assume_unique=True)
+    departed = [departures(own) for own in sets]
+    sizes, lengths = (np.array([len(own) for own in group]) for group in (sets, departed))
+    index = np.concatenate(departed)
+    order = np.argsort(index)
+    index, owner = index[order], np.repeat(np.arange(len(sets)), lengths)[order]
+
+    def overlaps(hashes: np.ndarray) -> np.ndarray:
+        own = departures(hashes)
+        first, end = (np.searchsorted(index, own, side) for side in ("left", "right"))
+        alike = np.bincount(owner[ranges(first, end - first)], minlength=len(sizes))
+        differing = len(own) + lengths - 2 * alike
+        return (len(hashes) + sizes - differing) // 2
+
+    return overlaps
 
 
 def _sketch(batches: Batches, similarity: Similarity) -> Iterator[Columns]:

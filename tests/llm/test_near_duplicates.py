@@ -1,6 +1,7 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from roomtide.llm import near_duplicates
@@ -85,6 +86,51 @@ def test_crowds_lose_no_link_when_meetings_are_small(spark, monkeypatch, no_broa
     assert_same_rows(result, brute_force(rows, 5))
 
 
+def test_hosts_in_several_blocks_lose_no_link(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "MEETING_SHINGLES", 400)
+    base = prose("base", 150)
+    rows = [(n, edited(base, 1 + n % 5, n)) for n in range(120)]
+    result = find_near_duplicates(corpus(spark, rows)).drop("row_key")
+    assert_same_rows(result, brute_force(rows, 5))
+
+
+def test_edited_copies_just_under_the_limit_are_not_examined_pair_by_pair(monkeypatch):
+    base, similarity, examined = prose("base", 400), Similarity(4), []
+    texts = [edited(base, 9, n) for n in range(200)]
+    texts.append(f"{texts[0]} more")
+    nodes = list(range(len(texts)))
+    batch = pa.record_batch(
+        {"doc_id": nodes, "row_key": nodes, "text": pa.array(texts, pa.binary())}
+    )
+    sketches = list(near_duplicates._sketch([batch], similarity))
+    seats = {
+        "node": nodes,
+        "component": nodes,
+        "n_shingles": [size for block in sketches for size in block[2]],
+        "registers": [registers for block in sketches for registers in block[4]],
+        "text": batch["text"].to_pylist(),
+    }
+    sides = {"host": [True] * len(nodes) + [False] * len(nodes)}
+    meeting = pa.table({name: values * 2 for name, values in seats.items()} | sides)
+
+    def counted(one, size, others, other_sizes):
+        examined.append(len(others))
+        return estimate_jaccard(one, size, others, other_sizes)
+
+    monkeypatch.setattr(near_duplicates, "estimate_jaccard", counted)
+    assert list(near_duplicates._new_links(meeting, similarity)) == [(0, 200)]
+    assert sum(examined) == 1
+
+
+@pytest.mark.parametrize("share", [0.05, 0.5, 0.95, 1.0])
+def test_overlaps_are_counted_exactly(share):
+    rng, hashes = np.random.default_rng(0), np.sort(random_hashes(2, 300))
+    sets = [hashes[rng.random(300) < share] for _ in range(30)]
+    overlaps = near_duplicates._overlap_counter(sets[:20])
+    for one in sets:
+        assert overlaps(one).tolist() == [len(set(one) & set(other)) for other in sets[:20]]
+
+
 def test_one_row_of_each_group_stays_with_its_columns(spark):
     text = prose(3, 200)
     rows = [(2, text), (1, edited(text, 1, 0)), (3, "a"), (3, "a"), (4, None), (5, "")]
