@@ -1,26 +1,74 @@
 """Each sensor's normal operating range, by sigma clipping.
 
-The work is done on histograms, whose bars say how often (``n``) each ``value`` occurs.
+An ordinary sensor's readings are shuffled once, and one task runs all passes over them. Sensors
+too busy for that are clipped on distributed histograms, whose bars say how often (``n``) each
+``value`` occurs. They are few, so each pass sends their limits to the bars, which stay in place.
 """
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from roomtide.functions.shapes import as_double, row_per_measure
-from roomtide.operators.balanced import lookup_join, salt
+from roomtide.operators.balanced import deal, lookup_join, salt, split_off_busy_keys
+from roomtide.schemas import MEASURES
+from roomtide.shipping import ship_library
 from roomtide.workspace import materialize
 
 SERIES = ["sensor_id", "measure"]
 
 
 def normal_ranges(readings: DataFrame, deviations: float = 3.0, max_passes: int = 10) -> DataFrame:
-    """Per sensor and measure, what is left after repeatedly removing values far from the mean.
-
-    The history is read once. The passes run on a histogram of its values, which is far smaller
-    because probes have limited resolution.
-    """
+    """Per sensor and measure, what is left after repeatedly removing values far from the mean."""
     # A value exactly at the limit stays, whichever way its last digit was computed.
     deviations *= 1 + 1e-10
+    values = readings.select("sensor_id", *(as_double(name).alias(name) for name in MEASURES))
+    ordinary, size, busy = split_off_busy_keys(values.dropna(subset="sensor_id"), "sensor_id")
+    ranges = _clip_sensors(deal(ordinary, size, ["sensor_id"]), deviations, max_passes)
+    if busy is None:
+        return ranges
+    return ranges.unionByName(_clip_histograms(busy, deviations, max_passes))
+
+
+def _clip_sensors(readings: DataFrame, deviations: float, max_passes: int) -> DataFrame:
+    ship_library(readings.sparkSession)
+    schema = StructType.fromDDL(
+        f"sensor_id {dict(readings.dtypes)['sensor_id']}, measure string, kept bigint,"
+        " removed bigint, normal_low double, normal_high double, normal_mean double"
+    )
+    fields = to_arrow_schema(schema)
+
+    def ranges(sensor: pa.Table) -> pa.Table:
+        rows = []
+        for measure in MEASURES:
+            values = sensor[measure].drop_null().to_numpy()
+            if len(values):
+                kept = _clip(values, deviations, max_passes)
+                normal = (kept[0], kept[-1], kept.mean()) if len(kept) else (None,) * 3
+                counts = len(kept), len(values) - len(kept)
+                rows.append((sensor["sensor_id"][0].as_py(), measure, *counts, *normal))
+        return pa.Table.from_pylist([dict(zip(fields.names, row)) for row in rows], fields)
+
+    return readings.groupBy("sensor_id").applyInArrow(ranges, schema)
+
+
+def _clip(values: np.ndarray, deviations: float, max_passes: int) -> np.ndarray:
+    """The values that stay, in rising order."""
+    values = np.sort(values)
+    for _ in range(max_passes):
+        if not len(values) or values[0] == values[-1]:
+            break
+        far = np.abs(values - values.mean()) > deviations * values.std(ddof=1)
+        if not far.any():
+            break
+        values = values[~far]
+    return values
+
+
+def _clip_histograms(readings: DataFrame, deviations: float, max_passes: int) -> DataFrame:
     histogram = materialize(
         readings.select("sensor_id", row_per_measure(value=as_double))
         .where(F.isnotnull("value"))

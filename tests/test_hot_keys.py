@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from roomtide.analytics.delivery import out_of_order_arrivals
+from roomtide.models.ranges import normal_ranges
 from roomtide.operators import balanced
 from roomtide.schemas import READING_KEY, STORED
 from roomtide.sources import versioned
@@ -49,3 +50,26 @@ def test_an_upsert_meets_the_copies_of_a_row_in_runs(spark, tmp_path, monkeypatc
     table.upsert(frame(spark, [(1, at(), 25.0)]), READING_KEY)
     assert_same_rows(table.read(), frame(spark, [(1, at(), 25.0), *others]))
     assert largest_groups == [16]
+
+
+def test_clipping_a_large_fleet_does_not_shuffle_its_values_in_every_pass(spark, largest_groups):
+    values = [20.0] * 30 + [21.0, 25.0, 50.0]
+    ranges = normal_ranges(frame(spark, [(1, at(), value) for value in values]))
+    assert_same_rows(ranges, [(1, "temperature", 30, 3, 20.0, 20.0, 20.0)])
+    assert largest_groups == []
+
+
+@pytest.mark.parametrize("busy_rows", [0, 19, 1000])
+def test_busy_sensors_are_clipped_like_the_others(spark, monkeypatch, busy_rows):
+    monkeypatch.setattr(balanced, "BUSY_KEY_ROWS", busy_rows)
+    series = {1: [20.0] * 30 + [21.0, 25.0, 50.0], 2: [21.37] * 17 + [21.3, 21.44], 3: [None]}
+    rows = [(sensor, at(), value) for sensor, values in series.items() for value in values]
+    rows += [(2, at(), None, None, 600), (None, at(), 20.0)]
+    assert_same_rows(
+        normal_ranges(frame(spark, rows), max_passes=2),
+        [
+            (1, "temperature", 31, 2, 20.0, 21.0, 621 / 31),
+            (2, "temperature", 19, 0, 21.3, 21.44, 21.37),
+            (2, "co2", 1, 0, 600.0, 600.0, 600.0),
+        ],
+    )
