@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from roomtide.functions.times import HOUR, floor_time, period_number, seconds_between
 from roomtide.operators.arrivals import has_key
-from roomtide.operators.balanced import exact_median, lookup_join
+from roomtide.operators.balanced import deal, exact_median, lookup_join
 from roomtide.operators.curation import copy_preference, curate
 from roomtide.operators.series import along_series, greatest_before
 from roomtide.operators.validation import in_current_types
@@ -18,8 +18,13 @@ from roomtide.workspace import materialize
 
 
 def duplicate_conflicts(readings: DataFrame) -> DataFrame:
-    """Each repeated reading: its copies, how many versions they are, and how far apart."""
-    versions = readings.groupBy(*READING).agg(F.count("*").alias("copies"))
+    """Each repeated reading: its copies, how many versions they are, and how far apart.
+
+    Nearly every reading is a group of its own, so merging before the shuffle would only hold each
+    input split in memory. The rows are dealt into tasks of a fixed size first instead.
+    """
+    dealt = deal(readings.select(*READING), readings.count(), READING_KEY)
+    versions = dealt.groupBy(*READING).agg(F.count("*").alias("copies"))
     spreads = ((F.max(name) - F.min(name)).alias(f"{PREFIX[name]}_spread") for name in MEASURES)
     return (
         versions.groupBy(*READING_KEY)

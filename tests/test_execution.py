@@ -73,3 +73,10 @@ def test_limits_are_applied_before_rows_are_gathered(executed):
 
 def test_copies_are_merged_before_they_are_shuffled(executed):
     assert re.search(r"Exchange .*\n.*partial_min", executed("dedup_readings"))
+
+
+def test_conflicts_are_grouped_only_in_tasks_of_a_fixed_size(executed, data_root, monkeypatch):
+    monkeypatch.setattr("roomtide.operators.balanced.ROWS_PER_TASK", 20)
+    plan = executed("duplicate_conflicts", data_root / "sf0.001")
+    assert re.findall(r"Exchange hashpartitioning\(.*, (\d+)\)", plan) == ["200"]
+    assert "Aggregate" not in plan.partition("Exchange")[2]
