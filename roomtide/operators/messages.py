@@ -54,7 +54,7 @@ def decode_typed(
     The only string that counts as a number is "NaN", and with ``quoted_infinity`` also
     "Infinity", which is how ``encode`` writes such a value into a dead letter.
     """
-    text = payload() if quoted_infinity else F.regexp_replace(payload(), INFINITY, '"infinite"')
+    text = payload() if quoted_infinity else _without_quoted_infinity(payload())
     times = [name for name, dtype in fields.items() if dtype == "timestamp_ntz"]
     decoded = _decode(messages, text, {**fields, **dict.fromkeys(times, "string")}, keep)
     return evaluate_once(decoded.withColumns({name: parse_iso_time(F.col(name)) for name in times}))
@@ -84,6 +84,12 @@ def _decode(
     return messages.select(rows_of([parsed]), *keep)
 
 
+def _without_quoted_infinity(text: Column) -> Column:
+    """The pattern costs more than parsing, so it runs only on texts with the I that it needs."""
+    replaced = F.regexp_replace(text, INFINITY, '"infinite"')
+    return F.when(text.contains("I"), replaced).otherwise(text)
+
+
 def _nothing_trailing(text: Column) -> Column:
     """The text, or null if anything follows its first object, where ``from_json`` just stops.
 

@@ -1,6 +1,8 @@
 import math
 from datetime import datetime
 
+from pyspark.sql import functions as F
+
 from roomtide import curate
 from roomtide.analytics.payloads import schema_drift
 from roomtide.jobs.dead_letters import explain_rejects
@@ -24,6 +26,15 @@ def test_a_time_can_be_published_in_full(spark):
     assert_same_rows(decode_typed(encoded, fields=READING), rows)
 
 
+def test_ordinary_payloads_are_decoded_without_being_rewritten(spark, monkeypatch):
+    def refuse(text, _pattern, _replacement):
+        return F.raise_error(text).cast("string")
+
+    monkeypatch.setattr(F, "regexp_replace", refuse)
+    rows = frame(spark, [(1, at(), 21.37, 50.0, 600), (2, at(), None, None, None)])
+    assert_same_rows(decode_typed(encode(rows), fields=READING), rows)
+
+
 def test_readings_within_one_millisecond_become_repeats_after_a_hop(spark):
     rows = frame(spark, [(1, at(microseconds=100), 21.0), (1, at(microseconds=200), 22.0)])
     assert curate(rows).count() == 2
