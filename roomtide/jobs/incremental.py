@@ -4,6 +4,9 @@ All that one day of a sensor inherits from earlier days is its last value of eac
 table holds these closing values per sensor and day, and when they were measured. A load recurates
 the sensor-days that it has rows for, and the later ones whose inheritance it may change, however
 far ahead. The metrics lie in pieces by day and sensor bucket, and only theirs are rewritten.
+
+One shuffle serves to deduplicate, fill and write an ordinary sensor's rows, and the rest of each
+piece is copied without any. Only sensors too busy for one task are curated in slices.
 """
 
 import operator
@@ -15,7 +18,7 @@ from pyspark.sql import functions as F
 
 from roomtide.functions.shapes import evaluate_once
 from roomtide.functions.times import HOUR, day_of, period_number, time_literal
-from roomtide.operators.balanced import lookup_join
+from roomtide.operators.balanced import lookup_join, split_off_busy_keys
 from roomtide.operators.curation import deduplicate, fill_and_flag, last_values, stamp_ingest_time
 from roomtide.operators.series import Reach
 from roomtide.rules import DEFAULT_RULES, Rules
@@ -28,6 +31,8 @@ from roomtide.workspace import materialize, scratch_folder
 MEASURED = {measure: f"{PREFIX[measure]}_measured" for measure in MEASURES}
 MEASURED_AT = {measure: f"{PREFIX[measure]}_measured_at" for measure in MEASURES}
 SENSOR_DAY = ["sensor_id", "sensor_day"]
+# Bit masks of affected sensors are broadcast up to this count, at 20 bytes of values each.
+BROADCAST_MASKS = 1_000_000
 
 
 class IncrementalMetrics:
@@ -84,12 +89,12 @@ class IncrementalMetrics:
             affected = materialize(self._affected(new), folder)
             pieces = self.metrics.pieces_of(affected)
             if self.metrics.exists():
-                stale, untouched = _split(self.metrics.read(pieces), affected)
+                stale, untouched = _split(self.metrics.read(pieces), affected, folder)
                 curated = self._curate(new.unionByName(_as_measured(stale)), affected)
                 rows = untouched.unionByName(curated)
             else:
                 rows = self._curate(new, affected)
-            self.metrics.replace(rows, pieces, step, based_on=version)
+            self.metrics.replace(rows, pieces, step, based_on=version, gathered=True)
 
         fresh, days = _closings(self.metrics.read(pieces)), {day for day, _ in pieces}
         stored = _with_day(self._closings.read(days, like=fresh))
@@ -125,19 +130,31 @@ class IncrementalMetrics:
 
     def _curate(self, rows: DataFrame, affected: DataFrame) -> DataFrame:
         """Openings stand in for the readings before, and are told apart by having no copies."""
-        distinct = _with_measured(deduplicate(rows, copies=F.sum("copies")))
         stand_ins = affected.where(F.isnotnull("opening")).select("opening.*")
-        series = distinct.unionByName(stand_ins, allowMissingColumns=True)
-        return stamp_ingest_time(fill_and_flag(series, self._rules).where(F.isnotnull("copies")))
-
-
-def _split(rows: DataFrame, affected: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The rows of the affected sensor-days, and all others."""
-    marks = affected.select(*SENSOR_DAY, F.lit(1).alias("mark"))
-    hour = period_number("timestamp", HOUR)
-    marked = lookup_join(_with_day(rows), marks, SENSOR_DAY, hour, "left")
-    inside, outside = marked.where(F.isnotnull("mark")), marked.where(F.isnull("mark"))
-    return inside.select(*rows.columns), outside.select(*rows.columns)
+        series = rows.unionByName(stand_ins, allowMissingColumns=True)
+
+        def curate(part: DataFrame, keys: list[str], short: bool) -> DataFrame:
+            distinct = _with_measured(deduplicate(part, keys, copies=F.sum("copies")))
+            return fill_and_flag(distinct, self._rules, keys, short).where(F.isnotnull("copies"))
+
+        ordinary, size, busy = split_off_busy_keys(series, "sensor_id")
+        ordinary = self.metrics.gather_sensors(ordinary, size, "_task")
+        curated = curate(ordinary, ["sensor_id", "_task"], short=True).drop("_task")
+        if busy is not None:
+            sliced = curate(busy, ["sensor_id"], short=False)
+            curated = curated.unionByName(self.metrics.gather(sliced))
+        return stamp_ingest_time(curated)
+
+
+def _split(rows: DataFrame, affected: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
+    """The rows of the affected sensor-days, and all others. One mask marks up to 64 sensors."""
+    place = {"word": F.shiftright("sensor_id", 6), "bit": F.pmod("sensor_id", 64).cast("int")}
+    key, mask = ["word", "sensor_day"], F.expr("bit_or(shiftleft(1L, bit))").alias("mask")
+    masks = materialize(affected.withColumns(place).groupBy(*key).agg(mask), folder)
+    placed, hour = _with_day(rows).withColumns(place), period_number("timestamp", HOUR)
+    marked = lookup_join(placed, masks, key, hour, "left", BROADCAST_MASKS)
+    inside = F.bit_get(F.zeroifnull("mask"), F.col("bit")) == 1
+    return marked.where(inside).select(*rows.columns), marked.where(~inside).select(*rows.columns)
 
 
 def _closings(rows: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from decimal import Decimal
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from roomtide import curate
 from roomtide.jobs import history, legacy, rebuild
@@ -153,6 +154,39 @@ def test_a_late_row_recurates_only_its_own_sensor_and_day(spark, tmp_path):
     assert len(metrics.metrics.unused_folders()) == 1
 
 
+def test_a_load_shuffles_only_what_it_recurates_and_only_once(spark, tmp_path, monkeypatch, capsys):
+    metrics, write = IncrementalMetrics(spark, tmp_path, buckets=1), DataFrameWriter.parquet
+    metrics.load(frame(spark, [(sensor, at(), 20.0) for sensor in range(40)]), "on-time")
+
+    def explained(writer, path):
+        if "/metrics/" in path:
+            writer._df.explain()
+        write(writer, path)
+
+    monkeypatch.setattr("roomtide.operators.balanced.BROADCAST_ROWS", 0)
+    monkeypatch.setattr(DataFrameWriter, "parquet", explained)
+    metrics.load(frame(spark, [(7, at(hours=1), 30.0)]), "late")
+    plan = capsys.readouterr().out
+    assert plan.count("- Exchange ") == 1 and plan.index("Union") < plan.index("- Exchange ")
+
+
+def test_busy_and_ordinary_sensors_are_curated_alike(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("roomtide.operators.balanced.BUSY_KEY_ROWS", 10)
+    monkeypatch.setattr("roomtide.sources.versioned.ROWS_PER_TASK", 4)
+    monkeypatch.setattr("roomtide.jobs.incremental.BROADCAST_MASKS", 0)
+    metrics, steps = IncrementalMetrics(spark, tmp_path, buckets=2), {1: 2, -1: 12, 63: 12, 65: 12}
+    rows = [
+        (sensor, at(hours=hour), None if hour else 20.0, float(hour))
+        for sensor, step in steps.items()
+        for hour in range(0, 72, step)
+    ]
+    late = [(sensor, at(hours=36), 30.0, 1.0) for sensor in (1, -1)]
+    metrics.load(frame(spark, rows), "on-time")
+    metrics.load(frame(spark, late), "late")
+    assert_same_rows(metrics.read().drop("copies"), curate(frame(spark, rows + late)))
+    assert_same_rows(metrics.read().where("copies = 2").select("sensor_id"), [(1,), (-1,)])
+
+
 def test_a_load_that_has_grown_since_it_was_applied_is_refused(spark, tmp_path):
     metrics, row = IncrementalMetrics(spark, tmp_path), (1, START, 20.0, None, None, START)
     metrics.load_by_arrival_date(frame(spark, [row], STORED))
