curate_incremental: stop rereading the source for every load

Symptom: Every daily load scanned the whole source at least three times, and read its stored pieces once just to count rows per sensor.
Evidence: On 4 million readings it read 115.2 million rows in 76 scans and 126 stages; 17 of the scans were of the whole source.
Fix: Lay out the due loads by date in one scan, find busy sensors from row counts kept in the side table, and let their filter reach the scan.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1491 -> 1224 s, shuffle 2.73 -> 2.72 GB, spill 0.00 -> 0.00 GB, read 15.80 -> 6.58 GB, longest task 11 -> 7 s, peak JVM execution memory of a task 202 -> 235 MB; at 6 GB of input CPU 6071 -> 5011 s, shuffle 16.09 -> 16.00 GB, spill 0.00 -> 0.00 GB, read 94.93 -> 39.55 GB, longest task 15 -> 16 s, peak JVM execution memory of a task 672 -> 672 MB; with hot keys, at 1 GB of input CPU 1355 -> 1218 s, shuffle 3.40 -> 3.40 GB, spill 0.00 -> 0.00 GB, read 15.33 -> 6.40 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 705 -> 705 MB.

@@ -1,16 +1,16 @@
 """A metrics table that stays equal to curating everything, as loads with late rows come in.
 
 All that one day of a sensor inherits from earlier days is its last value of each measure. A side
-table holds these closing values per sensor and day, and when they were measured. A load recurates
-the sensor-days that it has rows for, and the later ones whose inheritance it may change, however
-far ahead. The metrics lie in pieces by day and sensor bucket, and only theirs are rewritten.
+table holds these closing values per sensor and day, when they were measured, and the day's number
+of rows. A load recurates the sensor-days that it has rows for, and the later ones whose inheritance
+it may change, however far ahead. The metrics lie in pieces by day and sensor bucket, and only
+theirs are rewritten.
 
 One shuffle serves to deduplicate, fill and write an ordinary sensor's rows, and the rest of each
 piece is copied without any. Only sensors too busy for one task are curated in slices.
 """
 
 import operator
-from datetime import timedelta
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,7 +24,7 @@ from roomtide.operators.series import Reach
 from roomtide.rules import DEFAULT_RULES, Rules
 from roomtide.schemas import CURATED_COLUMNS, MEASURES, PREFIX, READING, READING_KEY
 from roomtide.sources.endpoints import Batch
-from roomtide.sources.versioned import VersionedTable
+from roomtide.sources.versioned import OPEN_FILES, Day, VersionedTable
 from roomtide.workspace import materialize, scratch_folder
 
 # Stored beside each measure, because a filled value must not compete with a late measured one.
@@ -33,6 +33,8 @@ MEASURED_AT = {measure: f"{PREFIX[measure]}_measured_at" for measure in MEASURES
 SENSOR_DAY = ["sensor_id", "sensor_day"]
 # Bit masks of affected sensors are broadcast up to this count, at 20 bytes of values each.
 BROADCAST_MASKS = 1_000_000
+# One scan of the source sets aside this many loads, few enough to be written without sorting.
+LOADS_PER_SCAN = OPEN_FILES - 1
 
 
 class IncrementalMetrics:
@@ -54,14 +56,11 @@ class IncrementalMetrics:
 
     def load_by_arrival_date(self, readings: DataFrame) -> None:
         """Apply one load per date of arrival, in order, and last the rows that have none."""
-        arrival = F.col("kafka_timestamp")
-        sizes = dict(readings.groupBy(F.to_date(arrival)).count().collect())
-        for day in sorted(sizes.keys() - {None}):
-            end = day + timedelta(days=1)
-            load = readings.where((arrival >= time_literal(day)) & (arrival < time_literal(end)))
-            self.load(load, f"arrived-{day}", sizes[day])
-        if None in sizes:
-            self.load(readings.where(arrival.isNull()), "arrival-unknown", sizes[None])
+        dated = readings.select(*READING, F.to_date("kafka_timestamp").alias("arrival"))
+        sizes = dated.groupBy("arrival").count().collect()
+        sizes.sort(key=lambda row: (row.arrival is None, row.arrival))
+        for first in range(0, len(sizes), LOADS_PER_SCAN):
+            self._load_dates(dated, dict(sizes[first : first + LOADS_PER_SCAN]))
         if not sizes:
             # An empty load still creates the table.
             self.load(readings, "nothing-arrived")
@@ -78,6 +77,19 @@ class IncrementalMetrics:
         elif applied != batch:
             raise ValueError(f"load {name} had {applied.number} rows, but now has {batch.number}")
 
+    def _load_dates(self, dated: DataFrame, sizes: dict[Day, int]) -> None:
+        """Lay out the loads that are due by date, as filtering for each would read all the rest."""
+        names = {day: f"arrived-{day}" if day else "arrival-unknown" for day in sizes}
+        due = {day for day, name in names.items() if self._closings.last_batch(name) is None}
+        on_due_date = F.col("arrival").isin([time_literal(day) for day in due - {None}])
+        is_due = F.when(F.isnull("arrival"), None in due).otherwise(on_due_date)
+        with scratch_folder(dated.sparkSession) as folder:
+            loads = VersionedTable(dated.sparkSession, folder, "arrival")
+            if due:
+                loads.replace(dated.where(is_due), gathered=True)
+            for day, size in sizes.items():
+                self.load(loads.read([day], like=dated), names[day], size)
+
     def _apply(self, readings: DataFrame, batch: Batch) -> None:
         # The side table is written last, so a load that stopped halfway left the metrics ahead.
         step = Batch("closings-version", self._closings.version())
@@ -97,12 +109,16 @@ class IncrementalMetrics:
             self.metrics.replace(rows, pieces, step, based_on=version, gathered=True)
 
         fresh, days = _closings(self.metrics.read(pieces)), {day for day, _ in pieces}
-        stored = _with_day(self._closings.read(days, like=fresh))
-        others = stored.join(_with_day(fresh), SENSOR_DAY, "left_anti").select(*fresh.columns)
-        self._closings.replace(others.unionByName(fresh), days, batch, based_on=step.number)
+        stored = self._closings.read(days, like=fresh)
+        others = _with_day(stored).join(_with_day(fresh), SENSOR_DAY, "left_anti")
+        closings = others.select(*stored.columns).unionByName(fresh.select(*stored.columns))
+        self._closings.replace(closings, days, batch, based_on=step.number)
 
     def _affected(self, new: DataFrame) -> DataFrame:
-        """The sensor-days to recurate, each with the ``opening`` that a day left alone hands it."""
+        """The sensor-days to recurate, each with the ``opening`` that a day left alone hands it.
+
+        ``count`` is its number of rows to curate, if the side table is one that keeps row counts.
+        """
         loaded = _closings(_with_measured(new))
         stored = _with_day(self._closings.read(like=loaded))
         days = stored.join(loaded, "sensor_id", "left_semi").join(
@@ -120,12 +136,16 @@ class IncrementalMetrics:
             reached.append(F.last(changes, ignorenulls=True).over(earlier))
         affected = F.coalesce(reduce(operator.or_, reached), F.lit(False))
         closing = F.when(~F.col("affected"), F.struct(*READING))
+        columns = [*SENSOR_DAY, "timestamp", "opening"]
+        if "row_count" in stored.columns:
+            rows = F.zeroifnull("row_count") + F.zeroifnull("load.row_count")
+            columns.append((rows + F.isnotnull("opening").cast("int")).alias("count"))
         return (
             days.withColumn("affected", affected)
             .withColumn("opening", F.last(closing).over(earlier))
             .where("affected")
             .withColumn("timestamp", F.coalesce("timestamp", "load.timestamp"))
-            .select(*SENSOR_DAY, "timestamp", "opening")
+            .select(*columns)
         )
 
     def _curate(self, rows: DataFrame, affected: DataFrame) -> DataFrame:
@@ -137,7 +157,8 @@ class IncrementalMetrics:
             distinct = _with_measured(deduplicate(part, keys, copies=F.sum("copies")))
             return fill_and_flag(distinct, self._rules, keys, short).where(F.isnotnull("copies"))
 
-        ordinary, size, busy = split_off_busy_keys(series, "sensor_id")
+        counts = affected if "count" in affected.columns else None
+        ordinary, size, busy = split_off_busy_keys(series, "sensor_id", counts)
         ordinary = self.metrics.gather_sensors(ordinary, size, "_task")
         curated = curate(ordinary, ["sensor_id", "_task"], short=True).drop("_task")
         if busy is not None:
@@ -158,7 +179,7 @@ def _split(rows: DataFrame, affected: DataFrame, folder: str) -> tuple[DataFrame
 
 
 def _closings(rows: DataFrame) -> DataFrame:
-    """Per sensor and day, the last timestamp and values, and when each was last measured.
+    """Per sensor and day, the last timestamp and values, when each was measured, and the rows.
 
     A plan that uses the result twice still scans ``rows`` once.
     """
@@ -166,7 +187,8 @@ def _closings(rows: DataFrame) -> DataFrame:
         F.max(F.when(F.col(MEASURED[name]), F.col("timestamp"))).alias(MEASURED_AT[name])
         for name in MEASURES
     )
-    closings = _with_day(rows).groupBy(*SENSOR_DAY).agg(*last_values(), *times)
+    count = F.count("*").alias("row_count")
+    closings = _with_day(rows).groupBy(*SENSOR_DAY).agg(*last_values(), *times, count)
     return evaluate_once(closings.drop("sensor_day"))
 
 

@@ -31,22 +31,29 @@ def deal(rows: DataFrame, size: int, keys: Sequence[str]) -> DataFrame:
     return rows.repartition(max(math.ceil(size / ROWS_PER_TASK), cores), *keys)
 
 
-def split_off_busy_keys(rows: DataFrame, key: str) -> tuple[DataFrame, int, DataFrame | None]:
+def split_off_busy_keys(
+    rows: DataFrame, key: str, counts: DataFrame | None = None
+) -> tuple[DataFrame, int, DataFrame | None]:
     """The rows of the keys that fit into a task, their number, and the other rows, if any.
 
     The driver learns only the busy keys, of which there is at most one per ``BUSY_KEY_ROWS`` rows.
+    Given ``counts``, whose ``count`` adds up to the rows of each key, ``rows`` is not read for it.
     """
+    if counts is None:
+        counts = rows.select(key, F.lit(1).alias("count"))
     fits = F.col("count") <= BUSY_KEY_ROWS
     size, found = (
-        rows.groupBy(key)
-        .count()
+        counts.groupBy(key)
+        .agg(F.sum("count").alias("count"))
         .agg(F.sum(F.when(fits, F.col("count"))), F.collect_list(F.when(~fits, F.struct(key))))
         .first()
     )
     if not found:
         return rows, size or 0, None
     keys = {row[key] for row in found}
-    busy = F.when(F.isnull(key), None in keys).otherwise(F.col(key).isin(keys - {None}))
+    # Plain comparisons reach the scan, which can then skip what holds no busy key.
+    listed = F.col(key).isin(keys - {None})
+    busy = F.isnull(key) | listed if None in keys else F.isnotnull(key) & listed
     return rows.where(~busy), size or 0, rows.where(busy)
 
 

@@ -8,6 +8,7 @@ from roomtide.models.ranges import normal_ranges
 from roomtide.operators import balanced
 from roomtide.schemas import READING_KEY, STORED
 from roomtide.sources import versioned
+from roomtide.workspace import materialize
 from tests.compare import assert_same_rows
 from tests.samples import at, frame
 
@@ -73,3 +74,18 @@ def test_busy_sensors_are_clipped_like_the_others(spark, monkeypatch, busy_rows)
             (2, "co2", 1, 0, 600.0, 600.0, 600.0),
         ],
     )
+
+
+@pytest.mark.parametrize("busy_keys", [[1], [None], [1, None]])
+def test_any_key_can_be_split_off_as_busy_and_reaches_the_scan(
+    spark, tmp_path, monkeypatch, capsys, busy_keys
+):
+    monkeypatch.setattr(balanced, "BUSY_KEY_ROWS", 1)
+    few = [(key,) for key in (1, 2, None) if key not in busy_keys]
+    many = [(key,) for key in busy_keys] * 2
+    rows = materialize(frame(spark, few + many).select("sensor_id"), str(tmp_path))
+    ordinary, size, busy = balanced.split_off_busy_keys(rows, "sensor_id")
+    assert_same_rows(ordinary, few)
+    assert_same_rows(busy, many)
+    busy.explain()
+    assert size == len(few) and "PushedFilters: []" not in capsys.readouterr().out

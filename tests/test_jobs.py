@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from roomtide import curate
-from roomtide.jobs import history, legacy, rebuild
+from roomtide.jobs import history, incremental, legacy, rebuild
 from roomtide.jobs.dead_letters import recover_rejects
 from roomtide.jobs.incremental import IncrementalMetrics
 from roomtide.operators.messages import decode_typed
@@ -187,6 +187,69 @@ def test_busy_and_ordinary_sensors_are_curated_alike(spark, tmp_path, monkeypatc
     assert_same_rows(metrics.read().where("copies = 2").select("sensor_id"), [(1,), (-1,)])
 
 
+def counting_reads(rows):
+    """The same rows, and a counter that goes up whenever one of them is read."""
+    reads = rows.sparkSession.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            reads.add(batch.num_rows)
+            yield batch
+
+    return rows.coalesce(1).mapInArrow(count, rows.schema), reads
+
+
+def test_the_source_is_not_read_again_for_every_load(spark, tmp_path):
+    rows = [(1, at(days=day), 20.0, None, None, at(days=day)) for day in range(2)]
+    source, reads = counting_reads(frame(spark, rows, STORED))
+    for scans_so_far in (2, 3):
+        IncrementalMetrics(spark, tmp_path).load_by_arrival_date(source)
+        assert reads.value == scans_so_far * len(rows)
+
+
+def test_a_load_finds_its_busy_sensors_without_reading_their_rows(spark, tmp_path, monkeypatch):
+    metrics, split, found = IncrementalMetrics(spark, tmp_path), incremental.split_off_busy_keys, []
+    rows = [(1, at(hours=hour), 20.0) for hour in range(3)] + [(2, at(), 9.0), (2, at(days=1), 9.0)]
+    metrics.load(frame(spark, rows), "on-time")
+    late, reads = counting_reads(frame(spark, [(1, at(), 21.0), (2, at(hours=25), 21.0)]))
+
+    def watched(*args):
+        before = reads.value
+        ordinary, size, busy = split(*args)
+        found.append((reads.value - before, size, ordinary.count(), busy.count()))
+        return ordinary, size, busy
+
+    monkeypatch.setattr("roomtide.operators.balanced.BUSY_KEY_ROWS", 3)
+    monkeypatch.setattr(incremental, "split_off_busy_keys", watched)
+    metrics.load(late, "late")
+    assert found == [(0, 3, 3, 4)]
+
+
+def test_a_side_table_without_row_counts_still_takes_loads(spark, tmp_path):
+    metrics = IncrementalMetrics(spark, tmp_path)
+    metrics.load(frame(spark, [(1, at(days=1)), (2, START, 9.0)]), "on-time")
+    closings = VersionedTable(spark, tmp_path / "closings")
+    closings.replace(closings.read().drop("row_count"))
+    metrics.load(frame(spark, [(1, START, 20.0)]), "late")
+    assert_same_rows(metrics.read().select("temperature"), [(20.0,), (20.0,), (9.0,)])
+
+
+def test_resumed_loads_keep_repeats_and_keyless_rows(spark, tmp_path, monkeypatch):
+    def sent(arrival, temperature):
+        return [(*key, temperature, None, None, arrival) for key in [(1, START), (2, None)] * 2]
+
+    monkeypatch.setattr(incremental, "LOADS_PER_SCAN", 2)
+    metrics, first = IncrementalMetrics(spark, tmp_path), sent(at(days=1, microseconds=-1), 21.0)
+    for rows in (first, [(None, START, 9.0), *sent(None, 22.0), *sent(at(days=1), 20.0), *first]):
+        metrics.load_by_arrival_date(frame(spark, rows, STORED))
+    # Rows without a time are merged only within their load.
+    timeless = [(2, None, temperature, 2) for temperature in (20.0, 21.0, 22.0)]
+    assert_same_rows(
+        metrics.read().select("sensor_id", "timestamp", "temperature", "copies"),
+        [(1, START, 20.0, 6), (None, START, 9.0, 1), *timeless],
+    )
+
+
 def test_a_load_that_has_grown_since_it_was_applied_is_refused(spark, tmp_path):
     metrics, row = IncrementalMetrics(spark, tmp_path), (1, START, 20.0, None, None, START)
     metrics.load_by_arrival_date(frame(spark, [row], STORED))
