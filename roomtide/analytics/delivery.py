batch_boundary_audit: shuffle ordinary sensors only once

Symptom: The audit wrote about twelve times its input to the shuffle and read back even more.
Evidence: Each reading was doubled, then shuffled to drop repeats and again into hourly slices: 684 MB written and 1034 MB read on 4 million readings.
Fix: Shuffle sensors that fit into a task once, then double, curate and compare their rows there after one sort. Busy sensors are still sliced.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 893 -> 423 s, shuffle 7.27 -> 1.18 GB, spill 0.00 -> 0.00 GB, read 0.56 -> 1.17 GB, longest task 17 -> 16 s, peak JVM execution memory of a task 738 -> 779 MB; at 6 GB of input CPU 4069 -> 1924 s, shuffle 45.00 -> 7.05 GB, spill 0.00 -> 0.00 GB, read 3.35 -> 7.05 GB, longest task 24 -> 15 s, peak JVM execution memory of a task 906 -> 709 MB; with hot keys, at 1 GB of input CPU 727 -> 574 s, shuffle 6.79 -> 1.58 GB, spill 0.00 -> 0.00 GB, read 0.55 -> 1.16 GB, longest task 15 -> 19 s, peak JVM execution memory of a task 738 -> 611 MB.

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from roomtide.functions.times import HOUR, floor_time, period_number, seconds_between
 from roomtide.operators.arrivals import has_key
-from roomtide.operators.balanced import deal, exact_median, lookup_join
+from roomtide.operators.balanced import deal, exact_median, lookup_join, split_off_busy_keys
 from roomtide.operators.curation import copy_preference, curate
 from roomtide.operators.series import along_series, greatest_before
 from roomtide.operators.validation import in_current_types
@@ -82,9 +82,22 @@ def _late_arrivals(stamped: DataFrame) -> DataFrame:
 def batch_boundary_audit(
     readings: DataFrame, rules: Rules = DEFAULT_RULES, batch_seconds: int = HOUR
 ) -> DataFrame:
-    """Per sensor, the anomalies that curating each period of arrival alone misses or invents."""
+    """Per sensor, the anomalies that curating each period of arrival alone misses or invents.
+
+    One shuffle of an ordinary sensor's rows serves both curations and their comparison. Only
+    sensors too busy for one task are curated in slices.
+    """
+    batch = period_number("kafka_timestamp", batch_seconds).alias("batch")
+    ordinary, _, busy = split_off_busy_keys(readings.select(*READING, batch), "sensor_id")
+    audit = _audit_batches(ordinary.repartition("sensor_id"), rules, short=True)
+    if busy is None:
+        return audit
+    return audit.unionByName(_audit_batches(busy, rules, short=False))
+
+
+def _audit_batches(readings: DataFrame, rules: Rules, short: bool) -> DataFrame:
     # Every reading takes part twice: in its batch, and in one batch that holds everything.
-    batch = F.when(~F.col("whole"), period_number("kafka_timestamp", batch_seconds))
+    batch = F.when(~F.col("whole"), F.col("batch"))
     twice = readings.withColumn("whole", F.explode(F.lit([True, False]))).select(
         *READING, "whole", batch.alias("batch")
     )
@@ -97,7 +110,7 @@ def batch_boundary_audit(
     }
     # Only anomalies need comparing by time; all other rows of a sensor fold into one.
     compared = (
-        curate(twice, rules, keys=("sensor_id", "whole", "batch"))
+        curate(twice, rules, keys=("sensor_id", "whole", "batch"), short=short)
         .groupBy("sensor_id", F.when(anomaly, F.col("timestamp")))
         .agg(*(F.count_if(case).alias(name) for name, case in counts.items()))
     )

@@ -31,7 +31,7 @@ def copy_preference(*tie_breakers: Column | str) -> Column:
 
 
 def deduplicate(
-    readings: DataFrame, keys: Sequence[str] = ("sensor_id",), **totals: Column
+    readings: DataFrame, keys: Sequence[str] = ("sensor_id",), short: bool = False, **totals: Column
 ) -> DataFrame:
     """Keep the best copy per series and timestamp, with all its columns, whatever the row order.
 
@@ -39,7 +39,8 @@ def deduplicate(
     a reading that was resent a billion times costs one row per input task.
     """
     # The timestamp leads because the aggregate sorts, and nearly unique values sort fastest.
-    identity = ["timestamp", *keys]
+    # Series that are short enough for a task are sorted as filling needs them, so only once.
+    identity = [*keys, "timestamp"] if short else ["timestamp", *keys]
     columns = [name for name in readings.columns if name not in totals]
     others = [quoted(name) for name in columns if name not in (*identity, *MEASURES)]
     best = readings.groupBy(*identity).agg(
@@ -112,10 +113,16 @@ def fill_and_flag(
 
 
 def curate(
-    readings: DataFrame, rules: Rules = DEFAULT_RULES, keys: Sequence[str] = ("sensor_id",)
+    readings: DataFrame,
+    rules: Rules = DEFAULT_RULES,
+    keys: Sequence[str] = ("sensor_id",),
+    short: bool = False,
 ) -> DataFrame:
-    """Drop repeats, fill missing measures and flag jumps. Extra columns pass through."""
-    return fill_and_flag(deduplicate(readings, keys), rules, keys)
+    """Drop repeats, fill missing measures and flag jumps. Extra columns pass through.
+
+    Series ``short`` enough for a task need no shuffle if they are partitioned by one of the keys.
+    """
+    return fill_and_flag(deduplicate(readings, keys, short), rules, keys, short)
 
 
 def stamp_ingest_time(rows: DataFrame, now: datetime | None = None) -> DataFrame:

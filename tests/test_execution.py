@@ -80,3 +80,9 @@ def test_conflicts_are_grouped_only_in_tasks_of_a_fixed_size(executed, data_root
     plan = executed("duplicate_conflicts", data_root / "sf0.001")
     assert re.findall(r"Exchange hashpartitioning\(.*, (\d+)\)", plan) == ["200"]
     assert "Aggregate" not in plan.partition("Exchange")[2]
+
+
+def test_the_audit_shuffles_once_before_it_doubles_the_rows_and_sorts_once(executed):
+    plan = executed("batch_boundary_audit")
+    assert plan.count("- Exchange ") == 1 and plan.count(" Sort [") == 1
+    assert "explode" not in plan.partition("- Exchange ")[2]

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from roomtide.analytics.delivery import out_of_order_arrivals
+from roomtide.analytics.delivery import batch_boundary_audit, out_of_order_arrivals
 from roomtide.models.ranges import normal_ranges
 from roomtide.operators import balanced
 from roomtide.schemas import READING_KEY, STORED
@@ -89,3 +89,26 @@ def test_any_key_can_be_split_off_as_busy_and_reaches_the_scan(
     assert_same_rows(busy, many)
     busy.explain()
     assert size == len(few) and "PushedFilters: []" not in capsys.readouterr().out
+
+
+@pytest.mark.parametrize("busy_rows", [0, 5, 1000])
+def test_busy_sensors_are_audited_like_the_others(spark, monkeypatch, busy_rows):
+    monkeypatch.setattr(balanced, "BUSY_KEY_ROWS", busy_rows)
+    series = [
+        (at(minutes=59), 20.0, None, None, at(minutes=59)),
+        (at(minutes=60), 24.0, None, None, at(minutes=60)),
+        (at(minutes=61), 26.0, None, None, None),
+        (at(minutes=62), 28.0, None, None, at(minutes=62)),
+        (at(minutes=62), 28.0, None, None, at(hours=5)),
+    ]
+    rows = [(sensor, *row) for sensor in (1, 1, 2, None, None) for row in series]
+    rows += [(3, None, 10.0), (3, None, 19.0), (3, at(), 20.0), (4, at())]
+    counts = (4, 5, 1, 1, 1, 1)
+    assert_same_rows(
+        batch_boundary_audit(frame(spark, rows, STORED)),
+        [(1, *counts), (2, *counts), (None, *counts), (3, 2, 2, 1, 1, 0, 0), (4, 1, 1, 0, 0, 0, 0)],
+    )
+
+
+def test_an_audit_of_no_readings_is_empty(spark):
+    assert_same_rows(batch_boundary_audit(frame(spark, [], STORED)), [])
