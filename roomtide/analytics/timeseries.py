@@ -21,6 +21,9 @@ from roomtide.operators.series import SLICE, Reach, along_series, previous, slic
 from roomtide.schemas import AVERAGE, MEASURES, PREFIX, READING_KEY
 from roomtide.workspace import materialize
 
+# Longer blocks would shuffle fewer readings twice, but gather more of a busy sensor in one task.
+PERIODS_PER_BLOCK = 2
+
 
 def rolling_averages(distinct: DataFrame, seconds: int = HOUR) -> DataFrame:
     """For each reading, its sensor's means over the ``seconds`` up to and including it.
@@ -28,17 +31,28 @@ def rolling_averages(distinct: DataFrame, seconds: int = HOUR) -> DataFrame:
     Spark sums a sliding frame anew for every row, which is quadratic for a busy sensor. Here
     each reading enters in its own period and leaves at the same offset of the next one, so
     running sums within a period give every span in linear time.
+
+    Readings are shuffled into blocks of periods before they become these two events, so only
+    those that leave in the next block travel twice.
     """
-    period = period_number("timestamp", seconds)
-    events = distinct.select(
-        "*",
-        F.pmod(to_micros("timestamp"), seconds * MICROS_PER_SECOND).alias("offset"),
-        rows_of([record(period=period, enters=True), record(period=period + 1, enters=False)]),
-    )
-    up_to, whole = (
-        reach.window(["sensor_id", "period"], "offset", "enters")
-        for reach in (Reach.UP_TO, Reach.ALL)
+    length, period = seconds * MICROS_PER_SECOND, period_number("timestamp", seconds)
+    blocks = F.array(*(floor_div(number, PERIODS_PER_BLOCK) for number in (period, period + 1)))
+    group, order = ["sensor_id", "block", "period"], ["offset", "enters"]
+    events = (
+        distinct.withColumn("block", F.explode(F.array_distinct(blocks)))
+        .repartition("sensor_id", "block")
+        .select(
+            "sensor_id",
+            "block",
+            *MEASURES,
+            F.pmod(to_micros("timestamp"), length).alias("offset"),
+            rows_of([record(period=period, enters=True), record(period=period + 1, enters=False)]),
+        )
+        .where(floor_div(F.col("period"), PERIODS_PER_BLOCK).eqNullSafe(F.col("block")))
+        # Left to the window, the sort would also hold a column for each of its sums.
+        .sortWithinPartitions(*group, *order)
     )
+    up_to, whole = (reach.window(group, *order) for reach in (Reach.UP_TO, Reach.ALL))
     enters = F.col("enters")
 
     def sum_in_span(value: Column) -> Column:
@@ -53,7 +67,8 @@ def rolling_averages(distinct: DataFrame, seconds: int = HOUR) -> DataFrame:
         for name in MEASURES
     )
     count = sum_in_span(F.lit(1)).alias("reading_count")
-    return events.select(*READING_KEY, count, *means, enters).where(enters).drop("enters")
+    time = from_micros(F.col("period") * length + F.col("offset")).alias("timestamp")
+    return events.select("sensor_id", time, count, *means, enters).where(enters).drop("enters")
 
 
 def resample(

@@ -86,3 +86,10 @@ def test_the_audit_shuffles_once_before_it_doubles_the_rows_and_sorts_once(execu
     plan = executed("batch_boundary_audit")
     assert plan.count("- Exchange ") == 1 and plan.count(" Sort [") == 1
     assert "explode" not in plan.partition("- Exchange ")[2]
+
+
+def test_rolling_averages_widen_their_rows_only_after_shuffle_and_sort(executed):
+    plan = executed("rolling_averages")
+    assert plan.count("FileScan") == 1 and plan.count("- Exchange ") == 2
+    assert "enters" not in plan.partition("- Exchange ")[2]
+    assert "CASE WHEN enters" not in plan.partition(" Sort [")[2]

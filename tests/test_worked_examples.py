@@ -1,6 +1,6 @@
 """Reports at their edges, against rows that were worked out by hand."""
 
-from datetime import date
+from datetime import date, datetime, timedelta
 from decimal import Decimal
 from itertools import product
 
@@ -68,6 +68,33 @@ def test_a_reading_exactly_an_hour_old_has_left_the_rolling_average(report):
     )
 
 
+@pytest.mark.parametrize("start", [at(), datetime(1969, 12, 31, 20, 59, 59, 999999)])
+def test_a_rolling_average_reaches_back_across_every_full_hour(report, start):
+    times = [start + timedelta(minutes=20 * step) for step in range(18)]
+    assert_same_rows(
+        report("rolling_averages", [(1, time, float(step)) for step, time in enumerate(times)]),
+        [(1, times[0], 1, 0.0, None, None), (1, times[1], 2, 0.5, None, None)]
+        + [(1, times[step], 3, step - 1.0, None, None) for step in range(2, 18)],
+    )
+
+
+def test_rolling_averages_keep_readings_without_id_time_or_measures(report):
+    nameless = [(None, at(minutes=-10), 20.0), (None, at(minutes=10), 22.0)]
+    assert_same_rows(
+        report("rolling_averages", [*nameless * 2, (1, None, 30.0), (1, None, 31.0), (1, at())]),
+        [
+            (None, at(minutes=-10), 1, 20.0, None, None),
+            (None, at(minutes=10), 2, 21.0, None, None),
+            (1, None, 1, 30.0, None, None),
+            (1, at(), 1, None, None, None),
+        ],
+    )
+
+
+def test_no_readings_have_no_rolling_averages(report):
+    assert_same_rows(report("rolling_averages", []), [])
+
+
 def test_a_probe_is_stuck_from_five_values_and_one_hour_on(report):
     minutes = {1: [-30, -15, 0, 15, 30], 2: [0, 15, 30, 45, 59], 3: [0, 60, 120, 180]}
     readings = [(sensor, at(minutes=m), 20.0) for sensor, own in minutes.items() for m in own]
